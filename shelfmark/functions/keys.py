@@ -1,5 +1,6 @@
 """Keys, identifiers and defaults of the published documents."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -41,6 +42,11 @@ def file_stamp(name: Column | str) -> Column:
     return F.regexp_extract(name, STAMP_PATTERN, 1).try_cast("bigint")
 
 
+def stamp_of(name: str) -> int:
+    """The stamp of one file name that is known to have one."""
+    return int(re.match(STAMP_PATTERN, name)[1])
+
+
 def fingerprint(names: Sequence[str]) -> Column:
     """A 128-bit digest that stands in for wide columns in a shuffle or in stream state.
 
