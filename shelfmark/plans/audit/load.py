@@ -2,26 +2,29 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.keys import file_stamp, stamp_of
+from shelfmark.functions.keys import stamp_of
 from shelfmark.plans.audit.documents import audit_collection, audit_documents
 from shelfmark.plans.audit.lines import TYPED_FIELDS, typed_lines
-from shelfmark.plans.feeds.archive import FILES_KEPT, archive_files, expired_files
+from shelfmark.plans.feeds.archive import FILES_KEPT, archive_files, expired_files, stamped_files
 from shelfmark.plans.feeds.marks import AUDIT_FEED, ControlTable
 from shelfmark.sources.deliveries import read_gzip_delimited
-from shelfmark.sources.files import file_manifest
 from shelfmark.sources.schemas import LINE_FIELDS
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+# Counting one narrow field of the events spares reading the others.
+_EVENT_COUNT = "coalesce(sum(size(auditEvents.workflowTs)), 0)"
+
 
 def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The typed lines of these gzip files, with their ``file_name``."""
@@ -64,6 +67,13 @@ class RunReport:
     expired: list[str]
 
 
+def report_table(spark: SparkSession, reports: Sequence[RunReport]) -> DataFrame:
+    """The counts of several runs, numbered from 1."""
+    counts = [field.name for field in fields(RunReport) if field.type is int]
+    columns = {name: pa.array([getattr(report, name) for report in reports], pa.int64()) for name in counts}
+    return spark.createDataFrame(pa.table({"run_no": pa.array(range(1, len(reports) + 1), pa.int32()), **columns}))
+
+
 @dataclass(frozen=True)
 class AuditLoad:
     """Loads the inbox files that are stamped above the feed's mark, each exactly once.
@@ -105,7 +115,7 @@ class AuditLoad:
     def stage(self) -> StagedRun:
         """Empty the staging table and refill it with the typed lines of the new files."""
         mark = self.marks.mark(self.feed)
-        inbox = self._stamped(self.inbox).selectExpr(
+        inbox = stamped_files(self.spark, self.inbox).selectExpr(
             f"collect_list(file_name) FILTER (WHERE stamp > {mark}) AS new", f"count_if(stamp <= {mark}) AS late"
         ).first()
         published = set(self.collection.inputs(f"after-{mark}-*"))
@@ -118,12 +128,9 @@ class AuditLoad:
         """Append the staged lines to the collection, and return the number of documents and of their events."""
         if not run.lines:
             return 0, 0
-        written = Observation()
-        documents = audit_documents(self.staged_lines.read()).observe(
-            written, F.expr("count(*) AS documents"), F.expr("coalesce(sum(size(auditEvents)), 0) AS events")
-        )
-        self.collection.append(documents, f"after-{run.mark}-{uuid4().hex}", run.staged)
-        return written.get["documents"], written.get["events"]
+        label = f"after-{run.mark}-{uuid4().hex}"
+        self.collection.append(audit_documents(self.staged_lines.read()), label, run.staged)
+        return tuple(self.collection.read_append(label).selectExpr("count(*)", _EVENT_COUNT).first())
 
     def finish(self, run: StagedRun) -> list[str]:
         """Archive the consumed files and advance the mark. Returns the expired paths, or none if nothing was loaded."""
@@ -140,8 +147,8 @@ class AuditLoad:
         that the collection already holds are passed over, so a second recovery adds nothing.
         """
         mark = self.marks.mark(self.feed)
-        late = self._stamped(self.inbox).where(f"stamp <= {mark}")
-        found: list[Row] = late.unionByName(self._stamped(self.archive).where(f"stamp > {mark}")).collect()
+        late = stamped_files(self.spark, self.inbox).where(f"stamp <= {mark}")
+        found = late.unionByName(stamped_files(self.spark, self.archive).where(f"stamp > {mark}")).collect()
         missed = {file.file_name: file.path for file in found}
         for name in self.collection.inputs():
             missed.pop(name, None)
@@ -151,11 +158,15 @@ class AuditLoad:
         archive_files(self.spark, self.inbox, self.archive, (file.file_name for file in found if file.stamp <= mark))
         return sorted(missed)
 
-    def _stamped(self, folder: str) -> DataFrame:
-        return file_manifest(self.spark, folder).withColumn("stamp", file_stamp("file_name"))
+    def summary(self) -> DataFrame:
+        """What is stored: documents, distinct ids and events per export date, next to the feed's mark."""
+        return self.collection.read().groupBy(F.col("_id.exportTimeStamp").alias("export_date")).agg(
+            F.count("*").alias("documents"),
+            F.count_distinct("_id").alias("ids"),
+            F.expr(_EVENT_COUNT).alias("events"),
+            F.lit(self.marks.mark(self.feed)).cast("bigint").alias("mark"),
+        )
 
     def _stage_files(self, names: Sequence[str]) -> int:
-        written = Observation()
-        lines = read_deliveries(self.spark, [f"{self.inbox}/{name}" for name in names])
-        self.staged_lines.append(lines.observe(written, F.expr("count(*) AS lines")))
-        return written.get["lines"]
+        self.staged_lines.append(read_deliveries(self.spark, [f"{self.inbox}/{name}" for name in names]))
+        return self.staged_lines.read().count()

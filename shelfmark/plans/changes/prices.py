@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.formats import utc_day
 from shelfmark.functions.keys import lenient_key
-from shelfmark.plans.changes.steps import CHANGE, PRICE_KEY, STEP_ORDER, approvals, steps
+from shelfmark.plans.changes.steps import CHANGE, IS_APPROVAL, PRICE_KEY, STEP_ORDER, approvals, steps
 
 COST_FIELDS = ("current_cost", "future_cost", "future_cost_effective_date")
 COST_IN_FORCE = "coalesce(if(future_cost_effective_date <= effective_date, future_cost, NULL), current_cost)"
@@ -59,7 +59,7 @@ def current_price_mismatches(lines: DataFrame) -> DataFrame:
     along it. The change's own approval may already stand there, so each approval also carries the one before it.
     """
     order = F.struct(*STEP_ORDER)
-    approving = F.expr("state = 'APPROVED' AND new_price > 0")
+    approving = F.expr(IS_APPROVAL)
     changes = steps(lines, "new_price", "current_price").groupBy(*CHANGE).agg(
         F.min(utc_day("workflow_time")).alias("started_on"),
         F.min_by("current_price", order).alias("current_price"),

@@ -19,6 +19,7 @@ from shelfmark.sources.schemas import LINE_FIELDS
 PRICE_KEY = ["rog", "price_area", "price_group_id"]
 CHANGE = [*PRICE_KEY, "effective_date"]
 STEP_ORDER = ["workflow_time", "position"]
+IS_APPROVAL = "state = 'APPROVED' AND new_price > 0"
 
 # Unlike the published documents, a step keeps the cents of the calculated price and reads the cost dates as dates.
 STEP_READERS = FIELD_READERS | {
@@ -31,11 +32,8 @@ STEP_READERS = FIELD_READERS | {
 _POSITION = "CAST(file_id AS DECIMAL(19)) * 10000000000000000000 + line_no"
 
 
-def steps(lines: DataFrame, *fields: str) -> DataFrame:
-    """`CHANGE`, `STEP_ORDER`, ``state`` and the typed `fields` of each step.
-
-    Repeats are recognised by a fingerprint, so that fields which are not asked for stay out of the shuffle.
-    """
+def step_lines(lines: DataFrame, *fields: str) -> DataFrame:
+    """The lines that make a step, repeats included, with `CHANGE`, ``workflow_time``, ``state`` and `fields` typed."""
     required = {
         "rog": as_text("rog"),
         "price_area": as_integer("price_area"),
@@ -44,11 +42,17 @@ def steps(lines: DataFrame, *fields: str) -> DataFrame:
         "workflow_time": as_time("workflow_time_stamp"),
         "state": as_code("workflow_state"),
     }
-    typed = required | {name: STEP_READERS[name](name) for name in fields}
+    return lines.withColumns(required | {name: STEP_READERS[name](name) for name in fields}).dropna(subset=list(required))
+
+
+def steps(lines: DataFrame, *fields: str) -> DataFrame:
+    """`CHANGE`, `STEP_ORDER`, ``state`` and the typed `fields` of each step.
+
+    Repeats are recognised by a fingerprint, so that fields which are not asked for stay out of the shuffle.
+    """
     return (
-        lines.withColumns({**typed, "message": fingerprint(LINE_FIELDS)})
-        .dropna(subset=list(required))
-        .groupBy(*typed, "message")
+        step_lines(lines.withColumn("message", fingerprint(LINE_FIELDS)), *fields)
+        .groupBy(*CHANGE, "workflow_time", "state", *fields, "message")
         .agg(F.expr(f"min({_POSITION}) AS position"))
         .drop("message")
     )
@@ -56,7 +60,7 @@ def steps(lines: DataFrame, *fields: str) -> DataFrame:
 
 def approvals(lines: DataFrame, *fields: str) -> DataFrame:
     """Each change's approval: its last APPROVED step with a ``new_price`` above 0."""
-    approving = steps(lines, "new_price", *fields).where("state = 'APPROVED' AND new_price > 0")
+    approving = steps(lines, "new_price", *fields).where(IS_APPROVAL)
     return last_per_key(approving.drop("state"), CHANGE, STEP_ORDER)
 
 

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.keys import file_stamp
 from shelfmark.sources.files import Folder, file_manifest
 
 FILES_KEPT = 30
@@ -34,6 +35,17 @@ def expired_files(spark: SparkSession, archive: str, keep: int = FILES_KEPT) ->
     return files.join(kept, "path", "left_anti")
 
 
+def stamped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of a folder with each file's ``stamp``, which may be null."""
+    return file_manifest(spark, folder).withColumn("stamp", file_stamp("file_name"))
+
+
+def archive_new_files(spark: SparkSession, inbox: str, archive: str, mark: int) -> None:
+    """Archive the inbox files that are stamped above `mark`, and leave all other entries where they are."""
+    new = stamped_files(spark, inbox).where(F.col("stamp") > mark).select("file_name")
+    archive_files(spark, inbox, archive, (file.file_name for file in new.collect()))
+
+
 def archive_files(spark: SparkSession, inbox: str, archive: str, names: Iterable[str]) -> None:
     """Rename files from the inbox into the archive, where they become the newest, in order of their names.
 

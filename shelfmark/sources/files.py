@@ -64,12 +64,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named folder in this one that goes away when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.create(name)
-        self._fs.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in `parent` that goes away on `discard` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/shelfmark-{uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._entry())
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._entry(), True)
+        self._fs.cancelDeleteOnExit(self._entry())
 
 
 def literal_path(path: str) -> str:

@@ -1,17 +1,33 @@
 """Scratch space in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.sources.files import Folder
+from shelfmark.sources.files import TemporaryFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made within the block when it ends, as a long-running application must."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder that all executors can reach and that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).create_temporary("shelfmark")
+    """Make an empty folder that all executors can reach. It lasts as long as the `scratch_scope` or application."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(folder.discard)
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -47,6 +47,10 @@ class StoredTable:
         """The current rows. Columns that an older part lacks are null."""
         return self._scan(self._live_parts(), self.schema).drop("part")
 
+    def read_append(self, label: str) -> DataFrame:
+        """The rows that the append with this label added."""
+        return self._scan([part for part in self._parts() if part.label == label], self.schema).drop("part")
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be computed from the table itself."""
         self._commit(rows, "replace", "all")
