@@ -18,7 +18,8 @@ def sorted_set(values: Column | str) -> Column:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
+    labels = F.array(*(F.when(condition, label).otherwise("") for label, condition in conditions.items()))
+    return F.array_remove(labels, "")
 
 
 def varying_columns(names: Iterable[str]) -> Column:

@@ -18,6 +18,14 @@ def cast_columns(rows: DataFrame, readers: Mapping[str, FieldReader]) -> DataFra
     return rows.withColumns({name: read(name) for name, read in readers.items()})
 
 
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are costly to compute and needed afterwards.
+
+    Spark would move a plain filter below the projection and so compute them twice. It leaves an explode in place.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, repeats kept, matched by column name; a column that a batch lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)

@@ -1,11 +1,11 @@
 """Ordered work within groups that may be too large for one task.
 
-A window sends all rows of a group to one task. These operators aggregate instead, or cut a group into *blocks*: the
-values of an expression that never falls along the order, such as the hour of a time. The blocks are processed in
-parallel, and at most two rows of each meet in one place.
+A window sends all rows of a group to one task. These operators thin a group out before that, mostly by cutting it
+into *blocks*: the values of an expression that never falls along the order, such as the hour of a time. The blocks
+are processed in parallel, and only a few rows of each meet in one place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,19 +13,32 @@ from pyspark.sql import functions as F
 from shelfmark.operators.joins import join_on
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes first in `order`."""
-    return _pick(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that comes first in `order`.
+
+    Spark applies a limit on ``row_number`` before the shuffle too, so each task forwards one row per key. Sorting on
+    the keys' hash first settles most comparisons by a single number.
+    """
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in `order`."""
-    return _pick(rows, keys, order, F.max_by)
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
+
+
+def first_turns(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, count: int
+) -> DataFrame:
+    """The rows that start a key's first `count` runs of equal, non-null `value`, numbered from 1 in ``turn``."""
 
+    def turns(within: DataFrame, *partition: Column | str) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        marked = within.withColumn("_starts", ~value.eqNullSafe(F.lag(value).over(in_order)))
+        return marked.withColumn("turn", F.count_if("_starts").over(in_order)).where(f"_starts AND turn <= {count}")
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+    return turns(turns(rows.withColumn("_block", block), *keys, "_block"), *keys).drop("_block", "_starts")
 
 
 def with_previous(
@@ -33,15 +46,16 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of `columns` from the row before; null in the first row of a key."""
     value = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, block).orderBy(*order)
-    linked = rows.withColumns({"previous": F.lag(value).over(in_block), "_next": F.lead(F.lit(True)).over(in_block)})
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    neighbours = {"previous": F.lag(value).over(in_block), "_next": F.lead(F.lit(True)).over(in_block)}
+    linked = rows.withColumn("_block", block).withColumns(neighbours)
     block_starts = (
         linked.where("previous IS NULL OR _next IS NULL")
         .withColumn("_before", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
         .where("previous IS NULL")
         .select(*rows.columns, F.col("_before").alias("previous"))
     )
-    return linked.where("previous IS NOT NULL").drop("_next").unionByName(block_starts)
+    return linked.where("previous IS NOT NULL").drop("_block", "_next").unionByName(block_starts)
 
 
 def with_running_total(

@@ -6,7 +6,7 @@ All events of one ``_id`` end up in one array, because that is what the document
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import sorted_list, varying_columns
@@ -68,15 +68,14 @@ def audit_documents(typed: DataFrame, as_of: datetime | None = None) -> DataFram
     An ``_id`` with *n* lines grows to *n* documents of *n* events. That happens after the shuffle, and a busy ``_id``
     is first dealt out in chunks, so that no single task has to write all of it.
     """
-    size = DOCUMENTS_PER_CHUNK
-    groups = document_parts(typed).groupBy("_id").agg(
-        F.collect_list("scalars").alias("lines"), sorted_list("event").alias("auditEvents")
-    )
-    chunks = f"posexplode(transform(sequence(1, size(lines), {size}), i -> slice(lines, i, {size}))) AS (chunk, lines)"
-    busy = groups.where(f"size(lines) > {size}").selectExpr("_id", chunks, "auditEvents").repartition("_id", "chunk")
+    groups = _events_by_id(document_parts(typed), F.col("scalars"))
+    is_busy = F.size("lines") > DOCUMENTS_PER_CHUNK
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(DOCUMENTS_PER_CHUNK))
+    chunks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, DOCUMENTS_PER_CHUNK)))
+    busy = groups.where(is_busy).select("_id", "auditEvents", chunks.alias("chunk", "lines"))
     return (
-        groups.where(f"size(lines) <= {size}")
-        .unionByName(busy.drop("chunk"))
+        groups.where(~is_busy)
+        .unionByName(busy.repartition("_id", "chunk").drop("chunk"))
         .select("_id", F.inline("lines"), "auditEvents", load_timestamp(as_of).alias("createdTimestamp"))
     )
 
@@ -88,14 +87,20 @@ def documents_per_key(typed: DataFrame, as_of: datetime | None = None) -> DataFr
 
 def ranked_documents(typed: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """`documents_per_key` with the ``precedence`` of the line that gave the scalars, for later merges."""
-    precedence = F.struct("msgseqnbr", "file_id", "line_no")
-    groups = document_parts(typed).groupBy("_id").agg(
-        F.max_by("scalars", precedence).alias("scalars"),
-        sorted_list("event").alias("auditEvents"),
-        F.max(precedence).alias("precedence"),
-    )
+    ranked = F.expr("struct(struct(msgseqnbr, file_id, line_no) AS precedence, scalars)")
+    groups = _events_by_id(document_parts(typed), ranked).withColumn("top", F.array_max("lines"))
     created = load_timestamp(as_of).alias("createdTimestamp")
-    return groups.select("_id", "scalars.*", "auditEvents", created, "precedence")
+    return groups.select("_id", "top.scalars.*", "auditEvents", created, "top.precedence")
+
+
+def _events_by_id(parts: DataFrame, of_line: Column) -> DataFrame:
+    """Per ``_id``: the sorted ``auditEvents``, and in ``lines`` the value `of_line` of each line.
+
+    One list of pairs is gathered and then split, which takes about half as long as gathering two lists.
+    """
+    pairs = parts.select("_id", F.struct("event", of_line.alias("line")).alias("pair"))
+    groups = pairs.groupBy("_id").agg(sorted_list("pair").alias("pairs"))
+    return groups.selectExpr("_id", "pairs.event AS auditEvents", "pairs.line AS lines")
 
 
 def event_rows(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import labels_where
 from shelfmark.functions.formats import as_day_of_time, as_text
+from shelfmark.operators.columns import where_computed
+from shelfmark.plans.audit.documents import PUBLISHABLE
 from shelfmark.plans.audit.lines import FORMATTED_FIELDS, typed_lines
 from shelfmark.plans.feeds.headers import deliveries
 from shelfmark.plans.feeds.marks import with_load_status
@@ -13,11 +15,12 @@ from shelfmark.sources.schemas import LINE_FIELDS
 
 def validate(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the lines into those that pass, typed, and those that a load would damage or drop, raw and with reasons."""
-    malformed = {name: as_text(name).isNotNull() & read(name).isNull() for name, read in sorted(FORMATTED_FIELDS.items())}
-    unpublishable = as_text("price_group_id").isNull() | as_day_of_time("export_time_stamp").isNull()
-    judged = lines.withColumns({"malformed": labels_where(malformed), "unpublishable": unpublishable})
-    fails = F.greatest(unpublishable, *malformed.values())
-    return typed_lines(lines.where(~fails)), judged.where(fails)
+    lost = {name: F.expr(f"{name} IS NULL AND raw.{name} != ''") for name in sorted(FORMATTED_FIELDS)}
+    reasons = {"malformed": labels_where(lost), "unpublishable": ~F.expr(PUBLISHABLE)}
+    judged = typed_lines(lines.withColumn("raw", F.struct("*"))).withColumns(reasons)
+    passed = where_computed(judged, "size(malformed) = 0 AND NOT unpublishable")
+    failed = where_computed(judged, "size(malformed) > 0 OR unpublishable")
+    return passed.select(lines.columns), failed.select("raw.*", *reasons)
 
 
 def field_profile(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from shelfmark.functions.formats import utc_day
 from shelfmark.functions.keys import lenient_key
 from shelfmark.plans.changes.steps import CHANGE, IS_APPROVAL, PRICE_KEY, STEP_ORDER, approvals, steps
 
-COST_FIELDS = ("current_cost", "future_cost", "future_cost_effective_date")
 COST_IN_FORCE = "coalesce(if(future_cost_effective_date <= effective_date, future_cost, NULL), current_cost)"
 
 # Smaller shortfalls are rounding noise.
@@ -60,7 +59,7 @@ def current_price_mismatches(lines: DataFrame) -> DataFrame:
     """
     order = F.struct(*STEP_ORDER)
     approving = F.expr(IS_APPROVAL)
-    changes = steps(lines, "new_price", "current_price").groupBy(*CHANGE).agg(
+    changes = steps(lines).groupBy(*CHANGE).agg(
         F.min(utc_day("workflow_time")).alias("started_on"),
         F.min_by("current_price", order).alias("current_price"),
         F.max_by("new_price", F.when(approving, order)).alias("approved_price"),
@@ -88,7 +87,7 @@ def below_cost(lines: DataFrame) -> DataFrame:
     """The approvals whose lowest price per unit, multi-unit offers included, is below the cost then in force."""
     offer = "if(multi_factor_price > 0 AND multi_factor_quantity > 0, multi_factor_price / multi_factor_quantity, NULL)"
     return (
-        approvals(lines, *COST_FIELDS, "multi_factor_price", "multi_factor_quantity")
+        approvals(lines)
         .selectExpr(*CHANGE, f"least(new_price, {offer}) AS unit_price", f"{COST_IN_FORCE} AS unit_cost")
         .withColumn("shortfall", F.expr("unit_cost - unit_price"))
         .where(F.col("shortfall") > SHORTFALL_TOLERANCE)
@@ -109,7 +108,7 @@ def monthly_moves(approved: DataFrame, *more: str) -> DataFrame:
 def move_rollup(lines: DataFrame) -> DataFrame:
     """Approved moves and overrides of the calculated price by operating group, area and month, with subtotals."""
     levels, counts = ["rog", "price_area", "effective_month"], ["changes", "increases", "decreases", "overrides"]
-    approved = approvals(lines, "current_price", "calculated_price").where("current_price > 0")
+    approved = approvals(lines).where("current_price > 0")
     finest = monthly_moves(
         approved, "count_if(calculated_price != new_price) AS overrides", "sum(new_price / current_price) AS ratios"
     )

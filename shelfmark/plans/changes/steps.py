@@ -4,84 +4,79 @@ A *step* is a line with a complete change key, a workflow time and a state; line
 step, at the place of the first. A *change* is the steps that share `CHANGE`, in the order `STEP_ORDER`.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.formats import as_code, as_day, as_integer, as_number, as_text, as_time
 from shelfmark.functions.keys import fingerprint
-from shelfmark.operators.joins import join_on
-from shelfmark.operators.sequences import first_per_key, last_per_key
-from shelfmark.plans.audit.lines import FIELD_READERS
+from shelfmark.operators.sequences import first_per_key, first_turns, last_per_key
 from shelfmark.sources.schemas import LINE_FIELDS
 
 PRICE_KEY = ["rog", "price_area", "price_group_id"]
 CHANGE = [*PRICE_KEY, "effective_date"]
-STEP_ORDER = ["workflow_time", "position"]
-IS_APPROVAL = "state = 'APPROVED' AND new_price > 0"
-
-# Unlike the published documents, a step keeps the cents of the calculated price and reads the cost dates as dates.
-STEP_READERS = FIELD_READERS | {
-    "calculated_price": as_number,
-    "current_cost_effective_date": as_day,
-    "future_cost_effective_date": as_day,
-}
+STEP_ORDER = ["workflow_time", "file_id", "line_no"]
 
-# File and line as one number that sorts like the pair. Spark can take its minimum in a hash aggregate, without a sort.
-_POSITION = "CAST(file_id AS DECIMAL(19)) * 10000000000000000000 + line_no"
-
-
-def step_lines(lines: DataFrame, *fields: str) -> DataFrame:
-    """The lines that make a step, repeats included, with `CHANGE`, ``workflow_time``, ``state`` and `fields` typed."""
-    required = {
+IS_STEP = " AND ".join(f"{name} IS NOT NULL" for name in [*CHANGE, "workflow_time", "state"])
+IS_APPROVAL = "state = 'APPROVED' AND new_price > 0"
+IS_SUBMISSION_OR_VERDICT = "state IN ('SUBMITTED', 'APPROVED', 'REJECTED')"
+
+# Unlike the published documents, a step keeps the cents of the calculated price.
+AMOUNTS = (
+    "new_price",
+    "current_price",
+    "calculated_price",
+    "current_cost",
+    "future_cost",
+    "multi_factor_price",
+    "multi_factor_quantity",
+)
+
+
+def step_fields() -> list[Column]:
+    """The typed fields of a step, from a raw line."""
+    fields = {
         "rog": as_text("rog"),
         "price_area": as_integer("price_area"),
         "price_group_id": as_text("price_group_id"),
         "effective_date": as_day("new_price_effective_date"),
         "workflow_time": as_time("workflow_time_stamp"),
         "state": as_code("workflow_state"),
+        "user_id": as_text("user_id"),
+        "user_email_id": as_text("user_email_id"),
+        "future_cost_effective_date": as_day("future_cost_effective_date"),
+        **{name: as_number(name) for name in AMOUNTS},
     }
-    return lines.withColumns(required | {name: STEP_READERS[name](name) for name in fields}).dropna(subset=list(required))
+    return [value.alias(name) for name, value in fields.items()]
 
 
-def steps(lines: DataFrame, *fields: str) -> DataFrame:
-    """`CHANGE`, `STEP_ORDER`, ``state`` and the typed `fields` of each step.
+def workflow_hour() -> Column:
+    """The block by which the steps of a very long change are spread over tasks."""
+    return F.expr("unix_seconds(workflow_time) DIV 3600")
 
-    Repeats are recognised by a fingerprint, so that fields which are not asked for stay out of the shuffle.
+
+def steps(lines: DataFrame) -> DataFrame:
+    """The `step_fields`, ``file_id`` and ``line_no`` of each step.
+
+    Repeats are recognised by a fingerprint, so fields that a report does not use stay out of the shuffle. The state is
+    part of the key only so that a filter on it reaches the scan.
     """
-    return (
-        step_lines(lines.withColumn("message", fingerprint(LINE_FIELDS)), *fields)
-        .groupBy(*CHANGE, "workflow_time", "state", *fields, "message")
-        .agg(F.expr(f"min({_POSITION}) AS position"))
-        .drop("message")
-    )
+    typed = lines.select(*step_fields(), "file_id", "line_no", fingerprint(LINE_FIELDS).alias("message"))
+    return first_per_key(typed, ["message", "state"], ["file_id", "line_no"]).drop("message").where(IS_STEP)
 
 
-def approvals(lines: DataFrame, *fields: str) -> DataFrame:
+def approvals(lines: DataFrame) -> DataFrame:
     """Each change's approval: its last APPROVED step with a ``new_price`` above 0."""
-    approving = steps(lines, "new_price", *fields).where(IS_APPROVAL)
-    return last_per_key(approving.drop("state"), CHANGE, STEP_ORDER)
-
-
-def submissions(all_steps: DataFrame) -> DataFrame:
-    """Each change's first SUBMITTED step, with the ``decision`` and ``decided_at`` of the first verdict after it."""
-    submitted = first_per_key(all_steps.where("state = 'SUBMITTED'").drop("state"), CHANGE, STEP_ORDER)
-    verdicts = all_steps.where("state IN ('APPROVED', 'REJECTED')").select(
-        *CHANGE, F.struct(*STEP_ORDER).alias("verdict_order"), "state"
-    )
-    later = F.when(F.col("verdict_order") > F.struct(*STEP_ORDER), F.struct("verdict_order", "state"))
-    return (
-        join_on(submitted, verdicts, CHANGE)
-        .unionByName(submitted, allowMissingColumns=True)
-        .groupBy(*submitted.columns)
-        .agg(F.min(later).alias("verdict"))
-        .selectExpr(*submitted.columns, "verdict.state AS decision", "verdict.verdict_order.workflow_time AS decided_at")
-    )
-
-
-def steps_after(later: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The steps of `later` that follow some step of `earlier` with the same keys."""
-    order = F.struct(*STEP_ORDER)
-    starts = earlier.groupBy(*keys).agg(F.min(order).alias("_start"))
-    return join_on(later, starts, keys).where(order > F.col("_start")).drop("_start")
+    return last_per_key(steps(lines).where(IS_APPROVAL), CHANGE, STEP_ORDER)
+
+
+def submissions(lines: DataFrame) -> DataFrame:
+    """Each change's first SUBMITTED step, with the ``decision`` and ``decided_at`` that followed.
+
+    Submissions and verdicts take turns, so the decision starts the second run of steps or, after a stray verdict,
+    the third.
+    """
+    submits = F.col("state") == "SUBMITTED"
+    turns = first_turns(steps(lines).where(IS_SUBMISSION_OR_VERDICT), CHANGE, STEP_ORDER, workflow_hour(), submits, 3)
+    verdict = F.lead(F.expr("struct(state AS decision, workflow_time AS decided_at)"))
+    answered = turns.withColumn("verdict", verdict.over(Window.partitionBy(*CHANGE).orderBy(*STEP_ORDER)))
+    return answered.where(submits & (F.col("turn") < 3)).select("*", "verdict.*").drop("turn", "verdict")

@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.arrays import labels_where
 from shelfmark.functions.formats import utc_day
-from shelfmark.operators.sequences import first_per_key, with_previous
-from shelfmark.plans.changes.steps import CHANGE, STEP_ORDER, steps, steps_after, submissions
+from shelfmark.operators.sequences import first_turns, with_previous
+from shelfmark.plans.changes.steps import CHANGE, STEP_ORDER, steps, submissions, workflow_hour
 
 OPEN_STATES = ("DRAFT", "SUBMITTED", "ON_HOLD")
 
 
 def latest_states(lines: DataFrame, report_day: date) -> DataFrame:
     """Where each change stands; it is ``overdue`` if it is still open although it took effect before `report_day`."""
-    changes = steps(lines, "new_price", "user_id").groupBy(*CHANGE).agg(
+    changes = steps(lines).groupBy(*CHANGE).agg(
         F.count("*").alias("step_count"),
         F.min("workflow_time").alias("first_time"),
         F.max("workflow_time").alias("last_time"),
@@ -26,8 +27,7 @@ def latest_states(lines: DataFrame, report_day: date) -> DataFrame:
 
 def transitions(lines: DataFrame) -> DataFrame:
     """Per operating group: the moves from state to state and how long they took. A change's first move is from null."""
-    hour = F.expr("unix_seconds(workflow_time) DIV 3600")
-    moves = with_previous(steps(lines), CHANGE, STEP_ORDER, hour, ["state", "workflow_time"]).selectExpr(
+    moves = with_previous(steps(lines), CHANGE, STEP_ORDER, workflow_hour(), ["state", "workflow_time"]).selectExpr(
         "rog",
         "previous.state AS from_state",
         "state AS to_state",
@@ -45,7 +45,7 @@ def cycle_times(lines: DataFrame) -> DataFrame:
     """
     keys = ["rog", "submit_month"]
     histogram = (
-        submissions(steps(lines))
+        submissions(lines)
         .withColumn("submit_month", F.trunc(utc_day("workflow_time"), "month"))
         .groupBy(*keys, F.expr("unix_seconds(decided_at) - unix_seconds(workflow_time) AS seconds"))
         .agg(
@@ -65,26 +65,31 @@ def cycle_times(lines: DataFrame) -> DataFrame:
 
 
 def control_breaches(lines: DataFrame) -> DataFrame:
-    """The first step at which a change was self-approved, published unapproved, or approved after taking effect."""
-    all_steps = steps(lines, "user_id")
-    signed = all_steps.where("user_id IS NOT NULL")
-    own = steps_after(signed.where("state = 'APPROVED'"), signed.where("state = 'SUBMITTED'"), [*CHANGE, "user_id"])
-    self_approved = first_per_key(own, CHANGE, STEP_ORDER).selectExpr(
-        *CHANGE, "'self_approved' AS breach", "user_id", "workflow_time AS step_time"
-    )
-    first_step = "min(struct(workflow_time, position, user_id)) FILTER (WHERE {})"
-    firsts = all_steps.withColumn("day", utc_day("workflow_time")).groupBy(*CHANGE).agg(
-        F.expr(first_step.format("state = 'PUBLISHED'")).alias("published"),
-        F.expr(first_step.format("state = 'APPROVED'")).alias("approved"),
-        F.expr(first_step.format("state = 'APPROVED' AND day > effective_date")).alias("backdated"),
+    """The first step at which a change was self-approved, published unapproved, or approved after taking effect.
+
+    Each user's steps in a change are thinned out to the few that can matter. In the lane of submissions and
+    approvals, an approval that is not the first turn follows a submission by the same user.
+    """
+    backdated = (F.col("state") == "APPROVED") & (utc_day("workflow_time") > F.col("effective_date"))
+    lanes = {"approval": F.expr("state IN ('SUBMITTED', 'APPROVED')"), "publication": F.expr("state = 'PUBLISHED'")}
+    laned = steps(lines).withColumn("lane", F.explode(labels_where(lanes | {"backdated": backdated})))
+    turns = first_turns(laned, [*CHANGE, "user_id", "lane"], STEP_ORDER, workflow_hour(), F.col("state"), 3)
+    conditions = {
+        "self_approved": "state = 'APPROVED' AND turn > 1 AND user_id IS NOT NULL",
+        "approved": "state = 'APPROVED'",
+        "published": "state = 'PUBLISHED'",
+        "backdated": "lane = 'backdated'",
+    }
+    step = F.struct(*STEP_ORDER, "user_id")
+    firsts = turns.groupBy(*CHANGE).agg(
+        *(F.min(F.when(F.expr(condition), step)).alias(name) for name, condition in conditions.items())
     )
-    breaches = firsts.selectExpr(
-        *CHANGE,
-        "stack(2, 'unapproved_publish', if(approved < published, NULL, published), 'backdated', backdated)"
-        " AS (breach, step)",
+    return (
+        firsts.withColumn("unapproved_publish", F.expr("if(approved < published, NULL, published)"))
+        .unpivot(CHANGE, ["self_approved", "unapproved_publish", "backdated"], "breach", "step")
+        .dropna(subset="step")
+        .selectExpr(*CHANGE, "breach", "step.user_id", "step.workflow_time AS step_time")
     )
-    others = breaches.dropna(subset="step").selectExpr(*CHANGE, "breach", "step.user_id", "step.workflow_time AS step_time")
-    return self_approved.unionByName(others)
 
 
 def user_activity(lines: DataFrame) -> DataFrame:
@@ -95,11 +100,11 @@ def user_activity(lines: DataFrame) -> DataFrame:
     """
     keys = ["user_id", "activity_month"]
     states = ["submitted", "approved", "rejected"]
-    rows = steps(lines, "user_id", "user_email_id").withColumn("day", utc_day("workflow_time")).selectExpr(
+    rows = steps(lines).withColumn("day", utc_day("workflow_time")).selectExpr(
         *CHANGE,
         "user_id",
         "trunc(day, 'month') AS activity_month",
-        "if(user_email_id IS NULL, NULL, struct(workflow_time, position, user_email_id)) AS signed",
+        "if(user_email_id IS NULL, NULL, struct(workflow_time, file_id, line_no, user_email_id)) AS signed",
         "shiftleft(1L, day(day)) AS days",
         "1L AS step_count",
         *(f"bigint(state = '{state.upper()}') AS {state}" for state in states),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.formats import utc_day
 from shelfmark.operators.joins import join_on
-from shelfmark.plans.changes.prices import COST_FIELDS, COST_IN_FORCE
+from shelfmark.plans.changes.prices import COST_IN_FORCE
 from shelfmark.plans.changes.steps import CHANGE, approvals
 from shelfmark.plans.models.features import clipped, log_ratio, training_set, weighted_sum
 from shelfmark.sources.scratch import materialize
@@ -24,7 +24,7 @@ def expected_prices(lines: DataFrame, cutoff: date) -> DataFrame:
     The log move from the current price is regressed on two estimates of it: the calculated price, and the cost times
     the markup that the price group usually gets. The Huber loss keeps manual overrides from pulling the fit.
     """
-    approved = approvals(lines, "current_price", "calculated_price", *COST_FIELDS).where("current_price > 0")
+    approved = approvals(lines).where("current_price > 0")
     approved = materialize(
         approved.withColumn("cost", F.expr(COST_IN_FORCE)).select(
             *CHANGE,

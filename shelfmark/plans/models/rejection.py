@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.formats import utc_day
 from shelfmark.operators.joins import join_on
-from shelfmark.plans.changes.prices import COST_FIELDS, COST_IN_FORCE
+from shelfmark.plans.changes.prices import COST_IN_FORCE
 from shelfmark.plans.changes.steps import CHANGE, steps, submissions
 from shelfmark.plans.models.classifier import fit_chance
 from shelfmark.plans.models.features import clipped, log_ratio
@@ -25,7 +25,7 @@ def rejection_risk(lines: DataFrame, cutoff: date) -> DataFrame:
     current price, the cost and the calculated price. Each of those log ratios enters as a piecewise linear curve, since a
     move can be too large in either direction.
     """
-    submitted = submissions(steps(lines, "new_price", "current_price", "calculated_price", *COST_FIELDS))
+    submitted = submissions(lines)
     changes = submitted.withColumn("cost", F.expr(COST_IN_FORCE)).select(
         *CHANGE,
         utc_day("workflow_time").alias("submitted_on"),
