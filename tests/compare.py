@@ -49,7 +49,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
     """The result has the columns and rows of the SQL, apart from the time of the run."""
-    assert_same_rows(result.drop(*RUN_TIMES).toArrow(), run_sql(source, sql))
+    expected = run_sql(source, sql)
+    assert expected.num_rows, "the tables give this comparison nothing to check"
+    assert_same_rows(result.drop(*RUN_TIMES).toArrow(), expected)
 
 
 def rows(result: DataFrame) -> list[tuple]:

@@ -4,12 +4,17 @@ from pathlib import Path
 import pytest
 
 from shelfmark.session import build_session
+from tests.odd_tables import OddTables
+from tests.tables import write_source
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Many tiny queries: the optimizing compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -27,7 +32,18 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sample_tables"])
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    """A folder of small random tables full of edge cases. ``ODD_SEED`` draws other ones."""
+    return write_source(tmp_path_factory.mktemp("odd"), **OddTables(int(os.environ.get("ODD_SEED", 1))).all())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample_tables", "odd_tables"])
 def source(request) -> str:
     """Each set of tables in turn."""
     return request.getfixturevalue(request.param)
