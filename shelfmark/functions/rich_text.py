@@ -21,10 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The node types that end with a line feed.
 BLOCK_TYPES = ("paragraph", "heading", "blockquote")
 
-_FIELDS = pa.struct([("readable", pa.bool_()), ("summary", pa.string()), ("description", pa.string())])
-_NODES = pa.list_(
-    pa.struct([("node_path", pa.string()), ("depth", pa.int32()), ("node_type", pa.string()), ("node_text", pa.string())])
-)
+_FIELDS = pa.struct({"readable": pa.bool_(), "summary": pa.string(), "description": pa.string()})
+_NODE = pa.struct({"node_path": pa.string(), "depth": pa.int32(), "node_type": pa.string(), "node_text": pa.string()})
 
 
 def issue_fields(payload: Column | str) -> Column:
@@ -34,7 +32,7 @@ def issue_fields(payload: Column | str) -> Column:
 
 def description_nodes(payload: Column | str) -> Column:
     """An array with the path, depth, type and text of each node of a rich-text description, in reading order."""
-    return _per_payload(_nodes, _NODES)(payload)
+    return _per_payload(_nodes, pa.list_(_NODE))(payload)
 
 
 def _per_payload(convert: Callable[[str | None], Any], result: pa.DataType) -> Callable[[Column | str], Column]:

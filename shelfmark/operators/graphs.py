@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014): the edges never grow in number, a long chain takes a
     logarithmic number of passes, and a node's neighbours are only ever aggregated, never gathered.
     """
-    links = edges.where("source != target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    links = materialize(links.distinct())
+    links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    links = materialize(links.where("high != low").distinct())
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)).distinct())
     return links.selectExpr("high AS node", "low AS root")

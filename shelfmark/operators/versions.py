@@ -75,7 +75,7 @@ def count_covering(spans: DataFrame, days: DataFrame, keys: Sequence[str]) -> Da
 
     Spans add one where they start and take one away where they end, so no span is ever paired with a day.
     """
-    moves = spans.selectExpr(*keys, "stack(2, start_day, 1, end_day, -1) AS (day, move)")
+    moves = spans.where("start_day < end_day").selectExpr(*keys, "stack(2, start_day, 1, end_day, -1) AS (day, move)")
     return (
         moves.unionByName(days.selectExpr(*keys, "day", "0 AS move"))
         .groupBy(*keys, "day")

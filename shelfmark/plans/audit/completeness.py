@@ -23,41 +23,40 @@ def delivery_completeness(lines: DataFrame, expected_files: DataFrame) -> DataFr
                      WHEN missing > 0 THEN 'incomplete'
                      WHEN line_count > declared THEN 'surplus'
                      ELSE 'complete' END"""
-    return counts.join(expected_files.select("file_id"), "file_id", "full").fillna(0).withColumn("status", F.expr(status))
+    files = counts.join(expected_files.select("file_id"), "file_id", "full").fillna(0)
+    return files.withColumn("status", F.expr(status))
 
 
 def sequence_gaps(lines: DataFrame) -> DataFrame:
-    """The maximal runs of message numbers, from 1 to a file's declared count, that none of its lines has."""
+    """The maximal runs of message numbers, from 1 to a file's declared count, that none of its lines has.
+
+    The numbers of a word are listed after the highest one before it, or 0, and the last word's list ends in the
+    declared count plus one. A gap lies between any two neighbours in such a list.
+    """
     in_order = Window.partitionBy("file_id").orderBy("base")
-    words = _number_words(lines).withColumn(
-        "numbers", F.expr("transform(filter(sequence(0, 63), bit -> bit_get(wanted_bits, bit) = 1), bit -> base + bit)")
-    )
-    fenced = words.withColumns(
-        {
-            "before": F.max(F.array_max("numbers")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "is_last": F.lead("lines").over(in_order).isNull(),
-        }
-    ).selectExpr(
-        "file_id", "concat(array(coalesce(before, 0)), numbers, if(is_last, array(declared + 1), array())) AS present"
-    )
-    gaps = fenced.selectExpr(
-        "file_id",
-        """inline(filter(transform(present, (number, i) -> struct(number AS after, get(present, i + 1) AS until)),
-                         gap -> gap.until > gap.after + 1))""",
-    )
-    return gaps.selectExpr(
-        "file_id", "int(after + 1) AS first_missing", "int(until - 1) AS last_missing", "int(until - after - 1) AS missing"
+    numbers = F.expr("transform(filter(sequence(0, 63), bit -> bit_get(wanted_bits, bit) = 1), bit -> base + bit)")
+    highest_before = F.max(F.array_max("numbers")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    present = F.expr("concat(array(coalesce(before, 0)), numbers, if(is_last, array(declared + 1), array()))")
+    between = "transform(present, (number, i) -> struct(number + 1 AS first, get(present, i + 1) - 1 AS last))"
+    return (
+        _number_words(lines)
+        .withColumn("numbers", numbers)
+        .withColumns({"before": highest_before, "is_last": F.lead("lines").over(in_order).isNull()})
+        .withColumn("present", present)
+        .selectExpr("file_id", f"inline(filter({between}, gap -> gap.first <= gap.last))")
+        .selectExpr("file_id", "int(first) AS first_missing", "int(last) AS last_missing")
+        .withColumn("missing", F.expr("last_missing - first_missing + 1"))
     )
 
 
 def _number_words(lines: DataFrame) -> DataFrame:
     """Per file and run of 64 numbers from ``base``: the ``bits`` seen, and the ``wanted_bits`` in 1 to ``declared``."""
-    counters = lines.select("file_id", as_integer("msgseqnbr").alias("number"), as_integer("totalmsgcount").alias("total"))
+    counters = lines.withColumns({"number": as_integer("msgseqnbr"), "total": as_integer("totalmsgcount")})
     words = counters.groupBy("file_id", F.expr("number & -64L AS base")).agg(
-        F.expr("count(*) AS lines"), F.expr("max(total) AS total"), F.expr("bit_or(shiftleft(1L, number & 63)) AS bits")
+        F.count("*").alias("lines"), F.max("total").alias("total"), F.expr("bit_or(shiftleft(1L, number & 63)) AS bits")
     )
-    wanted_bits = """CASE WHEN base BETWEEN 0 AND declared
-                          THEN bits & shiftrightunsigned(-1L, int(63 - least(declared - base, 63))) & if(base = 0, -2, -1)
-                          ELSE 0 END"""
     declared = F.expr("greatest(max(total) OVER (PARTITION BY file_id), 0L)")
-    return words.withColumn("declared", declared).withColumn("wanted_bits", F.expr(wanted_bits))
+    from_one = "if(base = 0, ~1, ~0)"
+    to_declared = "shiftrightunsigned(~0L, int(63 - least(declared - base, 63)))"
+    wanted_bits = F.expr(f"if(base BETWEEN 0 AND declared, bits & {from_one} & {to_declared}, 0)")
+    return words.withColumn("declared", declared).withColumn("wanted_bits", wanted_bits)

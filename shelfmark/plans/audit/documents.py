@@ -80,6 +80,11 @@ def audit_documents(typed: DataFrame, as_of: datetime | None = None) -> DataFram
     )
 
 
+def audit_events(typed: DataFrame) -> DataFrame:
+    """Each ``_id`` with its ``auditEvents``: one per line, ascending field by field, nulls first."""
+    return document_parts(typed).groupBy("_id").agg(sorted_list("event").alias("auditEvents"))
+
+
 def documents_per_key(typed: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One document per ``_id``, with the scalars of its line with the highest message number, file and line number."""
     return ranked_documents(typed, as_of).drop("precedence")
@@ -105,7 +110,7 @@ def _events_by_id(parts: DataFrame, of_line: Column) -> DataFrame:
 
 def event_rows(documents: DataFrame) -> DataFrame:
     """One flat row per event of each document, numbered from 1."""
-    events = documents.select("_id.*", "currentPrice", "currentCost", F.posexplode("auditEvents").alias("place", "event"))
+    events = documents.selectExpr("_id.*", "currentPrice", "currentCost", "posexplode(auditEvents) AS (place, event)")
     return events.selectExpr(*ID_FIELDS, "place + 1 AS event_no", "currentPrice", "currentCost", "event.*")
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions.formats import as_day_of_time, as_integer, as_number, as_text
 from shelfmark.operators.columns import cast_columns, select_rename
 from shelfmark.plans.feeds.headers import header_names
-from shelfmark.sources.schemas import LINE_FIELDS
+from shelfmark.sources.schemas import LINE_FIELDS, LINES
 from shelfmark.sources.stored import StoredTable
+from shelfmark.sources.tables import read_table
 
 # The fields that have a format. The calculated price is an integer by the collection's schema, so it loses its cents.
 FORMATTED_FIELDS = {
@@ -59,6 +60,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return cast_columns(lines, FIELD_READERS)
 
 
+def typed_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every price-change line of the source with its fields typed."""
+    return typed_lines(read_table(spark, source, LINES))
+
+
 def audit_extract(lines: DataFrame) -> DataFrame:
     """The typed reporting fields of each line under upper-case names."""
     names = {"file_id": "file_id", "line_no": "line_no"} | {name.upper(): name for name in EXTRACT_FIELDS}

@@ -1,52 +1,65 @@
-"""Merging new lines into a stored audit collection that holds one document per ``_id``."""
+"""An audit collection with one document per ``_id``, into which new lines are merged."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import join_on
 from shelfmark.plans.audit.documents import DOCUMENT_SCHEMA, SCALAR_FIELDS, document_parts, ranked_documents
 from shelfmark.sources.stored import KeyedTable
 
+_BOOKKEEPING = "updatedTimestamp TIMESTAMP, precedence STRUCT<msgseqnbr: INT, file_id: BIGINT, line_no: BIGINT>"
+
 # Events are sorted, so a repeat stands right after its first copy.
 _DISTINCT_EVENTS = "filter(auditEvents, (event, i) -> i = 0 OR NOT event <=> auditEvents[i - 1])"
 
 
-def keyed_collection(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored collection, partitioned by export month, with each document's ``precedence`` kept for merges."""
-    schema = f"{DOCUMENT_SCHEMA}, precedence STRUCT<msgseqnbr: INT, file_id: BIGINT, line_no: BIGINT>"
-    return KeyedTable(spark, path, schema, key=["_id"], slice_by="trunc(_id.exportTimeStamp, 'month')")
+class MergedCollection:
+    """The stored documents, partitioned by export month so that a merge reads only the months that it touches."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{DOCUMENT_SCHEMA}, {_BOOKKEEPING}"
+        self.table = KeyedTable(spark, path, schema, key=["_id"], slice_by="trunc(_id.exportTimeStamp, 'month')")
 
-def add_lines(collection: KeyedTable, typed: DataFrame, label: str) -> None:
-    """Add lines as if they had been there from the start: repeats stay, and the highest line gives the scalars.
+    def read(self) -> DataFrame:
+        """The documents; ``createdTimestamp`` is when the ``_id`` was first stored."""
+        return self.table.read().drop("updatedTimestamp", "precedence")
 
-    Adding the same lines twice would double their events, so a `label` is applied only once.
-    """
-    stored = collection.lookup(document_parts(typed))
-    collection.upsert(_fuse(stored, ranked_documents(typed), winner="precedence"), label)
+    def read_with_actions(self, merged_at: datetime) -> DataFrame:
+        """The documents, with what the latest merge did to each: ``kept``, ``inserted`` or ``merged``."""
+        touched = F.when(F.col("createdTimestamp") == merged_at, "inserted").otherwise("merged")
+        action = F.when(F.col("updatedTimestamp") == merged_at, touched).otherwise("kept")
+        return self.table.read().withColumn("action", action).drop("updatedTimestamp", "precedence")
 
+    def add_lines(self, typed: DataFrame, label: str) -> None:
+        """Add lines as if they had been there from the start: repeats stay, and the highest line gives the scalars.
 
-def merge_delivery(collection: KeyedTable, typed: DataFrame) -> DataFrame:
-    """Merge lines that may have been sent before: each event is kept once, and the new lines give the scalars.
+        Adding the same lines twice would double their events, so a `label` is applied only once.
+        """
+        self.table.upsert(self._fused(typed, datetime.now(UTC), winner="precedence"), label)
 
-    Returns the collection with an ``action`` for each document: ``kept``, ``inserted`` or ``merged``.
-    """
-    ids = document_parts(typed).select("_id").distinct()
-    stored = collection.lookup(ids)
-    fused = _fuse(stored, ranked_documents(typed), winner="is_new")
-    collection.upsert(fused.withColumn("auditEvents", F.expr(_DISTINCT_EVENTS)))
-    sides = ids.unionByName(stored.select("_id")).groupBy("_id").count()
-    action = F.expr("CASE count WHEN 2 THEN 'merged' WHEN 1 THEN 'inserted' ELSE 'kept' END")
-    return join_on(collection.read(), sides, ["_id"], "left").withColumn("action", action).drop("precedence", "count")
+    def merge_delivery(self, typed: DataFrame) -> datetime:
+        """Merge lines that may have been sent before, and return the time of the merge.
 
+        Each event is kept once, and the new lines give the scalars.
+        """
+        now = datetime.now(UTC)
+        self.table.upsert(self._fused(typed, now, winner="is_new").withColumn("auditEvents", F.expr(_DISTINCT_EVENTS)))
+        return now
 
-def _fuse(stored: DataFrame, new: DataFrame, winner: str) -> DataFrame:
-    """One document from the at most two of each ``_id``; the one that is greater in `winner` gives the scalars."""
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    fused = both.groupBy("_id").agg(
-        F.max_by(F.struct(*SCALAR_FIELDS), winner).alias("scalars"),
-        F.sort_array(F.flatten(F.collect_list("auditEvents"))).alias("auditEvents"),
-        F.min("createdTimestamp").alias("createdTimestamp"),
-        F.max_by("precedence", winner).alias("precedence"),
-    )
-    return fused.select("_id", "scalars.*", "auditEvents", "createdTimestamp", "precedence")
+    def _fused(self, typed: DataFrame, now: datetime, winner: str) -> DataFrame:
+        """The lines' documents fused with their stored ones; the one that is greater in `winner` gives the scalars."""
+        new = ranked_documents(typed, now).withColumn("updatedTimestamp", F.lit(now))
+        if not self.table.exists():
+            return new
+        stored = self.table.lookup(document_parts(typed))
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        version = F.struct(F.col(winner).alias("rank"), *SCALAR_FIELDS, "auditEvents", "createdTimestamp", "precedence")
+        versions = both.withColumn("version", version).groupBy("_id").agg(F.collect_list("version").alias("both"))
+        return versions.withColumn("top", F.array_max("both")).select(
+            "_id",
+            *(f"top.{name}" for name in [*SCALAR_FIELDS, "precedence"]),
+            F.sort_array(F.flatten("both.auditEvents")).alias("auditEvents"),
+            F.array_min("both.createdTimestamp").alias("createdTimestamp"),
+            F.lit(now).alias("updatedTimestamp"),
+        )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import labels_where
 from shelfmark.functions.formats import as_day_of_time, as_text
+from shelfmark.functions.keys import fingerprint
 from shelfmark.operators.columns import where_computed
 from shelfmark.plans.audit.documents import PUBLISHABLE
 from shelfmark.plans.audit.lines import FORMATTED_FIELDS, typed_lines
@@ -45,19 +46,22 @@ def field_profile(lines: DataFrame) -> DataFrame:
 def first_arrivals(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The copy of each message that reached the share first, with the number of its ``copies`` and their ``files``.
 
-    Files that the listing lacks count as the latest.
+    Files that the listing lacks count as the latest. The copies are compared by fingerprint, so that the fields
+    themselves are shuffled only once, by a key that is unique.
     """
-    per_file = (
-        lines.join(entries.select("file_id", "modified_at"), "file_id", "left")
-        .groupBy("file_id", "modified_at", *LINE_FIELDS)
-        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
+    per_file = lines.groupBy(fingerprint(LINE_FIELDS).alias("message"), "file_id").agg(
+        F.min("line_no").alias("line_no"), F.count("*").alias("copies")
     )
-    messages = per_file.groupBy(*LINE_FIELDS).agg(
-        F.expr("min(struct(modified_at IS NULL, modified_at, file_id, line_no)) AS first"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("files"),
+    messages = (
+        per_file.join(entries.select("file_id", "modified_at"), "file_id", "left")
+        .groupBy("message.high", "message.low")
+        .agg(
+            F.expr("min(struct(modified_at IS NULL, modified_at, file_id, line_no)) AS first"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("files"),
+        )
     )
-    return messages.select("first.file_id", "first.line_no", *LINE_FIELDS, "copies", "files")
+    return lines.join(messages.select("first.file_id", "first.line_no", "copies", "files"), ["file_id", "line_no"])
 
 
 def load_outcomes(lines: DataFrame, entries: DataFrame, control: DataFrame) -> DataFrame:

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.plans.audit import completeness, documents, merge, quality, statistics
-from shelfmark.plans.audit.lines import TYPED_FIELDS, extract_table, store_widened_extract, typed_lines
+from shelfmark.plans.audit.lines import TYPED_FIELDS, extract_table, store_widened_extract, typed_history
 from shelfmark.plans.feeds.headers import deliveries
-from shelfmark.sources.schemas import SCHEMAS
+from shelfmark.sources.schemas import LINES, SCHEMAS
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.stored import StoredTable
 from shelfmark.sources.tables import read_table, read_tables
 
-LINES = "price_change_lines"
-
 
 def audit_documents_backfill(
     spark: SparkSession, source: str, target: str | None = None, format: str = "parquet"
@@ -35,10 +33,11 @@ def audit_collection_upsert(spark: SparkSession, source: str, target: str | None
     """Merge the inbound deliveries into the collection by ``_id``. A new collection starts with the archived ones."""
     files = deliveries(read_table(spark, source, "feed_files"))
     history = typed_history(spark, source)
-    collection = merge.keyed_collection(spark, target or scratch_folder(spark))
-    if not collection.exists():
-        merge.merge_delivery(collection, history.join(files.where("folder = 'archive'"), "file_id", "left_semi"))
-    return merge.merge_delivery(collection, history.join(files.where("folder = 'inbound'"), "file_id", "left_semi"))
+    collection = merge.MergedCollection(spark, target or scratch_folder(spark))
+    if not collection.table.exists():
+        collection.merge_delivery(history.join(files.where("folder = 'archive'"), "file_id", "left_semi"))
+    merged_at = collection.merge_delivery(history.join(files.where("folder = 'inbound'"), "file_id", "left_semi"))
+    return collection.read_with_actions(merged_at)
 
 
 def audit_collection_events(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -110,8 +109,3 @@ def price_move_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def busiest_price_groups(spark: SparkSession, source: str) -> DataFrame:
     """The price groups with at least a thousandth of the feed's lines."""
     return statistics.busiest_groups(typed_history(spark, source))
-
-
-def typed_history(spark: SparkSession, source: str) -> DataFrame:
-    """Every price-change line with its fields typed."""
-    return typed_lines(read_table(spark, source, LINES))

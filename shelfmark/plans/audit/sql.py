@@ -172,3 +172,11 @@ BUSIEST_PRICE_GROUPS = """
 SELECT price_group_id, count(*) AS estimated_lines, (sum(count(*)) OVER ())::BIGINT AS total_lines
 FROM price_change_lines WHERE price_group_id <> '' GROUP BY price_group_id
 QUALIFY estimated_lines >= total_lines / 1000"""
+
+LINE_DOCUMENT_IDS = f"WITH {KEYED} SELECT file_id, line_no, _id FROM keyed"
+EVENTS_PER_ID = f"SELECT _id, auditEvents FROM ({AUDIT_DOCUMENTS_PER_KEY})"
+APPENDED_HISTORY = documents_of_runs("SELECT file_id, folder AS run FROM deliveries")
+
+STAGED_HISTORY = f"""
+WITH {ENTRIES}
+SELECT file_name, t.* EXCLUDE (file_id, line_no) FROM ({TYPED_HISTORY}) t JOIN deliveries USING (file_id)"""

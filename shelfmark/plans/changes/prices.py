@@ -26,14 +26,18 @@ def price_versions(lines: DataFrame) -> DataFrame:
         .withColumn("moved", F.col("new_price") != F.lag("new_price").over(by_date))
         .withColumn("version", F.count_if("moved").over(by_date))
         .groupBy(*PRICE_KEY, "version")
-        .agg(F.expr("min(effective_date) AS valid_from"), F.expr("min(new_price) AS price"), F.expr("count(*) AS changes"))
+        .agg(
+            F.min("effective_date").alias("valid_from"),
+            F.min("new_price").alias("price"),
+            F.count("*").alias("changes"),
+        )
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*PRICE_KEY).orderBy("valid_from")))
         .select(*PRICE_KEY, "valid_from", "valid_to", "price", "changes")
     )
 
 
 def price_spread(lines: DataFrame, day: date) -> DataFrame:
-    """Per price group: the range and median of its price across areas on one day, and where it is lowest and highest."""
+    """Per price group: the range and median of its price across areas on one day, and its cheapest and dearest area."""
     prices = (
         approvals(lines)
         .where(F.col("effective_date") <= day)
@@ -65,7 +69,8 @@ def current_price_mismatches(lines: DataFrame) -> DataFrame:
         F.max_by("new_price", F.when(approving, order)).alias("approved_price"),
     )
     timeline = changes.selectExpr(
-        *CHANGE, "stack(2, effective_date, false, approved_price, started_on, true, current_price) AS (day, is_start, price)"
+        *CHANGE,
+        "stack(2, effective_date, false, approved_price, started_on, true, current_price) AS (day, is_start, price)",
     ).dropna(subset="price")
     earlier = Window.partitionBy(*PRICE_KEY).orderBy("day", "is_start").rowsBetween(Window.unboundedPreceding, -1)
     return (

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.plans.changes import prices, stores, workflow
 from shelfmark.plans.price_areas.areas import membership_spans, store_areas
 from shelfmark.plans.price_areas.tables import read_live, read_versions
+from shelfmark.sources.schemas import LINES
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.stored import StoredTable
 from shelfmark.sources.tables import read_table
 
-LINES = "price_change_lines"
 REPORT_DAY = date(2024, 12, 31)
 
 

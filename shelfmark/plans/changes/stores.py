@@ -15,7 +15,8 @@ def store_exposure(lines: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per store of `store_areas` and month: the approved changes that take effect in its areas."""
     moves = monthly_moves(approvals(lines))
     sums = (F.sum(name).alias(name) for name in ("changes", "increases", "decreases"))
-    return join_on(memberships, moves, AREA).groupBy(STORE_ID, "effective_month").agg(*sums, F.count("*").alias("areas"))
+    exposed = join_on(memberships, moves, AREA)
+    return exposed.groupBy(STORE_ID, "effective_month").agg(*sums, F.count("*").alias("areas"))
 
 
 def store_reach(lines: DataFrame, spans: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def cycle_times(lines: DataFrame) -> DataFrame:
     )
     month = Window.partitionBy(*keys)
     decisions = F.expr("sum(approved + rejected)")
-    ranked = histogram.withColumns({"place": decisions.over(month.orderBy("seconds")), "decided": decisions.over(month)})
-    return ranked.groupBy(*keys).agg(
+    places = {"place": decisions.over(month.orderBy("seconds")), "decided": decisions.over(month)}
+    return histogram.withColumns(places).groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in ("approved", "rejected", "undecided")),
         F.expr("min(seconds) FILTER (WHERE 2 * place >= decided) AS median_seconds"),
         F.expr("min(seconds) FILTER (WHERE 10 * place >= 9 * decided) AS p90_seconds"),
@@ -111,8 +111,10 @@ def user_activity(lines: DataFrame) -> DataFrame:
     )
 
     def fold(finer: DataFrame, by: list[str], *counts: str) -> DataFrame:
-        sums = (f"sum({name}) AS {name}" for name in ["step_count", *states])
-        return finer.groupBy(*keys, *by).agg(*map(F.expr, ["max(signed) AS signed", "bit_or(days) AS days", *sums, *counts]))
+        sums = (F.sum(name).alias(name) for name in ["step_count", *states])
+        return finer.groupBy(*keys, *by).agg(
+            F.max("signed").alias("signed"), F.bit_or("days").alias("days"), *sums, *map(F.expr, counts)
+        )
 
     per_group = fold(fold(rows, CHANGE), ["price_group_id"], "count(*) AS changes")
     return fold(per_group, [], "sum(changes) AS changes", "count(*) AS price_groups").selectExpr(

@@ -16,6 +16,13 @@ class ControlTable(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SCHEMAS["file_check"])
+        self._folder.create()
+
+    def read(self) -> DataFrame:
+        """The control rows. Until the first update, they are those of any plain Parquet files in the folder."""
+        if self.exists() or not self._folder.names("*.parquet"):
+            return super().read()
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def mark(self, feed: str) -> int:
         """The feed's mark; 0 if it has none."""

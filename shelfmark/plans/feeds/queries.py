@@ -31,3 +31,14 @@ def archive_retention(spark: SparkSession, source: str, keep: int = archive.FILE
 def audit_header_drift(spark: SparkSession, source: str) -> DataFrame:
     """The deliveries at which the audit feed gained, lost or reordered columns."""
     return headers.header_drift(headers.deliveries(read_table(spark, source, "feed_files")))
+
+
+def current_marks(spark: SparkSession, source: str) -> DataFrame:
+    """The mark of every feed that the control table names."""
+    return marks.feed_marks(read_table(spark, source, "file_check"))
+
+
+def waiting_files(spark: SparkSession, source: str) -> DataFrame:
+    """The files that the next run of each feed loads."""
+    waiting = marks.new_files(*read_tables(spark, source, "feed_files", "file_check"))
+    return waiting.select("file_id", "feed", "file_name", "stamp", "mark")

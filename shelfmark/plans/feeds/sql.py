@@ -43,3 +43,8 @@ SELECT file_id, stamp, previous_file_id,
     list_sort([n FOR n IN earlier IF n NOT IN names]) AS removed,
     [n FOR n IN names IF n IN earlier] <> [n FOR n IN earlier IF n IN names] AS reordered
 FROM changed"""
+
+WAITING_FILES = f"SELECT * EXCLUDE status FROM ({INBOX_SCAN}) WHERE status = 'new'"
+
+CURRENT_MARKS = """
+SELECT file_name AS feed, ifnull(max(uploaded_time), 0) AS mark FROM file_check WHERE feed IS NOT NULL GROUP BY feed"""

@@ -27,7 +27,7 @@ def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff:
     and with its text, and the file's share of the repository's past fixes. No weight may be negative. The most often
     fixed file therefore leads its group in the index, and the best leader is the best of all candidates.
     """
-    tickets = stored_tickets(issues, "created_at", "fixed_file_id").withColumn("is_new", utc_day("created_at") >= cutoff)
+    tickets = stored_tickets(issues.withColumn("is_new", utc_day("created_at") >= cutoff), "is_new", "fixed_file_id")
     candidates = with_hint_points(candidate_files(files), hints)
     labels = candidates.selectExpr("source_file_id AS fixed_file_id", "repo_id")
     past = tickets.where("NOT is_new").join(labels, ["fixed_file_id", "repo_id"], "left_semi")
@@ -35,11 +35,12 @@ def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff:
 
     indexed = _index(tickets, candidates, past)
     listed = index.postings(indexed, WEIGHTS, F.expr("struct(-fixes, source_file_id)"))
-    met = index.search(asked.drop("created_at"), listed, WEIGHTS)
-    pairs = materialize(_with_fix_share(met, indexed).select("issue_id", "source_file_id", "is_new", "fixed", *FEATURES))
+    met = _with_fix_share(index.search(asked, listed, WEIGHTS), indexed)
+    pairs = materialize(met.select("issue_id", "source_file_id", "is_new", "fixed", *FEATURES))
 
     not_negative = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
-    chance = fit_chance(pairs.where("NOT is_new"), "fixed", FEATURES, regParam=1e-4, lowerBoundsOnCoefficients=not_negative)
+    examples = pairs.where("NOT is_new")
+    chance = fit_chance(examples, "fixed", FEATURES, regParam=1e-4, lowerBoundsOnCoefficients=not_negative)
     scored = pairs.where("is_new").withColumn("chance", chance)
     best = "max_by(source_file_id, struct(chance, name_words + hint_points + suffix_points, -source_file_id))"
     return scored.groupBy("issue_id").agg(F.expr(f"{best} AS source_file_id"), F.max("chance").alias("score"))
@@ -49,7 +50,7 @@ def _index(tickets: DataFrame, candidates: DataFrame, past: DataFrame) -> DataFr
     names = index.name_terms(tickets, candidates).selectExpr("*", "1 AS name_words", "1 / holders AS name_rarity")
     terms = union_batches([names, _text_terms(tickets, candidates)]).fillna(0)
     fixes = past.groupBy(F.col("fixed_file_id").alias("source_file_id")).agg(F.count("*").alias("fixes"))
-    files = candidates.select("source_file_id", "repo_id", "suffix", "hint_points").join(fixes, "source_file_id", "left")
+    files = candidates.select(*index.FILE_COLUMNS).join(fixes, "source_file_id", "left")
     return materialize(index.index_files(files.fillna(0), terms, WEIGHTS, index.RARE_LIMIT))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.plans.models import anomalies, file_ranker, new_price, rejection, segments
 from shelfmark.plans.price_areas.tables import read_live
+from shelfmark.sources.schemas import LINES
 from shelfmark.sources.tables import read_table, read_tables
 
-LINES = "price_change_lines"
 CUTOFF = date(2024, 10, 1)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.formats import utc_day
 from shelfmark.operators.joins import join_on
 from shelfmark.plans.changes.prices import COST_IN_FORCE
-from shelfmark.plans.changes.steps import CHANGE, steps, submissions
+from shelfmark.plans.changes.steps import CHANGE, submissions
 from shelfmark.plans.models.classifier import fit_chance
 from shelfmark.plans.models.features import clipped, log_ratio
 from shelfmark.sources.scratch import materialize
@@ -22,8 +22,8 @@ def rejection_risk(lines: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the changes decided before `cutoff`, and give those submitted from then on their ``risk``.
 
     The model sees the submission alone: how strict its operating group is, its lead time, and the new price against the
-    current price, the cost and the calculated price. Each of those log ratios enters as a piecewise linear curve, since a
-    move can be too large in either direction.
+    current price, the cost and the calculated price. Each of those log ratios enters as a piecewise linear curve,
+    since a move can be too large in either direction.
     """
     submitted = submissions(lines)
     changes = submitted.withColumn("cost", F.expr(COST_IN_FORCE)).select(

@@ -23,7 +23,7 @@ def segment_stores(sections: DataFrame, segments: int) -> DataFrame:
     stores = materialize(carried.groupBy(STORE_ID).agg(sorted_set("code").alias("codes")))
     assortments = materialize(stores.groupBy("codes").agg(F.count("*").alias("stores")))
     clustered = _with_distances(materialize(_cluster(assortments, segments)))
-    return join_on(stores, clustered, ["codes"]).select(STORE_ID, F.size("codes").alias("sections"), "segment", "distance")
+    return join_on(stores, clustered, ["codes"]).selectExpr(STORE_ID, "size(codes) AS sections", "segment", "distance")
 
 
 def _cluster(assortments: DataFrame, segments: int) -> DataFrame:

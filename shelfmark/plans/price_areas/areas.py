@@ -36,8 +36,8 @@ def membership_spans(store_versions: DataFrame, assignment_versions: DataFrame)
     in_rog = held(store_versions.withColumnRenamed("rog_id", "rog"), "rog")
     in_area = held(assignment_versions.withColumn("price_area", as_integer("price_area_cd")), "price_area")
     both = in_rog.withColumnsRenamed({"start_day": "joined", "end_day": "departed"}).join(in_area, STORE_ID)
-    spans = both.selectExpr(STORE_ID, *AREA, "greatest(start_day, joined) AS start_day", "least(end_day, departed) AS end_day")
-    return spans.where("start_day < end_day")
+    shared = ["greatest(start_day, joined) AS start_day", "least(end_day, departed) AS end_day"]
+    return both.selectExpr(STORE_ID, *AREA, *shared).where("start_day < end_day")
 
 
 def roster(tables: StoreTables) -> DataFrame:
@@ -64,13 +64,14 @@ def reconcile_keys(stores: DataFrame, assignments: DataFrame, lines: DataFrame)
         sorted_set(strict_key("rog", "price_area_cd")).alias("spellings"), F.count_distinct(STORE_ID).alias("stores")
     )
     in_feed = lines.groupBy(as_text("rog").alias("rog"), as_integer("price_area").alias("price_area")).count().dropna()
+    status = F.when(F.isnull("stores"), "feed_only").when(F.isnull("count"), "stores_only").otherwise("both")
     return in_stores.join(in_feed, AREA, "full").select(
         *AREA,
         lenient_key(*AREA).alias("audit_area_id"),
         or_empty("spellings").alias("store_area_ids"),
         F.zeroifnull("stores").alias("stores"),
         F.zeroifnull("count").alias("line_count"),
-        F.expr("CASE WHEN stores IS NULL THEN 'feed_only' WHEN count IS NULL THEN 'stores_only' ELSE 'both' END AS status"),
+        status.alias("status"),
     )
 
 

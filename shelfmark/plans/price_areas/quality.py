@@ -8,7 +8,13 @@ from shelfmark.functions.formats import as_text
 from shelfmark.operators.columns import union_batches
 from shelfmark.operators.versions import IS_LIVE, count_overlapping, validity_span
 from shelfmark.plans.price_areas.snapshot import ATTRIBUTES, document_heads
-from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, carried_assignments, join_price_areas, store_profiles
+from shelfmark.plans.price_areas.tables import (
+    STORE_ID,
+    StoreTables,
+    carried_assignments,
+    join_price_areas,
+    store_profiles,
+)
 
 # Why a store gives no snapshot row, in the order reported.
 DROP_REASONS = {
@@ -42,9 +48,10 @@ def dropped_stores(tables: StoreTables) -> DataFrame:
     """
     flags = ["has_store", "has_rog", "has_facility", "has_address", "has_assignment", "has_section"]
     any_row = [F.expr(f"bool_or({flag} IS TRUE) AS {flag}") for flag in flags]
+    has_rog = "rog_id IS NOT NULL AS has_rog"
     facts = union_batches(
         [
-            tables.stores.selectExpr(STORE_ID, "division_id AS code", "true AS has_store", "rog_id IS NOT NULL AS has_rog"),
+            tables.stores.selectExpr(STORE_ID, "division_id AS code", "true AS has_store", has_rog),
             tables.facilities.selectExpr(STORE_ID, "division_id AS code", "true AS has_facility"),
             tables.addresses.selectExpr(STORE_ID, "true AS has_address"),
             tables.assignments.selectExpr(STORE_ID, "section_cd AS code", "true AS has_assignment"),

@@ -38,6 +38,11 @@ def price_area_snapshot_load(
     return collection.read()
 
 
+def price_area_json_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the collection as JSON lines, null fields included, for import into a document store."""
+    return price_area_snapshot_load(spark, source, target, "json")
+
+
 def price_area_snapshot_as_of(spark: SparkSession, source: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """The priceArea documents as they stood on a past day, from the version history."""
     return snapshot.price_area_documents(StoreTables.read(spark, source).in_force(day))

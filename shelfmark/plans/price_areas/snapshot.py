@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arrays import sorted_set
+from shelfmark.functions.arrays import sorted_list, sorted_set
 from shelfmark.functions.keys import default_if_null, load_timestamp, record, strict_key
 from shelfmark.operators.joins import join_on
 from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, join_price_areas, join_sections, store_profiles
@@ -58,15 +58,16 @@ def price_area_documents(tables: StoreTables, as_of: datetime | None = None) ->
 
     The codes are gathered before the join, so names and addresses are shuffled once per area, not once per section.
     """
-    areas = (
-        join_sections(tables.assignments, tables.sections)
-        .groupBy(STORE_ID, "price_area_cd")
-        .agg(F.collect_list("section_cd").alias("retailSection"))
-    )
+    areas = section_lists(join_sections(tables.assignments, tables.sections))
     heads = document_heads(join_price_areas(store_profiles(tables), areas), "retailSection")
     return _combine(heads, load_timestamp(as_of), load_timestamp(as_of))
 
 
+def section_lists(assignments: DataFrame) -> DataFrame:
+    """The section codes of each store id and area code, as ``retailSection``."""
+    return assignments.groupBy(STORE_ID, "price_area_cd").agg(sorted_list("section_cd").alias("retailSection"))
+
+
 def document_heads(store_areas: DataFrame, *kept: str) -> DataFrame:
     """``_id`` and the attributes that tell documents apart, for store profiles with a ``price_area_cd``."""
     values = _extract_columns()
@@ -86,7 +87,7 @@ def compare_collections(old: DataFrame, new: DataFrame) -> DataFrame:
     contents = sides.groupBy("_id", *ATTRIBUTES, "createdBy", "updatedBy", "retailSection").agg(
         F.expr("count_if(NOT is_new) AS in_old"), F.expr("count_if(is_new) AS in_new")
     )
-    sections = contents.selectExpr("_id", "in_old", "in_new", "posexplode(array_distinct(retailSection)) AS (place, code)")
+    sections = contents.selectExpr("*", "posexplode(array_distinct(retailSection)) AS (place, code)")
     per_id = sections.groupBy("_id").agg(
         F.expr("bool_or(in_old = 0 OR in_new = 0) AS differs"),
         F.expr("sum(in_old) FILTER (WHERE place = 0) AS old_documents"),

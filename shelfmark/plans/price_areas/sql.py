@@ -176,3 +176,35 @@ sizes AS (
 SELECT area.rog AS rog, area.price_area AS price_area, lowest.rog AS zone_rog, lowest.price_area AS zone_area,
     zone_areas, zone_stores
 FROM zoned JOIN sizes USING (lowest)"""
+
+_STORE_COLUMNS = "rog_id, facility_nbr, banner_nm"
+
+STORES_PER_AREA = f"""
+WITH {store_tables()}
+SELECT rog_id, price_area_cd, count(DISTINCT facility_integration_id) AS stores, count(*) AS assignments
+FROM stores JOIN assignments USING (facility_integration_id) GROUP BY ALL"""
+
+LIVE_STORES = f"SELECT facility_integration_id, {_STORE_COLUMNS}, division_id FROM retail_store WHERE {LIVE}"
+GROUPED_STORES = f"{LIVE_STORES} AND rog_id IS NOT NULL"
+
+NAMED_STORES = f"""
+WITH {store_tables()}
+SELECT facility_integration_id, division_id, {_STORE_COLUMNS}, facility_nm
+FROM ({GROUPED_STORES}) JOIN facilities USING (facility_integration_id, division_id)"""
+
+ADDRESSED_STORES = f"""
+SELECT COLUMNS(lambda name: name NOT LIKE 'dw_%')
+FROM ({NAMED_STORES}) JOIN facility_address USING (facility_integration_id) WHERE {LIVE}"""
+
+ASSIGNED_STORES = f"""
+SELECT s.*, section_cd, price_area_cd
+FROM ({GROUPED_STORES}) s JOIN retail_store_section_price_area USING (facility_integration_id) WHERE {LIVE}"""
+
+CARRIED_SECTIONS = f"""
+WITH {store_tables()}
+SELECT facility_integration_id, section_cd, price_area_cd
+FROM assignments JOIN carried USING (facility_integration_id, section_cd)"""
+
+AREA_SECTION_LISTS = f"""
+SELECT facility_integration_id, price_area_cd, list_sort(list(section_cd)) AS retailSection
+FROM ({CARRIED_SECTIONS}) GROUP BY ALL"""

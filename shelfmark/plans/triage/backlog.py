@@ -50,7 +50,8 @@ def best_file_per_issue(issues: DataFrame, files: DataFrame, hints: DataFrame) -
 
 def keyword_usage(issues: DataFrame, files: DataFrame) -> DataFrame:
     """Each candidate with the keywords in its name and how many of its repository's tickets use them."""
-    words = parse_tickets(issues).select("repo_id", F.explode("keywords").alias("keyword"))
+    # From a plain explode Spark infers a filter, which would parse every payload a second time.
+    words = parse_tickets(issues).select("repo_id", F.explode_outer("keywords").alias("keyword"))
     vocabulary = words.groupBy("repo_id", "keyword").agg(F.count("*").alias("issue_count"))
     matches = keyword_matches(vocabulary, candidate_files(files))
     return matches.select("source_file_id", "keyword", "repo_id", "file_name", "issue_count")
@@ -88,7 +89,8 @@ def feed_column_requests(issues: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def rule_accuracy(issues: DataFrame, files: DataFrame, hints: DataFrame) -> DataFrame:
     """Per repository: how often the keyword rule ranks the file that was really fixed first, or in the first five."""
-    ranks = fixed_file_ranks(stored_tickets(issues.dropna(subset="fixed_file_id"), "fixed_file_id"), prepare_candidates(files, hints))
+    tickets = stored_tickets(issues.where("fixed_file_id IS NOT NULL"), "fixed_file_id")
+    ranks = fixed_file_ranks(tickets, prepare_candidates(files, hints))
     return ranks.groupBy("repo_id").agg(
         F.expr("count(*) AS labelled"),
         F.expr("count_if(rank = 1) AS top1"),

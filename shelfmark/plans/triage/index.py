@@ -22,6 +22,7 @@ from shelfmark.plans.triage.files import SUFFIX_KEYWORDS, keyword_matches
 
 KIND, FAMILY, FILE = range(3)
 RARE_LIMIT = 32
+FILE_COLUMNS = ("source_file_id", "repo_id", "lower_name", "suffix", "hint_points")
 
 
 def name_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -63,7 +64,9 @@ def postings(indexed: DataFrame, weights: Sequence[str], precedence: Column) ->
             F.lit(tier).alias("tier"),
         )
 
-    files = indexed.selectExpr(*shared, "family AS label", "rare AS terms", "source_file_id", "1 AS files", f"{FILE} AS tier")
+    files = indexed.selectExpr(
+        *shared, "family AS label", "rare AS terms", "source_file_id", "1 AS files", f"{FILE} AS tier"
+    )
     tiers = groups(KIND, "kind", everyone).unionByName(groups(FAMILY, "family", F.col("common"))).unionByName(files)
     return tiers.select("*", F.inline("terms")).drop("terms")
 
@@ -74,7 +77,8 @@ def search(tickets: DataFrame, listed: DataFrame, weights: Sequence[str]) -> Dat
     That is ``hint_points``, ``suffix_points`` and the sum of each of the `weights`. ``own_<weight>`` is the share
     that the group has beyond the next coarser one. The tickets' columns other than ``keywords`` are carried along.
     """
-    words = tickets.withColumn("wanted", wanted_suffixes()).withColumn("keyword", F.explode(F.array_append("keywords", "")))
+    keyword = F.explode(F.array_append("keywords", ""))
+    words = tickets.withColumn("wanted", wanted_suffixes()).withColumn("keyword", keyword)
     hits = (
         words.join(listed, ["repo_id", "keyword"])
         .withColumn("suffix_points", F.expr("int(array_contains(wanted, suffix))"))

@@ -43,6 +43,12 @@ def source_include_closure(spark: SparkSession, source: str) -> DataFrame:
     return files.include_closure(read_table(spark, source, "source_files"))
 
 
+def fixable_files(spark: SparkSession, source: str) -> DataFrame:
+    """The candidates for a fix: the source files whose name ends in ``.py`` or ``.sql``."""
+    candidates = files.candidate_files(read_table(spark, source, "source_files"))
+    return candidates.select("source_file_id", "repo_id", "file_name")
+
+
 def hinted_files(spark: SparkSession, source: str) -> DataFrame:
     """The candidate files that their repository's guidance text names."""
     candidates = backlog.prepare_candidates(*read_tables(spark, source, "source_files", "repo_hints"))

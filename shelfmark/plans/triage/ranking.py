@@ -49,10 +49,10 @@ def relevance_scores(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def best_files(tickets: DataFrame, candidates: DataFrame, rare_limit: int = index.RARE_LIMIT) -> DataFrame:
     """``issue_id``, ``source_file_id`` and ``score`` of the best file, for each ticket that has a candidate."""
-    groups = _scored_groups(tickets.select("issue_id", "repo_id", "keywords"), _indexed(tickets, candidates, rare_limit))
-    return groups.groupBy("issue_id").agg(
-        F.expr("min_by(source_file_id, struct(-score, source_file_id)) AS source_file_id"), F.max("score").alias("score")
-    )
+    indexed = _indexed(tickets, candidates, rare_limit)
+    groups = _scored_groups(tickets.select("issue_id", "repo_id", "keywords"), indexed)
+    best = F.min_by("source_file_id", F.expr("struct(-score, source_file_id)"))
+    return groups.groupBy("issue_id").agg(best.alias("source_file_id"), F.max("score").alias("score"))
 
 
 def fixed_file_ranks(tickets: DataFrame, candidates: DataFrame, rare_limit: int = index.RARE_LIMIT) -> DataFrame:
@@ -70,9 +70,7 @@ def fixed_file_ranks(tickets: DataFrame, candidates: DataFrame, rare_limit: int
         }
     )
     asked = labelled.selectExpr("issue_id", "repo_id", "keywords", "fixed_file_id", f"{SCORE} AS fixed_score")
-    change = f"int(score {{0}} fixed_score) - int(tier > {index.KIND} AND score - own_keyword_points {{0}} fixed_score)"
-    groups = _scored_groups(asked, indexed).withColumns({"ahead": F.expr(change.format(">")), "tied": F.expr(change.format("="))})
-    groups = materialize(groups.where("ahead != 0 OR tied != 0"))
+    groups = materialize(_with_corrections(_scored_groups(asked, indexed)).where("ahead != 0 OR tied != 0"))
     ties = groups.where(f"tied != 0 AND tier < {index.FILE}").select(*_GROUP, "fixed_file_id").distinct()
     earlier = "coalesce(earlier_files, int(source_file_id < fixed_file_id))"
     return (
@@ -83,7 +81,7 @@ def fixed_file_ranks(tickets: DataFrame, candidates: DataFrame, rare_limit: int
 
 
 def _indexed(tickets: DataFrame, candidates: DataFrame, rare_limit: int) -> DataFrame:
-    files = candidates.select("source_file_id", "repo_id", "lower_name", "suffix", "hint_points")
+    files = candidates.select(*index.FILE_COLUMNS)
     terms = index.name_terms(tickets, files).withColumn("keyword_points", F.lit(1))
     return materialize(index.index_files(files, terms, ["keyword_points"], rare_limit))
 
@@ -93,6 +91,18 @@ def _scored_groups(tickets: DataFrame, indexed: DataFrame) -> DataFrame:
     return index.search(tickets, listed, ["keyword_points"]).withColumn("score", F.expr(SCORE))
 
 
+def _with_corrections(groups: DataFrame) -> DataFrame:
+    """Add how ``ahead`` and ``tied``, each 0 or 1 for a file, change from the coarser group's score to the group's."""
+    score, fixed_score = F.col("score"), F.col("fixed_score")
+    coarser = F.when(F.col("tier") == index.KIND, -1).otherwise(score - F.col("own_keyword_points"))
+    return groups.withColumns(
+        {
+            "ahead": (score > fixed_score).cast("int") - (coarser > fixed_score).cast("int"),
+            "tied": (score == fixed_score).cast("int") - (coarser == fixed_score).cast("int"),
+        }
+    )
+
+
 def _count_earlier_files(indexed: DataFrame, asked: DataFrame) -> DataFrame:
     """For each group and ``fixed_file_id`` in `asked`: how many of the group's files have a lower id."""
     members = indexed.selectExpr(

@@ -157,8 +157,13 @@ asked AS (
 SELECT asked.*, count(stamp) AS deliveries, min(stamp) AS first_stamp, max(stamp) AS last_stamp
 FROM asked LEFT JOIN deliveries ON list_contains(string_split(header_line, '|'), column_name) GROUP BY ALL"""
 
+FIXED_FILE_RANKS = f"""
+WITH RECURSIVE {_RANKED} SELECT issue_id, repo_id, file_rank AS rank FROM ranked WHERE source_file_id = fixed_file_id"""
+
 TRIAGE_ACCURACY = f"""
 WITH RECURSIVE {_RANKED}
 SELECT repo_id, count(*) AS labelled, count(*) FILTER (file_rank = 1) AS top1, count(*) FILTER (file_rank <= 5) AS top5,
     avg(1 / file_rank) AS mean_reciprocal_rank
 FROM ranked WHERE source_file_id = fixed_file_id GROUP BY repo_id"""
+
+FIXABLE_FILES = f"WITH {_CANDIDATES} SELECT source_file_id, repo_id, file_name FROM candidates"

@@ -4,6 +4,7 @@ import io
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from urllib.parse import unquote
 
 import pandas as pd
@@ -66,17 +67,22 @@ def _read_misnamed(spark: SparkSession, paths: Sequence[str], columns: Sequence[
     """Spark picks the codec by suffix, so gzip files under another name are unpacked in the task."""
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        options = {"dtype": str, "keep_default_na": False, "na_values": [""], "index_col": False, "chunksize": 10_000}
         for batch in batches:
             for path, content in batch.itertuples(index=False):
-                for lines in pd.read_csv(io.BytesIO(content), sep=SEPARATOR, compression="gzip", **options):
-                    fields = lines.rename(columns=_column_name).reindex(columns=columns).astype("string")
-                    yield fields.assign(file_name=path.rpartition("/")[2])
+                for lines in _text_chunks(content):
+                    yield lines.reindex(columns=columns).astype("string").assign(file_name=path.rpartition("/")[2])
 
     files = spark.read.format("binaryFile").load([literal_path(path) for path in paths])
     return files.select("path", "content").mapInPandas(unpack, _text_schema([*columns, "file_name"]))
 
 
+def _text_chunks(content: bytes) -> Iterator[pd.DataFrame]:
+    options = {"dtype": str, "keep_default_na": False, "na_values": [""], "index_col": False, "chunksize": 10_000}
+    with suppress(pd.errors.EmptyDataError):
+        for lines in pd.read_csv(io.BytesIO(content), sep=SEPARATOR, compression="gzip", **options):
+            yield lines.rename(columns=_column_name)
+
+
 def _column_name(piece: str) -> str:
     return piece.strip(' "').lower()
 

@@ -7,7 +7,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FILE_STATUS_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# The reader options that list files; no content is read unless it is selected. The lookup is recursive only so that
+# Spark does not take a subfolder for a partition.
+LISTING = {
+    "format": "binaryFile",
+    "schema": "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY",
+    "recursiveFileLookup": True,
+}
 
 
 class Folder:
@@ -22,6 +28,11 @@ class Folder:
     def _entry(self, name: str = "") -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme, as Spark reports it."""
+        return self._fs.makeQualified(self._entry()).toString().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._fs.exists(self._entry(name))
@@ -84,10 +95,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def describe_files(statuses: DataFrame) -> DataFrame:
-    """``path``, ``file_name`` and ``modified_at`` from a ``binaryFile`` scan or stream; no content is read."""
+def describe_files(statuses: DataFrame, folder: str) -> DataFrame:
+    """``path``, ``file_name`` and ``modified_at`` of a folder's own files, from a `LISTING` scan or stream of it."""
     name = F.substring_index("path", "/", -1)
-    return statuses.select("path", name.alias("file_name"), F.col("modificationTime").alias("modified_at"))
+    own = statuses.where(F.col("path") == F.concat(F.lit(f"{Folder(statuses.sparkSession, folder).uri}/"), name))
+    return own.select("path", name.alias("file_name"), F.col("modificationTime").alias("modified_at"))
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +109,8 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     not listed.
     """
     if not Folder(spark, folder).exists():
-        return describe_files(no_rows(spark, FILE_STATUS_SCHEMA))
-    return describe_files(spark.read.format("binaryFile").load(literal_path(folder)))
+        return describe_files(no_rows(spark, LISTING["schema"]), folder)
+    return describe_files(spark.read.load(literal_path(folder), **LISTING), folder)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

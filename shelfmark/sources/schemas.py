@@ -1,5 +1,7 @@
 """Declared schemas of the source tables."""
 
+LINES = "price_change_lines"
+
 # The fields of a price-change line, in table order. All arrive as text.
 LINE_FIELDS = (
     "user_email_id",
@@ -31,7 +33,7 @@ LINE_FIELDS = (
 _VERSION = "dw_current_version_ind BOOLEAN, dw_logical_delete_ind BOOLEAN, dw_valid_from DATE, dw_valid_to DATE"
 
 SCHEMAS = {
-    "price_change_lines": "file_id BIGINT, line_no BIGINT, " + ", ".join(f"{name} STRING" for name in LINE_FIELDS),
+    LINES: "file_id BIGINT, line_no BIGINT, " + ", ".join(f"{name} STRING" for name in LINE_FIELDS),
     "feed_files": (
         "file_id BIGINT, feed STRING, folder STRING, file_name STRING, is_directory BOOLEAN, modified_at TIMESTAMP, "
         "header_line STRING"

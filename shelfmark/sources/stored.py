@@ -12,7 +12,7 @@ from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import join_on
@@ -134,15 +134,14 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(*self._versions())
+        return self._current(F.lit(True))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`."""
-        versions, oldest = self._versions()
-        if oldest and self.slice_by:
-            slices = keys.selectExpr(f"collect_set({self._slice})").first()[0]
-            versions = versions.where(F.col("slice").isin(slices))
-        return join_on(self._newest(versions, oldest), keys.select(*self.key).distinct(), self.key, "left_semi")
+        wanted = F.lit(True)
+        if self.slice_by:
+            wanted = F.col("slice").isin(keys.selectExpr(f"collect_set({self._slice})").first()[0])
+        return join_on(self._current(wanted), keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, label: str | None = None, deleted_keys: DataFrame | None = None) -> None:
         """Replace the rows of every key in `rows` and drop `deleted_keys`, unless this label was finished before."""
@@ -158,16 +157,16 @@ class KeyedTable(StoredTable):
     def _slice(self) -> str:
         return f"concat_ws('-', 's', CAST({self.slice_by} AS STRING))"
 
-    def _versions(self) -> tuple[DataFrame, Part | None]:
+    def _current(self, slices: Column) -> DataFrame:
+        """The rows in these slices that no later part hides. Only the keys of the later parts are aggregated."""
         parts = self._live_parts()
-        return self._scan(parts, f"{self.schema}, deleted BOOLEAN, slice STRING"), next(iter(parts), None)
-
-    def _newest(self, versions: DataFrame, oldest: Part | None) -> DataFrame:
-        if oldest:
-            later = versions.where(F.col("part") > ".".join(oldest))
-            changed = later.groupBy(*self.key).agg(F.max("part").alias("newest"))
-            versions = join_on(versions, changed, self.key, "left").where("part = coalesce(newest, part)")
-        return versions.where("deleted IS NULL").drop("part", "newest", "deleted", "slice")
+        rows = self._scan(parts, f"{self.schema}, deleted BOOLEAN, slice STRING").where(slices)
+        if len(parts) > 1:
+            later = rows.where(F.col("part") > ".".join(parts[0]))
+            number = F.substring_index("part", ".", 1).cast("int")
+            changed = later.groupBy(*self.key).agg(F.max(number).alias("newest"))
+            rows = join_on(rows, changed, self.key, "left").where(F.isnull("newest") | (number == F.col("newest")))
+        return rows.where("deleted IS NULL").drop("part", "newest", "deleted", "slice")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.slice_by:

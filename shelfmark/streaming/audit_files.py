@@ -7,7 +7,7 @@ from shelfmark.functions.keys import file_stamp
 from shelfmark.plans.audit.documents import audit_collection, audit_documents
 from shelfmark.plans.audit.load import read_deliveries
 from shelfmark.plans.feeds.archive import archive_files
-from shelfmark.sources.files import FILE_STATUS_SCHEMA, describe_files
+from shelfmark.sources.files import LISTING, describe_files
 from shelfmark.streaming.runner import ANY_AGE, for_each_batch
 
 
@@ -27,5 +27,5 @@ def load_arriving_files(
             collection.append(audit_documents(read_deliveries(spark, list(files.values()))), label, list(files))
         archive_files(spark, inbox, archive, files)
 
-    arrivals = describe_files(spark.readStream.load(inbox, "binaryFile", FILE_STATUS_SCHEMA, **ANY_AGE))
+    arrivals = describe_files(spark.readStream.load(inbox, **LISTING, **ANY_AGE), inbox)
     return for_each_batch(arrivals.where(file_stamp("file_name").isNotNull()), publish, checkpoint, every)

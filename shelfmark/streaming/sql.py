@@ -15,13 +15,15 @@ PRICE_BOOK = f"""
 WITH {STEPS}
 SELECT {CHANGE}, workflow_time AS approved_at, new_price AS price FROM steps WHERE state = 'APPROVED' AND new_price > 0
 QUALIFY row_number() OVER (
-    PARTITION BY rog, price_area, price_group_id ORDER BY effective_date DESC, workflow_time DESC, new_price DESC) = 1"""
+    PARTITION BY rog, price_area, price_group_id ORDER BY effective_date DESC, workflow_time DESC, new_price DESC
+) = 1"""
 
 DECISION_MATCHES = f"""
 WITH {STEPS},
 submitted AS (SELECT DISTINCT {CHANGE}, workflow_time AS submitted_at FROM steps WHERE state = 'SUBMITTED'),
 answers AS (
-    SELECT {CHANGE}, submitted_at, first(state ORDER BY workflow_time, state) AS answer, min(workflow_time) AS decided_at
+    SELECT {CHANGE}, submitted_at, first(state ORDER BY workflow_time, state) AS answer,
+        min(workflow_time) AS decided_at
     FROM submitted JOIN steps USING ({CHANGE})
     WHERE state IN ('APPROVED', 'REJECTED') AND workflow_time BETWEEN submitted_at AND submitted_at + INTERVAL 72 HOURS
     GROUP BY ALL

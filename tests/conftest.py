@@ -11,9 +11,11 @@ from tests.tables import write_source
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         # Many tiny queries: the optimizing compiler would cost more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m -Xmn512m"
+        ),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

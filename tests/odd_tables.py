@@ -46,7 +46,7 @@ HEADERS = [NAMES, NAMES[:-2], NAMES[::-1], [*NAMES[:5], "REASON_CD", *NAMES[5:]]
 WORDS = "price Audit load cost sql code query python to Été a_b reconciliation reconciliations 価格表 x1 oad".split()
 REQUESTS = [
     "add column A, 'b', , '' ,A.",
-    "Missing COLUMNS\nROG, next_price; remove column a to it",
+    "Missing\u00a0COLUMNS\nROG, next_price; remove column a to it",
     "remove columns ROG. Add column .",
     "include column",
 ]
@@ -56,6 +56,7 @@ MARKERS = [
     "# AI Suggestion: split\rthis, missing column list: rog",
     "# AI Suggestion\n: add column: NO",
 ]
+ODD_DESCRIPTIONS = [{}, [], 0, False, True, 2.5, ["é", 1], {"z": 1, "a": None}]
 BROKEN_PAYLOADS = [None, "", '{"fields": {"summ', "[1]", "7", "{}", '{"fields": []}', '{"fields": {"summary": 3}} x']
 
 
@@ -96,7 +97,8 @@ class OddTables:
         for number in range(130):
             stamp = f"2024{self.random.randint(1, 12):02}01000000"
             feed = self.random.choice(["pchg_audit"] * 4 + ["stock"] * 5 + ["fresh"])
-            entries.append((feed, self.pick(["archive", "archive", "inbound"]) or "inbound", delivery_name(stamp, f"_{number}.gz"), False))
+            folder = self.random.choice(["archive", "archive", "inbound"])
+            entries.append((feed, folder, delivery_name(stamp, f"_{number}.gz"), False))
         return [
             {
                 **dict(zip(("feed", "folder", "file_name", "is_directory"), entry)),
@@ -121,7 +123,8 @@ class OddTables:
         return [*lines, {"file_id": 1, "line_no": 1500}, {"file_id": 998, "line_no": 1, "totalmsgcount": "2147483647"}]
 
     def store_tables(self) -> dict[str, list[dict]]:
-        ids, sections, divisions = list(range(1, 25)), ["301", "302", "303", " 301", "D1", ""], ["D1", "D1", "D2", "301"]
+        ids = [*range(1, 25), *[1, 2, 3, 4] * 4]
+        sections, divisions = ["301", "302", "303", " 301", "D1", ""], ["D1", "D1", "D2", "301"]
         degrees = [Decimal(0), Decimal("47.123456789"), Decimal("-122.5")]
         days = [date(2024, 1, 1), date(2024, 3, 2), date(2024, 6, 30), date(2024, 7, 1), date(2025, 1, 1)]
 
@@ -130,7 +133,7 @@ class OddTables:
                 "dw_current_version_ind": [True] * 7 + [False],
                 "dw_logical_delete_ind": [False] * 9 + [True],
                 "dw_valid_from": [None, days[0], *days[:4]],
-                "dw_valid_to": [None, None, *days[1:]],
+                "dw_valid_to": [None] * 4 + days[1:],
             }
             rows = [{name: self.pick(pool) for name, pool in pools.items()} for _ in range(count)]
             return rows + self.random.sample(rows, count // 8)
@@ -148,7 +151,11 @@ class OddTables:
                 120, facility_integration_id=ids, section_cd=sections, price_area_cd=["01", "1", "02", "10", "TBD", ""]
             ),
             "facility_address": versions(
-                50, facility_integration_id=ids, city_nm=["Elm", "Elm ", ""], latitude_dgr=degrees, longitude_dgr=degrees
+                50,
+                facility_integration_id=ids,
+                city_nm=["Elm", "Elm ", ""],
+                latitude_dgr=degrees,
+                longitude_dgr=degrees,
             ),
             "facility": versions(70, aci_facility_integration_id=ids, division_id=divisions, facility_nm=["Shop"]),
             "facility_department_section": versions(160, facility_integration_id=ids, section_cd=sections),
@@ -157,11 +164,12 @@ class OddTables:
     def triage_tables(self) -> dict[str, list[dict]]:
         stems = sorted({"_".join(self.random.sample(WORDS, self.random.randint(1, 3))) for _ in range(45)})
         suffixes = [".py", ".py", ".py", ".sql", ".sql", ".PY", ".py.bak"]
-        names = {(self.random.choice([1, 1, 1, 2, 3]), self.random.choice(stems) + self.random.choice(suffixes)) for _ in range(200)}
-        names = [*self.random.sample(sorted(names), len(names)), (4, "notes.txt"), (1, ".py")]
+        choice = self.random.choice
+        names = sorted({(choice([1, 1, 1, 2, 3]), choice(stems) + choice(suffixes)) for _ in range(200)})
+        names = [*self.random.sample(names, len(names)), (4, "notes.txt"), (1, ".py")]
         files = [
-            {"source_file_id": place * 20_000, "repo_id": repo, "file_name": name, "source_text": self.source_text(stems)}
-            for place, (repo, name) in enumerate(names)
+            {"source_file_id": 20_000 * i, "repo_id": repo, "file_name": name, "source_text": self.source_text(stems)}
+            for i, (repo, name) in enumerate(names)
         ]
         issues = [
             {
@@ -185,15 +193,16 @@ class OddTables:
     def payload(self) -> str:
         prose = " ".join([*self.random.sample(WORDS, 2), self.random.choice(REQUESTS)])
         tree = {"type": "doc", "content": [self.node(self.random.choice([2, 3, 30])) for _ in range(2)]}
-        description = self.pick([f" {prose} ", tree, tree], [{}, [], 0, False, True, 2.5, ["é", 1], {"z": 1, "a": None}])
+        description = self.pick([f" {prose} ", tree, tree], ODD_DESCRIPTIONS)
         fields = {"summary": self.pick(["-".join(self.random.sample(WORDS, 2))], [3]), "description": description}
         return json.dumps({"fields": fields}, ensure_ascii=self.random.random() < 0.5)
 
     def node(self, depth: int):
         node = {
             "type": self.pick(["text", "text", "paragraph", "heading", "blockquote", "hardBreak"], [["text"], 1]),
-            "text": self.pick([*WORDS, " ", " ", *REQUESTS], [5]),
+            "text": self.pick([*WORDS, " ", "\u2003", *REQUESTS], [5]),
         }
         if depth:
-            node["content"] = self.pick([[self.node(0), self.node(depth - 1), self.node(0)]], ["text", {"type": "text"}])
+            children = [self.node(0), self.node(depth - 1), self.node(0)]
+            node["content"] = self.pick([children], ["text", {"type": "text"}])
         return self.pick([node], ["stray", [node]])

@@ -26,7 +26,8 @@ def table(spark: SparkSession, name: str, *rows: Mapping) -> DataFrame:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
@@ -61,3 +62,10 @@ def write_gzip(path: Path, *lines: str) -> str:
     path.parent.mkdir(exist_ok=True)
     path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
     return str(path)
+
+
+def deliver(folder: Path | str, stamp: int | str, *price_groups: str) -> str:
+    """Write a delivery with one line per price group, and return its name."""
+    lines = (f"NW|{group}|2024-01-05 10:00:00" for group in price_groups)
+    write_gzip(Path(folder, delivery_name(stamp)), "ROG|PRICE_GROUP_ID|EXPORT_TIME_STAMP", *lines)
+    return delivery_name(stamp)

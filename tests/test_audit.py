@@ -1,10 +1,17 @@
+from datetime import date
+from math import ceil, floor
+
 import pytest
 
-from shelfmark.plans.audit import queries, sql
-from tests.compare import assert_matches_sql
+from shelfmark.plans.audit import documents, queries, sql, stages
+from shelfmark.plans.audit.lines import typed_history, typed_lines
+from shelfmark.plans.audit.merge import MergedCollection
+from shelfmark.sources.schemas import LINES
+from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
+from tests.tables import audit_lines, table
 
 STATED_IN_SQL = {
-    queries.typed_history: sql.TYPED_HISTORY,
+    typed_history: sql.TYPED_HISTORY,
     queries.audit_documents_backfill: sql.AUDIT_DOCUMENTS,
     queries.audit_documents_per_key: sql.AUDIT_DOCUMENTS_PER_KEY,
     queries.audit_collection_upsert: sql.AUDIT_COLLECTION_UPSERT,
@@ -18,9 +25,87 @@ STATED_IN_SQL = {
     queries.audit_redelivery_dedup: sql.AUDIT_REDELIVERY_DEDUP,
     queries.audit_load_reconciliation: sql.AUDIT_LOAD_RECONCILIATION,
     queries.busiest_price_groups: sql.BUSIEST_PRICE_GROUPS,
+    stages.reporting_fields: sql.AUDIT_EXTRACT,
+    stages.line_document_ids: sql.LINE_DOCUMENT_IDS,
+    stages.events_per_id: sql.EVENTS_PER_ID,
+    stages.staged_history: sql.STAGED_HISTORY,
+    stages.appended_history: sql.APPENDED_HISTORY,
 }
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, source, query):
     assert_matches_sql(query(spark, source), source, STATED_IN_SQL[query])
+
+
+def typed(spark, *lines):
+    return typed_lines(table(spark, LINES, *audit_lines(*lines)))
+
+
+def test_documents_worked_out_by_hand(spark):
+    lines = typed(
+        spark,
+        {"new_price": "3.59", "calculated_price": "4.99", "msgseqnbr": "10"},
+        {"new_price": "N/A", "calculated_price": "3.99", "msgseqnbr": "9", "export_time_stamp": "2024-03-01T23:00:00"},
+        {"price_area": ""},
+        {"price_group_id": ""},
+    )
+    day, shown = date(2024, 3, 1), ["_id", "calculatedPrice", "auditEvents.newPrice"]
+    expected = [(("NW", "G1", day), None, [2.0]), *((("NW-1", "G1", day), whole, [None, 3.59]) for whole in (3, 4))]
+    assert rows(documents.audit_documents(lines).select(shown)) == expected
+    assert rows(documents.documents_per_key(lines).select(shown)) == [expected[0], expected[2]]
+
+
+@pytest.mark.parametrize("surplus", [0, 1, 300])
+def test_every_line_of_a_busy_id_gets_all_its_events(spark, surplus):
+    count = documents.DOCUMENTS_PER_CHUNK + surplus
+    built = documents.audit_documents(typed(spark, *({"calculated_price": str(n)} for n in range(count))))
+    sizes = built.selectExpr("calculatedPrice", "size(auditEvents) AS events")
+    assert rows(sizes) == [(n, count) for n in range(count)]
+
+
+def test_merging_keeps_the_first_time_and_a_repeat_changes_nothing(spark, tmp_path):
+    collection = MergedCollection(spark, str(tmp_path))
+    collection.merge_delivery(typed(spark, {"current_price": "9", "msgseqnbr": "5"}, {"price_group_id": "G2"}))
+    created = collection.read().first().createdTimestamp
+    batch = typed(spark, {}, {"new_price": "1"}, {"price_group_id": "G3"})
+
+    merged = collection.read_with_actions(collection.merge_delivery(batch))
+    assert rows(merged.select("_id.priceGroupId", "action", "currentPrice", "auditEvents.newPrice")) == [
+        ("G1", "merged", None, [1.0, 2.0]),
+        ("G2", "kept", None, [2.0]),
+        ("G3", "inserted", None, [2.0]),
+    ]
+    assert merged.where("action = 'merged'").first().createdTimestamp == created
+    collection.merge_delivery(batch)
+    assert_same_rows(collection.read().toArrow(), merged.drop("action").toArrow())
+
+
+def test_passed_and_quarantined_lines_make_up_the_input(spark, odd_tables, tmp_path):
+    queries.audit_feed_quarantine(spark, odd_tables, str(tmp_path))
+    passed, failed = (spark.read.parquet(f"{tmp_path}/{name}").drop("part") for name in ("passed", "quarantine"))
+    quarantine = f"JOIN ({sql.AUDIT_FEED_QUARANTINE}) USING (file_id, line_no)"
+    assert_matches_sql(passed, odd_tables, f"FROM ({sql.TYPED_HISTORY}) ANTI {quarantine}")
+    assert_matches_sql(failed, odd_tables, f"FROM {LINES} {quarantine}")
+
+
+def test_first_arrivals_are_stored_with_all_their_fields(spark, odd_tables, tmp_path):
+    queries.audit_redelivery_dedup(spark, odd_tables, str(tmp_path))
+    expected = f"FROM {LINES} JOIN ({sql.AUDIT_REDELIVERY_DEDUP}) USING (file_id, line_no)"
+    assert_matches_sql(spark.read.parquet(str(tmp_path)).drop("part"), odd_tables, expected)
+
+
+def test_distinct_estimates_are_close_to_the_exact_counts(spark, source):
+    exact = {row[:4]: row[4:] for row in zip(*run_sql(source, sql.EXACT_DISTINCT_COUNTS).to_pydict().values())}
+    estimated = {row[:4]: row[4:] for row in rows(queries.audit_distinct_estimates(spark, source))}
+    assert estimated == {group: pytest.approx(counts, rel=0.03, abs=1) for group, counts in exact.items()}
+
+
+def test_quantiles_lie_within_their_rank_error(spark, source):
+    ratios = dict(zip(*run_sql(source, sql.SORTED_PRICE_RATIOS).to_pydict().values()))
+    found = rows(queries.price_move_quantiles(spark, source))
+    assert {row[:4] for row in found} == {(rog, len(values), values[0], values[-1]) for rog, values in ratios.items()}
+    for rog, count, _, _, *estimates in found:
+        for fraction, estimate in zip((0.01, 0.25, 0.5, 0.75, 0.99), estimates, strict=True):
+            first, last = floor((fraction - 0.001) * count), ceil((fraction + 0.001) * count)
+            assert estimate in ratios[rog][max(first - 1, 0) : last + 1]

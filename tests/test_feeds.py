@@ -8,6 +8,8 @@ STATED_IN_SQL = {
     queries.feed_mark_advance: sql.FEED_MARK_ADVANCE,
     queries.archive_retention: sql.ARCHIVE_RETENTION,
     queries.audit_header_drift: sql.AUDIT_HEADER_DRIFT,
+    queries.current_marks: sql.CURRENT_MARKS,
+    queries.waiting_files: sql.WAITING_FILES,
 }
 
 

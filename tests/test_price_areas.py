@@ -1,7 +1,12 @@
+from datetime import UTC, datetime
+
 import pytest
+from pyspark.errors import AnalysisException
 
-from shelfmark.plans.price_areas import queries, sql
-from tests.compare import assert_matches_sql
+from shelfmark.plans.price_areas import queries, snapshot, sql, stages
+from shelfmark.plans.price_areas.tables import TABLE_NAMES, StoreTables
+from tests.compare import assert_matches_sql, rows
+from tests.tables import LIVE, write_source
 
 STATED_IN_SQL = {
     queries.price_area_extract: sql.PRICE_AREA_EXTRACT,
@@ -16,9 +21,70 @@ STATED_IN_SQL = {
     queries.price_area_roster: sql.PRICE_AREA_ROSTER,
     queries.price_area_key_reconciliation: sql.PRICE_AREA_KEY_RECONCILIATION,
     queries.linked_price_areas: sql.LINKED_PRICE_AREAS,
+    queries.price_area_json_export: sql.PRICE_AREA_DOCUMENTS,
+    stages.stores_per_area: sql.STORES_PER_AREA,
+    stages.live_stores: sql.LIVE_STORES,
+    stages.grouped_stores: sql.GROUPED_STORES,
+    stages.named_stores: sql.NAMED_STORES,
+    stages.addressed_stores: sql.ADDRESSED_STORES,
+    stages.assigned_stores: sql.ASSIGNED_STORES,
+    stages.carried_sections: sql.CARRIED_SECTIONS,
+    stages.area_section_lists: sql.AREA_SECTION_LISTS,
 }
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, source, query):
     assert_matches_sql(query(spark, source), source, STATED_IN_SQL[query])
+
+
+def test_one_store_worked_out_by_hand(spark, tmp_path):
+    store = {"facility_integration_id": 1, **LIVE}
+    areas = {"301": "01", "302": "01", "303": "01", "304": None}
+    source = write_source(
+        tmp_path,
+        retail_store=[{**store, "rog_id": "NW", "facility_nbr": "0001", "division_id": "D1"}],
+        facility=[{**LIVE, "aci_facility_integration_id": 1, "division_id": division} for division in ("D1", "D2")],
+        facility_address=[store],
+        retail_store_section_price_area=[
+            *({**store, "section_cd": section, "price_area_cd": area} for section, area in areas.items()),
+            {**store, "section_cd": "305", "price_area_cd": "01", "dw_logical_delete_ind": True},
+        ],
+        facility_department_section=[{**store, "section_cd": code} for code in ("302", "301", "301", "304", "305")],
+    )
+    documents = snapshot.price_area_documents(StoreTables.read(spark, source).live(), datetime.fromtimestamp(60, UTC))
+    shown = ["_id", "aciBannerName", "priceArea", "geoLatitude", "retailSection", "unix_seconds(updatedTimestamp) AS t"]
+    assert rows(documents.selectExpr(*shown)) == [
+        (("NW", "0001", None), "", "", 0, ["304"], 60),
+        (("NW", "0001", "NW-01"), "", "01", 0, ["301", "301", "302"], 60),
+    ]
+
+
+def test_the_tables_can_come_from_a_catalog_namespace(spark, odd_tables):
+    spark.sql("CREATE DATABASE locations")
+    for name in TABLE_NAMES:
+        spark.catalog.createTable(f"locations.{name}", f"{odd_tables}/{name}.parquet")
+    assert_matches_sql(queries.price_area_extract(spark, "locations"), odd_tables, sql.PRICE_AREA_EXTRACT)
+
+
+def test_a_load_replaces_the_collection_and_a_failed_one_is_logged(spark, odd_tables, tmp_path, caplog):
+    for _ in range(2):
+        queries.price_area_snapshot_load(spark, odd_tables, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        queries.price_area_snapshot_load(spark, "no_such_namespace", str(tmp_path))
+    assert "publishing the priceArea collection from no_such_namespace" in caplog.text
+    stored = snapshot.price_area_collection(spark, str(tmp_path)).read()
+    assert_matches_sql(stored, odd_tables, sql.PRICE_AREA_DOCUMENTS)
+    assert stored.selectExpr("explode(array(createdTimestamp, updatedTimestamp))").distinct().count() == 1
+
+
+def test_an_upsert_reaches_the_new_state_and_leaves_the_rest_alone(spark, odd_tables, tmp_path):
+    collection = snapshot.price_area_collection(spark, str(tmp_path))
+    old = StoreTables.read(spark, odd_tables).in_force(queries.SNAPSHOT_DAY)
+    collection.replace(snapshot.price_area_documents(old, datetime.fromtimestamp(0, UTC)))
+    changed = {row["_id"] for row in queries.price_area_collection_upsert(spark, odd_tables, str(tmp_path)).collect()}
+
+    assert_matches_sql(collection.read(), odd_tables, sql.PRICE_AREA_DOCUMENTS)
+    for _id, written_at in collection.read().selectExpr("_id", "unix_seconds(createdTimestamp)").collect():
+        assert (written_at > 0) == (_id in changed)
+    assert queries.price_area_collection_upsert(spark, odd_tables, str(tmp_path)).isEmpty()

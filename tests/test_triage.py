@@ -1,7 +1,12 @@
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
-from shelfmark.plans.triage import queries, sql
-from tests.compare import assert_matches_sql
+from shelfmark.plans.triage import backlog, index, queries, ranking, sql
+from shelfmark.sources.tables import read_tables
+from tests.compare import assert_matches_sql, rows
+from tests.tables import table
 
 STATED_IN_SQL = {
     queries.issue_text_extract: sql.ISSUE_TEXT_EXTRACT,
@@ -18,9 +23,54 @@ STATED_IN_SQL = {
     queries.file_column_backlog: sql.FILE_COLUMN_BACKLOG,
     queries.requested_feed_columns: sql.REQUESTED_FEED_COLUMNS,
     queries.triage_accuracy: sql.TRIAGE_ACCURACY,
+    queries.fixable_files: sql.FIXABLE_FILES,
 }
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, source, query):
     assert_matches_sql(query(spark, source), source, STATED_IN_SQL[query])
+
+
+@pytest.mark.parametrize("rare_limit", [0, 6, 1000])
+def test_the_line_between_rare_and_common_words_changes_no_result(spark, odd_tables, rare_limit):
+    issues, files, hints = read_tables(spark, odd_tables, *queries.TABLES)
+    tickets, candidates = backlog.stored_tickets(issues, "fixed_file_id"), backlog.prepare_candidates(files, hints)
+    best = f"SELECT issue_id, source_file_id, score FROM ({sql.ISSUE_BEST_FILE}) WHERE score IS NOT NULL"
+    assert_matches_sql(ranking.best_files(tickets, candidates, rare_limit), odd_tables, best)
+    assert_matches_sql(ranking.fixed_file_ranks(tickets, candidates, rare_limit), odd_tables, sql.FIXED_FILE_RANKS)
+
+
+def repository(spark, summaries, names, hint=None):
+    payloads = [json.dumps({"fields": {"summary": summary}}) for summary in summaries]
+    issues = ({"issue_id": i, "repo_id": 1, "payload": payload} for i, payload in enumerate(payloads))
+    files = ({"source_file_id": i, "repo_id": 1, "file_name": name} for i, name in enumerate(names))
+    hints = {"repo_id": 1, "hint_text": hint}
+    return table(spark, "issues", *issues), table(spark, "source_files", *files), table(spark, "repo_hints", hints)
+
+
+def test_a_ranking_worked_out_by_hand(spark):
+    winners = {
+        "price audit": ("price_audit.py", 2),
+        "price query": ("price_query.sql", 3),
+        "Price PRICE": ("price_audit.py", 1),
+        "python code": ("main.py", 1),
+        "zz": ("main.py", 0),
+    }
+    triaged = backlog.triage(*repository(spark, winners, ["price.txt", "main.py", "price_audit.py", "price_query.sql"]))
+    assert {row.summary: (row.file_name, row.score) for row in triaged.collect()} == winners
+
+
+def test_a_hint_outweighs_one_keyword(spark):
+    tables = repository(spark, ["price audit"], ["price_audit.py", "price_query.sql"], "see OLD_PRICE_QUERY.SQL")
+    assert rows(backlog.best_file_per_issue(*tables)) == [(0, 1, "price_query.sql", 3)]
+
+
+def test_a_word_in_every_name_does_not_pair_a_ticket_with_every_file(spark):
+    issues, files, hints = repository(spark, ["price 0042"], [f"price_{number:04}.py" for number in range(2000)])
+    tickets, candidates = backlog.stored_tickets(issues), backlog.prepare_candidates(files, hints)
+    terms = index.name_terms(tickets, candidates).withColumn("words", F.lit(1))
+    indexed = index.index_files(candidates, terms, ["words"], index.RARE_LIMIT)
+    listed = index.postings(indexed, ["words"], F.col("source_file_id"))
+    met = index.search(tickets, listed, ["words"]).select("words", "source_file_id", "files")
+    assert rows(met) == [(0, 0, 2000), (1, 0, 2000), (2, 42, 1)]
