@@ -48,9 +48,10 @@ def stamp_of(name: str) -> int:
 
 
 def fingerprint(names: Sequence[str]) -> Column:
-    """A 128-bit digest that stands in for wide columns in a shuffle or in stream state.
+    """A 128-bit digest that stands in for wide text columns in a shuffle or in stream state.
 
-    Spark's hash skips nulls, so the null flags are hashed too: ``(null, 'a')`` is not ``('a', null)``.
+    The bytes FF and FE, which no UTF-8 text contains, separate the columns and mark the nulls.
     """
-    parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
-    return F.expr(f"struct(xxhash64(1, {parts}) AS high, xxhash64(2, {parts}) AS low)")
+    columns = ", ".join(f"coalesce(`{name}`, string(X'FE'))" for name in names)
+    joined = f"concat_ws(string(X'FF'), {columns})"
+    return F.expr(f"struct(xxhash64(1, {joined}) AS high, xxhash64(2, {joined}) AS low)")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,21 +19,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def substring_join(
-    needles: DataFrame, haystacks: DataFrame, keys: Sequence[str], needle: str, haystack: str, lengths: range
+    needles: DataFrame, haystacks: DataFrame, keys: Sequence[str], needle: str, haystack: str, lengths: Sequence[int]
 ) -> DataFrame:
     """The pairs with equal `keys` in which the text `haystack` contains the text `needle`.
 
     Each haystack is cut into its substrings of the given `lengths`, the least of which no needle may undercut. A
-    needle meets the substring that equals it or, if it is longer than all of them, its beginning, and is then checked
-    in full. So this is an exact equi-join whose input grows linearly with the haystacks' length.
+    needle meets the substrings that equal its longest such beginning, and is then checked in full. So this is an
+    exact equi-join whose input grows linearly with the haystacks' length.
     """
-    shortest, longest = lengths[0], lengths[-1]
-    pieces = F.expr(f"""array_distinct(flatten(transform(
-        sequence(1, greatest(length(`{haystack}`) - {shortest - 1}, 1)),
-        start -> transform(sequence({shortest}, {longest}), size -> substring(`{haystack}`, start, size)))))""")
-    pairs = join_on(
-        haystacks.withColumn("_piece", F.explode(pieces)),
-        needles.withColumn("_piece", F.substring(needle, 1, longest)),
-        [*keys, "_piece"],
-    )
+    starts = F.sequence(F.lit(1), F.length(haystack))
+
+    def pieces(size: int) -> Column:
+        whole = F.slice(starts, 1, F.greatest(F.length(haystack) - size + 1, F.lit(0)))
+        return F.transform(whole, lambda start: F.substring(haystack, start, size))
+
+    usable = F.array_max(F.array(*(F.when(F.length(needle) >= size, size) for size in lengths)))
+    cut = haystacks.withColumn("_piece", F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))))
+    pairs = join_on(exploded(cut), needles.withColumn("_piece", F.substring(needle, 1, usable)), [*keys, "_piece"])
     return pairs.where(F.contains(haystack, needle)).drop("_piece")
+
+
+def exploded(rows: DataFrame) -> DataFrame:
+    """Keep rows that come from an explode out of a broadcast: Spark would go by their size before the explode."""
+    return rows.hint("merge")

@@ -38,7 +38,7 @@ def first_turns(
         marked = within.withColumn("_starts", ~value.eqNullSafe(F.lag(value).over(in_order)))
         return marked.withColumn("turn", F.count_if("_starts").over(in_order)).where(f"_starts AND turn <= {count}")
 
-    return turns(turns(rows.withColumn("_block", block), *keys, "_block"), *keys).drop("_block", "_starts")
+    return turns(turns(rows.withColumn("_block", block), "_block", *keys), *keys).drop("_block", "_starts")
 
 
 def with_previous(
@@ -46,7 +46,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of `columns` from the row before; null in the first row of a key."""
     value = F.struct(*columns)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    in_block = Window.partitionBy("_block", *keys).orderBy(*order)
     neighbours = {"previous": F.lag(value).over(in_block), "_next": F.lead(F.lit(True)).over(in_block)}
     linked = rows.withColumn("_block", block).withColumns(neighbours)
     block_starts = (

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arrays import sorted_list, varying_columns
+from shelfmark.functions.arrays import sorted_list, sorted_set, varying_columns
 from shelfmark.functions.keys import lenient_key, load_timestamp, record
 from shelfmark.sources.stored import StoredTable
 
@@ -90,10 +90,16 @@ def documents_per_key(typed: DataFrame, as_of: datetime | None = None) -> DataFr
     return ranked_documents(typed, as_of).drop("precedence")
 
 
-def ranked_documents(typed: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """`documents_per_key` with the ``precedence`` of the line that gave the scalars, for later merges."""
-    ranked = F.expr("struct(struct(msgseqnbr, file_id, line_no) AS precedence, scalars)")
-    groups = _events_by_id(document_parts(typed), ranked).withColumn("top", F.array_max("lines"))
+def ranked_documents(typed: DataFrame, as_of: datetime | None = None, distinct_events: bool = False) -> DataFrame:
+    """`documents_per_key` with the ``precedence`` of the line that gave the scalars, for later merges.
+
+    With `distinct_events`, repeated events are dropped, and before the shuffle already.
+    """
+    parts, ranked = document_parts(typed), F.expr("struct(struct(msgseqnbr, file_id, line_no) AS precedence, scalars)")
+    if distinct_events:
+        groups = parts.groupBy("_id").agg(sorted_set("event").alias("auditEvents"), F.max(ranked).alias("top"))
+    else:
+        groups = _events_by_id(parts, ranked).withColumn("top", F.array_max("lines"))
     created = load_timestamp(as_of).alias("createdTimestamp")
     return groups.select("_id", "top.scalars.*", "auditEvents", created, "top.precedence")
 

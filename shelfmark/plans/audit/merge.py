@@ -36,7 +36,8 @@ class MergedCollection:
 
         Adding the same lines twice would double their events, so a `label` is applied only once.
         """
-        self.table.upsert(self._fused(typed, datetime.now(UTC), winner="precedence"), label)
+        now = datetime.now(UTC)
+        self.table.upsert(self._fused(ranked_documents(typed, now), document_parts(typed), now, "precedence"), label)
 
     def merge_delivery(self, typed: DataFrame) -> datetime:
         """Merge lines that may have been sent before, and return the time of the merge.
@@ -44,15 +45,15 @@ class MergedCollection:
         Each event is kept once, and the new lines give the scalars.
         """
         now = datetime.now(UTC)
-        self.table.upsert(self._fused(typed, now, winner="is_new").withColumn("auditEvents", F.expr(_DISTINCT_EVENTS)))
+        fused = self._fused(ranked_documents(typed, now, distinct_events=True), document_parts(typed), now, "is_new")
+        self.table.upsert(fused.withColumn("auditEvents", F.expr(_DISTINCT_EVENTS)))
         return now
 
-    def _fused(self, typed: DataFrame, now: datetime, winner: str) -> DataFrame:
-        """The lines' documents fused with their stored ones; the one that is greater in `winner` gives the scalars."""
-        new = ranked_documents(typed, now).withColumn("updatedTimestamp", F.lit(now))
+    def _fused(self, new: DataFrame, ids: DataFrame, now: datetime, winner: str) -> DataFrame:
+        """The `new` documents fused with those stored for `ids`; the one greater in `winner` gives the scalars."""
         if not self.table.exists():
-            return new
-        stored = self.table.lookup(document_parts(typed))
+            return new.withColumn("updatedTimestamp", F.lit(now))
+        stored = self.table.lookup(ids).drop("updatedTimestamp")
         both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
         version = F.struct(F.col(winner).alias("rank"), *SCALAR_FIELDS, "auditEvents", "createdTimestamp", "precedence")
         versions = both.withColumn("version", version).groupBy("_id").agg(F.collect_list("version").alias("both"))

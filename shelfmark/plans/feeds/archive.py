@@ -67,3 +67,22 @@ def archive_files(spark: SparkSession, inbox: str, archive: str, names: Iterable
 
     with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
         list(pool.map(archive_one, range(len(names)), names))
+
+
+def locate_entries(entries: DataFrame, inbox: str, archive: str) -> DataFrame:
+    """Compare an earlier listing of a feed with its folders: was each entry ``consumed``, and where does it end?
+
+    ``ends_in`` is ``deleted`` for a file that is gone from the archive or has made way for a newer one of its name.
+    """
+    spark = entries.sparkSession
+    in_inbox = file_manifest(spark, inbox).selectExpr("file_name", "true AS in_inbox")
+    in_archive = file_manifest(spark, archive).selectExpr("file_name", "modified_at AS archived_at")
+    ends_in = """CASE WHEN consumed THEN if(archived_at IS NULL, 'deleted', 'archive')
+                      WHEN is_directory OR folder != 'archive' OR archived_at <= modified_at THEN folder
+                      ELSE 'deleted' END AS ends_in"""
+    return (
+        entries.join(in_inbox, "file_name", "left")
+        .join(in_archive, "file_name", "left")
+        .withColumn("consumed", F.expr("folder = 'inbound' AND NOT is_directory AND in_inbox IS NULL"))
+        .selectExpr("file_id", "file_name", "consumed", ends_in)
+    )

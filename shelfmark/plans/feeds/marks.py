@@ -8,6 +8,7 @@ from shelfmark.operators.joins import join_on
 from shelfmark.sources.schemas import SCHEMAS
 from shelfmark.sources.stored import StoredTable
 
+# The audit feed's name in the listing and in the control table.
 AUDIT_FEED = "pchg_audit"
 
 

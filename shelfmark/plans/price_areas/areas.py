@@ -48,7 +48,7 @@ def roster(tables: StoreTables) -> DataFrame:
         *(F.expr(f"{edge}({axis}_dgr) FILTER (WHERE {located}) AS {edge}_{axis}") for edge, axis in bounds)
     )
     stores = stores_with_rog(tables.stores).join(tables.facilities, [STORE_ID, "division_id"], "left_semi").distinct()
-    rows = stores.join(boxes, STORE_ID).join(carried_assignments(tables).dropna(), STORE_ID)
+    rows = join_on(stores, boxes, [STORE_ID]).join(carried_assignments(tables).dropna(), STORE_ID)
     return rows.groupBy(strict_key("rog_id", "price_area_cd").alias("priceAreaId")).agg(
         F.count_distinct("facility_nbr").alias("stores"),
         F.count_distinct("facility_nbr", "section_cd").alias("store_sections"),

@@ -12,6 +12,7 @@ from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, join_price
 from shelfmark.sources.scratch import materialize
 from shelfmark.sources.stored import KeyedTable
 
+# The name that every document gives as its creator and updater.
 AUTHOR = "Pricing System"
 
 DOCUMENT_SCHEMA = (

@@ -11,7 +11,7 @@ from shelfmark.operators.joins import substring_join
 SUFFIX_KEYWORDS = {".py": ("python", "code"), ".sql": ("sql", "query")}
 HINT_POINTS = 2
 
-INDEXED_LENGTHS = range(MIN_KEYWORD_LENGTH, 11)
+INDEXED_LENGTHS = (MIN_KEYWORD_LENGTH, 4, 6, 10)
 INCLUDE_LINE = r'(?md)^# MAGIC %run "\./(.*)"\r?$'
 
 

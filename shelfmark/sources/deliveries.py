@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shelfmark.operators.columns import union_batches
 from shelfmark.sources.files import literal_path, no_rows
@@ -55,11 +56,12 @@ def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list
 
 
 def _read_layout(spark: SparkSession, header: str, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    names = [_column_name(piece) for piece in header.split(SEPARATOR)]
-    schema = _text_schema(f"_c{place}" for place in range(len(names)))
-    return spark.read.csv([literal_path(path) for path in paths], schema, **CSV_OPTIONS).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        *(f"_c{names.index(column)} AS `{column}`" for column in columns if column in names),
+    schema = StructType()
+    for place, name in enumerate(map(_column_name, header.split(SEPARATOR))):
+        schema.add(name if name and name not in schema.names else f"_c{place}", StringType())
+    return spark.read.csv([literal_path(path) for path in paths], schema, **CSV_OPTIONS).select(
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        *(column for column in columns if column in schema.names),
     )
 
 

@@ -66,7 +66,7 @@ def test_substring_join_equals_contains(spark, random):
 
     needles, haystacks = texts(200, range(2, 7)), texts(60, range(15))
     sides = frame(spark, "k INT, n STRING", needles), frame(spark, "k INT, h STRING", haystacks)
-    pairs = joins.substring_join(*sides, ["k"], "n", "h", range(2, 4))
+    pairs = joins.substring_join(*sides, ["k"], "n", "h", [2, 4])
     expected = sorted((k, n, h) for k, n in needles for other, h in haystacks if k == other and n in h)
     assert rows(pairs.select("k", "n", "h")) == expected
 
