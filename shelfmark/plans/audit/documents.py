@@ -73,9 +73,11 @@ def audit_documents(typed: DataFrame, as_of: datetime | None = None) -> DataFram
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(DOCUMENTS_PER_CHUNK))
     chunks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, DOCUMENTS_PER_CHUNK)))
     busy = groups.where(is_busy).select("_id", "auditEvents", chunks.alias("chunk", "lines"))
+    # The chunks are still small here, so without a stated number Spark would put them back into one partition.
+    partitions = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         groups.where(~is_busy)
-        .unionByName(busy.repartition("_id", "chunk").drop("chunk"))
+        .unionByName(busy.repartition(partitions, "_id", "chunk").drop("chunk"))
         .select("_id", F.inline("lines"), "auditEvents", load_timestamp(as_of).alias("createdTimestamp"))
     )
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot partitions of a join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The batch reader holds 4,096 rows at once, too many if each is an audit document with thousands of events.
+    "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
     # The streams never forget a key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
