@@ -38,7 +38,7 @@ def staging_table(spark: SparkSession, path: str) -> StoredTable:
 
 @dataclass(frozen=True)
 class StagedRun:
-    """What a run found: the `staged` files, and those `published` from the same mark by a run that then stopped."""
+    """What a run found: the `staged` files, and those above the mark that a stopped run or recovery `published`."""
 
     mark: int
     in_inbox: list[str]
@@ -119,6 +119,7 @@ class AuditLoad:
             f"collect_list(file_name) FILTER (WHERE stamp > {mark}) AS new", f"count_if(stamp <= {mark}) AS late"
         ).first()
         published = set(self.collection.inputs(f"after-{mark}-*"))
+        published |= set(inbox.new).intersection(self.collection.inputs("recovery-*"))
         staged = sorted(set(inbox.new) - published)
         self.staged_lines.clear()
         lines = self._stage_files(staged) if staged else 0

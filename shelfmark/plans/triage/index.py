@@ -35,6 +35,8 @@ def name_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
 def with_holders(terms: DataFrame) -> DataFrame:
     """Add ``holders``: how many files of the repository have the row's ``keyword``."""
     key = ["repo_id", "keyword"]
+    # Spark would infer this filter for one side of the join only, and then could not share the work between them.
+    terms = terms.where("source_file_id IS NOT NULL")
     return join_on(terms, terms.groupBy(*key).agg(F.count("source_file_id").alias("holders")), key)
 
 

@@ -47,6 +47,10 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and below it."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def move(self, name: str, target: str) -> None:
         """Rename an entry to the path `target`, which must be free and on the same file system."""
         destination = self._hadoop_path(target)

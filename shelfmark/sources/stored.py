@@ -6,6 +6,7 @@ Stored parts are never changed or deleted. A table has one writer at a time, on
 """
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +24,7 @@ INPUTS_FILE = "_inputs.json"
 
 
 class Part(NamedTuple):
-    """One finished write. Its mode is ``replace``, ``append`` or ``upsert``."""
+    """One finished write. Its mode is ``replace``, ``append``, ``upsert`` or ``merge``."""
 
     number: str
     mode: str
@@ -33,6 +34,11 @@ class Part(NamedTuple):
     def name(self) -> str:
         return "part=" + ".".join(self)
 
+    @property
+    def since(self) -> str:
+        """The number of the oldest part that this one stands in for. A merge has it as its label."""
+        return {"replace": "0", "merge": self.label}.get(self.mode, self.number)
+
 
 @dataclass
 class StoredTable:
@@ -94,8 +100,12 @@ class StoredTable:
         return [Part(*name.removeprefix("part=").split(".", 2)) for name in self._folder.names("part=*")]
 
     def _live_parts(self) -> list[Part]:
-        parts = self._parts()
-        return parts[max((place for place, part in enumerate(parts) if part.mode == "replace"), default=0) :]
+        live = []
+        for part in self._parts():
+            while live and live[-1].number >= part.since:
+                live.pop()
+            live.append(part)
+        return live
 
     def _next_part(self, mode: str, label: str) -> Part:
         return Part(f"{max((int(part.number) for part in self._parts()), default=0) + 1:09d}", mode, label)
@@ -113,6 +123,8 @@ class StoredTable:
         return rows.write
 
     def _commit(self, rows: DataFrame, mode: str, label: str, inputs: Sequence[str] = ()) -> None:
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"a label takes only letters, digits, '_' and '-', not {label!r}")
         pending = f"_pending-{uuid4().hex}"
         self._writer(rows).save(f"{self._folder.path}/{pending}", self.format, **FORMAT_OPTIONS.get(self.format, {}))
         if inputs:
@@ -125,7 +137,7 @@ class KeyedTable(StoredTable):
     """A table that is changed by key. An upsert writes only the changed keys, which hide their older rows.
 
     `slice_by` is a SQL expression over the key with few values, such as a month. The rows are partitioned by it, so
-    that `lookup` reads only the slices it needs. Once `max_parts` parts count, they are rewritten as one.
+    that `lookup` reads only the slices it needs. Once `max_parts` parts count, the newer ones are merged.
     """
 
     key: Sequence[str]
@@ -134,21 +146,21 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(F.lit(True))
+        return self._present(F.lit(True))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`."""
         wanted = F.lit(True)
         if self.slice_by:
             wanted = F.col("slice").isin(keys.selectExpr(f"collect_set({self._slice})").first()[0])
-        return join_on(self._current(wanted), keys.select(*self.key).distinct(), self.key, "left_semi")
+        return join_on(self._present(wanted), keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, label: str | None = None, deleted_keys: DataFrame | None = None) -> None:
         """Replace the rows of every key in `rows` and drop `deleted_keys`, unless this label was finished before."""
         if label is not None and self.has(label):
             return
-        if len(self._live_parts()) >= self.max_parts:
-            self.replace(self.read())
+        if len(parts := self._live_parts()) >= self.max_parts:
+            self._merge_newer(parts)
         if deleted_keys is not None:
             rows = rows.unionByName(deleted_keys.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
         self._commit(rows, "upsert", label or "rows")
@@ -157,16 +169,25 @@ class KeyedTable(StoredTable):
     def _slice(self) -> str:
         return f"concat_ws('-', 's', CAST({self.slice_by} AS STRING))"
 
-    def _current(self, slices: Column) -> DataFrame:
-        """The rows in these slices that no later part hides. Only the keys of the later parts are aggregated."""
-        parts = self._live_parts()
+    def _merge_newer(self, parts: Sequence[Part]) -> None:
+        """Write the parts as one, except the oldest while each outweighs all after it. So a row is seldom rewritten."""
+        sizes = [self._folder.size(part.name) for part in parts]
+        while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
+            parts, sizes = parts[1:], sizes[1:]
+        self._commit(self._newest(parts, F.lit(True)), "merge", parts[0].since)
+
+    def _present(self, slices: Column) -> DataFrame:
+        return self._newest(self._live_parts(), slices).where("deleted IS NULL").drop("deleted")
+
+    def _newest(self, parts: Sequence[Part], slices: Column) -> DataFrame:
+        """The rows and deletions in these slices that no later part hides. The oldest part is not aggregated."""
         rows = self._scan(parts, f"{self.schema}, deleted BOOLEAN, slice STRING").where(slices)
         if len(parts) > 1:
             later = rows.where(F.col("part") > ".".join(parts[0]))
             number = F.substring_index("part", ".", 1).cast("int")
             changed = later.groupBy(*self.key).agg(F.max(number).alias("newest"))
             rows = join_on(rows, changed, self.key, "left").where(F.isnull("newest") | (number == F.col("newest")))
-        return rows.where("deleted IS NULL").drop("part", "newest", "deleted", "slice")
+        return rows.drop("part", "newest", "slice")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.slice_by:

@@ -89,3 +89,11 @@ def test_recovery_publishes_each_missed_file_once(load):
     assert load.recover() == [later]
     assert published(load) == [("later", 1), ("missed", 2), ("missed", 2)]
     assert (load.marks.mark(load.feed), names(load.inbox)) == (MARK, [waiting])
+
+
+def test_a_file_left_in_both_folders_is_published_once(load):
+    for folder in (load.archive, load.inbox):
+        deliver(folder, MARK + 1, "G1")
+    load.recover()
+    assert load.run().mark_after == MARK + 1
+    assert (published(load), names(load.inbox)) == ([("G1", 1)], [])

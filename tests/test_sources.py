@@ -109,7 +109,16 @@ def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, slice_by):
     table.upsert(frame(spark, PAIRS, []))
     table.upsert(frame(spark, PAIRS, [(2, "back")]))
     assert rows(table.read()) == [(None, "g"), (1, "f"), (2, "back"), (3, "d")]
-    assert len(table.superseded()) == 3
+    assert table.superseded()
+
+
+def test_merging_small_upserts_leaves_a_large_part_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"], max_parts=3)
+    table.replace(spark.range(5000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    for key in range(4):
+        table.upsert(frame(spark, PAIRS, [(-1, str(key))]), deleted_keys=frame(spark, "k INT", [(key,)]))
+    assert rows(table.read().where("k < 4")) == [(-1, "3")]
+    assert [Path(path).name.split(".")[1] for path in table.superseded()] == ["upsert", "upsert", "merge", "upsert"]
 
 
 def test_a_scope_gives_back_only_its_own_scratch_folders(spark):
