@@ -16,10 +16,15 @@ COMMENT_REMOVE = r"AI Suggestion.*?:.*?remove[^\n]*columns?[^:]*: ([A-Za-z0-9_',
 REQUEST_FLAGS = "(?iUd)"
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules. Spark's plain ``lower`` follows the machine's locale, as in Turkish."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def keywords(text: Column | str) -> Column:
     """The distinct lower-cased runs of three or more Unicode letters, numbers or underscores."""
     words = F.array_join(F.regexp_extract_all(text, F.lit(KEYWORD), 0), " ")
-    return F.array_distinct(F.array_remove(F.split(F.lower(words), " "), ""))
+    return F.array_distinct(F.array_remove(F.split(lower_case(words), " "), ""))
 
 
 def _requested_names(text: Column | str, phrase: str) -> Column:

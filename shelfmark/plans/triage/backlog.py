@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import or_empty
-from shelfmark.functions.text import comment_requests, merge_requests
+from shelfmark.functions.text import comment_requests, lower_case, merge_requests
 from shelfmark.operators.joins import join_on
 from shelfmark.plans.triage.files import candidate_files, keyword_matches, with_hint_points
 from shelfmark.plans.triage.ranking import best_files, fixed_file_ranks
@@ -71,8 +71,8 @@ def column_backlog(issues: DataFrame, files: DataFrame, hints: DataFrame) -> Dat
             F.min("created_at").alias("first_asked"),
         )
     )
-    texts = files.selectExpr("source_file_id", "lower(coalesce(source_text, '')) AS text")
-    mentioned = F.expr("contains(text, lower(column_name))")
+    texts = files.select("source_file_id", lower_case("source_text").alias("text"))
+    mentioned = F.expr("contains(text, lower(column_name)) IS TRUE")
     return join_on(requests, texts, ["source_file_id"]).withColumn("mentioned", mentioned).drop("text")
 
 

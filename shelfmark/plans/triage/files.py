@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.text import MIN_KEYWORD_LENGTH
+from shelfmark.functions.text import MIN_KEYWORD_LENGTH, lower_case
 from shelfmark.operators.graphs import transitive_closure
 from shelfmark.operators.joins import substring_join
 
@@ -18,12 +18,12 @@ INCLUDE_LINE = r'(?md)^# MAGIC %run "\./(.*)"\r?$'
 def candidate_files(files: DataFrame) -> DataFrame:
     """The files whose name ends in a known ``suffix``, in that case, with their ``lower_name``."""
     suffix = F.coalesce(*(F.when(F.col("file_name").endswith(known), known) for known in SUFFIX_KEYWORDS))
-    return files.withColumns({"suffix": suffix, "lower_name": F.lower("file_name")}).dropna(subset="suffix")
+    return files.withColumns({"suffix": suffix, "lower_name": lower_case("file_name")}).dropna(subset="suffix")
 
 
 def with_hint_points(candidates: DataFrame, hints: DataFrame) -> DataFrame:
     """Add ``hint_points`` to the candidates whose name occurs, in any case, in their repository's guidance text."""
-    guidance = hints.select("repo_id", F.lower("hint_text").alias("guidance"))
+    guidance = hints.select("repo_id", lower_case("hint_text").alias("guidance"))
     points = F.when(F.contains("guidance", "lower_name"), HINT_POINTS).otherwise(0)
     return candidates.join(guidance, "repo_id", "left").withColumn("hint_points", points).drop("guidance")
 

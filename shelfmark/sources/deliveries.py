@@ -5,6 +5,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 import pandas as pd
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfmark.operators.columns import union_batches
-from shelfmark.sources.files import literal_path, no_rows
+from shelfmark.sources.files import HIDDEN_PREFIXES, Folder, literal_path, no_rows
+from shelfmark.sources.scratch import scratch_folder
 
 # The helpers travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,10 +33,14 @@ def read_gzip_delimited(spark: SparkSession, paths: Sequence[str], columns: Sequ
     Fields bind by name, whatever their order or case. A column that a file lacks is null, as is an empty field, and
     other columns are left out. Spark binds fields by position, so there is one scan for each distinct header.
     """
-    by_header = files_by_header(spark, [path for path in paths if path.endswith(".gz")])
+    hidden = {path for path in paths if basename(path).startswith(HIDDEN_PREFIXES)}
+    misnamed = {path for path in paths if not path.endswith(".gz")} - hidden
+    by_header = files_by_header(spark, sorted(set(paths) - hidden - misnamed))
     batches = [_read_layout(spark, header, files, columns) for header, files in by_header.items()]
-    if misnamed := [path for path in paths if not path.endswith(".gz")]:
-        batches.append(_read_misnamed(spark, misnamed, columns))
+    if misnamed:
+        batches.append(_read_misnamed(spark, sorted(misnamed), columns))
+    if hidden:
+        batches.append(_read_hidden(spark, sorted(hidden), columns))
     return union_batches([no_rows(spark, _text_schema(["file_name", *columns])), *batches])
 
 
@@ -72,12 +78,21 @@ def _read_misnamed(spark: SparkSession, paths: Sequence[str], columns: Sequence[
         for batch in batches:
             for path, content in batch.itertuples(index=False):
                 for lines in _text_chunks(content):
-                    yield lines.reindex(columns=columns).astype("string").assign(file_name=path.rpartition("/")[2])
+                    yield lines.reindex(columns=columns).astype("string").assign(file_name=basename(path))
 
     files = spark.read.format("binaryFile").load([literal_path(path) for path in paths])
     return files.select("path", "content").mapInPandas(unpack, _text_schema([*columns, "file_name"]))
 
 
+def _read_hidden(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """No reader opens a name that starts with ``_`` or ``.``, so such a stray file is read from a scratch copy."""
+    scratch = scratch_folder(spark)
+    copies = [f"{scratch}/{place}/-{basename(path)}" for place, path in enumerate(paths)]
+    for path, copy in zip(paths, copies):
+        Folder(spark, dirname(path)).copy(basename(path), copy)
+    return read_gzip_delimited(spark, copies, columns).withColumn("file_name", F.expr("substring(file_name, 2)"))
+
+
 def _text_chunks(content: bytes) -> Iterator[pd.DataFrame]:
     options = {"dtype": str, "keep_default_na": False, "na_values": [""], "index_col": False, "chunksize": 10_000}
     with suppress(pd.errors.EmptyDataError):

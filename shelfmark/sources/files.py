@@ -1,12 +1,16 @@
 """Listing and renaming files on any file system that the session can reach."""
 
 import re
+from collections.abc import Iterable
+from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+HIDDEN_PREFIXES = ("_", ".")
+
 # The reader options that list files; no content is read unless it is selected. The lookup is recursive only so that
 # Spark does not take a subfolder for a partition.
 LISTING = {
@@ -28,6 +32,9 @@ class Folder:
     def _entry(self, name: str = "") -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _statuses(self, pattern: str) -> Iterable[Any]:
+        return self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
+
     @property
     def uri(self) -> str:
         """The path in full, with its scheme, as Spark reports it."""
@@ -44,8 +51,15 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(status.getPath().getName() for status in self._statuses(pattern))
+
+    def hidden_files(self) -> dict[str, datetime]:
+        """The modification time of each non-empty file that Spark's readers pass over because of its name."""
+        return {
+            status.getPath().getName(): datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            for status in self._statuses(f"[{''.join(HIDDEN_PREFIXES)}]*")
+            if status.isFile() and status.getLen()
+        }
 
     def size(self, name: str) -> int:
         """The bytes in an entry and below it."""
@@ -59,6 +73,12 @@ class Folder:
         if not self._fs.rename(self._entry(name), destination):
             raise OSError(f"cannot move {self.path}/{name} to {target}")
 
+    def copy(self, name: str, target: str) -> None:
+        """Copy a file to the path `target`, on any file system."""
+        destination, settings = self._hadoop_path(target), self._fs.getConf()
+        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._fs, self._entry(name), destination.getFileSystem(settings), destination, False, settings)
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set the modification time of an entry."""
         self._fs.setTimes(self._entry(name), epoch_millis, -1)
@@ -106,15 +126,16 @@ def describe_files(statuses: DataFrame, folder: str) -> DataFrame:
     return own.select("path", name.alias("file_name"), F.col("modificationTime").alias("modified_at"))
 
 
-def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file directly in the folder, which need not exist.
-
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` count as unfinished uploads and are
-    not listed.
-    """
-    if not Folder(spark, folder).exists():
-        return describe_files(no_rows(spark, LISTING["schema"]), folder)
-    return describe_files(spark.read.load(literal_path(folder), **LISTING), folder)
+def file_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file directly in the folder, which need not exist. An empty file counts as an unfinished upload."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        return describe_files(no_rows(spark, LISTING["schema"]), path)
+    files = describe_files(spark.read.load(literal_path(path), **LISTING), path)
+    if hidden := folder.hidden_files():
+        rows = [(f"{folder.uri}/{name}", name, modified_at) for name, modified_at in hidden.items()]
+        return files.unionByName(spark.createDataFrame(rows, files.schema))
+    return files
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -18,6 +18,7 @@ def load_arriving_files(
 
     The checkpoint remembers paths instead of a mark, so late files load too. The stream carries the files rather than
     their lines, which lets each batch read every file under its own header. Events group within a batch.
+    Like every file stream, it takes a name that starts with ``_`` or ``.`` for an unfinished upload.
     """
     collection = audit_collection(spark, target)
 

@@ -90,7 +90,8 @@ class OddTables:
             ("pchg_audit", "inbound", delivery_name(20241228000000), False),
             ("pchg_audit", "archive", delivery_name(20241228000000), False),
             ("pchg_audit", "inbound", delivery_name("2024011X000000"), False),
-            ("pchg_audit", "inbound", "notes.txt", False),
+            ("pchg_audit", "inbound", "_notes.txt", False),
+            ("pchg_audit", "archive", ".révisé.gz", False),
             ("pchg_audit", "inbound", delivery_name(20250101000000, "_tmp"), True),
             ("pchg_audit", "archive", "kept", True),
         ]

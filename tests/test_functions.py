@@ -63,6 +63,10 @@ def test_keywords_are_measured_before_they_are_lower_cased(spark):
     assert_maps(spark, F.sort_array(text.keywords("value")), cases)
 
 
+def test_lower_case_follows_unicode(spark):
+    assert_maps(spark, text.lower_case("value"), {value: value.lower() for value in ("ÉDIT", "İSTANBUL", "ΟΔΟΣ", "ẞ")})
+
+
 def test_tickets_ask_for_columns(spark):
     cases = {
         "Add columns 'A', 'B'. Remove column C.": (["A", "B"], ["C"]),

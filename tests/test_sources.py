@@ -22,12 +22,16 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         write_gzip(tmp_path / "old.gz", "A|B", "1|2"),
         write_gzip(tmp_path / "new [1]+%20.gz", "c|EXTRA|B|A", "5|x|4|3"),
         write_gzip(tmp_path / "misnamed.dat", "B|EXTRA|A", "7|x|6"),
+        write_gzip(tmp_path / "_hidden.gz", "C", "8"),
+        write_gzip(tmp_path / ".hidden", "C", "9"),
         write_gzip(tmp_path / "bare.gz", "A|B"),
         write_gzip(tmp_path / "bare.dat", "A|B"),
         write_gzip(tmp_path / "blank.gz"),
         write_gzip(tmp_path / "blank.dat"),
     ]
     assert rows(read_gzip_delimited(spark, paths, ["a", "b", "c"])) == [
+        (".hidden", None, None, "9"),
+        ("_hidden.gz", None, None, "8"),
         ("misnamed.dat", "6", "7", None),
         ("new [1]+%20.gz", "3", "4", "5"),
         ("old.gz", "1", "2", None),
@@ -54,9 +58,9 @@ def test_a_cut_off_file_fails_the_read(spark, tmp_path):
 
 
 def test_a_manifest_lists_only_the_folders_own_files(spark, tmp_path):
-    for name in ("a b.gz", "sub/c.gz", "day=1/d.gz"):
+    for name in ("a b.gz", "_b.gz", "_sub/c.gz", "sub/c.gz", "day=1/d.gz"):
         write_gzip(tmp_path / name, "A")
-    assert rows(file_manifest(spark, str(tmp_path)).select("file_name")) == [("a b.gz",)]
+    assert rows(file_manifest(spark, str(tmp_path)).select("file_name")) == [("_b.gz",), ("a b.gz",)]
     assert file_manifest(spark, f"{tmp_path}/missing").isEmpty()
 
 
