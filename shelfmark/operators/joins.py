@@ -35,10 +35,11 @@ def substring_join(
 
     usable = F.array_max(F.array(*(F.when(F.length(needle) >= size, size) for size in lengths)))
     cut = haystacks.withColumn("_piece", F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))))
-    pairs = join_on(exploded(cut), needles.withColumn("_piece", F.substring(needle, 1, usable)), [*keys, "_piece"])
+    begun = needles.withColumn("_piece", F.substring(needle, 1, usable))
+    pairs = join_on(never_broadcast(cut), begun, [*keys, "_piece"])
     return pairs.where(F.contains(haystack, needle)).drop("_piece")
 
 
-def exploded(rows: DataFrame) -> DataFrame:
-    """Keep rows that come from an explode out of a broadcast: Spark would go by their size before the explode."""
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Join these rows by sorting. It is for exploded rows, whose size Spark underestimates many times over."""
     return rows.hint("merge")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.formats import utc_day
 from shelfmark.functions.text import keywords
 from shelfmark.operators.columns import union_batches
-from shelfmark.operators.joins import join_on
+from shelfmark.operators.joins import join_on, never_broadcast
 from shelfmark.plans.models.classifier import fit_chance
 from shelfmark.plans.triage import index
 from shelfmark.plans.triage.backlog import stored_tickets
@@ -61,7 +61,7 @@ def _text_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     words = candidates.select("source_file_id", "repo_id", F.explode(keywords("source_text")).alias("keyword"))
     vocabulary = tickets.select(F.explode("keywords").alias("keyword")).distinct()
-    words = materialize(join_on(words, vocabulary, ["keyword"], "left_semi"))
+    words = never_broadcast(materialize(join_on(words, vocabulary, ["keyword"], "left_semi")))
     all_files = candidates.selectExpr("count(*) + 1").scalar()
     rarity = words.groupBy("keyword").count().select("keyword", (1 - F.ln("count") / F.ln(all_files)).alias("rarity"))
     distinctive = index.with_holders(words).where(F.col("holders") <= index.RARE_LIMIT)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import labels_where, sorted_list
-from shelfmark.operators.joins import exploded, join_on
+from shelfmark.operators.joins import join_on, never_broadcast
 from shelfmark.plans.triage.files import SUFFIX_KEYWORDS, keyword_matches
 
 KIND, FAMILY, FILE = range(3)
@@ -82,7 +82,7 @@ def search(tickets: DataFrame, listed: DataFrame, weights: Sequence[str]) -> Dat
     keyword = F.explode(F.array_append("keywords", ""))
     words = tickets.withColumn("wanted", wanted_suffixes()).withColumn("keyword", keyword)
     hits = (
-        words.join(exploded(listed), ["repo_id", "keyword"])
+        words.join(never_broadcast(listed), ["repo_id", "keyword"])
         .withColumn("suffix_points", F.expr("int(array_contains(wanted, suffix))"))
         .drop("keywords", "keyword", "wanted")
         .repartition("issue_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.columns import union_batches
-from shelfmark.operators.joins import exploded, join_on
+from shelfmark.operators.joins import join_on, never_broadcast
 from shelfmark.operators.sequences import with_running_total
 from shelfmark.plans.triage import index
 from shelfmark.plans.triage.files import keyword_matches
@@ -32,7 +32,7 @@ def relevance_scores(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
     pair = ["issue_id", "source_file_id"]
     points = union_batches(
         [
-            exploded(words).join(named, ["repo_id", "keyword"]).selectExpr(*pair, "1 AS keyword_points"),
+            never_broadcast(words).join(named, ["repo_id", "keyword"]).selectExpr(*pair, "1 AS keyword_points"),
             tickets.join(candidates.where("hint_points > 0"), "repo_id").select(*pair, "hint_points"),
             suffixes.join(candidates, ["repo_id", "suffix"]).selectExpr(*pair, "1 AS suffix_points"),
         ]
