@@ -1,6 +1,6 @@
 """Small array expressions and aggregates that the reports share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +31,37 @@ def varying_columns(names: Iterable[str]) -> Column:
 def or_empty(values: Column | str) -> Column:
     """The array, or an empty one in place of null."""
     return F.coalesce(values, F.array())
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Spark would compute it again wherever a lambda mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def indices(count: Column) -> Column:
+    """The integers from 0 up to `count`, which is left out. None if it is not positive."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def runs(numbers: Column) -> Column:
+    """The stretches of consecutive integers in an array, ascending, each as ``start`` and exclusive ``end``."""
+
+    def bounds(ordered: Column) -> Column:
+        firsts = F.filter(ordered, lambda number, at: ~F.get(ordered, at - 1).eqNullSafe(number - 1))
+        lasts = F.filter(ordered, lambda number, at: ~F.get(ordered, at + 1).eqNullSafe(number + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
+
+    return let(F.sort_array(F.array_distinct(numbers)), bounds)
+
+
+def running_totals(numbers: Column) -> Column:
+    """The cumulative sums of an array, in passes of doubling reach. Appending them one by one would be quadratic."""
+
+    def add_earlier(totals: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+
+    def scan(values: Column) -> Column:
+        return F.aggregate(indices(F.length(F.bin(F.size(values)))), values, add_earlier)
+
+    return let(numbers, scan)

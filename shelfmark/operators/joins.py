@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.sources.scratch import materialize
+
+BROADCAST_BYTES = 32 << 20
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, in which null equals null.
@@ -43,3 +47,14 @@ def substring_join(
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Join these rows by sorting. It is for exploded rows, whose size Spark underestimates many times over."""
     return rows.hint("merge")
+
+
+def lookup_table(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """The rows, computed once, as the small side of a join.
+
+    `row_bytes` bounds the memory of one row. The table is broadcast if that adds up to at most `BROADCAST_BYTES`, and
+    otherwise joined by sorting, which spills and lets adaptive execution split a hot key of the other side.
+    """
+    table = materialize(rows)
+    total = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if total <= BROADCAST_BYTES else never_broadcast(table)

@@ -47,5 +47,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
