@@ -59,11 +59,12 @@ def drop_contaminated(
     return docs.join(hit, row_key() == hit["key"], "left_anti")
 
 
-def winnow(texts: DataFrame, length: int, gram_words: int) -> DataFrame:
+def winnow(texts: DataFrame, length: int, gram_words: int, further_words: int = 0) -> DataFrame:
     """The fingerprints of the windows of `length` words in the arrays ``words``, with the other columns of their row.
 
     A ``fingerprint`` is listed once, at the ``start`` of the first window that chooses it. Of equal hashes a window
-    chooses the last. ``context`` holds the words from there on that all windows with this choice must lie in.
+    chooses the last. ``context`` holds the words from there on that all windows with this choice must lie in, and
+    `further_words` more.
     """
     gram = min(gram_words, length)
     width = length - gram + 1
@@ -76,32 +77,43 @@ def winnow(texts: DataFrame, length: int, gram_words: int) -> DataFrame:
     windows = hashed.withColumn("start", F.explode(indices(F.size(hashes) - width + 1)))
     least = reduce(F.least, (hashes[start + step] for step in range(width)))
     changes = (start == 0) | (hashes[start + width - 1] == least) | (F.get(hashes, start - 1) < least)
-    context = F.slice(words, start + 1, length + width - 1)
+    context = F.slice(words, start + 1, length + width - 1 + further_words)
     return windows.where(changes).withColumns({"fingerprint": least, "context": context}).drop("words", "hashes")
 
 
-def _extend(fingerprints: DataFrame, length: int) -> DataFrame:
-    """The windows around each fingerprint, as ``start`` and ``passage``."""
-    shifted = fingerprints.withColumn("shift", F.explode(indices(F.size("context") - length + 1)))
-    passage = F.concat_ws(" ", F.slice("context", F.col("shift") + 1, length))
+def _extend(hits: DataFrame, lengths: list[int]) -> DataFrame:
+    """The windows of these `lengths` around each fingerprint, as ``start``, ``length`` and ``passage``."""
+    sized = hits.withColumn("length", F.explode(F.lit(lengths)))
+    shifted = sized.withColumn("shift", F.explode(indices(F.size("context") - F.col("length") + 1)))
+    passage = F.concat_ws(" ", F.slice("context", F.col("shift") + 1, F.col("length")))
     return shifted.withColumns({"start": F.col("start") + F.col("shift"), "passage": passage})
 
 
 def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """``key``, ``start``, ``length`` and ``item_ids`` for each occurrence of a window, some of them more than once."""
     words = F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
-    items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
-    items = materialize(items.withColumn("length", F.least(F.size("words"), F.lit(window_words))))
+    windows = materialize(_item_windows(benchmark.select("item_id", words.alias("words")), window_words))
     texts = docs.select(row_key().alias("key"), words.alias("words"))
-
-    def of_length(length: int) -> DataFrame:
-        tested = winnow(items.where(F.col("length") == length), length, gram_words)
-        fingerprints = lookup_table(tested.select("fingerprint").distinct(), 32)
-        passages = _extend(tested, length).groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
-        passages = lookup_table(passages, 64 + 2 * F.octet_length("passage") + 8 * F.length(F.to_json("ids")))
-        hits = _extend(winnow(texts, length, gram_words).join(fingerprints, "fingerprint"), length)
-        return hits.join(passages, "passage").selectExpr("key", "start", f"{length} AS length", "ids AS item_ids")
-
-    # The guarantee holds for one window length, so items that are shorter than a window get a pass per length.
-    lengths = [length for (length,) in items.select("length").distinct().collect()]
-    return reduce(DataFrame.unionByName, map(of_length, lengths or [window_words]))
+    passages = windows.select(F.concat_ws(" ", "words").alias("passage"), "item_ids")
+    passages = lookup_table(passages, 64 + 2 * F.octet_length("passage") + 8 * F.length(F.to_json("item_ids")))
+
+    def candidates(lengths: list[int]) -> DataFrame:
+        """A window is sought by its beginning of the shortest length."""
+        shortest, longest = min(lengths), max(lengths)
+        beginnings = windows.where(F.size("words").isin(lengths)).select(F.slice("words", 1, shortest).alias("words"))
+        tested = lookup_table(winnow(beginnings, shortest, gram_words).select("fingerprint").distinct(), 32)
+        return _extend(winnow(texts, shortest, gram_words, longest - shortest).join(tested, "fingerprint"), lengths)
+
+    # Items that are shorter than a window need denser fingerprints, so they get a pass of their own.
+    found = candidates([window_words])
+    if short := [size for (size,) in windows.select(F.size("words")).distinct().collect() if size < window_words]:
+        found = found.unionByName(candidates(short))
+    return found.join(passages, "passage").select("key", "start", "length", "item_ids")
+
+
+def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """The distinct windows as ``words``, each with the ``item_ids`` that have it."""
+    starts = indices(F.greatest(F.size("words") - window_words + 1, F.least(F.size("words"), F.lit(1))))
+    window = F.slice("words", F.col("start") + 1, window_words)
+    windows = items.withColumn("start", F.explode(starts)).groupBy(window.alias("words"))
+    return windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

@@ -43,6 +43,8 @@ ITEMS = [
     (3, "Éclair of 42"),
     (4, None),
     (5, "?!"),
+    (6, " ".join(QUESTION[31:40])),
+    (7, "y y x y y x"),
     (None, "zebra"),
     *((10 + seed, coin_flips(seed, 14)) for seed in range(6)),
 ]
@@ -64,11 +66,14 @@ def benchmark(spark, items):
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize(("gram_words", "broadcast_bytes"), [(5, joins.BROADCAST_BYTES), (2, 0)])
-def test_every_shared_window_is_found_and_no_other(spark, monkeypatch, gram_words, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("items", "gram_words", "broadcast_bytes"),
+    [(ITEMS, 5, joins.BROADCAST_BYTES), ([item for item in ITEMS if item[0] not in (3, None)], 2, 0)],
+)
+def test_every_shared_window_is_found_and_no_other(spark, monkeypatch, items, gram_words, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    found = benchmark_overlap(documents(spark, ROWS), benchmark(spark, ITEMS), gram_words=gram_words)
-    assert in_order(found) == in_order([(doc_id, *overlap(text, ITEMS)) for doc_id, text in ROWS])
+    found = benchmark_overlap(documents(spark, ROWS), benchmark(spark, items), gram_words=gram_words)
+    assert in_order(found) == in_order([(doc_id, *overlap(text, items)) for doc_id, text in ROWS])
 
 
 def test_only_contaminated_rows_are_dropped(spark):
