@@ -36,7 +36,7 @@ def learn_references(
     It is drawn by hash from about `sample_rows` documents of the language, so row order does not matter, and copies
     count once. It has at most `reference_bytes`, and less where all languages together would exceed `model_bytes`.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull())
     most_languages = model_bytes // BLOCK
     sizes = dict(usable.groupBy("lang").count().limit(most_languages + 1).collect())
     if len(sizes) > most_languages:
@@ -46,7 +46,7 @@ def learn_references(
     budget = min(reference_bytes, model_bytes // len(sizes))
 
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id", "text"), size) < sample_rows)
+    drawn = usable.where((F.pmod(F.xxhash64("doc_id", "text"), size) < sample_rows) & F.col("text").rlike(r"\p{L}"))
     drawn = drawn.select("lang", F.left(letters(F.col("text")), F.lit(budget)).alias("text")).distinct()
     # Long texts come last, so that no single one makes up a reference if there is a choice.
     in_turn = Window.partitionBy("lang").orderBy(F.length("text") > budget // 8, F.xxhash64("text"))
