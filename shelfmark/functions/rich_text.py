@@ -4,7 +4,6 @@ A rich-text description is a tree of any depth, which no Spark schema can declar
 in Python, one Arrow batch at a time.
 """
 
-import json
 import sys
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -15,12 +14,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from shelfmark.functions.json_text import compact, parse
+
 # The helpers travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The node types that end with a line feed.
 BLOCK_TYPES = ("paragraph", "heading", "blockquote")
 
+# Unicode's white space. Python's own notion of it also takes in U+001C to U+001F.
+WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and not "\x1c" <= char <= "\x1f")
+
 _FIELDS = pa.struct({"readable": pa.bool_(), "summary": pa.string(), "description": pa.string()})
 _NODE = pa.struct({"node_path": pa.string(), "depth": pa.int32(), "node_type": pa.string(), "node_text": pa.string()})
 
@@ -53,27 +57,24 @@ def _nodes(payload: str | None) -> list[tuple]:
     description = (_parse_fields(payload) or {}).get("description")
     if not _is_rich_text(description):
         return []
-    return [
-        (".".join(map(str, path)), len(path), _string(node.get("type")), _string(_own_text(node)))
-        for path, node in _walk(description)
-    ]
+    nodes, places = [], []
+    for depth, place, node in _walk(description):
+        places[depth:] = [str(place)]
+        nodes.append((".".join(places[1:]), depth, _string(node.get("type")), _string(_own_text(node))))
+    return nodes
 
 
 def _parse_fields(payload: str | None) -> dict | None:
     """The ticket's ``fields``; None unless the payload is a JSON object."""
     try:
-        ticket = json.loads(payload or "", parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        ticket = parse(payload or "")
+    except ValueError:
         return None
     if not isinstance(ticket, dict):
         return None
     return ticket["fields"] if isinstance(ticket.get("fields"), dict) else {}
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _description_text(value: Any) -> str:
     match value:
         case {"type": "doc"}:
@@ -81,31 +82,31 @@ def _description_text(value: Any) -> str:
         case str():
             return value
         case _:
-            return json.dumps(value, ensure_ascii=False, separators=(",", ":")) if value else ""
+            return compact(value) if value else ""
 
 
 def _flatten(root: dict) -> str:
     """The tree's text in reading order. A block ends where the next node is no deeper than the block itself."""
     pieces, open_blocks = [], []
-    for path, node in _walk(root):
-        while open_blocks and open_blocks[-1] >= len(path):
+    for depth, _, node in _walk(root):
+        while open_blocks and open_blocks[-1] >= depth:
             open_blocks.pop()
             pieces.append("\n")
         if node.get("type") in BLOCK_TYPES:
-            open_blocks.append(len(path))
+            open_blocks.append(depth)
         else:
             pieces.append(_own_text(node) or "")
-    return "".join(pieces).strip()
+    return "".join(pieces).strip(WHITE_SPACE)
 
 
-def _walk(root: dict) -> Iterator[tuple[tuple[int, ...], dict]]:
-    """Each node with the places that lead to it, parents first. Children that are no objects are skipped."""
-    pending = [((), root)]
+def _walk(root: dict) -> Iterator[tuple[int, int, dict]]:
+    """Each node with its depth and its place in its parent, parents first. Children that are no objects are skipped."""
+    pending = [(0, 0, root)]
     while pending:
-        path, node = pending.pop()
-        yield path, node
+        depth, place, node = pending.pop()
+        yield depth, place, node
         if isinstance(content := node.get("content"), list):
-            children = [((*path, place), child) for place, child in enumerate(content) if isinstance(child, dict)]
+            children = [(depth + 1, place, child) for place, child in enumerate(content) if isinstance(child, dict)]
             pending.extend(reversed(children))
 
 

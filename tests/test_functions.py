@@ -120,3 +120,21 @@ def test_descriptions_become_plain_text(spark):
 def test_only_a_json_object_is_readable(spark):
     cases = {"{}": True, '{"fields": 3}': True} | dict.fromkeys([None, "", "[]", '{"a"', "{} x", '{"a": NaN}'], False)
     assert_maps(spark, rich_text.issue_fields("value")["readable"], cases)
+
+
+def test_neither_depth_nor_the_size_of_a_number_makes_a_ticket_unreadable(spark):
+    def described(value: str) -> str:
+        return f'{{"id": {"9" * 4400}, "fields": {{"description": {value}}}}}'
+
+    def nested(depth: int, innermost: str) -> str:
+        return '{"type": "doc", "content": [' * depth + innermost + "]}" * depth
+
+    bottom = json.dumps(node("paragraph", '\x1c[b"o\\t{'))
+    cases = {
+        described(nested(6000, bottom)): (True, "", '\x1c[b"o\\t{'),
+        described(nested(60_000, bottom)): (True, "", '\x1c[b"o\\t{'),
+        described("[ " * 50_000 + "0, {}" + " ]" * 50_000): (True, "", "[" * 50_000 + "0,{}" + "]" * 50_000),
+        described("[1e400, 2.5]"): (True, "", "[1e400,2.5]"),
+        **{described(nested(60_000, broken)): (False, "", "") for broken in ("[1,]", "[}", '"open', "[", "] [")},
+    }
+    assert_maps(spark, rich_text.issue_fields("value"), cases)
