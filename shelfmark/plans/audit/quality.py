@@ -47,7 +47,7 @@ def first_arrivals(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The copy of each message that reached the share first, with the number of its ``copies`` and their ``files``.
 
     Files that the listing lacks count as the latest. The copies are compared by fingerprint, so that the fields
-    themselves are shuffled only once, by a key that is unique, and never sorted.
+    themselves are shuffled only once, by a key that is unique.
     """
     per_file = lines.groupBy(fingerprint(LINE_FIELDS).alias("message"), "file_id").agg(
         F.min("line_no").alias("line_no"), F.count("*").alias("copies")
@@ -62,7 +62,7 @@ def first_arrivals(lines: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     kept = messages.select("first.file_id", "first.line_no", "copies", "files")
-    return lines.join(kept.hint("shuffle_hash"), ["file_id", "line_no"])
+    return lines.join(kept, ["file_id", "line_no"])
 
 
 def load_outcomes(lines: DataFrame, entries: DataFrame, control: DataFrame) -> DataFrame:

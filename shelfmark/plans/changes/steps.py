@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.formats import as_code, as_day, as_integer, as_number, as_text, as_time
 from shelfmark.functions.keys import fingerprint
+from shelfmark.operators.columns import where_computed
 from shelfmark.operators.sequences import first_per_key, first_turns, last_per_key
 from shelfmark.sources.schemas import LINE_FIELDS
 
@@ -61,7 +62,7 @@ def steps(lines: DataFrame) -> DataFrame:
     part of the key only so that a filter on it reaches the scan.
     """
     typed = lines.select(*step_fields(), "file_id", "line_no", fingerprint(LINE_FIELDS).alias("message"))
-    return first_per_key(typed, ["message", "state"], ["file_id", "line_no"]).drop("message").where(IS_STEP)
+    return first_per_key(where_computed(typed, IS_STEP), ["message", "state"], ["file_id", "line_no"]).drop("message")
 
 
 def approvals(lines: DataFrame) -> DataFrame:

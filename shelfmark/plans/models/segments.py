@@ -27,9 +27,10 @@ def segment_stores(sections: DataFrame, segments: int) -> DataFrame:
 
 
 def _cluster(assortments: DataFrame, segments: int) -> DataFrame:
-    if assortments.isEmpty():
+    if not (n_codes := assortments.select(F.explode("codes")).distinct().count()):
         return assortments.withColumn("segment", F.lit(0))
-    vectors = CountVectorizer(inputCol="codes", outputCol="features").fit(assortments).transform(assortments)
+    vectorizer = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=n_codes)
+    vectors = vectorizer.fit(assortments).transform(assortments)
     fits = (KMeans(k=segments, seed=seed, weightCol="stores", predictionCol="segment").fit(vectors) for seed in SEEDS)
     return min(fits, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
