@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The folder of the generated tables at a size that holds every kind of dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -51,3 +54,11 @@ def empty_tables(spark, tmp_path_factory) -> str:
 def source(request) -> str:
     """Each set of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def namespace(spark, tmp_path) -> str:
+    """A new, empty namespace of the session's catalog."""
+    name = f"test_{uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION '{tmp_path}/catalog'")
+    return name
