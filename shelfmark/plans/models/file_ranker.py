@@ -16,28 +16,19 @@ from shelfmark.plans.triage.backlog import stored_tickets
 from shelfmark.plans.triage.files import candidate_files, with_hint_points
 from shelfmark.sources.scratch import materialize
 
-WEIGHTS = ("name_words", "name_rarity", "text_rarity")
+WEIGHTS = ("name_words", "name_rarity", "text_rarity", "text_surprise")
 FEATURES = (*WEIGHTS, "hint_points", "suffix_points", "fix_share")
 
+_PAIR = ["issue_id", "source_file_id"]
+
 
 def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the fixed tickets created before `cutoff`, and give each later one its likeliest file.
 
     Beyond the keyword rule's points, the model weighs how rare the words are that a ticket shares with a file's name
-    and with its text, and the file's share of the repository's past fixes. No weight may be negative. The most often
-    fixed file therefore leads its group in the index, and the best leader is the best of all candidates.
+    and with its text, and the file's share of the repository's past fixes. No weight may be negative.
     """
-    tickets = stored_tickets(issues.withColumn("is_new", utc_day("created_at") >= cutoff), "is_new", "fixed_file_id")
-    candidates = with_hint_points(candidate_files(files), hints)
-    labels = candidates.selectExpr("source_file_id AS fixed_file_id", "repo_id")
-    past = tickets.where("NOT is_new").join(labels, ["fixed_file_id", "repo_id"], "left_semi")
-    asked = past.unionByName(tickets.where("is_new").withColumn("fixed_file_id", F.lit(None)))
-
-    indexed = _index(tickets, candidates, past)
-    listed = index.postings(indexed, WEIGHTS, F.expr("struct(-fixes, source_file_id)"))
-    met = _with_fix_share(index.search(asked, listed, WEIGHTS), indexed)
-    pairs = materialize(met.select("issue_id", "source_file_id", "is_new", "fixed", *FEATURES))
-
+    pairs = materialize(ticket_file_pairs(issues, files, hints, cutoff))
     not_negative = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
     examples = pairs.where("NOT is_new")
     chance = fit_chance(examples, "fixed", FEATURES, regParam=1e-4, lowerBoundsOnCoefficients=not_negative)
@@ -46,31 +37,75 @@ def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff:
     return scored.groupBy("issue_id").agg(F.expr(f"{best} AS source_file_id"), F.max("chance").alias("score"))
 
 
-def _index(tickets: DataFrame, candidates: DataFrame, past: DataFrame) -> DataFrame:
-    names = index.name_terms(tickets, candidates).selectExpr("*", "1 AS name_words", "1 / holders AS name_rarity")
-    terms = union_batches([names, _text_terms(tickets, candidates)]).fillna(0)
-    fixes = past.groupBy(F.col("fixed_file_id").alias("source_file_id")).agg(F.count("*").alias("fixes"))
-    files = candidates.select(*index.FILE_COLUMNS).join(fixes, "source_file_id", "left")
-    return materialize(index.index_files(files.fillna(0), terms, WEIGHTS, index.RARE_LIMIT))
-
+def ticket_file_pairs(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff: date) -> DataFrame:
+    """Each ticket's shortlisted files with the `FEATURES`, ``is_new`` and the label ``fixed``.
 
-def _text_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The tickets' keywords in each file's text, weighted by their rarity in the repository and across all files.
-
-    A word that many of a repository's files have is a stop word there, and carries no weight.
+    The features sum over every word that the two share, however common. A past ticket's fixed file is always listed.
     """
-    words = candidates.select("source_file_id", "repo_id", F.explode(keywords("source_text")).alias("keyword"))
+    tickets = stored_tickets(issues.withColumn("is_new", utc_day("created_at") >= cutoff), "is_new", "fixed_file_id")
+    candidates = with_hint_points(candidate_files(files), hints)
+    labels = candidate_files(files).selectExpr("source_file_id AS fixed_file_id", "repo_id")
+    past = tickets.where("NOT is_new").join(labels, ["fixed_file_id", "repo_id"], "left_semi")
+    asked = materialize(past.unionByName(tickets.where("is_new").withColumn("fixed_file_id", F.lit(None))))
+    fixed = asked.selectExpr("issue_id", "fixed_file_id AS source_file_id").dropna()
+
+    fixes = fixed.groupBy("source_file_id").agg(F.count("*").alias("fixes"))
+    terms = _weighted_terms(tickets, candidate_files(files))
+    counted = candidates.select(*index.FILE_COLUMNS).join(fixes, "source_file_id", "left").fillna({"fixes": 0})
+    found = index.FileIndex(counted, terms)
+    pairs = materialize(_shortlist(asked, found).unionByName(fixed).distinct()).join(asked.drop("repo_id"), "issue_id")
+
+    words = pairs.select(*_PAIR, F.explode("keywords").alias("keyword")).join(terms, ["source_file_id", "keyword"])
+    shared = words.groupBy(*_PAIR).agg(*(F.round(F.sum(name), 9).alias(name) for name in WEIGHTS))
+    described = _with_fix_share(pairs.join(shared, _PAIR, "left").fillna(0, list(WEIGHTS)), found.files)
+    return described.withColumn("suffix_points", index.suffix_points()).select(*_PAIR, "is_new", "fixed", *FEATURES)
+
+
+def _shortlist(tickets: DataFrame, found: index.FileIndex) -> DataFrame:
+    """Every file with a rare word of the ticket, and the most often fixed file for each common word and combination."""
+    most_fixed = F.expr("struct(-fixes, source_file_id)")
+    left_over = found.files.withColumn("keyword", F.explode("left_over")).groupBy("repo_id", "keyword")
+    leaders = left_over.agg(F.min_by("source_file_id", most_fixed).alias("source_file_id"))
+    ways = [
+        found.meet_files(tickets, F.col("rare")),
+        found.meet_groups(tickets, most_fixed),
+        tickets.withColumn("keyword", F.explode("keywords")).join(never_broadcast(leaders), ["repo_id", "keyword"]),
+    ]
+    return union_batches(way.select(*_PAIR) for way in ways)
+
+
+def _weighted_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The tickets' keywords in each file's name or text, with their ``holders`` and `WEIGHTS`."""
     vocabulary = tickets.select(F.explode("keywords").alias("keyword")).distinct()
-    words = never_broadcast(materialize(join_on(words, vocabulary, ["keyword"], "left_semi")))
+    texts = candidates.select("source_file_id", "repo_id", F.explode(keywords("source_text")).alias("keyword"))
+    places = [
+        index.name_terms(tickets, candidates).withColumn("in_name", F.lit(1)),
+        join_on(texts, vocabulary, ["keyword"], "left_semi").withColumn("in_text", F.lit(1)),
+    ]
+    flags = (F.count(name).alias(name) for name in ("in_name", "in_text"))
+    terms = union_batches(places).groupBy("source_file_id", "repo_id", "keyword").agg(*flags)
+    terms = never_broadcast(materialize(terms))
+
+    counts = terms.groupBy("repo_id", "keyword").agg(
+        F.count("*").alias("holders"), F.sum("in_name").alias("names"), F.sum("in_text").alias("texts")
+    )
     all_files = candidates.selectExpr("count(*) + 1").scalar()
-    rarity = words.groupBy("keyword").count().select("keyword", (1 - F.ln("count") / F.ln(all_files)).alias("rarity"))
-    distinctive = index.with_holders(words).where(F.col("holders") <= index.RARE_LIMIT)
-    return join_on(distinctive, rarity, ["keyword"]).withColumn("text_rarity", F.expr("rarity * rarity / holders"))
-
-
-def _with_fix_share(met: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Add the label ``fixed`` and the file's share of past fixes, leaving out the ticket's own."""
-    totals = indexed.groupBy("repo_id").agg(F.expr("sum(fixes + 1) AS all_fixes"))
-    history = join_on(indexed, totals, ["repo_id"]).select("source_file_id", "fixes", "all_fixes")
-    labelled = met.join(history, "source_file_id").withColumn("fixed", F.expr("source_file_id <=> fixed_file_id"))
+    everywhere = terms.groupBy("keyword").count().withColumn("rarity", 1 - F.ln("count") / F.ln(all_files))
+    sizes = candidates.groupBy("repo_id").agg(F.count("*").alias("repo_files"))
+    counts = join_on(join_on(counts, everywhere, ["keyword"]), sizes, ["repo_id"])
+    weighted = join_on(terms, counts, ["repo_id", "keyword"]).selectExpr(
+        "source_file_id", "keyword", "holders",
+        "in_name AS name_words",
+        "in_name / greatest(names, 1) AS name_rarity",
+        "in_text * rarity * rarity / greatest(texts, 1) AS text_rarity",
+        "in_text * rarity * rarity * ln(repo_files / holders) AS text_surprise",
+    )
+    return never_broadcast(materialize(weighted))
+
+
+def _with_fix_share(pairs: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the file's kind, the label ``fixed`` and the file's share of past fixes, leaving out the ticket's own."""
+    totals = files.groupBy("repo_id").agg(F.expr("sum(fixes + 1) AS all_fixes"))
+    history = join_on(files, totals, ["repo_id"])
+    labelled = pairs.join(history, "source_file_id").withColumn("fixed", F.expr("source_file_id <=> fixed_file_id"))
     return labelled.withColumn("fix_share", F.expr("ln((fixes - int(fixed) + 1) / all_fixes)"))

@@ -15,9 +15,14 @@ REQUEST_LISTS = ("add_columns", "remove_columns")
 
 
 def prepare_candidates(files: DataFrame, hints: DataFrame) -> DataFrame:
-    """The candidate files with their hint points and the request lists of their marker comments."""
+    """The candidate files with their hint points and the request lists of their marker comments, computed once."""
     candidates = candidate_files(files).select("*", *comment_requests("source_text")).drop("source_text")
-    return with_hint_points(candidates, hints)
+    return materialize(with_hint_points(candidates, hints))
+
+
+def named_candidates(files: DataFrame, hints: DataFrame) -> DataFrame:
+    """All that the ranking needs of the candidates, computed once. No source text is read."""
+    return materialize(with_hint_points(candidate_files(files.drop("source_text")), hints))
 
 
 def stored_tickets(issues: DataFrame, *columns: str) -> DataFrame:
@@ -44,7 +49,7 @@ def triage_against(issues: DataFrame, candidates: DataFrame) -> DataFrame:
 def best_file_per_issue(issues: DataFrame, files: DataFrame, hints: DataFrame) -> DataFrame:
     """Every ticket with its best file and that file's score; null if its repository has no candidate."""
     tickets = stored_tickets(issues)
-    chosen = best_files(tickets, prepare_candidates(files, hints)).join(files, "source_file_id")
+    chosen = best_files(tickets, named_candidates(files, hints)).join(files, "source_file_id")
     return tickets.join(chosen, "issue_id", "left").select("issue_id", "source_file_id", "file_name", "score")
 
 
@@ -62,7 +67,7 @@ def column_backlog(issues: DataFrame, files: DataFrame, hints: DataFrame) -> Dat
     tickets = stored_tickets(issues, "created_at", *REQUEST_LISTS).where("size(add_columns) + size(remove_columns) > 0")
     requests = (
         requested_columns(tickets)
-        .join(best_files(tickets, prepare_candidates(files, hints)), "issue_id")
+        .join(best_files(tickets, named_candidates(files, hints)), "issue_id")
         .groupBy("source_file_id", "column_name")
         .agg(
             F.count_if("adds").alias("add_issues"),
@@ -90,7 +95,7 @@ def feed_column_requests(issues: DataFrame, delivered: DataFrame) -> DataFrame:
 def rule_accuracy(issues: DataFrame, files: DataFrame, hints: DataFrame) -> DataFrame:
     """Per repository: how often the keyword rule ranks the file that was really fixed first, or in the first five."""
     tickets = stored_tickets(issues.where("fixed_file_id IS NOT NULL"), "fixed_file_id")
-    ranks = fixed_file_ranks(tickets, prepare_candidates(files, hints))
+    ranks = fixed_file_ranks(tickets, named_candidates(files, hints))
     return ranks.groupBy("repo_id").agg(
         F.expr("count(*) AS labelled"),
         F.expr("count_if(rank = 1) AS top1"),

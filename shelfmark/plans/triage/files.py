@@ -1,11 +1,13 @@
 """The source files of each repository: which can take a fix, which are hinted at, and which include each other."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import MIN_KEYWORD_LENGTH, lower_case
 from shelfmark.operators.graphs import transitive_closure
-from shelfmark.operators.joins import substring_join
+from shelfmark.operators.joins import never_broadcast, substring_join
 
 # The suffixes of the files that can take a fix, and the keywords that speak for each.
 SUFFIX_KEYWORDS = {".py": ("python", "code"), ".sql": ("sql", "query")}
@@ -22,10 +24,24 @@ def candidate_files(files: DataFrame) -> DataFrame:
 
 
 def with_hint_points(candidates: DataFrame, hints: DataFrame) -> DataFrame:
-    """Add ``hint_points`` to the candidates whose name occurs, in any case, in their repository's guidance text."""
-    guidance = hints.select("repo_id", lower_case("hint_text").alias("guidance"))
-    points = F.when(F.contains("guidance", "lower_name"), HINT_POINTS).otherwise(0)
-    return candidates.join(guidance, "repo_id", "left").withColumn("hint_points", points).drop("guidance")
+    """Add ``hint_points`` to the candidates whose name occurs, in any case, in their repository's guidance text.
+
+    A name can only end where the text has a suffix. The text before each is cut to the lengths that the repository's
+    names have, and joined to the names by equality. So no file searches the text.
+    """
+    lengths = candidates.groupBy("repo_id").agg(F.collect_set(F.length("lower_name")).alias("lengths"))
+    # Read backwards, a suffix starts a name, and a lookahead finds those that overlap too.
+    suffixes = "|".join(re.escape(suffix[::-1]) for suffix in SUFFIX_KEYWORDS)
+    pattern = F.format_string(f"(?s)(?={suffixes})(?=(.{{1,%d}}))", F.array_max("lengths"))
+    backwards = F.explode(F.regexp_extract_all(F.reverse(lower_case("hint_text")), pattern, 1))
+    named = (
+        hints.join(lengths, "repo_id")
+        .select("repo_id", "lengths", backwards.alias("backwards"))
+        .selectExpr("repo_id", "explode(transform(lengths, length -> reverse(left(backwards, length)))) AS lower_name")
+        .distinct()
+        .withColumn("hint_points", F.lit(HINT_POINTS))
+    )
+    return candidates.join(never_broadcast(named), ["repo_id", "lower_name"], "left").fillna({"hint_points": 0})
 
 
 def keyword_matches(vocabulary: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -1,35 +1,37 @@
-"""An inverted index that finds a ticket's best file without pairing it with every file that shares a word.
+"""An index that finds a ticket's best file with work that depends on the ticket's words, not on the number of files.
 
 In a large repository a word such as ``price`` is in many names and many tickets, and those pairs would grow
-quadratically. So the files are grouped in three nested tiers, and a ticket meets one row per group:
+quadratically. So a ticket never meets files through such *common* keywords, only groups:
 
-- a *kind* is the files of a repository with the same suffix and hint, which every ticket meets;
-- a *family* is the files of a kind with the same common keywords, met through those;
-- a single *file* is met through its rare keywords, which by definition lead to few files.
+- a *group* is the files of a repository, suffix and hint that all have some subset of common keywords, which may be
+  empty. A file belongs to one group for each subset of its own. A ticket meets the groups whose subset it has too;
+- a single file is met through its *direct* keywords, which are rare and so lead to few files.
 
-All files of a group that a ticket does not also meet in a finer tier score the same, so the group's *leader* stands
-for them. The limit between rare and common therefore changes the work done, never the result.
+Every file of a group gets at least the group's points. One that gets more is met again in a group with a larger subset,
+or directly. So the group's *leader* can stand for it, and the limits below change the work done, never the result.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.arrays import labels_where, sorted_list
+from shelfmark.functions.arrays import indices, labels_where, or_empty, sorted_list
 from shelfmark.operators.joins import join_on, never_broadcast
 from shelfmark.plans.triage.files import SUFFIX_KEYWORDS, keyword_matches
+from shelfmark.sources.scratch import materialize
 
-KIND, FAMILY, FILE = range(3)
+# A keyword is common if more of a repository's files than this have it.
 RARE_LIMIT = 32
+# A file combines this many of its common keywords, the rarest, and so belongs to 64 groups at most.
+MOST_COMBINED = 6
+
 FILE_COLUMNS = ("source_file_id", "repo_id", "lower_name", "suffix", "hint_points")
+GROUP = ("repo_id", "suffix", "hint_points", "subset")
 
 
 def name_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The tickets' keywords in each candidate's name, with the number of the repository's ``holders`` of each."""
+    """``source_file_id``, ``repo_id`` and each ``keyword`` of that repository's tickets that is in the file's name."""
     vocabulary = tickets.select("repo_id", F.explode("keywords").alias("keyword")).distinct()
-    matches = keyword_matches(vocabulary, candidates.select("source_file_id", "repo_id", "lower_name"))
-    return with_holders(matches.drop("lower_name"))
+    return keyword_matches(vocabulary, candidates.select("source_file_id", "repo_id", "lower_name")).drop("lower_name")
 
 
 def with_holders(terms: DataFrame) -> DataFrame:
@@ -40,65 +42,73 @@ def with_holders(terms: DataFrame) -> DataFrame:
     return join_on(terms, terms.groupBy(*key).agg(F.count("source_file_id").alias("holders")), key)
 
 
-def index_files(candidates: DataFrame, terms: DataFrame, weights: Sequence[str], rare_limit: int) -> DataFrame:
-    """Add each candidate's ``kind`` and ``family``, and its ``rare`` and ``common`` keywords with their `weights`."""
-    term, is_rare = F.struct("keyword", *weights), F.col("holders") <= rare_limit
-    per_file = terms.groupBy("source_file_id").agg(
-        F.collect_list(F.when(is_rare, term)).alias("rare"), sorted_list(F.when(~is_rare, term)).alias("common")
-    )
-    kind = F.concat("suffix", "hint_points")
-    indexed = candidates.join(per_file, "source_file_id", "left")
-    return indexed.withColumns({"kind": kind, "family": F.concat_ws(" ", kind, "common.keyword")})
-
-
-def postings(indexed: DataFrame, weights: Sequence[str], precedence: Column) -> DataFrame:
-    """One row per group and keyword that leads to it, with the group's size and its leader, the least in `precedence`.
+def wanted_suffixes() -> Column:
+    """The suffixes that a ticket's keywords speak for."""
+    spoken_for = {suffix: F.arrays_overlap("keywords", F.lit(list(words))) for suffix, words in SUFFIX_KEYWORDS.items()}
+    return labels_where(spoken_for)
 
-    Kinds are listed under the empty keyword.
-    """
-    everyone = F.array(F.struct(F.lit("").alias("keyword"), *(F.lit(0).alias(name) for name in weights)))
-    shared = ["repo_id", "suffix", "hint_points"]
-
-    def groups(tier: int, label: str, terms: Column) -> DataFrame:
-        return indexed.groupBy(*shared, F.col(label).alias("label"), terms.alias("terms")).agg(
-            F.min_by("source_file_id", precedence).alias("source_file_id"),
-            F.count("*").alias("files"),
-            F.lit(tier).alias("tier"),
-        )
 
-    files = indexed.selectExpr(
-        *shared, "family AS label", "rare AS terms", "source_file_id", "1 AS files", f"{FILE} AS tier"
-    )
-    tiers = groups(KIND, "kind", everyone).unionByName(groups(FAMILY, "family", F.col("common"))).unionByName(files)
-    return tiers.select("*", F.inline("terms")).drop("terms")
+def suffix_points() -> Column:
+    """1 if a ticket's ``keywords`` speak for a file's ``suffix``, else 0."""
+    return F.array_contains(wanted_suffixes(), F.col("suffix")).cast("int")
 
 
-def search(tickets: DataFrame, listed: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """One row per ticket and group of `listed` that it meets, with what every file of the group gets for that ticket.
+class FileIndex:
+    """The `candidates` by the keywords that `terms`, rows of `with_holders`, give them.
 
-    That is ``hint_points``, ``suffix_points`` and the sum of each of the `weights`. ``own_<weight>`` is the share
-    that the group has beyond the next coarser one. The tickets' columns other than ``keywords`` are carried along.
+    `files` adds to each its ``combined`` and its ``rare`` keywords, and the common ones ``left_over``.
     """
-    keyword = F.explode(F.array_append("keywords", ""))
-    words = tickets.withColumn("wanted", wanted_suffixes()).withColumn("keyword", keyword)
-    hits = (
-        words.join(never_broadcast(listed), ["repo_id", "keyword"])
-        .withColumn("suffix_points", F.expr("int(array_contains(wanted, suffix))"))
-        .drop("keywords", "keyword", "wanted")
-        .repartition("issue_id")
-    )
-    groups = hits.groupBy(*(name for name in hits.columns if name not in weights)).agg(
-        *(F.sum(name).alias(f"own_{name}") for name in weights)
-    )
-
-    def total(name: str) -> Column:
-        of_family = F.sum(F.expr(f"if(tier = {FAMILY}, own_{name}, 0)")).over(Window.partitionBy("issue_id", "label"))
-        return F.col(f"own_{name}") + F.when(F.col("tier") == FILE, of_family).otherwise(0)
-
-    return groups.withColumns({name: total(name) for name in weights})
 
-
-def wanted_suffixes() -> Column:
-    """The suffixes that a ticket's keywords speak for."""
-    spoken_for = {suffix: F.arrays_overlap("keywords", F.lit(list(words))) for suffix, words in SUFFIX_KEYWORDS.items()}
-    return labels_where(spoken_for)
+    def __init__(
+        self, candidates: DataFrame, terms: DataFrame, rare_limit: int = RARE_LIMIT, most_combined: int = MOST_COMBINED
+    ):
+        is_rare = F.col("holders") <= rare_limit
+        per_file = terms.groupBy("source_file_id").agg(
+            F.collect_list(F.when(is_rare, F.col("keyword"))).alias("rare"),
+            sorted_list(F.when(~is_rare, F.struct("holders", "keyword")))["keyword"].alias("common"),
+        )
+        common = or_empty("common")
+        combined = F.sort_array(F.slice(common, 1, most_combined))
+        lists = {"rare": or_empty("rare"), "combined": combined, "left_over": F.array_except(common, combined)}
+        self.files = materialize(candidates.join(per_file, "source_file_id", "left").withColumns(lists).drop("common"))
+
+    def members(self) -> DataFrame:
+        """Each file once for every ``subset`` of its combined keywords, written ascending with a space before each."""
+        masks = self.files.withColumn("mask", F.explode(indices(F.expr("shiftleft(1, size(combined))"))))
+        chosen = "transform(combined, (keyword, at) -> if(bit_get(mask, at) = 1, ' ' || keyword, ''))"
+        return masks.withColumn("subset", F.expr(f"concat_ws('', {chosen})")).drop("mask")
+
+    def meet_groups(self, tickets: DataFrame, precedence: Column) -> DataFrame:
+        """``issue_id`` and the `GROUP` of each group that a ticket meets, with the group's ``files`` and its leader.
+
+        The leader, in ``source_file_id``, is the file that is least in `precedence`. A ticket's subsets grow one word
+        at a time, and only while some file has them too.
+        """
+        leader = F.min_by("source_file_id", precedence).alias("source_file_id")
+        groups = materialize(self.members().groupBy(*GROUP).agg(leader, F.count("*").alias("files")))
+        key, longest = ["repo_id", "subset"], self.files.agg(F.max(F.size("combined"))).first()[0] or 0
+
+        words = _words(tickets).withColumn("subset", F.concat(F.lit(" "), "keyword")).join(groups, key, "left_semi")
+        everyone = words.unionByName(tickets.select("issue_id", "repo_id"), allowMissingColumns=True)
+        grown = everyone.groupBy("issue_id", "repo_id").agg(sorted_list("subset").alias("further"))
+        grown = grown.withColumn("subset", F.lit(""))
+        for size in range(longest):
+            # All subsets of no word or one are known to exist.
+            grown = _grow(grown.join(groups, key, "left_semi") if size > 1 else grown)
+        return never_broadcast(grown.drop("further")).join(groups, key)
+
+    def meet_files(self, tickets: DataFrame, keywords: Column) -> DataFrame:
+        """``issue_id`` with the columns of `files`, once for each of a file's `keywords` that the ticket has."""
+        listed = self.files.withColumn("keyword", F.explode(keywords))
+        return _words(tickets).join(never_broadcast(listed), ["repo_id", "keyword"])
+
+
+def _words(tickets: DataFrame) -> DataFrame:
+    return tickets.select("issue_id", "repo_id", F.explode("keywords").alias("keyword"))
+
+
+def _grow(subsets: DataFrame) -> DataFrame:
+    """Each subset as it is, which ends its growth, and with each one of its ``further`` words."""
+    steps = subsets.selectExpr("*", "posexplode(array_append(further, '')) AS (at, word)")
+    rest = "slice(further, at + 2, size(further)) AS further"
+    return steps.selectExpr("issue_id", "repo_id", "subset || word AS subset", rest)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import comment_requests
 from shelfmark.plans.feeds.headers import delivered_columns, deliveries
-from shelfmark.plans.triage import backlog, files, ranking, tickets
+from shelfmark.plans.triage import backlog, files, patches, ranking, tickets
 from shelfmark.sources.tables import read_table, read_tables
 
 TABLES = ("issues", "source_files", "repo_hints")
@@ -51,7 +51,8 @@ def fixable_files(spark: SparkSession, source: str) -> DataFrame:
 
 def hinted_files(spark: SparkSession, source: str) -> DataFrame:
     """The candidate files that their repository's guidance text names."""
-    candidates = backlog.prepare_candidates(*read_tables(spark, source, "source_files", "repo_hints"))
+    source_files, hints = read_tables(spark, source, "source_files", "repo_hints")
+    candidates = files.with_hint_points(files.candidate_files(source_files), hints)
     return candidates.where("hint_points > 0").select("source_file_id", "repo_id", "file_name")
 
 
@@ -63,7 +64,7 @@ def keyword_file_matches(spark: SparkSession, source: str) -> DataFrame:
 def issue_file_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every relevant candidate file for every ticket, scored and ranked, with where the points come from."""
     issues, source_files, hints = read_tables(spark, source, *TABLES)
-    return ranking.relevance_scores(backlog.stored_tickets(issues), backlog.prepare_candidates(source_files, hints))
+    return ranking.relevance_scores(backlog.stored_tickets(issues), backlog.named_candidates(source_files, hints))
 
 
 def issue_best_file(spark: SparkSession, source: str) -> DataFrame:
@@ -90,3 +91,8 @@ def requested_feed_columns(spark: SparkSession, source: str) -> DataFrame:
 def triage_accuracy(spark: SparkSession, source: str) -> DataFrame:
     """Per repository, how often the keyword ranking points at the file that was really fixed."""
     return backlog.rule_accuracy(*read_tables(spark, source, *TABLES))
+
+
+def issue_patch_proposals(spark: SparkSession, source: str) -> DataFrame:
+    """A draft fix for every ticket: its best file with the requested columns changed, and the texts to submit it."""
+    return patches.patch_proposals(*read_tables(spark, source, *TABLES))

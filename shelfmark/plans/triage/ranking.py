@@ -5,7 +5,7 @@ ticket speaks of its language. Ties go to the lowest ``source_file_id``. The fun
 `parse_tickets` and of `with_hint_points` and read them more than once, so callers materialize the tickets.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.columns import union_batches
@@ -18,8 +18,6 @@ from shelfmark.sources.scratch import materialize
 POINTS = ("keyword_points", "hint_points", "suffix_points")
 SCORE = f"int({' + '.join(POINTS)})"
 
-_GROUP = ["repo_id", "tier", "label"]
-
 
 def relevance_scores(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every pair of ticket and file that scores above 0, with its points by origin and its rank for the ticket.
@@ -47,70 +45,82 @@ def relevance_scores(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def best_files(tickets: DataFrame, candidates: DataFrame, rare_limit: int = index.RARE_LIMIT) -> DataFrame:
+def name_index(tickets: DataFrame, candidates: DataFrame, **limits: int) -> index.FileIndex:
+    """The candidates by the tickets' keywords in their names. `limits` are those of `FileIndex`."""
+    files = candidates.select(*index.FILE_COLUMNS)
+    return index.FileIndex(files, index.with_holders(index.name_terms(tickets, files)), **limits)
+
+
+def encounters(tickets: DataFrame, names: index.FileIndex) -> DataFrame:
+    """One row per ticket and group or single file that it meets, with the ticket's columns and the points there.
+
+    Those are ``base_points`` for hint and suffix, ``combined_points`` and, for a single file, ``direct_points``. A
+    single file has no ``subset``. A common keyword that a file does not combine counts as direct, so none is lost.
+    """
+    groups = names.meet_groups(tickets, F.col("source_file_id"))
+    singles = names.meet_files(tickets, F.concat("rare", "left_over"))
+    singles = singles.groupBy("issue_id", "source_file_id", "suffix", "hint_points", "combined").count()
+    points = {
+        "base_points": F.col("hint_points") + index.suffix_points(),
+        "combined_points": F.expr("coalesce(regexp_count(subset, ' '), size(array_intersect(keywords, combined)))"),
+        "direct_points": F.zeroifnull("count"),
+    }
+    return union_batches([groups, singles]).drop("repo_id").join(tickets, "issue_id").withColumns(points)
+
+
+def best_files(tickets: DataFrame, candidates: DataFrame, **limits: int) -> DataFrame:
     """``issue_id``, ``source_file_id`` and ``score`` of the best file, for each ticket that has a candidate."""
-    indexed = _indexed(tickets, candidates, rare_limit)
-    groups = _scored_groups(tickets.select("issue_id", "repo_id", "keywords"), indexed)
+    met = encounters(tickets.select("issue_id", "repo_id", "keywords"), name_index(tickets, candidates, **limits))
+    scored = met.withColumn("score", F.expr("int(base_points + combined_points + direct_points)"))
     best = F.min_by("source_file_id", F.expr("struct(-score, source_file_id)"))
-    return groups.groupBy("issue_id").agg(best.alias("source_file_id"), F.max("score").alias("score"))
+    return scored.groupBy("issue_id").agg(best.alias("source_file_id"), F.max("score").alias("score"))
 
 
-def fixed_file_ranks(tickets: DataFrame, candidates: DataFrame, rare_limit: int = index.RARE_LIMIT) -> DataFrame:
+def fixed_file_ranks(tickets: DataFrame, candidates: DataFrame, **limits: int) -> DataFrame:
     """The ``rank`` of the file that was really fixed, for each ticket whose ``fixed_file_id`` is a candidate.
 
-    The files ahead of it are counted by groups. A kind counts all its files at the kind's score; each finer group
-    then corrects that for its own files, by what its higher score changes.
+    The files ahead of it are counted from the sizes of the groups, and never listed. See `_share_reaching`.
     """
-    indexed = _indexed(tickets, candidates, rare_limit)
-    fixed = indexed.selectExpr("source_file_id AS fixed_file_id", "repo_id", "lower_name", "suffix", "hint_points")
-    labelled = tickets.join(fixed, ["fixed_file_id", "repo_id"]).withColumns(
-        {
-            "keyword_points": F.expr("size(filter(keywords, keyword -> contains(lower_name, keyword)))"),
-            "suffix_points": F.array_contains(index.wanted_suffixes(), F.col("suffix")).cast("int"),
-        }
-    )
+    names = name_index(tickets, candidates, **limits)
+    fixed = names.files.selectExpr("source_file_id AS fixed_file_id", "repo_id", "lower_name", "suffix", "hint_points")
+    in_name = F.expr("size(filter(keywords, keyword -> contains(lower_name, keyword)))")
+    labelled = tickets.join(fixed, ["fixed_file_id", "repo_id"])
+    labelled = labelled.withColumns({"keyword_points": in_name, "suffix_points": index.suffix_points()})
     asked = labelled.selectExpr("issue_id", "repo_id", "keywords", "fixed_file_id", f"{SCORE} AS fixed_score")
-    groups = materialize(_with_corrections(_scored_groups(asked, indexed)).where("ahead != 0 OR tied != 0"))
-    ties = groups.where(f"tied != 0 AND tier < {index.FILE}").select(*_GROUP, "fixed_file_id").distinct()
+
+    level, ahead = (_share_reaching(F.col("fixed_score") + lead) for lead in (0, 1))
+    met = encounters(materialize(asked), names).withColumns({"ahead": ahead, "tied": level - ahead})
+    met = materialize(met.where("ahead != 0 OR tied != 0").drop("keywords", "combined"))
+    ties = met.where("tied != 0 AND subset IS NOT NULL").select(*index.GROUP, "fixed_file_id").distinct()
     earlier = "coalesce(earlier_files, int(source_file_id < fixed_file_id))"
     return (
-        join_on(groups, _count_earlier_files(indexed, ties), [*_GROUP, "fixed_file_id"], "left")
+        join_on(met, _count_earlier_files(names, ties), [*index.GROUP, "fixed_file_id"], "left")
         .groupBy("issue_id", "repo_id")
-        .agg(F.expr(f"1 + sum(ahead * files + tied * {earlier}) AS rank"))
+        .agg(F.expr(f"1 + sum(ahead * coalesce(files, 1) + tied * {earlier}) AS rank"))
     )
 
 
-def _indexed(tickets: DataFrame, candidates: DataFrame, rare_limit: int) -> DataFrame:
-    files = candidates.select(*index.FILE_COLUMNS)
-    terms = index.name_terms(tickets, files).withColumn("keyword_points", F.lit(1))
-    return materialize(index.index_files(files, terms, ["keyword_points"], rare_limit))
-
-
-def _scored_groups(tickets: DataFrame, indexed: DataFrame) -> DataFrame:
-    listed = index.postings(indexed, ["keyword_points"], F.col("source_file_id"))
-    return index.search(tickets, listed, ["keyword_points"]).withColumn("score", F.expr(SCORE))
-
+def _share_reaching(score: Column) -> Column:
+    """What each file of an encounter adds to the number of files that reach `score`.
 
-def _with_corrections(groups: DataFrame) -> DataFrame:
-    """Add how ``ahead`` and ``tied``, each 0 or 1 for a file, change from the coarser group's score to the group's."""
-    score, fixed_score = F.col("score"), F.col("fixed_score")
-    coarser = F.when(F.col("tier") == index.KIND, -1).otherwise(score - F.col("own_keyword_points"))
-    return groups.withColumns(
-        {
-            "ahead": (score > fixed_score).cast("int") - (coarser > fixed_score).cast("int"),
-            "tied": (score == fixed_score).cast("int") - (coarser == fixed_score).cast("int"),
-        }
+    A file is in the group of every subset of the keywords that it shares with the ticket. By inclusion and exclusion,
+    weighting a subset of *k* keywords by (-1) ** (k - j) * C(k - 1, j - 1) counts a file once if it shares *j* or
+    more, and otherwise not at all. A single file corrects that by what its direct keywords change.
+    """
+    needed, combined = score - F.col("base_points"), F.col("combined_points")
+    spare = combined - needed
+    ways = (F.factorial(combined - 1) / F.factorial(needed - 1) / F.factorial(spare)).cast("long")
+    return (
+        F.when(F.isnull("subset"), (spare + F.col("direct_points") >= 0).cast("long") - (spare >= 0).cast("long"))
+        .when(needed <= 0, (combined == 0).cast("long"))
+        .when(spare >= 0, (1 - 2 * (spare % 2)) * ways)
+        .otherwise(0)
     )
 
 
-def _count_earlier_files(indexed: DataFrame, asked: DataFrame) -> DataFrame:
+def _count_earlier_files(names: index.FileIndex, asked: DataFrame) -> DataFrame:
     """For each group and ``fixed_file_id`` in `asked`: how many of the group's files have a lower id."""
-    members = indexed.selectExpr(
-        "repo_id",
-        f"stack(2, {index.KIND}, kind, {index.FAMILY}, family) AS (tier, label)",
-        "source_file_id AS fixed_file_id",
-        "1 AS member",
-    )
-    rows = members.unionByName(asked.withColumn("member", F.lit(0)))
-    counted = with_running_total(rows, _GROUP, ["fixed_file_id", "member"], F.shiftright("fixed_file_id", 16), "member")
-    return counted.where("member = 0").selectExpr(*_GROUP, "fixed_file_id", "running_total AS earlier_files")
+    members = names.members().selectExpr(*index.GROUP, "source_file_id AS fixed_file_id", "1 AS member")
+    rows, block = members.unionByName(asked.withColumn("member", F.lit(0))), F.shiftright("fixed_file_id", 16)
+    counted = with_running_total(rows, index.GROUP, ["fixed_file_id", "member"], block, "member")
+    return counted.where("member = 0").selectExpr(*index.GROUP, "fixed_file_id", "running_total AS earlier_files")

@@ -1,5 +1,8 @@
 """The learned jobs: accuracy on held-out rows, no leaks from them, and sane output on odd input."""
 
+import json
+import random
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +13,12 @@ from shelfmark.plans.changes.sql import SUBMISSIONS
 from shelfmark.plans.changes.steps import CHANGE
 from shelfmark.plans.models import queries
 from shelfmark.plans.models.anomalies import rank_anomalies
+from shelfmark.plans.models.file_ranker import ticket_file_pairs
 from shelfmark.plans.models.segments import segment_stores
 from shelfmark.plans.sql import LIVE, STEPS
 from shelfmark.plans.triage.sql import FIXABLE_FILES, ISSUE_BEST_FILE
 from shelfmark.sources.schemas import LINES
+from shelfmark.sources.tables import read_tables
 from tests.compare import assert_matches_sql, rows, run_sql
 from tests.tables import audit_lines, frame, table, write_source
 
@@ -47,6 +52,35 @@ def test_the_file_ranker_beats_the_keyword_rule_without_seeing_later_labels(spar
     assert len(held_out) >= 100 and hits.source_file_id > hits.by_rule + 0.25
 
 
+def test_the_file_ranker_learns_from_words_that_hundreds_of_files_hold(spark, tmp_path):
+    draw, words = random.Random(0), [f"word{number:02}" for number in range(40)]
+    texts = [draw.sample(words, 4) for _ in range(2000)]
+    fixed = draw.sample(range(2000), 400)
+    issues = [
+        {
+            "issue_id": number,
+            "repo_id": 1,
+            "created_at": datetime(2024, 1 if number < 250 else 11, 1, tzinfo=UTC),
+            "payload": json.dumps({"fields": {"summary": " ".join([*texts[file], draw.choice(words)])}}),
+            "fixed_file_id": file,
+        }
+        for number, file in enumerate(fixed)
+    ]
+    files = [
+        {"source_file_id": number, "repo_id": 1, "file_name": f"m{number}.py", "source_text": " ".join(text)}
+        for number, text in enumerate(texts)
+    ]
+    source = write_source(tmp_path, issues=issues, source_files=files)
+
+    pairs = ticket_file_pairs(*read_tables(spark, source, "issues", "source_files", "repo_hints"), queries.CUTOFF)
+    n_pairs, n_fixed = pairs.selectExpr("count(*)", "count_if(fixed)").first()
+    assert n_fixed == 250 and n_pairs <= 2**5 * len(issues)
+    by_rule = run_sql(source, f"SELECT issue_id, source_file_id FROM ({ISSUE_BEST_FILE}) WHERE issue_id >= 250")
+    rule_hits = sum(fixed[row["issue_id"]] == row["source_file_id"] for row in by_rule.to_pylist())
+    hits = sum(fixed[row.issue_id] == row.source_file_id for row in queries.issue_file_ranker(spark, source).collect())
+    assert hits / 150 > rule_hits / 150 + 0.7
+
+
 def test_the_file_ranker_picks_a_candidate_for_every_new_ticket_that_has_one(spark, odd_tables):
     predicted = queries.issue_file_ranker(spark, odd_tables).toPandas()
     allowed = run_sql(odd_tables, f"FROM issues JOIN ({FIXABLE_FILES}) USING (repo_id) WHERE created_at {HELD_OUT}")

@@ -1,9 +1,9 @@
 import json
+import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from shelfmark.plans.triage import backlog, index, queries, ranking, sql
+from shelfmark.plans.triage import backlog, queries, ranking, sql
 from shelfmark.sources.tables import read_tables
 from tests.compare import assert_matches_sql, rows
 from tests.tables import table
@@ -32,13 +32,14 @@ def test_query_matches_its_sql(spark, source, query):
     assert_matches_sql(query(spark, source), source, STATED_IN_SQL[query])
 
 
-@pytest.mark.parametrize("rare_limit", [0, 6, 1000])
-def test_the_line_between_rare_and_common_words_changes_no_result(spark, odd_tables, rare_limit):
+@pytest.mark.parametrize(("rare_limit", "most_combined"), [(0, 6), (0, 1), (6, 2), (1000, 6)])
+def test_the_limits_of_the_index_change_no_result(spark, odd_tables, rare_limit, most_combined):
+    limits = {"rare_limit": rare_limit, "most_combined": most_combined}
     issues, files, hints = read_tables(spark, odd_tables, *queries.TABLES)
     tickets, candidates = backlog.stored_tickets(issues, "fixed_file_id"), backlog.prepare_candidates(files, hints)
     best = f"SELECT issue_id, source_file_id, score FROM ({sql.ISSUE_BEST_FILE}) WHERE score IS NOT NULL"
-    assert_matches_sql(ranking.best_files(tickets, candidates, rare_limit), odd_tables, best)
-    assert_matches_sql(ranking.fixed_file_ranks(tickets, candidates, rare_limit), odd_tables, sql.FIXED_FILE_RANKS)
+    assert_matches_sql(ranking.best_files(tickets, candidates, **limits), odd_tables, best)
+    assert_matches_sql(ranking.fixed_file_ranks(tickets, candidates, **limits), odd_tables, sql.FIXED_FILE_RANKS)
 
 
 def repository(spark, summaries, names, hint=None):
@@ -69,8 +70,31 @@ def test_a_hint_outweighs_one_keyword(spark):
 def test_a_word_in_every_name_does_not_pair_a_ticket_with_every_file(spark):
     issues, files, hints = repository(spark, ["price 0042"], [f"price_{number:04}.py" for number in range(2000)])
     tickets, candidates = backlog.stored_tickets(issues), backlog.prepare_candidates(files, hints)
-    terms = index.name_terms(tickets, candidates).withColumn("words", F.lit(1))
-    indexed = index.index_files(candidates, terms, ["words"], index.RARE_LIMIT)
-    listed = index.postings(indexed, ["words"], F.col("source_file_id"))
-    met = index.search(tickets, listed, ["words"]).select("words", "source_file_id", "files")
-    assert rows(met) == [(0, 0, 2000), (1, 0, 2000), (2, 42, 1)]
+    met = ranking.encounters(tickets, ranking.name_index(tickets, candidates))
+    found = met.selectExpr("combined_points + direct_points AS words", "source_file_id", "coalesce(files, 1) AS files")
+    assert rows(found) == [(0, 0, 2000), (1, 0, 2000), (2, 42, 1)]
+
+
+def test_names_that_combine_common_words_cost_linear_work_and_rank_exactly(spark):
+    draw, words, sizes = random.Random(0), [f"word{number:02}" for number in range(40)], []
+    for count in (1000, 2000):
+        names, asked = ([set(draw.sample(words, length)) for _ in range(count)] for length in (3, 5))
+        issues, files, hints = repository(spark, map(" ".join, asked), ("-".join(name) + ".py" for name in names))
+        tickets = backlog.stored_tickets(issues.withColumn("fixed_file_id", issues.issue_id), "fixed_file_id")
+        candidates = backlog.named_candidates(files, hints)
+        sizes.append(ranking.encounters(tickets, ranking.name_index(tickets, candidates)).count())
+    assert sizes[1] <= 2.5 * sizes[0] and sizes[1] <= 2**5 * count
+
+    order = [sorted((-len(ticket & name), file) for file, name in enumerate(names)) for ticket in asked]
+    best = [(issue, ranked[0][1], -ranked[0][0]) for issue, ranked in enumerate(order)]
+    assert rows(ranking.best_files(tickets, candidates)) == best
+    ranks = [(issue, 1, [file for _, file in ranked].index(issue) + 1) for issue, ranked in enumerate(order)]
+    assert rows(ranking.fixed_file_ranks(tickets, candidates)) == ranks
+
+
+def test_hints_name_files_inside_other_names_and_across_suffixes(spark):
+    names = ["a.py", "a.py.py", "my a.py.py", "É\n😀.sql", ".py", "b.py", "xmy a.py.py", "a.sql"]
+    _, files, hints = repository(spark, [], names, "My A.py.PY.bak or é\n😀.sql")
+    assert rows(backlog.named_candidates(files, hints).where("hint_points = 2").select("source_file_id")) == [
+        (0,), (1,), (2,), (3,), (4,),
+    ]
