@@ -6,22 +6,26 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.plans import exports
 from shelfmark.plans.audit import queries as audit
 from shelfmark.plans.audit.load import AuditLoad
 from shelfmark.plans.changes import queries as changes
 from shelfmark.plans.feeds import queries as feeds
+from shelfmark.plans.feeds.archive import FILES_KEPT
+from shelfmark.plans.feeds.marks import AUDIT_FEED
 from shelfmark.plans.models import queries as models
 from shelfmark.plans.price_areas import queries as price_areas
 from shelfmark.plans.triage import queries as triage
 from shelfmark.session import build_session
+from shelfmark.sources.catalog import open_table
 from shelfmark.sources.schemas import LINES
-from shelfmark.sources.stored import StoredTable
+from shelfmark.sources.stored import Options
 from shelfmark.streaming import audit_lines
 from shelfmark.streaming.audit_files import load_arriving_files
 from shelfmark.streaming.price_areas import refresh_price_areas
@@ -30,33 +34,67 @@ from shelfmark.streaming.triage import triage_arrivals
 
 # On the command line, a job's stream parameter is the folder in which Parquet files of this table arrive.
 STREAMED_TABLES = {"lines": LINES, "assignments": "retail_store_section_price_area", "issues": "issues"}
-OPTION_TYPES = {int: int, date: date.fromisoformat}
+OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat, Options: json.loads}
 
 
 def audit_load(
-    spark: SparkSession, inbox: str, archive: str, control: str, target: str, staging: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    archive: str,
+    control: str,
+    target: str,
+    staging: str | None = None,
+    feed: str = AUDIT_FEED,
+    keep: int = FILES_KEPT,
+    format: str = "parquet",
+    options: Options = None,
 ) -> dict[str, Any]:
-    """Load the new gzip files of the audit feed, archive them, advance the mark and list the expired archive files."""
-    return asdict(AuditLoad(spark, inbox, archive, control, target, staging).run())
-
-
-def audit_recover(spark: SparkSession, inbox: str, archive: str, control: str, target: str) -> list[str]:
+    """Load the new gzip files of a feed, archive them, advance the mark and list the files that left the archive."""
+    return asdict(AuditLoad(spark, inbox, archive, control, target, staging, feed, keep, format, options).run())
+
+
+def audit_catalog_load(
+    spark: SparkSession,
+    namespace: str,
+    inbox: str,
+    archive: str,
+    target: str,
+    feed: str = AUDIT_FEED,
+    keep: int = FILES_KEPT,
+    format: str = "parquet",
+    options: Options = None,
+) -> dict[str, Any]:
+    """The same load with its control and staging tables in a catalog namespace, where SQL can query and edit them."""
+    settings = {"feed": feed, "keep": keep, "format": format, "options": options}
+    return asdict(AuditLoad.in_catalog(spark, namespace, inbox, archive, target, **settings).run())
+
+
+def audit_recover(
+    spark: SparkSession,
+    inbox: str,
+    archive: str,
+    control: str,
+    target: str,
+    feed: str = AUDIT_FEED,
+    format: str = "parquet",
+    options: Options = None,
+) -> list[str]:
     """Publish the audit files that came too late for the mark or were archived by a run that died."""
-    return AuditLoad(spark, inbox, archive, control, target).recover()
+    return AuditLoad(spark, inbox, archive, control, target, feed=feed, format=format, options=options).recover()
 
 
 def superseded_parts(spark: SparkSession, target: str) -> list[str]:
-    """List the folders of a stored table that no longer count and may be removed."""
-    return StoredTable(spark, target, schema="").superseded()
+    """List the folders of a stored or catalog table that no longer count and may be removed."""
+    return open_table(spark, target, schema="").superseded()
 
 
 def jobs() -> list[Callable[..., Any]]:
     """Every function that is offered as a command."""
     queries = [
         function
-        for module in (price_areas, audit, feeds, changes, triage, models)
-        for _, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
+        for module in (price_areas, audit, feeds, changes, triage, models, exports)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     ]
     streams = [
         load_arriving_files,
@@ -68,7 +106,7 @@ def jobs() -> list[Callable[..., Any]]:
         refresh_price_areas,
         triage_arrivals,
     ]
-    return [audit_load, audit_recover, superseded_parts, *queries, *streams]
+    return [audit_load, audit_catalog_load, audit_recover, superseded_parts, *queries, *streams]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -91,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     required = parameter.default is parameter.empty
     command.add_argument(
-        f"--{parameter.name}",
+        f"--{parameter.name.replace('_', '-')}",
         type=OPTION_TYPES.get(parameter.annotation, str),
         required=required,
         default=argparse.SUPPRESS,
@@ -112,7 +150,7 @@ def run(spark: SparkSession, job: Callable[..., Any], output: str | None = None,
             result.show()
         case StreamingQuery() as stream:
             stream.awaitTermination()
-        case report:
+        case report if report is not None:
             print(json.dumps(report))
 
 

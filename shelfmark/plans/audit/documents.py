@@ -6,12 +6,13 @@ All events of one ``_id`` end up in one array, because that is what the document
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import sorted_list, sorted_set, varying_columns
 from shelfmark.functions.keys import lenient_key, load_timestamp, record
-from shelfmark.sources.stored import StoredTable
+from shelfmark.operators.joins import lookup_table
+from shelfmark.sources.stored import Options, StoredTable
 
 # The document's field names, and the typed columns that they hold.
 ID_FIELDS = {"priceAreaId": "price_area_id", "priceGroupId": "price_group_id", "exportTimeStamp": "export_time_stamp"}
@@ -48,9 +49,9 @@ PUBLISHABLE = "price_group_id IS NOT NULL AND export_time_stamp IS NOT NULL"
 DOCUMENTS_PER_CHUNK = 256
 
 
-def audit_collection(spark: SparkSession, path: str, format: str = "parquet") -> StoredTable:
+def audit_collection(spark: SparkSession, path: str, format: str = "parquet", options: Options = None) -> StoredTable:
     """The stored collection, in which an ``_id`` may repeat."""
-    return StoredTable(spark, path, DOCUMENT_SCHEMA, format)
+    return StoredTable(spark, path, DOCUMENT_SCHEMA, format, options)
 
 
 def document_parts(typed: DataFrame) -> DataFrame:
@@ -62,24 +63,54 @@ def document_parts(typed: DataFrame) -> DataFrame:
     )
 
 
-def audit_documents(typed: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def lines_per_id(typed: DataFrame) -> DataFrame:
+    """Each ``_id`` with the number of its ``lines``. It reads four narrow columns and counts before the shuffle."""
+    counted = document_parts(typed).groupBy(*ID_FIELDS.values()).agg(F.count("*").alias("lines"))
+    return counted.select(record(ID_FIELDS).alias("_id"), "lines")
+
+
+def audit_documents(typed: DataFrame, as_of: datetime | None = None, most_lines: int | None = None) -> DataFrame:
     """One document per publishable line, with that line's scalars and the sorted events of its whole ``_id``.
 
-    An ``_id`` with *n* lines grows to *n* documents of *n* events. That happens after the shuffle, and a busy ``_id``
-    is first dealt out in chunks, so that no single task has to write all of it.
+    An ``_id`` with *n* lines grows to *n* documents of *n* events, which happens after the shuffle. The lines of busy
+    ids take a way of their own, on which no single task has to write them all. Those ids are found by `lines_per_id`;
+    a caller who has counted already passes the greatest count as `most_lines`.
     """
-    groups = _events_by_id(document_parts(typed), F.col("scalars"))
-    is_busy = F.size("lines") > DOCUMENTS_PER_CHUNK
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(DOCUMENTS_PER_CHUNK))
-    chunks = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, DOCUMENTS_PER_CHUNK)))
-    busy = groups.where(is_busy).select("_id", "auditEvents", chunks.alias("chunk", "lines"))
-    # The chunks are still small here, so without a stated number Spark would put them back into one partition.
-    partitions = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        groups.where(~is_busy)
-        .unionByName(busy.repartition(partitions, "_id", "chunk").drop("chunk"))
-        .select("_id", F.inline("lines"), "auditEvents", load_timestamp(as_of).alias("createdTimestamp"))
+    parts = document_parts(typed).select("_id", "event", "scalars")
+    if most_lines is None:
+        most_lines = lines_per_id(typed).agg(F.max("lines")).first()[0] or 0
+    if most_lines <= DOCUMENTS_PER_CHUNK:
+        documents = _documents_by_id(parts)
+    else:
+        busy = lines_per_id(typed).where(F.col("lines") > DOCUMENTS_PER_CHUNK)
+        routed = parts.join(lookup_table(busy, 64 + F.length(F.to_json("_id"))), "_id", "left")
+        ordinary, crowded = routed.where("lines IS NULL"), routed.where("lines IS NOT NULL")
+        documents = _documents_by_id(ordinary).unionByName(_documents_in_chunks(crowded))
+    return documents.withColumn("createdTimestamp", load_timestamp(as_of))
+
+
+def _documents_by_id(parts: DataFrame) -> DataFrame:
+    """One list of pairs is gathered per ``_id`` and then split, which takes half as long as gathering two lists."""
+    groups = parts.groupBy("_id").agg(sorted_list(F.struct("event", "scalars")).alias("pairs"))
+    split = groups.selectExpr("_id", "pairs.scalars AS scalars", "pairs.event AS auditEvents")
+    return split.select("_id", F.inline("scalars"), "auditEvents")
+
+
+def _documents_in_chunks(parts: DataFrame) -> DataFrame:
+    """Only the events of an ``_id`` meet in one task. A copy of them joins each chunk of its scalars."""
+    size = DOCUMENTS_PER_CHUNK
+    events = parts.groupBy("_id", "lines").agg(sorted_list("event").alias("auditEvents"))
+    events = events.selectExpr("_id", "auditEvents", f"explode(sequence(0, (lines - 1) DIV {size})) AS chunk")
+    equal = parts.groupBy("_id", "lines", "scalars").agg(F.count("*").alias("copies"))
+    pieces = equal.selectExpr("*", f"explode(sequence(0, copies - 1, {size})) AS first").selectExpr(
+        "_id", "scalars", f"least(copies - first, {size}) AS copies",
+        f"pmod(xxhash64(scalars, first), (lines - 1) DIV {size} + 1) AS chunk",
     )
+    # The chunks are still small here, so without a stated number Spark would put them back into one partition.
+    partitions = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces, events = (side.repartition(partitions, "_id", "chunk").hint("merge") for side in (pieces, events))
+    copies = F.inline(F.array_repeat("scalars", F.col("copies").cast("int")))
+    return pieces.join(events, ["_id", "chunk"]).select("_id", copies, "auditEvents")
 
 
 def audit_events(typed: DataFrame) -> DataFrame:
@@ -98,24 +129,12 @@ def ranked_documents(typed: DataFrame, as_of: datetime | None = None, distinct_e
     With `distinct_events`, repeated events are dropped, and before the shuffle already.
     """
     parts, ranked = document_parts(typed), F.expr("struct(struct(msgseqnbr, file_id, line_no) AS precedence, scalars)")
-    if distinct_events:
-        groups = parts.groupBy("_id").agg(sorted_set("event").alias("auditEvents"), F.max(ranked).alias("top"))
-    else:
-        groups = _events_by_id(parts, ranked).withColumn("top", F.array_max("lines"))
+    events = (sorted_set if distinct_events else sorted_list)("event")
+    groups = parts.groupBy("_id").agg(events.alias("auditEvents"), F.max(ranked).alias("top"))
     created = load_timestamp(as_of).alias("createdTimestamp")
     return groups.select("_id", "top.scalars.*", "auditEvents", created, "top.precedence")
 
 
-def _events_by_id(parts: DataFrame, of_line: Column) -> DataFrame:
-    """Per ``_id``: the sorted ``auditEvents``, and in ``lines`` the value `of_line` of each line.
-
-    One list of pairs is gathered and then split, which takes about half as long as gathering two lists.
-    """
-    pairs = parts.select("_id", F.struct("event", of_line.alias("line")).alias("pair"))
-    groups = pairs.groupBy("_id").agg(sorted_list("pair").alias("pairs"))
-    return groups.selectExpr("_id", "pairs.event AS auditEvents", "pairs.line AS lines")
-
-
 def event_rows(documents: DataFrame) -> DataFrame:
     """One flat row per event of each document, numbered from 1."""
     events = documents.selectExpr("_id.*", "currentPrice", "currentCost", "posexplode(auditEvents) AS (place, event)")

@@ -1,9 +1,11 @@
 """The incremental audit load: from gzip files in an inbox to appended documents and an advanced mark."""
 
+import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
+from typing import Self
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,19 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import stamp_of
-from shelfmark.plans.audit.documents import audit_collection, audit_documents
+from shelfmark.plans.audit.documents import audit_collection, audit_documents, lines_per_id
 from shelfmark.plans.audit.lines import TYPED_FIELDS, typed_lines
-from shelfmark.plans.feeds.archive import FILES_KEPT, archive_files, expired_files, stamped_files
+from shelfmark.plans.feeds.archive import FILES_KEPT, archive_files, expired_paths, stamped_files, trim_archive
 from shelfmark.plans.feeds.marks import AUDIT_FEED, ControlTable
-from shelfmark.sources.deliveries import read_gzip_delimited
+from shelfmark.sources.catalog import CatalogTable, open_table
+from shelfmark.sources.deliveries import identify, read_gzip_delimited
 from shelfmark.sources.schemas import LINE_FIELDS
-from shelfmark.sources.scratch import scratch_folder
-from shelfmark.sources.stored import StoredTable
+from shelfmark.sources.scratch import materialize, scratch_folder, scratch_scope
+from shelfmark.sources.stored import Input, Options, StoredTable
 
 log = logging.getLogger(__name__)
 
-# Counting one narrow field of the events spares reading the others.
-_EVENT_COUNT = "coalesce(sum(size(auditEvents.workflowTs)), 0)"
+# The names of the load's two tables within a catalog namespace.
+CONTROL_TABLE, STAGING_TABLE = "stg_file_check", "stg_pchg_audit"
 
 
 def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -31,9 +34,27 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return typed_lines(read_gzip_delimited(spark, paths, LINE_FIELDS))
 
 
-def staging_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored typed lines of one run."""
-    return StoredTable(spark, path, f"file_name STRING, {TYPED_FIELDS}")
+def staging_table(spark: SparkSession, where: str) -> CatalogTable | StoredTable:
+    """The stored typed lines of one run, by catalog name or folder."""
+    return open_table(spark, where, f"file_name STRING, {TYPED_FIELDS}")
+
+
+@scratch_scope()
+def publish_unseen(collection: StoredTable, paths: Sequence[str], label: str) -> list[str]:
+    """Append, as one run, the files that the collection does not hold yet, and return their names.
+
+    A file is known by its name, size and checksum, so a corrected one is published although its name is not new.
+    """
+    files = {file: path for path, file in identify(collection.spark, paths).items()}
+    unseen = sorted(files.keys() - collection.inputs(named=_names(files)))
+    if unseen:
+        lines = materialize(read_deliveries(collection.spark, [files[file] for file in unseen]))
+        collection.append(audit_documents(lines), f"{label}-{uuid4().hex}", unseen)
+    return _names(unseen)
+
+
+def _names(files: Iterable[Input]) -> list[str]:
+    return [file.name for file in files]
 
 
 @dataclass(frozen=True)
@@ -42,20 +63,21 @@ class StagedRun:
 
     mark: int
     in_inbox: list[str]
-    staged: list[str]
-    published: set[str]
+    staged: list[Input]
+    published: set[Input]
     files_late: int
     lines: int
 
     @property
     def new_mark(self) -> int:
         """The greatest stamp loaded, header-only files included. Without any line the mark stays."""
-        return max(map(stamp_of, [*self.staged, *self.published])) if self.lines or self.published else self.mark
+        stamps = map(stamp_of, _names([*self.staged, *self.published]))
+        return max(stamps) if self.lines or self.published else self.mark
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run did. `expired` holds the paths of the archived files that are now past keeping."""
+    """What one run did. `expired` holds the paths of the files that have left the archive and may be removed."""
 
     mark_before: int
     mark_after: int
@@ -79,7 +101,8 @@ class AuditLoad:
     """Loads the inbox files that are stamped above the feed's mark, each exactly once.
 
     A run may stop anywhere and simply be started again. Files leave the inbox only after their documents are stored
-    together with their names, and the mark moves last. Without a `staging` folder, lines are staged in scratch space.
+    together with their names, and the mark moves last. `control` and `staging` are catalog names or, with a slash,
+    folders; without `staging`, lines are staged in scratch space. `options` go to the writer of the `format`.
     """
 
     spark: SparkSession
@@ -91,6 +114,13 @@ class AuditLoad:
     feed: str = AUDIT_FEED
     keep: int = FILES_KEPT
     format: str = "parquet"
+    options: Options = None
+
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, namespace: str, inbox: str, archive: str, target: str, **settings) -> Self:
+        """A load whose control and staging tables have their usual names in a catalog namespace."""
+        control, staging = f"{namespace}.{CONTROL_TABLE}", f"{namespace}.{STAGING_TABLE}"
+        return cls(spark, inbox, archive, control, target, staging, **settings)
 
     @cached_property
     def marks(self) -> ControlTable:
@@ -98,10 +128,10 @@ class AuditLoad:
 
     @cached_property
     def collection(self) -> StoredTable:
-        return audit_collection(self.spark, self.target, self.format)
+        return audit_collection(self.spark, self.target, self.format, self.options)
 
     @cached_property
-    def staged_lines(self) -> StoredTable:
+    def staged_lines(self) -> CatalogTable | StoredTable:
         return staging_table(self.spark, self.staging or scratch_folder(self.spark))
 
     def run(self) -> RunReport:
@@ -118,28 +148,39 @@ class AuditLoad:
         inbox = stamped_files(self.spark, self.inbox).selectExpr(
             f"collect_list(file_name) FILTER (WHERE stamp > {mark}) AS new", f"count_if(stamp <= {mark}) AS late"
         ).first()
-        published = set(self.collection.inputs(f"after-{mark}-*"))
-        published |= set(inbox.new).intersection(self.collection.inputs("recovery-*"))
-        staged = sorted(set(inbox.new) - published)
-        self.staged_lines.clear()
-        lines = self._stage_files(staged) if staged else 0
-        return StagedRun(mark, inbox.new, staged, published, inbox.late, lines)
-
+        new = identify(self.spark, [f"{self.inbox}/{name}" for name in inbox.new])
+        stopped = self.collection.unsettled(f"{self._label(mark)}-*")
+        published = {file for label in stopped for file in self.collection.inputs(label)}
+        published |= self.collection.inputs("recovery-*", inbox.new).intersection(new.values())
+        staged = {path: file for path, file in new.items() if file not in published}
+        self.staged_lines.replace(read_deliveries(self.spark, list(staged)))
+        lines = self.staged_lines.read().count() if staged else 0
+        return StagedRun(mark, inbox.new, list(staged.values()), published, inbox.late, lines)
+
+    @scratch_scope()
     def publish(self, run: StagedRun) -> tuple[int, int]:
         """Append the staged lines to the collection, and return the number of documents and of their events."""
         if not run.lines:
             return 0, 0
-        label = f"after-{run.mark}-{uuid4().hex}"
-        self.collection.append(audit_documents(self.staged_lines.read()), label, run.staged)
-        return tuple(self.collection.read_append(label).selectExpr("count(*)", _EVENT_COUNT).first())
+        lines = self.staged_lines.read()
+        sizes = lines_per_id(lines).selectExpr("sum(lines)", "sum(lines * lines)", "max(lines)")
+        documents, events, most_lines = (size or 0 for size in sizes.first())
+        label = f"{self._label(run.mark)}-{uuid4().hex}"
+        self.collection.append(audit_documents(lines, most_lines=most_lines), label, run.staged)
+        return documents, events
 
     def finish(self, run: StagedRun) -> list[str]:
-        """Archive the consumed files and advance the mark. Returns the expired paths, or none if nothing was loaded."""
+        """Archive the consumed files and, if anything was loaded, trim the archive and advance the mark.
+
+        Returns the expired paths.
+        """
         archive_files(self.spark, self.inbox, self.archive, run.in_inbox)
-        if run.new_mark == run.mark:
-            return []
-        self.marks.set_mark(self.feed, run.new_mark)
-        return sorted(file.path for file in expired_files(self.spark, self.archive, self.keep).collect())
+        if run.new_mark != run.mark:
+            trim_archive(self.spark, self.archive, self.keep)
+            self.marks.set_mark(self.feed, run.new_mark)
+            # Should someone set the mark back later, this run must not look like one that stopped halfway.
+            self.collection.settle(f"{self._label(run.mark)}-*")
+        return expired_paths(self.spark, self.archive)
 
     def recover(self) -> list[str]:
         """Publish, as one run, the files that the mark rule misses, and return their names. The mark stays.
@@ -150,24 +191,20 @@ class AuditLoad:
         mark = self.marks.mark(self.feed)
         late = stamped_files(self.spark, self.inbox).where(f"stamp <= {mark}")
         found = late.unionByName(stamped_files(self.spark, self.archive).where(f"stamp > {mark}")).collect()
-        missed = {file.file_name: file.path for file in found}
-        for name in self.collection.inputs():
-            missed.pop(name, None)
-        if missed:
-            documents = audit_documents(read_deliveries(self.spark, list(missed.values())))
-            self.collection.append(documents, f"recovery-{uuid4().hex}", list(missed))
+        missed = publish_unseen(self.collection, [file.path for file in found], "recovery")
         archive_files(self.spark, self.inbox, self.archive, (file.file_name for file in found if file.stamp <= mark))
-        return sorted(missed)
+        return missed
 
     def summary(self) -> DataFrame:
         """What is stored: documents, distinct ids and events per export date, next to the feed's mark."""
         return self.collection.read().groupBy(F.col("_id.exportTimeStamp").alias("export_date")).agg(
             F.count("*").alias("documents"),
             F.count_distinct("_id").alias("ids"),
-            F.expr(_EVENT_COUNT).alias("events"),
+            # Counting one narrow field of the events spares reading the others.
+            F.sum(F.size("auditEvents.workflowTs")).alias("events"),
             F.lit(self.marks.mark(self.feed)).cast("bigint").alias("mark"),
         )
 
-    def _stage_files(self, names: Sequence[str]) -> int:
-        self.staged_lines.append(read_deliveries(self.spark, [f"{self.inbox}/{name}" for name in names]))
-        return self.staged_lines.read().count()
+    def _label(self, mark: int) -> str:
+        """What the runs of this feed that start from `mark` are known by, among those of all feeds in a collection."""
+        return f"after-{hashlib.sha256(self.feed.encode()).hexdigest()[:16]}-{mark}"

@@ -7,24 +7,24 @@ from shelfmark.plans.audit.lines import TYPED_FIELDS, extract_table, store_widen
 from shelfmark.plans.feeds.headers import deliveries
 from shelfmark.sources.schemas import LINES, SCHEMAS
 from shelfmark.sources.scratch import scratch_folder
-from shelfmark.sources.stored import StoredTable
+from shelfmark.sources.stored import Options, StoredTable
 from shelfmark.sources.tables import read_table, read_tables
 
 
 def audit_documents_backfill(
-    spark: SparkSession, source: str, target: str | None = None, format: str = "parquet"
+    spark: SparkSession, source: str, target: str | None = None, format: str = "parquet", options: Options = None
 ) -> DataFrame:
     """Rebuild the priceChangeAudit collection from the whole history, one document per line, and return it."""
-    collection = documents.audit_collection(spark, target or scratch_folder(spark), format)
+    collection = documents.audit_collection(spark, target or scratch_folder(spark), format, options)
     collection.replace(documents.audit_documents(typed_history(spark, source)))
     return collection.read()
 
 
 def audit_documents_per_key(
-    spark: SparkSession, source: str, target: str | None = None, format: str = "parquet"
+    spark: SparkSession, source: str, target: str | None = None, format: str = "parquet", options: Options = None
 ) -> DataFrame:
     """Rebuild the collection with one document per ``_id``, as a store with unique keys needs it, and return it."""
-    collection = documents.audit_collection(spark, target or scratch_folder(spark), format)
+    collection = documents.audit_collection(spark, target or scratch_folder(spark), format, options)
     collection.replace(documents.documents_per_key(typed_history(spark, source)))
     return collection.read()
 

@@ -1,13 +1,16 @@
 """The steps of the audit load one by one, over the stored history, to see what each makes of the lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmark.functions.keys import fingerprint
 from shelfmark.plans.audit import documents
-from shelfmark.plans.audit.lines import audit_extract, typed_history
+from shelfmark.plans.audit.lines import audit_extract, typed_history, typed_lines
 from shelfmark.plans.audit.load import staging_table
 from shelfmark.plans.feeds.headers import deliveries
 from shelfmark.sources.schemas import LINE_FIELDS, LINES
 from shelfmark.sources.scratch import scratch_folder
+from shelfmark.sources.stored import Input
 from shelfmark.sources.tables import read_table
 
 FOLDERS = ("archive", "inbound")
@@ -33,18 +36,27 @@ def staged_history(spark: SparkSession, source: str, target: str | None = None)
     staging = staging_table(spark, target or scratch_folder(spark))
     staging.clear()
     for folder in FOLDERS:
-        staging.append(_delivered_lines(spark, source, folder))
+        staging.append(typed_lines(_delivered_lines(spark, source, folder)))
     return staging.read()
 
 
 def appended_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Append the archived and the inbound deliveries to a JSON collection as two runs, and return it."""
+    """Append the archived and the inbound deliveries to a JSON collection as two runs, and return it.
+
+    Deliveries that the collection holds already, under the same name and with the same lines, are passed over.
+    """
     collection = documents.audit_collection(spark, target or scratch_folder(spark), "json")
+    checksum = F.sum(fingerprint(LINE_FIELDS)["low"].cast("decimal(38, 0)")).cast("string")
     for folder in FOLDERS:
-        collection.append(documents.audit_documents(_delivered_lines(spark, source, folder)), label=folder)
+        lines = _delivered_lines(spark, source, folder)
+        files = {Input(*file) for file in lines.groupBy("file_name").agg(F.count("*"), checksum).collect()}
+        known = collection.inputs(named=[file.name for file in files]) & files
+        if files - known:
+            unseen = typed_lines(lines.where(~F.col("file_name").isin([file.name for file in known])))
+            collection.append(documents.audit_documents(unseen), inputs=sorted(files - known))
     return collection.read()
 
 
 def _delivered_lines(spark: SparkSession, source: str, folder: str) -> DataFrame:
     files = deliveries(read_table(spark, source, "feed_files")).where(f"folder = '{folder}'")
-    return typed_history(spark, source).join(files, "file_id").select("file_name", *LINE_FIELDS)
+    return read_table(spark, source, LINES).join(files, "file_id").select("file_name", *LINE_FIELDS)

@@ -1,21 +1,22 @@
 """The archive of consumed files.
 
-Nothing here deletes a file. `retention_plan` and `expired_files` say which files are past keeping, and removing them
-is left to whoever owns the archive.
+Nothing here deletes a file. One that is past keeping, or whose name a newer one takes, goes to the archive's subfolder
+``_expired`` and stays there. Whether to remove what `expired_paths` lists is up to whoever owns the archive.
 """
 
 import time
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import file_stamp
-from shelfmark.sources.files import Folder, file_manifest
+from shelfmark.sources.files import CONCURRENT_CALLS, Folder, file_manifest
 
 FILES_KEPT = 30
-CONCURRENT_RENAMES = 16
+EXPIRED = "_expired"
 
 
 def retention_plan(files: DataFrame, keep: int = FILES_KEPT) -> DataFrame:
@@ -28,11 +29,24 @@ def retention_plan(files: DataFrame, keep: int = FILES_KEPT) -> DataFrame:
     return files.join(kept, ["feed", "file_name"], "left").select(*files.columns, F.isnull("place").alias("expired"))
 
 
-def expired_files(spark: SparkSession, archive: str, keep: int = FILES_KEPT) -> DataFrame:
-    """The manifest of the files in an archive folder beyond its `keep` newest."""
-    files = file_manifest(spark, archive)
-    kept = files.orderBy(F.desc("modified_at"), "file_name").limit(keep)
-    return files.join(kept, "path", "left_anti")
+def trim_archive(spark: SparkSession, archive: str, keep: int = FILES_KEPT) -> None:
+    """Let all files of an archive folder but its `keep` newest expire, ties going to the lower name."""
+    surplus = file_manifest(spark, archive).orderBy(F.desc("modified_at"), "file_name").offset(keep).collect()
+    if surplus:
+        _expire(Folder(spark, archive), [file.file_name for file in surplus])
+
+
+def expired_paths(spark: SparkSession, archive: str) -> list[str]:
+    """The files that have expired from an archive, replaced ones included, and that its owner has not yet removed."""
+    folder = Folder(spark, archive)
+    return [f"{folder.path}/{path}" for path in folder.paths(f"{EXPIRED}/*/*")]
+
+
+def _expire(archive: Folder, names: Iterable[str]) -> None:
+    shelf = f"{EXPIRED}/{uuid4().hex}"
+    archive.create(shelf)
+    for name in names:
+        archive.move(name, f"{archive.path}/{shelf}/{name}")
 
 
 def stamped_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +63,7 @@ def archive_new_files(spark: SparkSession, inbox: str, archive: str, mark: int)
 def archive_files(spark: SparkSession, inbox: str, archive: str, names: Iterable[str]) -> None:
     """Rename files from the inbox into the archive, where they become the newest, in order of their names.
 
-    No content passes through this process. An archived file of the same name is kept in a ``replaced-*`` subfolder.
+    No content passes through this process. An archived file of the same name expires.
     """
     if not (names := sorted(names)):
         return
@@ -60,12 +74,11 @@ def archive_files(spark: SparkSession, inbox: str, archive: str, names: Iterable
 
     def archive_one(place: int, name: str) -> None:
         if target.exists(name):
-            target.create(f"replaced-{start}")
-            target.move(name, f"{target.path}/replaced-{start}/{name}")
+            _expire(target, [name])
         source.set_modified(name, start + place)
         source.move(name, f"{target.path}/{name}")
 
-    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
         list(pool.map(archive_one, range(len(names)), names))
 
 

@@ -5,25 +5,30 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import file_stamp
 from shelfmark.operators.joins import join_on
+from shelfmark.sources.catalog import open_table
 from shelfmark.sources.schemas import SCHEMAS
+from shelfmark.sources.scratch import materialize
 from shelfmark.sources.stored import StoredTable
 
 # The audit feed's name in the listing and in the control table.
 AUDIT_FEED = "pchg_audit"
 
 
-class ControlTable(StoredTable):
-    """The stored marks: a feed's name in ``file_name`` and its last loaded stamp in ``uploaded_time``."""
+class ControlTable:
+    """The stored marks: a feed's name in ``file_name`` and its last loaded stamp in ``uploaded_time``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMAS["file_check"])
-        self._folder.create()
+    `where` is a catalog name or, if it contains a slash, a folder.
+    """
+
+    def __init__(self, spark: SparkSession, where: str):
+        self.spark, self.where = spark, where
+        self.table = open_table(spark, where, SCHEMAS["file_check"])
+        if isinstance(self.table, StoredTable):
+            self.table.adopt_plain_files()
 
     def read(self) -> DataFrame:
-        """The control rows. Until the first update, they are those of any plain Parquet files in the folder."""
-        if self.exists() or not self._folder.names("*.parquet"):
-            return super().read()
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The control rows."""
+        return self.table.read()
 
     def mark(self, feed: str) -> int:
         """The feed's mark; 0 if it has none."""
@@ -33,7 +38,7 @@ class ControlTable(StoredTable):
         """Store the feed's mark and leave the rows of all other feeds as they are."""
         others = self.read().where(~F.col("file_name").eqNullSafe(feed))
         row = self.spark.sql("SELECT ? AS file_name, CAST(? AS BIGINT) AS uploaded_time", [feed, stamp])
-        self.replace(others.unionByName(row).coalesce(1))
+        self.table.replace(others.unionByName(row, allowMissingColumns=True).coalesce(1))
 
 
 def feed_marks(control: DataFrame) -> DataFrame:
@@ -70,5 +75,6 @@ def advance_marks(control: ControlTable, loaded: DataFrame) -> DataFrame:
         "coalesce(files, 0) AS files_loaded",
         "CASE WHEN mark IS NULL THEN 'inserted' WHEN stamp > mark THEN 'advanced' ELSE 'unchanged' END AS action",
     )
-    control.replace(changes.select("file_name", "uploaded_time"))
+    changes = materialize(changes)
+    control.table.replace(changes.select("file_name", "uploaded_time"))
     return changes.drop("uploaded_time").join(control.read(), "file_name").select(changes.columns)

@@ -1,8 +1,10 @@
 """The file-feed jobs over the listing and control table of a source."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans.feeds import archive, headers, marks
+from shelfmark.plans.feeds import archive, freshness, headers, marks
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.tables import read_table, read_tables
 
@@ -17,8 +19,8 @@ def inbox_scan(spark: SparkSession, source: str) -> DataFrame:
 def feed_mark_advance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Move every feed's stored mark to its newest inbound stamp. A new control table starts as the source's."""
     control = marks.ControlTable(spark, target or scratch_folder(spark))
-    if not control.exists():
-        control.replace(read_table(spark, source, "file_check"))
+    if not control.table.exists():
+        control.table.replace(read_table(spark, source, "file_check"))
     return marks.advance_marks(control, marks.new_files(read_table(spark, source, "feed_files"), control.read()))
 
 
@@ -42,3 +44,10 @@ def waiting_files(spark: SparkSession, source: str) -> DataFrame:
     """The files that the next run of each feed loads."""
     waiting = marks.new_files(*read_tables(spark, source, "feed_files", "file_check"))
     return waiting.select("file_id", "feed", "file_name", "stamp", "mark")
+
+
+def feed_freshness(
+    spark: SparkSession, source: str, time: datetime = freshness.REPORT_TIME, grace: float = freshness.GRACE_FACTOR
+) -> DataFrame:
+    """Every feed's usual gap between files, and whether the next one is overdue at the given time."""
+    return freshness.freshness(*read_tables(spark, source, "feed_files", "file_check"), time, grace)

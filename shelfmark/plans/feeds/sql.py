@@ -48,3 +48,26 @@ WAITING_FILES = f"SELECT * EXCLUDE status FROM ({INBOX_SCAN}) WHERE status = 'ne
 
 CURRENT_MARKS = """
 SELECT file_name AS feed, ifnull(max(uploaded_time), 0) AS mark FROM file_check WHERE feed IS NOT NULL GROUP BY feed"""
+
+FEED_FRESHNESS = f"""
+WITH {ENTRIES},
+files AS (
+    SELECT feed, try_strptime(file_name[15:28], '%Y%m%d%H%M%S') AS at_time FROM entries
+    WHERE NOT is_directory AND stamp >= 1e10 AND at_time <= DATE '2025-01-01'
+        AND strftime(at_time, '%Y%m%d%H%M%S') = file_name[15:28]
+),
+gaps AS (
+    SELECT feed, epoch(at_time - lag(at_time) OVER (PARTITION BY feed ORDER BY at_time))::BIGINT AS gap
+    FROM (SELECT DISTINCT * FROM files)
+),
+feeds AS (
+    SELECT feed, (SELECT count(*) FROM files WHERE feed = f.feed) AS file_count,
+        (SELECT max(at_time) FROM files WHERE feed = f.feed) AS last_time,
+        (SELECT list(gap ORDER BY gap)[(count(gap) + 1) // 2] FROM gaps WHERE feed = f.feed) AS usual_gap_seconds
+    FROM (SELECT feed FROM feed_files UNION SELECT file_name FROM file_check) f WHERE feed IS NOT NULL
+)
+SELECT *, last_time + to_seconds(usual_gap_seconds) AS next_due,
+    CASE WHEN file_count = 0 THEN 'no_files' WHEN usual_gap_seconds IS NULL THEN 'unknown'
+        WHEN epoch(DATE '2025-01-01') - epoch(last_time) > 2 * usual_gap_seconds THEN 'overdue'
+        ELSE 'on_time' END AS status
+FROM feeds"""

@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans.price_areas import areas, quality, snapshot
+from shelfmark.plans.price_areas import areas, borders, quality, snapshot
 from shelfmark.plans.price_areas.tables import StoreTables, read_live, read_versions
 from shelfmark.sources.scratch import scratch_folder
+from shelfmark.sources.stored import Options
 from shelfmark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,10 +27,10 @@ def price_area_documents(spark: SparkSession, source: str) -> DataFrame:
 
 
 def price_area_snapshot_load(
-    spark: SparkSession, source: str, target: str | None = None, format: str = "parquet"
+    spark: SparkSession, source: str, target: str | None = None, format: str = "parquet", options: Options = None
 ) -> DataFrame:
     """Replace the priceArea collection in full and return it. A failed run is logged and leaves the old one."""
-    collection = snapshot.price_area_collection(spark, target or scratch_folder(spark), format)
+    collection = snapshot.price_area_collection(spark, target or scratch_folder(spark), format, options)
     try:
         collection.replace(price_area_documents(spark, source))
     except Exception:
@@ -95,3 +96,9 @@ def linked_price_areas(spark: SparkSession, source: str) -> DataFrame:
     """The zones of price areas that share stores and so have to be repriced together."""
     stores, assignments = read_live(spark, source, "retail_store", "retail_store_section_price_area")
     return areas.zones(areas.store_areas(stores, assignments))
+
+
+def price_area_borders(spark: SparkSession, source: str) -> DataFrame:
+    """For every store, the nearest one that shares none of its price areas, and how far away that is."""
+    tables = StoreTables.read(spark, source).live()
+    return borders.nearest_priced_apart(areas.store_areas(tables.stores, tables.assignments), tables.addresses)

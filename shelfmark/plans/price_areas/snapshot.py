@@ -10,7 +10,7 @@ from shelfmark.functions.keys import default_if_null, load_timestamp, record, st
 from shelfmark.operators.joins import join_on
 from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, join_price_areas, join_sections, store_profiles
 from shelfmark.sources.scratch import materialize
-from shelfmark.sources.stored import KeyedTable
+from shelfmark.sources.stored import KeyedTable, Options, hash_slices
 
 # The name that every document gives as its creator and updater.
 AUTHOR = "Pricing System"
@@ -42,9 +42,12 @@ ATTRIBUTES = {
 }
 
 
-def price_area_collection(spark: SparkSession, path: str, format: str = "parquet") -> KeyedTable:
-    """The stored collection. Documents that share an ``_id`` are replaced together."""
-    return KeyedTable(spark, path, DOCUMENT_SCHEMA, format, key=["_id"])
+def price_area_collection(
+    spark: SparkSession, path: str, format: str = "parquet", options: Options = None
+) -> KeyedTable:
+    """The stored collection, sliced by store. Documents that share an ``_id`` are replaced together."""
+    by_store = hash_slices("_id.rog", "_id.aciFacilityId")
+    return KeyedTable(spark, path, DOCUMENT_SCHEMA, format, options, key=["_id"], slice_by=by_store)
 
 
 def extract_rows(tables: StoreTables, as_of: datetime | None = None) -> DataFrame:
@@ -59,8 +62,15 @@ def price_area_documents(tables: StoreTables, as_of: datetime | None = None) ->
 
     The codes are gathered before the join, so names and addresses are shuffled once per area, not once per section.
     """
-    areas = section_lists(join_sections(tables.assignments, tables.sections))
-    heads = document_heads(join_price_areas(store_profiles(tables), areas), "retailSection")
+    return assignment_documents(tables.assignments, store_profiles(tables), tables.sections, as_of)
+
+
+def assignment_documents(
+    assignments: DataFrame, profiles: DataFrame, sections: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """`price_area_documents` for stores whose `store_profiles` are at hand."""
+    areas = section_lists(join_sections(assignments, sections))
+    heads = document_heads(join_price_areas(profiles, areas), "retailSection")
     return _combine(heads, load_timestamp(as_of), load_timestamp(as_of))
 
 

@@ -208,3 +208,20 @@ FROM assignments JOIN carried USING (facility_integration_id, section_cd)"""
 AREA_SECTION_LISTS = f"""
 SELECT facility_integration_id, price_area_cd, list_sort(list(section_cd)) AS retailSection
 FROM ({CARRIED_SECTIONS}) GROUP BY ALL"""
+
+PRICE_AREA_BORDERS = f"""
+WITH {STORE_AREAS},
+located AS (
+    SELECT facility_integration_id AS id, min([latitude_dgr, longitude_dgr]) AS spot,
+        list(DISTINCT {{'rog': rog, 'price_area': price_area}}) AS areas
+    FROM store_areas JOIN addresses USING (facility_integration_id)
+    WHERE abs(latitude_dgr) <= 90 AND abs(longitude_dgr) <= 180 AND latitude_dgr <> 0 AND longitude_dgr <> 0
+    GROUP BY id
+)
+SELECT a.id AS facility_integration_id, b.id AS neighbour_id,
+    2 * 6371 * asin(sqrt(
+        sin(radians(a.spot[1] - b.spot[1]) / 2) ** 2
+        + cos(radians(a.spot[1])) * cos(radians(b.spot[1])) * sin(radians(a.spot[2] - b.spot[2]) / 2) ** 2
+    )) AS distance_km
+FROM located a LEFT JOIN located b ON NOT list_has_any(a.areas, b.areas)
+QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY distance_km, b.id) = 1"""

@@ -1,108 +1,88 @@
-"""Gzip, pipe-delimited files, each read under its own header."""
+"""Gzip, pipe-delimited files, each read under its own header and unpacked once, as a stream, on the executors."""
 
-import io
-import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from posixpath import basename, dirname
-from urllib.parse import unquote
+from typing import TypeVar
+from uuid import uuid4
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfmark.operators.columns import union_batches
-from shelfmark.sources.files import HIDDEN_PREFIXES, Folder, literal_path, no_rows
-from shelfmark.sources.scratch import scratch_folder
-
-# The helpers travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfmark.sources.files import CONCURRENT_CALLS, HIDDEN_PREFIXES, Folder, literal_path, no_rows
+from shelfmark.sources.stored import Input
 
 SEPARATOR = "|"
 
 # Quoted fields may span lines, and a quote in them is doubled; a backslash is ordinary text.
 CSV_OPTIONS = {"sep": SEPARATOR, "header": True, "multiLine": True, "escape": '"'}
 
+# A gzip file ends with the CRC-32 and the length of its content.
+GZIP_TRAILER_BYTES = 8
+
+Result = TypeVar("Result")
+
 
 def read_gzip_delimited(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``file_name`` and the lower-case `columns`, as text, of every data line in the files.
 
     Fields bind by name, whatever their order or case. A column that a file lacks is null, as is an empty field, and
-    other columns are left out. Spark binds fields by position, so there is one scan for each distinct header.
+    other columns are left out. Spark binds fields by position, so there is one scan for each distinct header. Finding
+    the headers opens only the first block of each file.
     """
-    hidden = {path for path in paths if basename(path).startswith(HIDDEN_PREFIXES)}
-    misnamed = {path for path in paths if not path.endswith(".gz")} - hidden
-    by_header = files_by_header(spark, sorted(set(paths) - hidden - misnamed))
-    batches = [_read_layout(spark, header, files, columns) for header, files in by_header.items()]
-    if misnamed:
-        batches.append(_read_misnamed(spark, sorted(misnamed), columns))
-    if hidden:
-        batches.append(_read_hidden(spark, sorted(hidden), columns))
-    return union_batches([no_rows(spark, _text_schema(["file_name", *columns])), *batches])
-
-
-def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """Group ``.gz`` files by their first line. The executors do the reading and send back one row per file."""
-    if not paths:
-        return {}
-    lines = spark.read.text([literal_path(path) for path in paths]).where("value != ''")
-    # With a collect_set among the aggregates, Spark hashes the lines by file instead of sorting them all.
-    headers = (
-        lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS place")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"), F.collect_set("file_path")[0].alias("uri"))
-    )
-    by_header = defaultdict(list)
-    for file in headers.collect():
-        by_header[file.header].append(unquote(file.uri))
-    return by_header
-
-
-def _read_layout(spark: SparkSession, header: str, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    schema = StructType()
-    for place, name in enumerate(map(_column_name, header.split(SEPARATOR))):
-        schema.add(name if name and name not in schema.names else f"_c{place}", StringType())
-    return spark.read.csv([literal_path(path) for path in paths], schema, **CSV_OPTIONS).select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-        *(column for column in columns if column in schema.names),
-    )
+    by_layout = defaultdict(list)
+    for path, header in _per_file(spark, paths, Folder.first_gzip_line).items():
+        if header:
+            by_layout[header, path.endswith(".gz") and not basename(path).startswith(HIDDEN_PREFIXES)].append(path)
+    batches = [no_rows(spark, ", ".join(f"`{name}` STRING" for name in ["file_name", *columns]))]
+    for (header, well_named), files in by_layout.items():
+        schema = _schema(header)
+        lines = (_read if well_named else _read_under_aliases)(spark, files, schema)
+        batches.append(lines.select("file_name", *(column for column in columns if column in schema.names)))
+    return union_batches(batches)
 
 
-def _read_misnamed(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Spark picks the codec by suffix, so gzip files under another name are unpacked in the task."""
+def identify(spark: SparkSession, paths: Sequence[str]) -> dict[str, Input]:
+    """The name, size and checksum of each gzip file, by path. Only the last few bytes of a file are read."""
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in batch.itertuples(index=False):
-                for lines in _text_chunks(content):
-                    yield lines.reindex(columns=columns).astype("string").assign(file_name=basename(path))
+    def identity(folder: Folder, name: str) -> Input:
+        size, trailer = folder.size_and_tail(name, GZIP_TRAILER_BYTES)
+        return Input(name, size, trailer.hex())
 
-    files = spark.read.format("binaryFile").load([literal_path(path) for path in paths])
-    return files.select("path", "content").mapInPandas(unpack, _text_schema([*columns, "file_name"]))
+    return _per_file(spark, paths, identity)
 
 
-def _read_hidden(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """No reader opens a name that starts with ``_`` or ``.``, so such a stray file is read from a scratch copy."""
-    scratch = scratch_folder(spark)
-    copies = [f"{scratch}/{place}/-{basename(path)}" for place, path in enumerate(paths)]
-    for path, copy in zip(paths, copies):
-        Folder(spark, dirname(path)).copy(basename(path), copy)
-    return read_gzip_delimited(spark, copies, columns).withColumn("file_name", F.expr("substring(file_name, 2)"))
+def _per_file(spark: SparkSession, paths: Sequence[str], ask: Callable[[Folder, str], Result]) -> dict[str, Result]:
+    paths = sorted(set(paths))
+    folders = {path: Folder(spark, path) for path in set(map(dirname, paths))}
+    with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+        return dict(zip(paths, pool.map(lambda path: ask(folders[dirname(path)], basename(path)), paths)))
 
 
-def _text_chunks(content: bytes) -> Iterator[pd.DataFrame]:
-    options = {"dtype": str, "keep_default_na": False, "na_values": [""], "index_col": False, "chunksize": 10_000}
-    with suppress(pd.errors.EmptyDataError):
-        for lines in pd.read_csv(io.BytesIO(content), sep=SEPARATOR, compression="gzip", **options):
-            yield lines.rename(columns=_column_name)
+def _schema(header: str) -> StructType:
+    schema = StructType()
+    for place, piece in enumerate(header.split(SEPARATOR)):
+        name = piece.strip(' "').lower()
+        schema.add(name if name not in ("", "file_name", *schema.names) else f"_c{place}", StringType())
+    return schema
+
 
+def _read(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    lines = spark.read.csv([literal_path(path) for path in paths], schema, **CSV_OPTIONS)
+    return lines.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
 
-def _column_name(piece: str) -> str:
-    return piece.strip(' "').lower()
 
+def _read_under_aliases(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Spark picks the codec by suffix and skips names that start with ``_`` or ``.``.
 
-def _text_schema(names: Iterable[str]) -> str:
-    return ", ".join(f"`{name}` STRING" for name in names)
+    So such a file is read through a Hadoop mount table, which shows it as its name in hexadecimal plus ``.gz``.
+    """
+    table = f"deliveries-{uuid4().hex}"
+    aliases = {f"/{place}/{basename(path).encode().hex()}.gz": path for place, path in enumerate(paths)}
+    mounts = {f"fs.viewfs.mounttable.{table}.link.{alias}": Folder(spark, path).url for alias, path in aliases.items()}
+    reader = spark.read.options(**mounts, **{"fs.viewfs.impl.disable.cache": True})
+    lines = reader.csv([f"viewfs://{table}{alias}" for alias in aliases], schema, **CSV_OPTIONS)
+    return lines.withColumn("file_name", F.expr("string(unhex(substring_index(_metadata.file_name, '.', 1)))"))

@@ -1,8 +1,12 @@
 """Listing and renaming files on any file system that the session can reach."""
 
+import gzip
+import io
 import re
+import zlib
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from types import SimpleNamespace
 from typing import Any
 from uuid import uuid4
 
@@ -10,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HIDDEN_PREFIXES = ("_", ".")
+CONCURRENT_CALLS = 16
 
 # The reader options that list files; no content is read unless it is selected. The lookup is recursive only so that
 # Spark does not take a subfolder for a partition.
@@ -40,6 +45,11 @@ class Folder:
         """The path in full, with its scheme, as Spark reports it."""
         return self._fs.makeQualified(self._entry()).toString().rstrip("/")
 
+    @property
+    def url(self) -> str:
+        """`uri` with its special characters escaped."""
+        return self._fs.makeQualified(self._entry()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._fs.exists(self._entry(name))
@@ -53,6 +63,15 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._statuses(pattern))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The sorted paths, from this folder on, of the entries that match a glob pattern."""
+        levels = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in self._statuses(pattern))
+
+    def has_any(self, pattern: str) -> bool:
+        """Whether an entry matches a glob pattern."""
+        return bool(self._statuses(pattern))
+
     def hidden_files(self) -> dict[str, datetime]:
         """The modification time of each non-empty file that Spark's readers pass over because of its name."""
         return {
@@ -61,9 +80,27 @@ class Folder:
             if status.isFile() and status.getLen()
         }
 
-    def size(self, name: str) -> int:
-        """The bytes in an entry and below it."""
-        return self._fs.getContentSummary(self._entry(name)).getLength()
+    def size_and_tail(self, name: str, length: int) -> tuple[int, bytes]:
+        """The size of a file and its last `length` bytes."""
+        entry = self._entry(name)
+        size, stream = self._fs.getFileStatus(entry).getLen(), self._fs.open(entry)
+        try:
+            stream.seek(max(0, size - length))
+            return size, bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
+    def first_gzip_line(self, name: str) -> str:
+        """The first line of a gzip file that is not empty, or '' if there is none. The rest is not read."""
+        stream = self._fs.open(self._entry(name))
+        packed = SimpleNamespace(read=lambda size: bytes(stream.readNBytes(min(size, 1024))))
+        try:
+            lines = io.TextIOWrapper(gzip.GzipFile(fileobj=packed), "utf-8-sig", "replace")
+            return next(filter(None, (line.rstrip("\n") for line in lines)), "")
+        except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+            raise OSError(f"cannot unpack {self.path}/{name}: {error}") from error
+        finally:
+            stream.close()
 
     def move(self, name: str, target: str) -> None:
         """Rename an entry to the path `target`, which must be free and on the same file system."""
@@ -73,12 +110,6 @@ class Folder:
         if not self._fs.rename(self._entry(name), destination):
             raise OSError(f"cannot move {self.path}/{name} to {target}")
 
-    def copy(self, name: str, target: str) -> None:
-        """Copy a file to the path `target`, on any file system."""
-        destination, settings = self._hadoop_path(target), self._fs.getConf()
-        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        copy(self._fs, self._entry(name), destination.getFileSystem(settings), destination, False, settings)
-
     def set_modified(self, name: str, epoch_millis: int) -> None:
         """Set the modification time of an entry."""
         self._fs.setTimes(self._entry(name), epoch_millis, -1)

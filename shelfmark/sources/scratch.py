@@ -6,6 +6,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.sources.files import TemporaryFolder
 
@@ -41,6 +42,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class StandingTable:
+    """Rows that a stream looks up by one key in every batch, stored once in partitions by that key's hash."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        spark = rows.sparkSession
+        self._key, self._slice = key, F.pmod(F.xxhash64(key), F.lit(spark.sparkContext.defaultParallelism))
+        sliced, path = rows.withColumn("slice", self._slice), f"{scratch_folder(spark)}/rows"
+        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(path)
+        self._rows = spark.read.schema(sliced.schema).parquet(path)
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `batch`. Only the partitions of those keys are read."""
+        keys = batch.select(self._key).distinct()
+        wanted = F.col("slice").isin(keys.agg(F.collect_set(self._slice)).first()[0])
+        return self._rows.where(wanted).drop("slice").join(keys, self._key, "left_semi")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get(SETTING, None) or context.getCheckpointDir():

@@ -1,30 +1,46 @@
-"""Tables and document collections stored as folders.
+"""Tables and document collections stored as folders that any Spark reader can open.
 
 Every write goes to a hidden folder and is then renamed to ``part=<number>.<mode>.<label>``. A job that stops halfway
 therefore leaves the table as it was, and one that is repeated sees by the label that its part is there already.
-Stored parts are never changed or deleted. A table has one writer at a time, on a file system with atomic renames.
+What a write replaces is then moved to ``_superseded``, which readers pass over; nothing is ever deleted. Only between
+those renames can a plain reader see old rows beside new ones, and the next write ends that if a job died there.
+
+A table has one writer at a time, on a file system with atomic renames. As after Spark's own overwrite, a DataFrame
+that was opened before a replacement or upsert must be opened again.
 """
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import dirname
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import join_on
 from shelfmark.sources.files import Folder, literal_path, no_rows
+from shelfmark.sources.scratch import materialize, scratch_scope
 
 FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
-INPUTS_FILE = "_inputs.json"
+INPUTS, SETTLED, SUPERSEDED = "_inputs", "_settled", "_superseded"
+
+Options = Mapping[str, str] | None
+
+
+class Input(NamedTuple):
+    """A file that rows came from. Size and checksum tell a corrected file from its namesake."""
+
+    name: str
+    size: int
+    checksum: str
 
 
 class Part(NamedTuple):
-    """One finished write. Its mode is ``replace``, ``append``, ``upsert`` or ``merge``."""
+    """One finished write. Its mode is ``replace``, ``append`` or ``upsert``."""
 
     number: str
     mode: str
@@ -34,162 +50,199 @@ class Part(NamedTuple):
     def name(self) -> str:
         return "part=" + ".".join(self)
 
-    @property
-    def since(self) -> str:
-        """The number of the oldest part that this one stands in for. A merge has it as its label."""
-        return {"replace": "0", "merge": self.label}.get(self.mode, self.number)
-
 
 @dataclass
 class StoredTable:
-    """A table that is replaced in full or appended to, and read under its declared schema."""
+    """A table that is replaced in full or appended to. `options` go to Spark's writer and reader of the `format`."""
 
     spark: SparkSession
     path: str
     schema: str
     format: str = "parquet"
+    options: Options = None
 
     def read(self) -> DataFrame:
-        """The current rows. Columns that an older part lacks are null."""
-        return self._scan(self._live_parts(), self.schema).drop("part")
-
-    def read_append(self, label: str) -> DataFrame:
-        """The rows that the append with this label added."""
-        return self._scan([part for part in self._parts() if part.label == label], self.schema).drop("part")
+        """The current rows under the declared schema. Columns that an older part lacks are null."""
+        return self._scan(self._live_folders())
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content. They may be computed from the table itself."""
-        self._commit(rows, "replace", "all")
+        """Make `rows` the whole content. They may be computed from the table itself, but not read again afterwards."""
+        self._commit(self._write_hidden(rows), "replace", "all")
 
     def clear(self) -> None:
         """Empty the table and keep its schema."""
-        self._folder.create(self._next_part("replace", "empty").name)
+        self.replace(no_rows(self.spark, self.schema))
 
-    def append(self, rows: DataFrame, label: str | None = None, inputs: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, inputs: Sequence[Input] = ()) -> None:
         """Add `rows`, unless a write with this label was finished before.
 
-        The names of the `inputs` that the rows came from are stored by the same rename, so they can never disagree.
+        The `inputs` that the rows came from are stored by the same rename, so the two can never disagree.
         """
-        if label is None or not self.has(label):
-            self._commit(rows, "append", label or "rows", inputs)
+        if self.completes(label):
+            return
+        hidden = self._write_hidden(rows)
+        if inputs:
+            lines = (json.dumps(file._asdict()) for file in inputs)
+            self._folder.write_text(f"{hidden}/{INPUTS}/files.json", "\n".join(lines))
+        self._commit(hidden, "append", label or "rows")
+
+    def adopt_plain_files(self) -> None:
+        """Take files that lie directly in the folder, as a plain Spark write leaves them, as the first content."""
+        if files := self._folder.names(f"*.{self.format}"):
+            if not self.exists():
+                self.replace(self._scan(files))
+            self._set_aside(files)
 
     def exists(self) -> bool:
         """Whether any write was finished."""
-        return self.has("*")
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label was finished."""
-        return bool(self._folder.names(f"part=*.*.{label}"))
-
-    def inputs(self, label_pattern: str = "*") -> Iterator[str]:
-        """The input names recorded by the appends whose label matches a glob pattern."""
+        return bool(self._folder.names("part=*"))
+
+    def completes(self, label: str | None) -> bool:
+        """Whether a write with this label got as far as its rename. If so, do what it may have left undone."""
+        if label is None or not self._folder.names(f"part=*.*.{label}"):
+            return False
+        self._set_aside(self._dead_folders())
+        return True
+
+    def inputs(self, label_pattern: str = "*", named: Collection[str] | None = None) -> set[Input]:
+        """The inputs of the appends whose label matches a glob pattern, or only those that are `named`."""
+        pattern = f"part=*.append.{label_pattern}/{INPUTS}"
+        if (named is not None and not named) or not self._folder.has_any(pattern):
+            return set()
+        schema = "name STRING, size BIGINT, checksum STRING"
+        recorded = self.spark.read.json(f"{literal_path(self._folder.path)}/{pattern}/*", schema)
+        if named is not None:
+            names = self.spark.sql("SELECT explode(from_json(?, 'array<string>')) AS name", [json.dumps(list(named))])
+            recorded = recorded.join(names, "name", "left_semi")
+        return {Input(*file) for file in recorded.collect()}
+
+    def unsettled(self, label_pattern: str) -> list[str]:
+        """The labels, among those that match a glob pattern, of the appends that no one has come to `settle`."""
+        settled = set(map(dirname, self._folder.paths(f"part=*.append.{label_pattern}/{SETTLED}")))
+        parts = self._folder.names(f"part=*.append.{label_pattern}")
+        return [name.split(".", 2)[2] for name in parts if name not in settled]
+
+    def settle(self, label_pattern: str) -> None:
+        """Note that the job behind the matching appends has also done all that had to follow them."""
         for name in self._folder.names(f"part=*.append.{label_pattern}"):
-            if self._folder.exists(f"{name}/{INPUTS_FILE}"):
-                yield from json.loads(self._folder.read_text(f"{name}/{INPUTS_FILE}"))
+            self._folder.create(f"{name}/{SETTLED}")
 
     def superseded(self) -> list[str]:
-        """The paths of the parts that no longer count and that the table's owner may remove."""
-        live = set(self._live_parts())
-        return [f"{self._folder.path}/{part.name}" for part in self._parts() if part not in live]
+        """The paths of the data that no longer counts and that the table's owner may remove."""
+        return [f"{self._folder.path}/{path}" for path in self._folder.paths(f"{SUPERSEDED}/*")]
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @property
+    def _options(self) -> dict[str, str]:
+        given = {**FORMAT_OPTIONS.get(self.format, {}), **(self.options or {})}
+        return dict({name.lower(): (name, value) for name, value in given.items()}.values())
+
     def _parts(self) -> list[Part]:
         return [Part(*name.removeprefix("part=").split(".", 2)) for name in self._folder.names("part=*")]
 
-    def _live_parts(self) -> list[Part]:
-        live = []
-        for part in self._parts():
-            while live and live[-1].number >= part.since:
-                live.pop()
-            live.append(part)
-        return live
-
-    def _next_part(self, mode: str, label: str) -> Part:
-        return Part(f"{max((int(part.number) for part in self._parts()), default=0) + 1:09d}", mode, label)
-
-    def _scan(self, parts: Sequence[Part], schema: str) -> DataFrame:
-        """The rows of these parts, with a ``part`` column that sorts in the order of writing."""
-        schema = f"{schema}, part STRING"
-        if not parts:
-            return no_rows(self.spark, schema)
-        paths = [literal_path(f"{self._folder.path}/{part.name}") for part in parts]
-        options = FORMAT_OPTIONS.get(self.format, {})
-        return self.spark.read.load(paths, self.format, schema, basePath=self._folder.path, **options)
+    def _replaced_and_live_parts(self) -> tuple[list[str], list[str]]:
+        parts = self._parts()
+        since = max((place for place, part in enumerate(parts) if part.mode == "replace"), default=0)
+        return [part.name for part in parts[:since]], [part.name for part in parts[since:]]
+
+    def _live_folders(self) -> list[str]:
+        return self._replaced_and_live_parts()[1]
+
+    def _dead_folders(self) -> list[str]:
+        return self._replaced_and_live_parts()[0]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        paths = [literal_path(f"{self._folder.path}/{folder}") for folder in folders]
+        return self.spark.read.options(**self._options).load(paths, self.format, self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
-    def _commit(self, rows: DataFrame, mode: str, label: str, inputs: Sequence[str] = ()) -> None:
+    def _write_hidden(self, rows: DataFrame) -> str:
+        hidden = f"_pending-{uuid4().hex}"
+        self._writer(rows).options(**self._options).save(f"{self._folder.path}/{hidden}", self.format)
+        return hidden
+
+    def _commit(self, hidden: str, mode: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label takes only letters, digits, '_' and '-', not {label!r}")
-        pending = f"_pending-{uuid4().hex}"
-        self._writer(rows).save(f"{self._folder.path}/{pending}", self.format, **FORMAT_OPTIONS.get(self.format, {}))
-        if inputs:
-            self._folder.write_text(f"{pending}/{INPUTS_FILE}", json.dumps(list(inputs)))
-        self._folder.move(pending, f"{self._folder.path}/{self._next_part(mode, label).name}")
+        part = Part(f"{max((int(part.number) for part in self._parts()), default=0) + 1:09d}", mode, label)
+        self._folder.move(hidden, f"{self._folder.path}/{part.name}")
+        self._set_aside(self._dead_folders())
+
+    def _set_aside(self, entries: Sequence[str]) -> None:
+        for entry in entries:
+            self._folder.create(SUPERSEDED)
+            self._folder.move(entry, f"{self._folder.path}/{SUPERSEDED}/{entry.replace('/', '.').replace('=', '-')}")
 
 
 @dataclass(kw_only=True)
 class KeyedTable(StoredTable):
-    """A table that is changed by key. An upsert writes only the changed keys, which hide their older rows.
+    """A table that is changed by key, by writing the slices that hold those keys anew.
 
-    `slice_by` is a SQL expression over the key with few values, such as a month. The rows are partitioned by it, so
-    that `lookup` reads only the slices it needs. Once `max_parts` parts count, the newer ones are merged.
+    `slice_by` is a SQL expression over the key with few values, such as a month. The rows are partitioned by it, and
+    the newest part that has a slice holds all of it. So `lookup` and `upsert` touch only the slices of their keys.
     """
 
     key: Sequence[str]
-    slice_by: str | None = None
-    max_parts: int = 32
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._present(F.lit(True))
+    slice_by: str
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`."""
-        wanted = F.lit(True)
-        if self.slice_by:
-            wanted = F.col("slice").isin(keys.selectExpr(f"collect_set({self._slice})").first()[0])
-        return join_on(self._present(wanted), keys.select(*self.key).distinct(), self.key, "left_semi")
+        return join_on(self._rows_in(self._slices_of(keys)), keys.select(*self.key).distinct(), self.key, "left_semi")
+
+    def append(self, rows: DataFrame, label: str | None = None, inputs: Sequence[Input] = ()) -> None:
+        """Refused, because the new rows would hide the others of their slices."""
+        raise TypeError("a keyed table is changed by upsert")
 
+    @scratch_scope()
     def upsert(self, rows: DataFrame, label: str | None = None, deleted_keys: DataFrame | None = None) -> None:
         """Replace the rows of every key in `rows` and drop `deleted_keys`, unless this label was finished before."""
-        if label is not None and self.has(label):
+        if self.completes(label):
             return
-        if len(parts := self._live_parts()) >= self.max_parts:
-            self._merge_newer(parts)
-        if deleted_keys is not None:
-            rows = rows.unionByName(deleted_keys.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
-        self._commit(rows, "upsert", label or "rows")
+        slices = []
+        if self.exists():
+            rows = materialize(rows)
+            changed = rows.select(*self.key)
+            changed = changed if deleted_keys is None else changed.unionByName(deleted_keys)
+            slices = self._slices_of(changed)
+            rows = join_on(self._rows_in(slices), changed.distinct(), self.key, "left_anti").unionByName(rows)
+        hidden = self._write_hidden(rows)
+        # A slice that lost its last row still needs its folder, to take the place of the older one.
+        for name in slices:
+            self._folder.create(f"{hidden}/{name}")
+        self._commit(hidden, "upsert", label or "rows")
 
     @property
     def _slice(self) -> str:
-        return f"concat_ws('-', 's', CAST({self.slice_by} AS STRING))"
-
-    def _merge_newer(self, parts: Sequence[Part]) -> None:
-        """Write the parts as one, except the oldest while each outweighs all after it. So a row is seldom rewritten."""
-        sizes = [self._folder.size(part.name) for part in parts]
-        while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
-            parts, sizes = parts[1:], sizes[1:]
-        self._commit(self._newest(parts, F.lit(True)), "merge", parts[0].since)
-
-    def _present(self, slices: Column) -> DataFrame:
-        return self._newest(self._live_parts(), slices).where("deleted IS NULL").drop("deleted")
-
-    def _newest(self, parts: Sequence[Part], slices: Column) -> DataFrame:
-        """The rows and deletions in these slices that no later part hides. The oldest part is not aggregated."""
-        rows = self._scan(parts, f"{self.schema}, deleted BOOLEAN, slice STRING").where(slices)
-        if len(parts) > 1:
-            later = rows.where(F.col("part") > ".".join(parts[0]))
-            number = F.substring_index("part", ".", 1).cast("int")
-            changed = later.groupBy(*self.key).agg(F.max(number).alias("newest"))
-            rows = join_on(rows, changed, self.key, "left").where(F.isnull("newest") | (number == F.col("newest")))
-        return rows.drop("part", "newest", "slice")
+        return f"regexp_replace(concat_ws('-', 's', CAST({self.slice_by} AS STRING)), '[^A-Za-z0-9]', '-')"
+
+    def _slices_of(self, keys: DataFrame) -> list[str]:
+        return [f"slice={value}" for value in keys.selectExpr(f"collect_set({self._slice})").first()[0]]
+
+    def _rows_in(self, slices: Sequence[str]) -> DataFrame:
+        return self._scan([folder for folder in self._live_folders() if folder.partition("/")[2] in slices])
+
+    def _slice_folders(self) -> list[str]:
+        """Those written since the last replacement, oldest first."""
+        parts = set(super()._live_folders())
+        return [folder for folder in self._folder.paths("part=*/slice=*") if dirname(folder) in parts]
+
+    def _live_folders(self) -> list[str]:
+        return list({folder.partition("/")[2]: folder for folder in self._slice_folders()}.values())
+
+    def _dead_folders(self) -> list[str]:
+        return [*super()._dead_folders(), *sorted(set(self._slice_folders()) - set(self._live_folders()))]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.slice_by:
-            return rows.write
         return rows.withColumn("slice", F.expr(self._slice)).hint("rebalance", "slice").write.partitionBy("slice")
+
+
+def hash_slices(*columns: str, slices: int = 16) -> str:
+    """A ``slice_by`` for keys without a natural partition."""
+    return f"pmod(xxhash64({', '.join(columns)}), {slices})"

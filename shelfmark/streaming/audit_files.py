@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.functions.keys import file_stamp
-from shelfmark.plans.audit.documents import audit_collection, audit_documents
-from shelfmark.plans.audit.load import read_deliveries
-from shelfmark.plans.feeds.archive import archive_files
-from shelfmark.sources.files import LISTING, describe_files
+from shelfmark.plans.audit.documents import audit_collection
+from shelfmark.plans.audit.load import publish_unseen
+from shelfmark.plans.feeds.archive import archive_files, stamped_files
+from shelfmark.sources.files import HIDDEN_PREFIXES, LISTING, describe_files
 from shelfmark.streaming.runner import ANY_AGE, for_each_batch
 
 
@@ -18,15 +17,20 @@ def load_arriving_files(
 
     The checkpoint remembers paths instead of a mark, so late files load too. The stream carries the files rather than
     their lines, which lets each batch read every file under its own header. Events group within a batch.
-    Like every file stream, it takes a name that starts with ``_`` or ``.`` for an unfinished upload.
+
+    A file stream overlooks a name that starts with ``_`` or ``.``, and one that it has seen before. So a heartbeat
+    makes every trigger run a batch, and each batch also takes such files from the inbox. A file that is sent again
+    unchanged is only archived; a corrected one is published.
     """
     collection = audit_collection(spark, target)
 
     def publish(batch: DataFrame, label: str) -> None:
-        files = {file.file_name: file.path for file in batch.collect()}
-        if files and not collection.has(label):
-            collection.append(audit_documents(read_deliveries(spark, list(files.values()))), label, list(files))
+        waiting = {file.file_name: file.path for file in stamped_files(spark, inbox).dropna(subset="stamp").collect()}
+        due = {file.file_name for file in batch.collect()} | {file.name for file in collection.inputs(named=waiting)}
+        files = {name: path for name, path in waiting.items() if name in due or name.startswith(HIDDEN_PREFIXES)}
+        publish_unseen(collection, list(files.values()), label)
         archive_files(spark, inbox, archive, files)
 
-    arrivals = describe_files(spark.readStream.load(inbox, **LISTING, **ANY_AGE), inbox)
-    return for_each_batch(arrivals.where(file_stamp("file_name").isNotNull()), publish, checkpoint, every)
+    arrivals = describe_files(spark.readStream.load(inbox, **LISTING, **ANY_AGE), inbox).select("file_name")
+    heartbeat = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(arrivals.union(heartbeat.selectExpr("string(NULL)")), publish, checkpoint, every)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.plans.price_areas.snapshot import merge_documents, price_area_collection, price_area_documents
-from shelfmark.plans.price_areas.tables import StoreTables
-from shelfmark.sources.scratch import materialize, scratch_scope
+from shelfmark.operators.versions import current_rows
+from shelfmark.plans.price_areas.snapshot import assignment_documents, merge_documents, price_area_collection
+from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, store_profiles
+from shelfmark.sources.scratch import StandingTable, materialize, scratch_scope
 from shelfmark.streaming.runner import write_batches
 
 
@@ -14,14 +15,16 @@ def refresh_price_areas(
 ) -> StreamingQuery:
     """Add each arriving live assignment to its documents, against the other four store tables of `source`.
 
-    Only the ``_id`` values that a batch touches are written again.
+    Those are read and joined once, at the start. A batch reads and writes only the slices that hold its own stores.
     """
     spark = assignments.sparkSession
-    collection = price_area_collection(spark, target)
+    collection, tables = price_area_collection(spark, target), StoreTables.read(spark, source).live()
+    standing = [StandingTable(rows, STORE_ID) for rows in (store_profiles(tables), tables.sections)]
 
     @scratch_scope()
     def merge(batch: DataFrame, label: str) -> None:
-        added = materialize(price_area_documents(StoreTables.read(spark, source)._replace(assignments=batch).live()))
+        live = current_rows(batch)
+        added = materialize(assignment_documents(live, *(table.matching(live) for table in standing)))
         collection.upsert(merge_documents(collection.lookup(added).unionByName(added)), label)
 
     return write_batches(assignments, collection, merge, checkpoint, every)

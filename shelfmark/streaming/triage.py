@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.plans.triage.backlog import prepare_candidates, triage_against
-from shelfmark.sources.scratch import materialize, scratch_scope
+from shelfmark.sources.scratch import StandingTable, scratch_scope
 from shelfmark.sources.stored import StoredTable
 from shelfmark.sources.tables import read_tables
 from shelfmark.streaming.runner import write_batches
@@ -23,13 +23,16 @@ def triage_table(spark: SparkSession, path: str) -> StoredTable:
 def triage_arrivals(
     issues: DataFrame, source: str, target: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append one triaged row per arriving ticket. The files and hints of `source` are read once, at the start."""
+    """Append one triaged row per arriving ticket. The files and hints of `source` are read once, at the start.
+
+    A batch reads and indexes only the files of its own tickets' repositories.
+    """
     spark = issues.sparkSession
     table = triage_table(spark, target)
-    candidates = materialize(prepare_candidates(*read_tables(spark, source, "source_files", "repo_hints")))
+    candidates = StandingTable(prepare_candidates(*read_tables(spark, source, "source_files", "repo_hints")), "repo_id")
 
     @scratch_scope()
     def append(batch: DataFrame, label: str) -> None:
-        table.append(triage_against(batch, candidates), label)
+        table.append(triage_against(batch, candidates.matching(batch)), label)
 
     return write_batches(issues, table, append, checkpoint, every)

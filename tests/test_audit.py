@@ -8,7 +8,7 @@ from shelfmark.plans.audit.lines import typed_history, typed_lines
 from shelfmark.plans.audit.merge import MergedCollection
 from shelfmark.sources.schemas import LINES
 from tests.compare import assert_matches_sql, assert_same_rows, rows, run_sql
-from tests.tables import audit_lines, table
+from tests.tables import audit_lines, delivery_name, table, write_source
 
 STATED_IN_SQL = {
     typed_history: sql.TYPED_HISTORY,
@@ -77,8 +77,9 @@ def test_merging_keeps_the_first_time_and_a_repeat_changes_nothing(spark, tmp_pa
         ("G3", "inserted", None, [2.0]),
     ]
     assert merged.where("action = 'merged'").first().createdTimestamp == created
+    before = merged.drop("action").toArrow()
     collection.merge_delivery(batch)
-    assert_same_rows(collection.read().toArrow(), merged.drop("action").toArrow())
+    assert_same_rows(collection.read().toArrow(), before)
 
 
 def test_passed_and_quarantined_lines_make_up_the_input(spark, odd_tables, tmp_path):
@@ -109,3 +110,17 @@ def test_quantiles_lie_within_their_rank_error(spark, source):
         for fraction, estimate in zip((0.01, 0.25, 0.5, 0.75, 0.99), estimates, strict=True):
             first, last = floor((fraction - 0.001) * count), ceil((fraction + 0.001) * count)
             assert estimate in ratios[rog][max(first - 1, 0) : last + 1]
+
+
+def test_a_later_append_adds_the_new_and_the_corrected_deliveries_only(spark, tmp_path):
+    def groups_after_appending(*groups: str) -> list[tuple]:
+        usual = {"feed": "pchg_audit", "folder": "inbound", "is_directory": False}
+        source = write_source(
+            tmp_path / "-".join(groups),
+            feed_files=[{**usual, "file_id": at, "file_name": delivery_name(at)} for at in range(len(groups))],
+            price_change_lines=audit_lines(*({"file_id": at, "price_group_id": g} for at, g in enumerate(groups))),
+        )
+        return rows(stages.appended_history(spark, source, f"{tmp_path}/target").select("_id.priceGroupId"))
+
+    assert groups_after_appending("a", "b") == [("a",), ("b",)]
+    assert groups_after_appending("a", "b2", "c") == [("a",), ("b",), ("b2",), ("c",)]

@@ -41,7 +41,8 @@ def test_a_run_loads_only_files_above_the_mark_and_a_second_adds_nothing(load):
 
     assert load.run() == RunReport(MARK + 3, MARK + 3, 0, 1, lines_staged=0, documents=0, events=0, expired=[])
     assert published(load) == [("G1", 2), ("G1", 2)]
-    assert load.staged_lines.read().isEmpty()
+    assert load.staged_lines.read().isEmpty() and load.spark.read.parquet(load.staging).isEmpty()
+    assert load.spark.read.parquet(load.control).count() == 2
 
 
 def test_header_only_files_are_archived_without_moving_the_mark(load):
@@ -71,10 +72,10 @@ def test_expired_files_are_reported_and_no_file_is_lost(load):
     deliver(load.inbox, MARK + 1, "new")
     sent, replaced = (Path(folder, resent).read_bytes() for folder in (load.inbox, load.archive))
 
-    assert [Path(path).name for path in replace(load, keep=2).run().expired] == [oldest]
-    assert names(load.archive) == [tied, oldest, resent]
+    expired = {Path(path).name: Path(path).read_bytes() for path in replace(load, keep=2).run().expired}
+    assert (sorted(expired), expired[resent]) == ([oldest, resent], replaced)
+    assert names(load.archive) == [tied, resent]
     assert Path(load.archive, resent).read_bytes() == sent
-    assert [path.read_bytes() for path in Path(load.archive).glob(f"replaced-*/{resent}")] == [replaced]
 
 
 def test_recovery_publishes_each_missed_file_once(load):
@@ -97,3 +98,43 @@ def test_a_file_left_in_both_folders_is_published_once(load):
     load.recover()
     assert load.run().mark_after == MARK + 1
     assert (published(load), names(load.inbox)) == ([("G1", 1)], [])
+
+
+def test_two_feeds_that_share_a_collection_keep_their_own_marks(load, tmp_path):
+    first, second = (replace(load, feed=feed, inbox=str(tmp_path / feed)) for feed in "ab")
+    deliver(first.inbox, 20240901000000, "a")
+    deliver(second.inbox, 20240101000000, "b")
+    assert [first.run().mark_after, second.run().mark_after] == [20240901000000, 20240101000000]
+    deliver(second.inbox, 20240201000000, "b again")
+    assert second.run().files_loaded == 1
+
+
+def test_recovery_publishes_a_corrected_namesake_but_not_a_plain_repeat(load):
+    name = deliver(load.inbox, MARK + 1, "G1")
+    load.run()
+    deliver(load.inbox, MARK + 1, "G1")
+    assert load.recover() == []
+    deliver(load.inbox, MARK + 1, "G2")
+    assert load.recover() == [name]
+    assert (published(load), names(load.inbox)) == ([("G1", 1), ("G2", 1)], [])
+
+
+def test_sql_users_see_and_steer_a_load_on_catalog_tables(spark, namespace, tmp_path):
+    folders = (str(tmp_path / name) for name in ("inbox", "archive", "target"))
+    load = AuditLoad.in_catalog(spark, namespace, *folders, keep=1, format="json", options={"compression": "gzip"})
+    spark.sql(f"CREATE TABLE {namespace}.stg_file_check (file_name STRING, uploaded_time BIGINT) USING parquet")
+    spark.sql(f"INSERT INTO {load.control} VALUES ('pchg_audit', {MARK}), (NULL, 1), (NULL, 1)")
+    deliver(load.inbox, MARK + 1, "new", "new")
+    late = deliver(load.inbox, MARK, "late")
+
+    def run() -> tuple[list, list]:
+        load.run()
+        staged = spark.sql(f"SELECT price_group_id FROM {namespace}.stg_pchg_audit")
+        return rows(staged), rows(spark.sql(f"SELECT * FROM {load.control}"))
+
+    assert run() == ([("new",), ("new",)], [(None, 1), (None, 1), ("pchg_audit", MARK + 1)])
+    spark.newSession().sql(f"INSERT OVERWRITE {load.control} VALUES ('pchg_audit', 0)")
+    assert run() == ([("late",)], [("pchg_audit", MARK)])
+    assert run() == ([], [("pchg_audit", MARK)])
+    assert (spark.read.json(load.target).count(), names(load.archive)) == (3, [late])
+    assert {path.suffix for path in Path(load.target).glob("part=*/part-*")} == {".gz"}

@@ -1,13 +1,17 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from shelfmark.plans.feeds import queries, sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows
+from tests.tables import delivery_name, write_source
 
 STATED_IN_SQL = {
     queries.inbox_scan: sql.INBOX_SCAN,
     queries.feed_mark_advance: sql.FEED_MARK_ADVANCE,
     queries.archive_retention: sql.ARCHIVE_RETENTION,
     queries.audit_header_drift: sql.AUDIT_HEADER_DRIFT,
+    queries.feed_freshness: sql.FEED_FRESHNESS,
     queries.current_marks: sql.CURRENT_MARKS,
     queries.waiting_files: sql.WAITING_FILES,
 }
@@ -16,3 +20,83 @@ STATED_IN_SQL = {
 @pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_query_matches_its_sql(spark, source, query):
     assert_matches_sql(query(spark, source), source, STATED_IN_SQL[query])
+
+
+def entry(feed: str, stamp: int | str, **fields) -> dict:
+    name = delivery_name(f"{stamp:014}" if isinstance(stamp, int) else stamp)
+    usual = {"folder": "inbound", "is_directory": False, "modified_at": datetime(2024, 1, 1, tzinfo=UTC)}
+    return {"feed": feed, "file_name": name, **usual, **fields}
+
+
+def listing(folder, entries: list[dict], marks: list[tuple] = ()) -> str:
+    return write_source(
+        folder,
+        feed_files=[{"file_id": number, **each} for number, each in enumerate(entries, 1)],
+        file_check=[{"file_name": feed, "uploaded_time": mark} for feed, mark in marks],
+    )
+
+
+@pytest.fixture(scope="module")
+def inbox(spark, tmp_path_factory) -> str:
+    entries = [
+        entry("a", 20),
+        entry("a", 21),
+        entry("a", 99, is_directory=True),
+        entry("a", "2024010100000"),
+        entry("a", 98, folder="archive"),
+        entry("A", 1),
+        entry("null", 0),
+    ]
+    return listing(tmp_path_factory.mktemp("inbox"), entries, [("a", 10), ("a", 20), ("null", None), (None, 50)])
+
+
+def test_an_entry_at_the_mark_is_late_and_a_missing_mark_is_zero(spark, inbox):
+    assert rows(queries.inbox_scan(spark, inbox).select("file_id", "stamp", "mark", "status")) == [
+        (1, 20, 20, "late"),
+        (2, 21, 20, "new"),
+        (3, 99, 20, "directory"),
+        (4, None, 20, "unstamped"),
+        (6, 1, 0, "new"),
+        (7, 0, 0, "late"),
+    ]
+    assert rows(queries.waiting_files(spark, inbox).select("file_id", "mark")) == [(2, 20), (6, 0)]
+    assert rows(queries.current_marks(spark, inbox)) == [("a", 20), ("null", 0)]
+
+
+def test_marks_advance_once(spark, inbox, tmp_path):
+    first, second = (rows(queries.feed_mark_advance(spark, inbox, str(tmp_path))) for _ in range(2))
+    assert first == [("A", 0, 1, 1, "inserted"), ("a", 20, 21, 1, "advanced"), ("null", 0, 0, 0, "unchanged")]
+    assert second == [("A", 1, 1, 0, "unchanged"), ("a", 21, 21, 0, "unchanged"), ("null", 0, 0, 0, "unchanged")]
+
+
+def test_retention_breaks_ties_by_name_and_counts_only_a_feeds_archived_files(spark, tmp_path):
+    entries = [entry(feed, stamp, folder="archive") for feed, count in (("a", 31), ("b", 30)) for stamp in range(count)]
+    entries += [entry("a", "newest", folder="archive", modified_at=datetime(2024, 1, 2, tzinfo=UTC))]
+    entries += [entry("b", 50), entry("b", 51, folder="archive", is_directory=True)]
+    plan = queries.archive_retention(spark, listing(tmp_path, entries))
+    assert (plan.count(), rows(plan.where("expired").select("file_id"))) == (62, [(30,), (31,)])
+
+
+def test_header_drift_compares_each_file_with_the_one_stamped_before(spark, tmp_path):
+    headers = [(3, "B|A|C|B"), (1, "A|B"), (2, None), (2, "A|B"), (3, "B|c|A"), ("unstamped", "Z")]
+    source = listing(tmp_path, [entry("pchg_audit", stamp, header_line=header) for stamp, header in headers])
+    drift = queries.audit_header_drift(spark, source)
+    assert rows(drift) == [(1, 3, 4, ["C"], [], True), (5, 3, 1, ["c"], ["C"], False)]
+
+
+def test_freshness_uses_the_lower_median_gap_and_allows_exactly_the_grace(spark, tmp_path):
+    stamps = {
+        "just in time": [20241226000000, 20241229000000, 20241230000000, 20241230000000],
+        "a second late": [20241228235959, 20241229235959, 20250101000001],
+        "single": [20250101000000, 20240230000000, 20240101240000],
+    }
+    entries = [entry(feed, stamp) for feed, own in stamps.items() for stamp in own]
+    entries.append(entry("folders", 20240101000000, is_directory=True))
+    found = queries.feed_freshness(spark, listing(tmp_path, entries, [("idle", 1), (None, 1)]))
+    assert rows(found.drop("last_time").withColumn("next_due", found.next_due.cast("long"))) == [
+        ("a second late", 2, 86400, 1735603199, "overdue"),
+        ("folders", 0, None, None, "no_files"),
+        ("idle", 0, None, None, "no_files"),
+        ("just in time", 4, 86400, 1735603200, "on_time"),
+        ("single", 1, None, None, "unknown"),
+    ]

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from shelfmark.operators.joins import join_on
 from shelfmark.operators.sequences import first_per_key
 from shelfmark.plans.audit import queries as audit
-from shelfmark.plans.audit.documents import audit_documents
+from shelfmark.plans.audit.documents import DOCUMENTS_PER_CHUNK, audit_documents
 from shelfmark.plans.audit.lines import typed_history
 from shelfmark.plans.changes import queries as changes
 from shelfmark.plans.feeds import queries as feeds
 from shelfmark.plans.price_areas import queries as price_areas
 from shelfmark.plans.triage import queries as triage
+from tests.tables import audit_lines, write_source
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -93,3 +94,22 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
     with settings(spark, tiny_limits):
         joined = join_on(hot, hot.groupBy("key").count(), ["key"])
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max_by("load", "count")))
+
+
+def test_the_lines_of_a_busy_id_and_all_others_are_each_gathered_once(spark, tmp_path):
+    lines = [{}] * (3 * DOCUMENTS_PER_CHUNK) + [{"price_group_id": "quiet"}] * 2
+    result = document_per_line(spark, write_source(tmp_path, price_change_lines=audit_lines(*lines)))
+    sizes = result.selectExpr("size(auditEvents) AS events", "spark_partition_id() AS task")
+    before, ordinary, busy = executed_plan(sizes).split("partial_collect_list")
+    assert re.search(r"Filter isnull\(lines", ordinary) and "BroadcastHashJoin" in busy and "FileScan" not in before
+    assert sorted(sizes.groupBy("events").count().collect()) == [(2, 2), (len(lines) - 2, len(lines) - 2)]
+    assert sizes.where("events > 2").distinct().count() > 1
+
+
+def test_without_a_busy_id_there_is_one_aggregate(spark, odd_tables):
+    assert executed_plan(document_per_line(spark, odd_tables)).count("functions=[collect_list") == 1
+
+
+def test_hints_meet_file_names_in_an_equi_join(spark, odd_tables):
+    plan = executed_plan(triage.hinted_files(spark, odd_tables))
+    assert re.search(r"Join \[repo_id#\d+L, lower_name#", plan) and "Contains" not in plan

@@ -1,4 +1,6 @@
+import random
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -21,6 +23,7 @@ STATED_IN_SQL = {
     queries.price_area_roster: sql.PRICE_AREA_ROSTER,
     queries.price_area_key_reconciliation: sql.PRICE_AREA_KEY_RECONCILIATION,
     queries.linked_price_areas: sql.LINKED_PRICE_AREAS,
+    queries.price_area_borders: sql.PRICE_AREA_BORDERS,
     queries.price_area_json_export: sql.PRICE_AREA_DOCUMENTS,
     stages.stores_per_area: sql.STORES_PER_AREA,
     stages.live_stores: sql.LIVE_STORES,
@@ -88,3 +91,38 @@ def test_an_upsert_reaches_the_new_state_and_leaves_the_rest_alone(spark, odd_ta
     for _id, written_at in collection.read().selectExpr("_id", "unix_seconds(createdTimestamp)").collect():
         assert (written_at > 0) == (_id in changed)
     assert queries.price_area_collection_upsert(spark, odd_tables, str(tmp_path)).isEmpty()
+
+
+def located_stores(folder, stores: list[tuple]) -> str:
+    """A source from rows of store id, area code, latitude and longitude."""
+    keyed = [({**LIVE, "facility_integration_id": store}, *rest) for store, *rest in stores]
+    return write_source(
+        folder,
+        retail_store=[{**key, "rog_id": "NW"} for key, *_ in keyed],
+        retail_store_section_price_area=[{**key, "price_area_cd": code} for key, code, *_ in keyed],
+        facility_address=[
+            {**key, "latitude_dgr": Decimal(f"{north:.6f}"), "longitude_dgr": Decimal(f"{east:.6f}")}
+            for key, _, north, east in keyed
+        ],
+    )
+
+
+def test_borders_worked_out_by_hand(spark, tmp_path):
+    stores = [
+        (1, "07", 10, 180), (2, "7", 10, 180), (4, "8", 10, 179), (3, "8", 10, -179),
+        (5, "7", 11, 179), (5, "8", 50, 1), (6, "9", 0, 180), (7, "9", 91, 180),
+    ]
+    found = rows(queries.price_area_borders(spark, located_stores(tmp_path, stores)))
+    one_degree = pytest.approx(109.5056, abs=1e-3)
+    assert found == [(1, 3, one_degree), (2, 3, one_degree), (3, 1, one_degree), (4, 1, one_degree), (5, None, None)]
+
+
+def test_borders_are_exact_in_dense_towns_and_across_the_globe(spark, tmp_path):
+    draw, stores = random.Random(0), []
+    regions = [(40, -100, 0.01, "1"), (40.5, -100, 1, "123"), (-89, 0.5, 0.4, "45"), (5, 90, 80, "16")]
+    for north, east, spread, codes in regions:
+        for store in range(len(stores), len(stores) + 150):
+            spot = north + draw.uniform(-spread, spread), east + draw.uniform(-spread, spread)
+            stores += [(store, draw.choice(codes), *spot) for _ in range(2)]
+    source = located_stores(tmp_path, stores)
+    assert_matches_sql(queries.price_area_borders(spark, source), source, sql.PRICE_AREA_BORDERS)

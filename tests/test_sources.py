@@ -2,14 +2,18 @@
 
 import gzip
 import json
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfmark.sources import scratch
+from shelfmark.sources.catalog import CatalogTable
 from shelfmark.sources.deliveries import read_gzip_delimited
-from shelfmark.sources.files import file_manifest
-from shelfmark.sources.scratch import materialize, scratch_folder, scratch_scope
-from shelfmark.sources.stored import KeyedTable, StoredTable
+from shelfmark.sources.files import Folder, file_manifest
+from shelfmark.sources.scratch import StandingTable, materialize, scratch_folder, scratch_scope
+from shelfmark.sources.stored import Input, KeyedTable, StoredTable
 from shelfmark.sources.tables import warehouse_query
 from tests.compare import rows
 from tests.tables import frame, write_gzip, write_source
@@ -17,6 +21,11 @@ from tests.tables import frame, write_gzip, write_source
 PAIRS = "k INT, v STRING"
 
 
+def plain_read(table: StoredTable) -> list[tuple]:
+    """What a reader finds who does not use this library."""
+    return rows(table.spark.read.load(table.path, table.format, PAIRS).select("k", "v"))
+
+
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     paths = [
         write_gzip(tmp_path / "old.gz", "A|B", "1|2"),
@@ -24,6 +33,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         write_gzip(tmp_path / "misnamed.dat", "B|EXTRA|A", "7|x|6"),
         write_gzip(tmp_path / "_hidden.gz", "C", "8"),
         write_gzip(tmp_path / ".hidden", "C", "9"),
+        write_gzip(tmp_path / "Odd [é]+%20 ${x}.GZ", "A", "0"),
         write_gzip(tmp_path / "bare.gz", "A|B"),
         write_gzip(tmp_path / "bare.dat", "A|B"),
         write_gzip(tmp_path / "blank.gz"),
@@ -31,6 +41,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     ]
     assert rows(read_gzip_delimited(spark, paths, ["a", "b", "c"])) == [
         (".hidden", None, None, "9"),
+        ("Odd [é]+%20 ${x}.GZ", "0", None, None),
         ("_hidden.gz", None, None, "8"),
         ("misnamed.dat", "6", "7", None),
         ("new [1]+%20.gz", "3", "4", "5"),
@@ -57,6 +68,12 @@ def test_a_cut_off_file_fails_the_read(spark, tmp_path):
         read_gzip_delimited(spark, [f"{tmp_path}/cut.gz"], ["a"]).count()
 
 
+def test_finding_a_header_unpacks_only_the_start_of_a_file(spark, tmp_path):
+    packed = gzip.compress(b"\nA|B\n" + random.Random(0).randbytes(1 << 20))
+    (tmp_path / "cut.gz").write_bytes(packed[: 1 << 16])
+    assert Folder(spark, str(tmp_path)).first_gzip_line("cut.gz") == "A|B"
+
+
 def test_a_manifest_lists_only_the_folders_own_files(spark, tmp_path):
     for name in ("a b.gz", "_b.gz", "_sub/c.gz", "sub/c.gz", "day=1/d.gz"):
         write_gzip(tmp_path / name, "A")
@@ -75,13 +92,15 @@ def test_a_table_is_appended_to_replaced_and_cleared(spark, tmp_path, format):
     table = StoredTable(spark, str(tmp_path), PAIRS, format)
     assert rows(table.read()) == []
     for label in ("first", "first", "second"):
-        table.append(frame(spark, PAIRS, [(1, label)]), label, inputs=[f"{label}.gz"])
+        table.append(frame(spark, PAIRS, [(1, label)]), label, inputs=[Input(f"{label}.gz", 1, "ab")])
     assert rows(table.read()) == [(1, "first"), (1, "second")]
-    assert list(table.inputs()) == ["first.gz", "second.gz"]
+    assert table.inputs() == {("first.gz", 1, "ab"), ("second.gz", 1, "ab")}
+    assert table.inputs(named=["first.gz", "other.gz"]) == table.inputs("f*") == {("first.gz", 1, "ab")}
 
     table.replace(table.read().where("v = 'second'"))
-    assert rows(table.read()) == [(1, "second")]
+    assert rows(table.read()) == plain_read(table) == [(1, "second")]
     table.clear()
+    assert plain_read(table) == []
     assert (rows(table.read()), table.read().dtypes) == ([], [("k", "int"), ("v", "string")])
     assert [Path(path).exists() for path in table.superseded()] == [True] * 3
 
@@ -93,36 +112,82 @@ def test_json_documents_keep_their_null_fields(spark, tmp_path):
 
 @pytest.mark.parametrize("write", ["replace", "append", "upsert"])
 def test_a_failed_write_leaves_the_old_rows(spark, tmp_path, write):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"])
+    keyed = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"], slice_by="k % 2")
+    table = keyed if write == "upsert" else StoredTable(spark, str(tmp_path), PAIRS)
     table.replace(frame(spark, PAIRS, [(1, "old")]))
     failing = spark.range(0, 8, 1, 4).selectExpr("int(id) AS k", "if(id < 7, 'new', raise_error('disk full')) AS v")
     with pytest.raises(Exception, match="disk full"):
         getattr(table, write)(failing)
-    assert rows(table.read()) == [(1, "old")]
+    assert rows(table.read()) == plain_read(table) == [(1, "old")]
 
 
-@pytest.mark.parametrize("slice_by", [None, "k % 2"])
+@pytest.mark.parametrize("slice_by", ["0", "k % 2"])
 def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, slice_by):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"], slice_by=slice_by, max_parts=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"], slice_by=slice_by)
     table.upsert(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]))
     table.upsert(frame(spark, PAIRS, [(1, "f"), (None, "g")]), "once", deleted_keys=frame(spark, "k INT", [(2,)]))
     table.upsert(frame(spark, PAIRS, [(3, "ignored")]), "once")
-    assert rows(table.read()) == [(None, "g"), (1, "f"), (3, "d")]
+    assert rows(table.read()) == plain_read(table) == [(None, "g"), (1, "f"), (3, "d")]
     assert rows(table.lookup(frame(spark, "k INT", [(None,), (2,), (3,), (3,)]))) == [(None, "g"), (3, "d")]
 
     table.upsert(frame(spark, PAIRS, []))
     table.upsert(frame(spark, PAIRS, [(2, "back")]))
-    assert rows(table.read()) == [(None, "g"), (1, "f"), (2, "back"), (3, "d")]
+    assert rows(table.read()) == plain_read(table) == [(None, "g"), (1, "f"), (2, "back"), (3, "d")]
     assert table.superseded()
 
 
-def test_merging_small_upserts_leaves_a_large_part_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"], max_parts=3)
+def test_an_upsert_writes_only_the_slices_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"], slice_by="k DIV 1000")
     table.replace(spark.range(5000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
-    for key in range(4):
+    for key in range(2):
         table.upsert(frame(spark, PAIRS, [(-1, str(key))]), deleted_keys=frame(spark, "k INT", [(key,)]))
-    assert rows(table.read().where("k < 4")) == [(-1, "3")]
-    assert [Path(path).name.split(".")[1] for path in table.superseded()] == ["upsert", "upsert", "merge", "upsert"]
+    assert (rows(table.read().where("k < 2")), len(plain_read(table))) == ([(-1, "1")], 4999)
+    assert len(list(tmp_path.glob("part=*.replace.all/slice=*"))) == 4
+    read = table.lookup(frame(spark, "k INT", [(3500,)])).inputFiles()
+    assert {Path(file).parent.name for file in read} == {"slice=s-3"}
+
+
+def test_repeating_a_write_that_died_after_its_rename_hides_the_old_rows(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, key=["k"], slice_by="k")
+    table.replace(frame(spark, PAIRS, [(1, "old")]))
+    with monkeypatch.context() as dying:
+        dying.setattr(KeyedTable, "_set_aside", lambda *_: None)
+        table.upsert(frame(spark, PAIRS, [(1, "new")]), "batch")
+    assert rows(table.read()) == [(1, "new")]
+    table.upsert(frame(spark, PAIRS, [(1, "again")]), "batch")
+    assert plain_read(table) == [(1, "new")]
+
+
+def test_a_catalog_table_shows_sql_only_its_current_rows_and_loses_no_file(spark, namespace):
+    table = CatalogTable(spark, f"{namespace}.pairs", PAIRS)
+    assert rows(table.read()) == []
+    table.replace(frame(spark, PAIRS, [(1, "a")]))
+    spark.sql(f"INSERT INTO {table.name} VALUES (2, 'b')")
+    table.replace(table.read().where("k = 2"))
+    table.append(frame(spark, PAIRS, [(3, "c")]))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(spark.range(1).selectExpr("int(id) AS k", "string(raise_error('disk full')) AS v"))
+    assert rows(spark.table(table.name)) == [(2, "b"), (3, "c")]
+    table.clear()
+    assert (rows(spark.table(table.name)), spark.table(table.name).columns) == ([], ["k", "v"])
+    assert spark.read.parquet(*table.superseded()).count() == 4
+
+
+def test_a_standing_table_reads_only_the_partition_of_a_batchs_key(spark):
+    standing = StandingTable(spark.range(1000).selectExpr("id % 100 AS k", "id AS v"), "k")
+    found = standing.matching(spark.range(7, 8).toDF("k"))
+    assert sorted(row.v for row in found.collect()) == list(range(7, 1000, 100))
+    (file,) = found.select(F.input_file_name()).distinct().first()
+    for other in set(found.inputFiles()) - {file}:
+        Path(other.removeprefix("file://")).write_bytes(b"unreadable")
+    assert found.count() == 10
+
+
+def test_a_local_session_without_a_checkpoint_directory_gets_scratch_space_but_no_such_directory(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "SETTING", "never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    assert materialize(spark.range(3)).count() == 3
 
 
 def test_a_scope_gives_back_only_its_own_scratch_folders(spark):

@@ -19,7 +19,7 @@ from shelfmark.streaming.audit_files import load_arriving_files
 from shelfmark.streaming.price_areas import refresh_price_areas
 from shelfmark.streaming.runner import read_stream
 from shelfmark.streaming.triage import triage_arrivals, triage_table
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, rows, run_sql
 from tests.tables import deliver
 
 ASSIGNMENTS = "retail_store_section_price_area"
@@ -88,3 +88,33 @@ def test_arriving_files_are_published_once_and_archived(spark, tmp_path, monkeyp
     assert rows(audit_collection(spark, target).read().selectExpr("size(auditEvents) AS events")) == [(1,), (2,), (2,)]
     assert sorted(path.name for path in Path(archive).iterdir()) == [late, first]
     assert [path.name for path in Path(inbox).iterdir()] == [stray]
+
+
+def test_hidden_names_and_corrected_namesakes_are_published_and_plain_repeats_only_archived(spark, tmp_path):
+    inbox, archive, target, checkpoint = (str(tmp_path / name) for name in ("inbox", "archive", "target", "checkpoint"))
+
+    def published_after_a_start() -> list[tuple]:
+        load_arriving_files(spark, inbox, archive, target, checkpoint).awaitTermination()
+        assert not list(Path(inbox).iterdir())
+        return rows(audit_collection(spark, target).read().select("_id.priceGroupId"))
+
+    for group, expected in (("G1", ["G1"]), ("G1", ["G1"]), ("G2", ["G1", "G2"])):
+        deliver(inbox, 20240301000000, group)
+        assert published_after_a_start() == [(each,) for each in expected]
+    name = deliver(inbox, 20240302000000, "G3")
+    Path(inbox, name).rename(Path(inbox, f"_{name[1:]}"))
+    assert published_after_a_start() == [("G1",), ("G2",), ("G3",)]
+
+
+def test_a_batch_of_one_store_rewrites_one_slice_of_the_collection(spark, sample_tables, tmp_path):
+    arrivals, target = tmp_path / "arrivals", tmp_path / "target"
+    arrivals.mkdir()
+    published = f"SELECT _id.aciFacilityId FROM ({PRICE_AREA_DOCUMENTS})"
+    one_store = f"""facility_integration_id = (
+        SELECT min(facility_integration_id) FROM retail_store WHERE facility_nbr IN ({published}))"""
+    for wave, condition in enumerate(("true", one_store)):
+        pq.write_table(run_sql(sample_tables, f"FROM {ASSIGNMENTS} WHERE {condition}"), arrivals / f"{wave}.parquet")
+        stream = read_stream(spark, str(arrivals), ASSIGNMENTS)
+        refresh_price_areas(stream, sample_tables, str(target), str(tmp_path / "checkpoint")).awaitTermination()
+    untouched, rewritten = (len(list(part.glob("slice=*"))) for part in sorted(target.glob("part=*")))
+    assert untouched > 5 and rewritten == 1
