@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import indices, let, or_empty, runs
-from shelfmark.llm.corpus import row_key, whole_text
+from shelfmark.llm.corpus import row_key
 
 WINDOW_LINES = 3
 
@@ -23,32 +23,46 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     Only the first occurrences travel back to their documents, and a document knows that its other windows came later.
     So the most frequent window costs one row per task, and nothing is joined on a window's hash.
     """
-    lines = F.when(whole_text() != "", F.split("text", "\n")).otherwise(F.array())
-    split = docs.select(row_key().alias("key"), lines.alias("lines"))
+    split = docs.select(row_key().alias("key"), _lines(F.col("text")).alias("lines"))
     spread = split.select("key", F.inline(_windows(F.col("lines"), window_lines)))
     firsts = spread.groupBy("digest").agg(F.min(F.struct("key", "first")).alias("at")).select("at.*")
     firsts = firsts.groupBy("key").agg(F.collect_list("first").alias("firsts"))
 
     # The row travels as one struct, so that none of its columns can clash with the working ones.
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(firsts, "key", "left")
-    rows = rows.withColumn("text", F.col("row.text")).withColumn("lines", lines)
-    rows = rows.withColumn("filled", _filled_lines(F.col("lines")))
-    filled, line = F.col("filled"), F.col("lines")
-    later = F.array_except(indices(F.size(filled) - window_lines + 1), or_empty("firsts"))
-    covered = F.transform(later, lambda first: F.sequence(filled[first], filled[first + window_lines - 1]))
-    rows = rows.withColumn("covered", F.array_distinct(F.flatten(covered)))
-
-    kept = F.transform(F.array_except(indices(F.size(line)), "covered"), lambda at: line[at])
-    results = {
-        "text": F.when(F.size("covered") > 0, F.concat_ws("\n", kept)).otherwise(F.col("text")),
-        "n_lines": F.size(line).cast("long"),
-        "n_removed": F.size("covered").cast("long"),
-        "removed": runs(F.col("covered")),
-    }
+    text = F.col("row.text")
+    result = let(_lines(text), lambda lines: _without_later_windows(text, lines, or_empty("firsts"), window_lines))
+    # Spark copies a projection's expressions into any later filter on them, but leaves a generator in place.
+    rows = rows.select("row", F.explode(F.array(result)).alias("result"))
+    results = {name: F.col("result")[name] for name in rows.schema["result"].dataType.names}
     columns = {name: F.col("row")[name] for name in docs.columns if name == "text" or name.lower() not in results}
     return rows.select(*(column.alias(name) for name, column in (columns | results).items()))
 
 
+def _without_later_windows(text: Column, lines: Column, firsts: Column, window_lines: int) -> Column:
+    """The result columns as a struct, given the ranks of the windows that occur here for the first time."""
+
+    def covered_by_later(filled: Column) -> Column:
+        later = F.array_except(indices(F.size(filled) - window_lines + 1), firsts)
+        ranges = F.transform(later, lambda first: F.sequence(filled[first], filled[first + window_lines - 1]))
+        return F.array_distinct(F.flatten(ranges))
+
+    def without(covered: Column) -> Column:
+        kept = F.transform(F.array_except(indices(F.size(lines)), covered), lambda at: lines[at])
+        return F.struct(
+            F.when(F.size(covered) > 0, F.concat_ws("\n", kept)).otherwise(text).alias("text"),
+            F.size(lines).cast("long").alias("n_lines"),
+            F.size(covered).cast("long").alias("n_removed"),
+            runs(covered).alias("removed"),
+        )
+
+    return let(let(_filled_lines(lines), covered_by_later), without)
+
+
+def _lines(text: Column) -> Column:
+    return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
+
+
 def _filled_lines(lines: Column) -> Column:
     """The positions of the lines that hold more than white space."""
     # The comparison settles nearly every line by its first byte, without decoding it for the pattern.

@@ -59,5 +59,10 @@ def test_a_null_id_comes_first(spark):
     assert in_order(found) == [(1, ""), (None, "a\nb\nc")]
 
 
+def test_a_filter_on_the_result_does_not_split_the_texts_again(spark, capsys):
+    dedup_lines(documents(spark, ODD_ROWS)).where("n_removed = 0 OR text != ''").explain()
+    assert capsys.readouterr().out.count("split(") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
