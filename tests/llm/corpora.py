@@ -15,8 +15,8 @@ SYLLABLES = {
 
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """
-    key row rest words hashes start length fingerprint context lines filled covered firsts first digest labels label draw
-    signature set_id node block score predicted counts ids decoded spans mentions secrets kept n_words
+    key row rest words hashes start length fingerprint context lines filled covered firsts first digest labels label
+    draw signature set_id node block score predicted counts ids decoded spans mentions secrets kept n_words
     n_tokens n_removed removed count lang_pred before
 """.split()
 
