@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
+from tokenizers import Tokenizer
 
 from shelfmark.llm.batches import map_batches, map_slices, valid_text
 from shelfmark.llm.chunks import ChunkedTokenizer, cut_chunks, pack_ids
@@ -48,6 +49,7 @@ class BytePairCodec(ChunkedTokenizer):
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._normalizers = [_normalizer(step) for step in _steps(definition["normalizer"], "normalizers")]
         self._word_pattern = regex.compile(_word_pattern(_steps(definition["pre_tokenizer"], "pretokenizers")))
+        self._text_stages = {stage: definition[stage] for stage in ("normalizer", "pre_tokenizer")}
         in_chunks = [word for chunk in ("a", ". ", " b") for word in self._words(chunk)]
         _require(self._words("a.  b") == in_chunks, "words that span a space or a full stop")
         chunks, _ = cut_chunks(pa.array(longest_first, pa.string()))
@@ -120,10 +122,22 @@ class BytePairCodec(ChunkedTokenizer):
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _words(self, text: str) -> list[str]:
+        if not text.isascii() and "Cn" in map(unicodedata.ucd_3_2_0.category, text):
+            return self._words_with_recent_characters(text)
         for normalize in self._normalizers:
             text = normalize(text)
         return self._word_pattern.findall(text)
 
+    def _words_with_recent_characters(self, text: str) -> list[str]:
+        """Python, ``regex`` and ``tokenizers`` follow different editions of Unicode, which agree on what 3.2 had.
+
+        For later characters only the tables of ``tokenizers`` give the words that the vocabulary expects.
+        """
+        splitter = self._splitter
+        if splitter.normalizer is not None:
+            text = splitter.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in splitter.pre_tokenizer.pre_tokenize_str(text)]
+
     def _encode_word(self, word: str) -> bytes:
         known = self._known_words
         if (ids := known.get(word)) is None:
@@ -135,6 +149,10 @@ class BytePairCodec(ChunkedTokenizer):
                 known[word] = ids
         return ids
 
+    @cached_property
+    def _splitter(self) -> Tokenizer:
+        return Tokenizer.from_str(json.dumps(self._text_stages | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
+
     @cached_property
     def _known_words(self) -> dict[str, bytes]:
         return {}

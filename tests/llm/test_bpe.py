@@ -35,6 +35,13 @@ def test_random_texts_encode_and_decode_as_in_the_tokenizers_library(pair):
     assert list(zip(ids.to_pylist(), codec.decode(ids).to_pylist())) == [by_library(library, text) for text in texts]
 
 
+def test_characters_of_any_edition_of_unicode_encode_as_in_the_tokenizers_library(pair):
+    codec, library = pair
+    texts = [f"a{chr(point)}\u0323b {chr(point)}1" for point in [*range(0x2C00), *range(0x10000, 0x20000, 13)]]
+    (ids,) = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_table_with_odd_and_long_rows(spark, pair):
     codec, library = pair
     rows = [(seed, prose(seed, 300, lang)) for seed, lang in enumerate(SYLLABLES)] + ODD_ROWS
