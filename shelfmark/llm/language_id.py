@@ -16,9 +16,9 @@ from shelfmark.llm.corpus import whole_text
 
 UNDETERMINED = "und"
 
-# Texts are parsed as blocks of this many bytes, side by side. Every language starts a new phrase with each block.
+# Texts are parsed as blocks of this many bytes, side by side. The two sizes change the cost and never the result.
 BLOCK = 256
-BLOCKS_AT_ONCE = 8192
+LEAD_IN = 64
 PADDING, UNSEEN = 0, 1
 
 
@@ -139,15 +139,38 @@ def count_phrases(data: np.ndarray, lengths: np.ndarray, automata: list[tuple[np
     blocks = np.full(n_blocks.sum() * BLOCK, PADDING, np.uint8)
     for text, start in zip(np.split(data, np.cumsum(lengths)), (np.cumsum(n_blocks) - n_blocks) * BLOCK):
         blocks[start : start + len(text)] = text
-    blocks = blocks.reshape(-1, BLOCK)
-
-    phrases = np.zeros((len(automata), len(blocks)), np.int32)
-    for first in range(0, len(blocks), BLOCKS_AT_ONCE):
-        steps = np.ascontiguousarray(blocks[first : first + BLOCKS_AT_ONCE].T)
-        for counts, (columns, table) in zip(phrases[:, first : first + BLOCKS_AT_ONCE], automata):
-            entries = np.zeros(len(counts), np.int32)
-            for symbols in steps:
-                entries = table.take((entries >> 1) + columns.take(symbols))
-                counts += entries & 1
+    steps = np.ascontiguousarray(blocks.reshape(-1, BLOCK).T)
     owners = np.repeat(np.arange(len(lengths)), n_blocks)
+    continues = np.diff(owners, prepend=-1) == 0
+    phrases = (_phrases_per_block(steps, continues, *automaton) for automaton in automata)
     return np.column_stack([np.bincount(owners, counts, len(lengths)) for counts in phrases])
+
+
+def _phrases_per_block(steps: np.ndarray, continues: np.ndarray, columns: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The phrases that begin in each block, a column of `steps`, when its text is parsed from the very start.
+
+    Greedy parses from different places soon fall into step, so the `LEAD_IN` before a block nearly always gives the
+    state that it starts in. The blocks for which that guess proves wrong are parsed again, one after another.
+    """
+
+    def side_by_side(rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begun = np.zeros(len(states), np.int32)
+        for symbols in rows:
+            entries = table.take(states + columns.take(symbols))
+            begun += entries & 1
+            states = entries >> 1
+        return begun, states
+
+    _, led_in = side_by_side(steps[-LEAD_IN:], np.zeros(len(continues), np.int32))
+    guesses = np.roll(led_in, 1) * continues
+    phrases, ends = side_by_side(steps, guesses)
+
+    guesses, ends, entry_at = guesses.tolist(), ends.tolist(), table.item
+    for block in np.flatnonzero(continues).tolist():
+        if (state := ends[block - 1]) != guesses[block]:
+            count = 0
+            for column in columns.take(steps[:, block]).tolist():
+                entry = entry_at(state + column)
+                state, count = entry >> 1, count + (entry & 1)
+            phrases[block], ends[block] = count, state
+    return phrases

@@ -32,8 +32,13 @@ def test_the_automaton_finds_the_longest_matches_that_a_substring_search_finds(s
     texts = [bytes(draw.choices(b"aabbccx", k=length)) for length in (0, 1, 7, BLOCK, 0, BLOCK + 1, 900)] + [reference]
     lengths = np.array([len(text) for text in texts])
     found = count_phrases(np.frombuffer(b"".join(texts), np.uint8), lengths, [parsing_table(reference)])
-    blocks = [[text[start : start + BLOCK] for start in range(0, len(text), BLOCK)] for text in texts]
-    assert found[:, 0].tolist() == [sum(greedy_phrases(block, reference) for block in text) for text in blocks]
+    assert found[:, 0].tolist() == [greedy_phrases(text, reference) for text in texts]
+
+
+@pytest.mark.parametrize(("longest", "phrases"), [(7, 1000), (1000, 7), (7000, 1)])
+def test_phrases_run_on_across_blocks_where_parses_never_fall_into_step(longest, phrases):
+    text = np.frombuffer(b"a" * 7000, np.uint8)
+    assert count_phrases(text, np.array([len(text)]), [parsing_table(b"a" * longest)]).tolist() == [[phrases]]
 
 
 def test_unseen_texts_get_their_language(spark, references):
