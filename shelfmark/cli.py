@@ -111,9 +111,14 @@ def jobs() -> list[Callable[..., Any]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each of the `jobs`."""
-    parser = argparse.ArgumentParser(prog="shelfmark", description="Spark jobs for retail pricing data.")
+    return parser_for(jobs(), "shelfmark", "Spark jobs for retail pricing data.")
+
+
+def parser_for(offered: Sequence[Callable[..., Any]], program: str, description: str) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each `offered` function, whose parameters become its options."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in jobs():
+    for job in offered:
         summary = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
@@ -154,9 +159,9 @@ def run(spark: SparkSession, job: Callable[..., Any], output: str | None = None,
             print(json.dumps(report))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Parse the command line and run its job."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
     run(build_session(f"shelfmark {arguments.job.__name__}"), **vars(arguments))
