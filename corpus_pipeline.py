@@ -34,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the lowest ``doc_id``, of each group of exact and near copies."""
+    """Keep one document, that of the lowest ``doc_id``, of each group of exact, near and repeated copies."""
     return SimilarityJoin(docs).distinct_documents()
 
 

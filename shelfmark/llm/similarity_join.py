@@ -61,24 +61,35 @@ class SimilarityJoin:
         """``doc_id``, ``class_id`` and ``n_links`` of every row.
 
         ``n_links`` counts the other rows that are similar to it, copies and repeated rows included. ``class_id`` is
-        the lowest id that a chain of links reaches; such a chain also passes between representatives with one id.
+        the lowest id that a chain of links reaches. Unlike texts are not linked by sharing an id.
         """
-        return self._classified().select("key.doc_id", "class_id", "n_links")
+        return self._classified().selectExpr("key.doc_id", "class_key.doc_id AS class_id", "n_links")
 
     def distinct_documents(self) -> DataFrame:
-        """The input rows without those whose class has a lower ``doc_id``. Rows that repeat a class's id all stay."""
-        surplus = lookup_table(self._classified().where("key.doc_id != class_id").select("key"), 64)
-        return self._docs.join(surplus, row_key() == surplus["key"], "left_anti")
+        """One input row of each class: that of the lowest ``doc_id``, and then of the lowest hash of its text.
+
+        Of rows that are equal in both, the least in JSON stays. Rows that are similar to nothing all stay.
+        """
+        linked = self._classified().where("n_links > 0").groupBy("key", F.expr("key = class_key AS leads")).count()
+        contested = materialize(linked.where("NOT leads OR count > 1"))
+        keys = lookup_table(contested.select("key"), 64)
+        kept = self._docs.join(keys, row_key() == keys["key"], "left_anti")
+        if (repeated := contested.where("leads").select("key")).isEmpty():
+            return kept
+        rows = self._docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+        once = rows.join(lookup_table(repeated, 64), "key").groupBy("key")
+        return kept.union(once.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
     def _classified(self) -> DataFrame:
-        found = materialize(self._search(_summarise_links, "set_id long, partners long, source long, target long"))
+        key = self._signed.schema["key"].dataType.simpleString()
+        found = materialize(self._search(_summarise_links, f"set_id long, partners long, source {key}, target {key}"))
         roots = connected_components(found.select("source", "target"))
         partners = found.groupBy("set_id").agg(F.sum("partners").alias("partners"))
         linked = self._sets.join(partners, "set_id", "left").where("copies > 1 OR partners > 0")
-        linked = linked.join(roots, F.col("key.doc_id") == F.col("node"), "left")
+        linked = linked.join(roots, F.col("key") == F.col("node"), "left")
         return self._per_row(linked, "partners", "root").selectExpr(
             "key",
-            "coalesce(root, first_key.doc_id, key.doc_id) AS class_id",
+            "coalesce(root, first_key, key) AS class_key",
             "ifnull(copies - 1, 0) + ifnull(partners, 0) AS n_links",
         )
 
@@ -117,7 +128,7 @@ class SimilarityJoin:
         payload = texts.dropDuplicates(["set_id"]).join(wanted.select("set_id", "copies", "labels"), "set_id")
         return payload.join(visits, "set_id").selectExpr(
             "least(block, other) AS low", "greatest(block, other) AS high",
-            "block", "set_id", "bigint(key.doc_id) AS doc_id", "copies", "labels", "text",
+            "block", "set_id", "key", "copies", "labels", "text",
         )
 
     def _search(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -133,15 +144,15 @@ class SimilarityJoin:
 
 
 def _list_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, similarity: np.ndarray) -> pa.Table:
-    ids = tile["doc_id"].to_numpy()
+    ids = tile["key"].combine_chunks().field("doc_id").to_numpy().astype(np.int64)
     ends = np.sort([ids[left], ids[right]], axis=0)
     return pa.table({"left_id": ends[0], "right_id": ends[1], "jaccard": similarity})
 
 
 def _summarise_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
     """One row per linked set: the rows that it is similar to here, and an edge that keeps the tile's components."""
-    ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-    partners = np.zeros(len(tile), np.int64)
+    keys = pa.StructArray.from_arrays(tile["key"].combine_chunks().flatten(), ["doc_id", "text_hash"])
+    copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     np.add.at(partners, left, copies[right])
     np.add.at(partners, right, copies[left])
 
@@ -151,7 +162,9 @@ def _summarise_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.
         np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    lowest = ids.copy()
-    np.minimum.at(lowest, roots, ids)
-    rows = pa.table({"set_id": tile["set_id"], "partners": partners, "source": ids, "target": lowest[roots]})
+    ascending = np.lexsort([keys.field(name).to_numpy() for name in ("text_hash", "doc_id")])
+    lowest = np.full(len(tile), len(tile))
+    np.minimum.at(lowest, roots[ascending], np.arange(len(tile)))
+    targets = keys.take(ascending[lowest[roots]])
+    rows = pa.table({"set_id": tile["set_id"], "partners": partners, "source": keys, "target": targets})
     return rows.filter(partners > 0)

@@ -161,5 +161,6 @@ def test_a_stage_keeps_the_columns_of_odd_rows_and_of_an_empty_table(spark, plan
     assert result.where("NOT (n_chars <=> length(text)) OR key != 'clash' OR n_removed != 'clash'").isEmpty()
     if stage is not corpus_pipeline.keep_quality:
         odd = result.where("doc_id IS NULL OR doc_id NOT BETWEEN 0 AND 8999")
-        assert in_order(odd.select("doc_id", "text")) == in_order(ODD_ROWS)
+        expected = list(set(ODD_ROWS)) if stage is corpus_pipeline.drop_near_duplicates else ODD_ROWS
+        assert in_order(odd.select("doc_id", "text")) == in_order(expected)
     assert stage(spark, docs.limit(0), planted).isEmpty()

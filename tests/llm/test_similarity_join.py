@@ -87,10 +87,19 @@ def test_pairs_of_representatives_and_membership_hold_every_link(join):
 
 
 def test_one_document_of_each_class_stays_with_its_columns(join, class_ids):
-    expected = [(doc_id, text, "clash") for doc_id, text in ROWS if class_ids[doc_id] == doc_id]
+    expected = [(doc_id, text, "clash") for doc_id, text in set(ROWS) if class_ids[doc_id] == doc_id]
     assert in_order(join.distinct_documents().select("doc_id", "text", "key")) == in_order(expected)
 
 
+def test_a_shared_id_neither_joins_unlike_texts_nor_saves_a_copy(spark):
+    one, other, third = (prose(seed, 200) for seed in (701, 702, 703))
+    rows = [(1, one), (5, f"{one} more"), (5, other), (7, other), (8, third), (8, third), (8, f"{third} more")]
+    join = SimilarityJoin(documents(spark, rows).selectExpr("int(doc_id) AS doc_id", "text"))
+    assert in_order(join.classes()) == [(1, 1, 1), (5, 1, 1), (5, 5, 1), (7, 5, 1), (8, 8, 2), (8, 8, 2), (8, 8, 2)]
+    kept = [(doc_id, text.removesuffix(" more")) for doc_id, text in in_order(join.distinct_documents())]
+    assert kept == [(1, one), (5, other), (8, third)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert SimilarityJoin(documents(spark, [])).classes().collect() == []
 
