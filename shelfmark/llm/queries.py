@@ -36,12 +36,15 @@ def similarity_classes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def training_shards(
-    spark: SparkSession, source: str, target: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, tokenizer_dir: str | None = None, order: str = "stored"
 ) -> DataFrame:
-    """Write the tokenised corpus as shards in training order, and list every sequence that the files hold."""
+    """Write the tokenised corpus as shards in training order, and list every sequence that the files hold.
+
+    The default `order` shuffles no text. A table that does not consist of Parquet files needs ``id``.
+    """
     target = target or scratch_folder(spark)
     tokenizer = RankTokenizer(tokenizer_file(TRAINING_VOCABULARY, tokenizer_dir))
-    write_training_shards(read_corpus(spark, source), tokenizer, target)
+    write_training_shards(read_corpus(spark, source), tokenizer, target, order=order)
     return read_training_shards(spark, target).withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
 
 

@@ -1,7 +1,7 @@
 """The tokenised corpus as binary shards in the order of training, so that a trainer only ever reads forward.
 
-The documents, by ascending ``doc_id`` and each followed by an end-of-text token, form one stream that is cut into
-sequences of equal length. A keyed permutation gives each sequence its *slot*, and each shard holds a range of slots:
+The documents, each followed by an end-of-text token, form one stream that is cut into sequences of equal length. A
+keyed permutation gives each sequence its *slot*, and each shard holds a range of slots:
 
     <target>/shards/shard=<slot // sequences_per_shard>/part-*   fixed-stride records, by slot
     <target>/documents/                                          Parquet: where each document lies in the stream
@@ -13,7 +13,8 @@ token ids, and `RECORD_END`. To resume, a reader needs only its next slot; see `
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -43,6 +44,9 @@ RECORD_END = "END\n"
 
 MOST_WRITE_TASKS = 100_000
 
+# Three numbers are broadcast per split of the input files. At Spark's default size, this many splits hold 256 TB.
+MOST_SPLITS = 2_000_000
+
 
 class RankTokenizer(ChunkedTokenizer):
     """A byte-level vocabulary in the ``.tiktoken`` format. The first id that it leaves free ends a text."""
@@ -112,27 +116,30 @@ def write_training_shards(
     key: str = "epoch-0",
     sequence_length: int = 2048,
     sequences_per_shard: int = 4096,
+    order: str = "id",
 ) -> ShardLayout:
     """Write the shards into the folder `target`, which must hold none yet.
 
-    The bytes depend only on the documents and the parameters, not on row order or partitioning. A null or empty text
-    adds just its end-of-text token. Null ids come first, texts that share an id follow their hash, and rows equal in
-    both are written once. The last sequence is padded with end-of-text tokens. An empty table gives no shards.
+    The documents enter the stream in one of two orders, and in neither do the bytes depend on the partitioning:
+
+    - ``id`` takes any DataFrame. Null ids come first, texts that share an id follow their hash, and rows equal in both
+      are written once. A large corpus is shuffled twice, as text to meet its places and then as tokens.
+    - ``stored`` takes a scan of Parquet files, filtered or not, by file name and row, and writes repeated rows each
+      time. A task then needs only the place of its split, so no text is shuffled. Prefer it for a large corpus.
 
-    The texts are tokenised twice, first only to count. That saves storing and shuffling every token a second time.
+    A null or empty text adds just its end-of-text token, which also pads the last sequence. An empty table gives no
+    shards. The texts are tokenised twice, first only to count. That saves storing every token a second time.
     """
-    spark, text = docs.sparkSession, valid_text("text")
-    n_tokens = map_batches(text, lambda texts: (ids.value_lengths() for ids in tokenizer.encode(texts)), "int") + 1
-    places = lookup_table(_stream_places(docs.select(row_key().alias("key"), n_tokens.alias("n_tokens"))), 80)
-    total = places.agg(F.sum("n_tokens")).first()[0] or 0
-    layout = ShardLayout(key, total, sequence_length, sequences_per_shard, tokenizer.end_of_text)
-
-    texts = docs.select(row_key().alias("key"), text.alias("text")).join(places, "key").drop("key")
-    records = _records(_cut_into_slots(texts, tokenizer, layout), layout)
-    records.write.partitionBy("shard").options(lineSep=RECORD_END, compression="none", maxRecordsPerFile=0).text(
-        f"{target}/shards"
-    )
-    places.select("key.doc_id", "start", "n_tokens").write.parquet(f"{target}/documents")
+    spark, texts = docs.sparkSession, _keyed_texts(docs, order)
+    n_tokens = map_batches("text", lambda batch: (ids.value_lengths() for ids in tokenizer.encode(batch)), "int") + 1
+    with _steady_splits(spark):
+        places = _stream_places(texts.withColumn("n_tokens", n_tokens).drop("text"))
+        total = places.agg(F.sum("n_tokens")).first()[0] or 0
+        layout = ShardLayout(key, total, sequence_length, sequences_per_shard, tokenizer.end_of_text)
+        records = _records(_cut_into_slots(_with_starts(texts, places), tokenizer, layout), layout)
+        writer = records.write.partitionBy("shard").options(lineSep=RECORD_END, compression="none", maxRecordsPerFile=0)
+        writer.text(f"{target}/shards")
+    places.select("doc_id", "start", "n_tokens").write.parquet(f"{target}/documents")
     Folder(spark, target).write_text(LAYOUT_FILE, json.dumps(asdict(layout)))
     return layout
 
@@ -172,7 +179,7 @@ def read_training_shards(spark: SparkSession, target: str, first_slot: int = 0)
 
 
 def _stream_places(sizes: DataFrame) -> DataFrame:
-    """``key`` and ``n_tokens`` with ``start``, the tokens of all lower keys, summed in ranges of keys side by side."""
+    """The distinct rows with ``start``, the ``n_tokens`` of every lower ``key``, summed in ranges side by side."""
     sizes = materialize(sizes.distinct())
     ranged = materialize(sizes.repartitionByRange("key").withColumn("range", F.spark_partition_id()))
 
@@ -183,19 +190,73 @@ def _stream_places(sizes: DataFrame) -> DataFrame:
     totals = ranged.groupBy("range").agg(F.sum("n_tokens").alias("n_tokens"))
     bases = F.broadcast(totals.select("range", earlier(Window.orderBy("range")).alias("base")))
     start = F.col("base") + earlier(Window.partitionBy("range").orderBy("key"))
-    return ranged.join(bases, "range").select("key", "n_tokens", start.alias("start"))
+    return materialize(ranged.join(bases, "range").select(*sizes.columns, start.alias("start")))
+
+
+def _keyed_texts(docs: DataFrame, order: str) -> DataFrame:
+    """``doc_id``, ``text``, the ``key`` that the stream is sorted by and, in stored order, the file's ``split``."""
+    text = valid_text("text").alias("text")
+    if order == "id":
+        return docs.select("doc_id", text, row_key().alias("key"))
+    if order != "stored":
+        raise ValueError(f"order is 'id' or 'stored', not {order!r}")
+    file = docs.metadataColumn("_metadata")
+    key = F.struct(file.file_path.alias("file"), file.row_index.alias("row"))
+    split = F.xxhash64(file.file_path, file.file_block_start)
+    return docs.select("doc_id", text, key.alias("key"), split.alias("split"))
+
+
+def _with_starts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``text`` with its own ``start``, or else with its ``row`` and its split's ``start`` and ``first_row``."""
+    if "split" in texts.columns:
+        splits = places.groupBy("split").agg(F.min("start").alias("start"), F.min("key.row").alias("first_row"))
+        if splits.count() <= MOST_SPLITS:
+            return texts.join(F.broadcast(splits), "split", "left").select("text", "key.row", "start", "first_row")
+    starts = lookup_table(places.select("key", "start"), 48 + F.octet_length(F.to_json("key")))
+    return texts.join(starts, "key").select("text", "start")
+
+
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have every scan cut the files alike. By default that follows the live cores, which a lost executor changes."""
+    setting = "spark.sql.files.minPartitionNum"
+    if unset := spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(setting)
+
+
+class _SplitCursor:
+    """Follows one task through its splits, to place each text right after the one before it."""
+
+    def __init__(self) -> None:
+        self._split_start, self._row, self._position = None, -1, 0
+
+    def starts(self, rows: pa.RecordBatch, ids: pa.ListArray) -> Iterator[int]:
+        """The start of each of the task's next `rows`, whose texts have these `ids`."""
+        columns = (rows["row"], rows["start"], rows["first_row"], ids.value_lengths())
+        for row, split_start, first_row, n_ids in zip(*(column.to_pylist() for column in columns)):
+            if row == first_row and split_start != self._split_start:
+                self._split_start = self._position = split_start
+            elif split_start is None or split_start != self._split_start or row <= self._row:
+                raise ValueError("order='stored' needs the rows as they are read from files that do not change")
+            yield self._position
+            self._row, self._position = row, self._position + n_ids + 1
 
 
 def _cut_into_slots(texts: DataFrame, tokenizer: RankTokenizer, layout: ShardLayout) -> DataFrame:
     """Each document's tokens in pieces that end with it or with a sequence: ``slot``, stream ``start``, ``tokens``."""
-    length, permutation = layout.sequence_length, layout.permutation
+    length, permutation, by_split = layout.sequence_length, layout.permutation, "first_row" in texts.columns
 
-    def cut(document_starts: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
+    def cut(document_starts: Iterable[int], ids: pa.ListArray) -> pa.RecordBatch:
         offsets = ids.offsets.to_numpy()
         tokens = np.insert(ids.values.to_numpy().astype(layout.token), offsets[1:], layout.end_of_text)
         bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
         starts, pieces = [], []
-        for start, (first, end) in zip(document_starts.to_pylist(), bounds):
+        for start, (first, end) in zip(document_starts, bounds, strict=True):
             for low, high in pairwise([first, *range(first + length - start % length, end, length), end]):
                 starts.append(start + low - first)
                 pieces.append(tokens[low:high].tobytes())
@@ -203,9 +264,10 @@ def _cut_into_slots(texts: DataFrame, tokenizer: RankTokenizer, layout: ShardLay
         return pa.record_batch({"slot": slots, "start": starts, "tokens": pieces})
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cursor = _SplitCursor()
         for batch in batches:
             for part, ids in zip(slices(batch["text"]), tokenizer.encode(batch["text"])):
-                yield cut(batch["start"][part], ids)
+                yield cut(cursor.starts(batch[part], ids) if by_split else batch["start"][part].to_pylist(), ids)
 
     return texts.mapInArrow(cut_all, "slot long, start long, tokens binary")
 

@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
+from shelfmark.llm import training_order
 from shelfmark.llm.chunks import tokenizer_file
 from shelfmark.llm.feistel import FeistelPermutation
 from shelfmark.llm.training_order import (
@@ -93,3 +95,43 @@ def test_an_empty_table_gives_no_shards_and_finished_shards_are_never_overwritte
     assert read_training_shards(spark, str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_training_shards(documents(spark, []), tokenizer, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def stored(spark, tmp_path_factory):
+    """The rows from last to first, in two files of small row groups, beside a namesake of Spark's file column."""
+    folder = tmp_path_factory.mktemp("stored")
+    table = documents(spark, ROWS[::-1]).selectExpr("*", "1 AS _metadata", "2 AS split").toArrow()
+    pq.write_table(table[:15], folder / "a.parquet", row_group_size=2)
+    pq.write_table(table[15:], folder / "b.parquet", row_group_size=2)
+    return spark.read.parquet(str(folder))
+
+
+@pytest.mark.parametrize(("split_bytes", "most_splits"), [("128m", 100), ("24k", 100), ("24k", 0)])
+def test_stored_order_follows_the_files_however_they_are_split(
+    spark, tokenizer, stored, tmp_path, monkeypatch, split_bytes, most_splits
+):
+    monkeypatch.setattr(training_order, "MOST_SPLITS", most_splits)
+    if most_splits:
+        monkeypatch.setattr(training_order, "lookup_table", lambda *_: pytest.fail("texts were joined one by one"))
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 4}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    try:
+        docs = stored.where("NOT doc_id <=> 20")
+        layout = write_training_shards(docs, tokenizer, str(tmp_path), order="stored", **SHAPE)
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+    records = np.frombuffer(b"".join(shard_bytes(str(tmp_path))), layout.record)
+    stream = records["tokens"][np.argsort(records["sequence"])].ravel()[: layout.n_tokens].tolist()
+    encode, end = tokenizer.encoding.encode_ordinary, tokenizer.end_of_text
+    assert stream == [token for doc_id, text in ROWS[::-1] if doc_id != 20 for token in [*encode(text or ""), end]]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_stored_order_takes_an_empty_scan_and_refuses_shuffled_rows(tokenizer, stored, tmp_path):
+    nothing = stored.where("doc_id = 12345")
+    assert write_training_shards(nothing, tokenizer, f"{tmp_path}/empty", order="stored").n_sequences == 0
+    with pytest.raises(PythonException, match="as they are read"):
+        write_training_shards(stored.repartition(2), tokenizer, f"{tmp_path}/shuffled", order="stored")
