@@ -1,6 +1,8 @@
+import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PythonException
@@ -17,6 +19,7 @@ from shelfmark.llm.training_order import (
 )
 from shelfmark.operators import joins
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
+from tests.llm.test_bpe import PIECES
 
 ROWS = [
     *((seed, prose(seed, 7 * seed, "bb")) for seed in range(30)),
@@ -57,6 +60,14 @@ def test_the_permutation_scatters_neighbours_and_follows_its_key():
     assert np.abs(np.corrcoef([numbers, one, other, np.roll(one, 1)]) - np.eye(4)).max() < 0.04
 
 
+def test_a_batch_gets_the_ids_of_its_texts_encoded_one_by_one(tokenizer):
+    draw = random.Random(0)
+    mixed = ["".join(draw.choices(PIECES, k=draw.randint(0, 15))) for _ in range(3000)]
+    for texts in (mixed, [""], ["1,2"], [" only spaced words"]):
+        (ids,) = tokenizer.encode(pa.array(texts))
+        assert ids.to_pylist() == list(map(tokenizer.encoding.encode_ordinary, texts))
+
+
 def test_the_files_hold_every_document_once_in_slot_order(spark, tokenizer, target):
     layout, shards = read_layout(spark, target), shard_bytes(target)
     assert len(shards) > 2 and {len(shard) for shard in shards[:-1]} == {256 * layout.record.itemsize}
