@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
+PIECES = "_pieces"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +23,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def with_pieces(haystacks: DataFrame, haystack: str, lengths: Sequence[int]) -> DataFrame:
+    """Add `PIECES`: the distinct substrings of the text `haystack` that have one of the `lengths`."""
+    return haystacks.withColumn(PIECES, _substrings(haystack, lengths))
+
+
+def _substrings(haystack: str, lengths: Sequence[int]) -> Column:
+    starts = F.sequence(F.lit(1), F.length(haystack))
+
+    def pieces(size: int) -> Column:
+        whole = F.slice(starts, 1, F.greatest(F.length(haystack) - size + 1, F.lit(0)))
+        return F.transform(whole, lambda start: F.substring(haystack, start, size))
+
+    return F.array_distinct(F.concat(*map(pieces, lengths)))
+
+
 def substring_join(
     needles: DataFrame, haystacks: DataFrame, keys: Sequence[str], needle: str, haystack: str, lengths: Sequence[int]
 ) -> DataFrame:
@@ -29,16 +45,12 @@ def substring_join(
 
     Each haystack is cut into its substrings of the given `lengths`, the least of which no needle may undercut. A
     needle meets the substrings that equal its longest such beginning, and is then checked in full. So this is an
-    exact equi-join whose input grows linearly with the haystacks' length.
+    exact equi-join whose input grows linearly with the haystacks' length. Haystacks that are searched again and
+    again can be stored `with_pieces` of these lengths, and are then not cut anew.
     """
-    starts = F.sequence(F.lit(1), F.length(haystack))
-
-    def pieces(size: int) -> Column:
-        whole = F.slice(starts, 1, F.greatest(F.length(haystack) - size + 1, F.lit(0)))
-        return F.transform(whole, lambda start: F.substring(haystack, start, size))
-
+    pieces = F.col(PIECES) if PIECES in haystacks.columns else _substrings(haystack, lengths)
     usable = F.array_max(F.array(*(F.when(F.length(needle) >= size, size) for size in lengths)))
-    cut = haystacks.withColumn("_piece", F.explode(F.array_distinct(F.concat(*map(pieces, lengths)))))
+    cut = haystacks.withColumn("_piece", F.explode(pieces)).drop(PIECES)
     begun = needles.withColumn("_piece", F.substring(needle, 1, usable))
     pairs = join_on(never_broadcast(cut), begun, [*keys, "_piece"])
     return pairs.where(F.contains(haystack, needle)).drop("_piece")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.text import MIN_KEYWORD_LENGTH, lower_case
 from shelfmark.operators.graphs import transitive_closure
-from shelfmark.operators.joins import never_broadcast, substring_join
+from shelfmark.operators.joins import never_broadcast, substring_join, with_pieces
 
 # The suffixes of the files that can take a fix, and the keywords that speak for each.
 SUFFIX_KEYWORDS = {".py": ("python", "code"), ".sql": ("sql", "query")}
@@ -44,6 +44,11 @@ def with_hint_points(candidates: DataFrame, hints: DataFrame) -> DataFrame:
     return candidates.join(never_broadcast(named), ["repo_id", "lower_name"], "left").fillna({"hint_points": 0})
 
 
+def with_name_pieces(candidates: DataFrame) -> DataFrame:
+    """The candidates with their names cut up for `keyword_matches`, to be stored and searched many times."""
+    return with_pieces(candidates, "lower_name", INDEXED_LENGTHS)
+
+
 def keyword_matches(vocabulary: DataFrame, candidates: DataFrame) -> DataFrame:
     """Pair each ``repo_id`` and ``keyword`` with that repository's candidates whose name contains it."""
     return substring_join(vocabulary, candidates, ["repo_id"], "keyword", "lower_name", INDEXED_LENGTHS)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import indices, labels_where, or_empty, sorted_list
-from shelfmark.operators.joins import join_on, never_broadcast
+from shelfmark.operators.joins import PIECES, join_on, never_broadcast
 from shelfmark.plans.triage.files import SUFFIX_KEYWORDS, keyword_matches
 from shelfmark.sources.scratch import materialize
 
@@ -31,7 +31,8 @@ GROUP = ("repo_id", "suffix", "hint_points", "subset")
 def name_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
     """``source_file_id``, ``repo_id`` and each ``keyword`` of that repository's tickets that is in the file's name."""
     vocabulary = tickets.select("repo_id", F.explode("keywords").alias("keyword")).distinct()
-    return keyword_matches(vocabulary, candidates.select("source_file_id", "repo_id", "lower_name")).drop("lower_name")
+    names = candidates.select("source_file_id", "repo_id", "lower_name", *{PIECES}.intersection(candidates.columns))
+    return keyword_matches(vocabulary, names).drop("lower_name")
 
 
 def with_holders(terms: DataFrame) -> DataFrame:

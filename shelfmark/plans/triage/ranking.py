@@ -48,7 +48,7 @@ def relevance_scores(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
 def name_index(tickets: DataFrame, candidates: DataFrame, **limits: int) -> index.FileIndex:
     """The candidates by the tickets' keywords in their names. `limits` are those of `FileIndex`."""
     files = candidates.select(*index.FILE_COLUMNS)
-    return index.FileIndex(files, index.with_holders(index.name_terms(tickets, files)), **limits)
+    return index.FileIndex(files, index.with_holders(index.name_terms(tickets, candidates)), **limits)
 
 
 def encounters(tickets: DataFrame, names: index.FileIndex) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.plans.triage.backlog import prepare_candidates, triage_against
+from shelfmark.plans.triage.files import with_name_pieces
 from shelfmark.sources.scratch import StandingTable, scratch_scope
 from shelfmark.sources.stored import StoredTable
 from shelfmark.sources.tables import read_tables
@@ -25,11 +26,12 @@ def triage_arrivals(
 ) -> StreamingQuery:
     """Append one triaged row per arriving ticket. The files and hints of `source` are read once, at the start.
 
-    A batch reads and indexes only the files of its own tickets' repositories.
+    Their names are cut up for the search then too. A batch reads only the files of its own tickets' repositories.
     """
     spark = issues.sparkSession
     table = triage_table(spark, target)
-    candidates = StandingTable(prepare_candidates(*read_tables(spark, source, "source_files", "repo_hints")), "repo_id")
+    files = prepare_candidates(*read_tables(spark, source, "source_files", "repo_hints"))
+    candidates = StandingTable(with_name_pieces(files), "repo_id")
 
     @scratch_scope()
     def append(batch: DataFrame, label: str) -> None:
