@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import indices, or_empty, runs
 from shelfmark.llm.corpus import row_key, whole_text
+from shelfmark.llm.key_table import KeyTable
 from shelfmark.operators.joins import lookup_table
 from shelfmark.sources.scratch import materialize
 
@@ -55,8 +56,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows of `docs` in which no window of the benchmark occurs. See `benchmark_overlap`."""
-    hit = lookup_table(_occurrences(docs, benchmark, window_words, gram_words).select("key").distinct(), 64)
-    return docs.join(hit, row_key() == hit["key"], "left_anti")
+    hit = _occurrences(docs, benchmark, window_words, gram_words).select("key").distinct()
+    return KeyTable(hit, "key", 64).exclude(docs, row_key())
 
 
 def winnow(texts: DataFrame, length: int, gram_words: int, further_words: int = 0) -> DataFrame:
@@ -81,10 +82,11 @@ def winnow(texts: DataFrame, length: int, gram_words: int, further_words: int =
     return windows.where(changes).withColumns({"fingerprint": least, "context": context}).drop("words", "hashes")
 
 
-def _extend(hits: DataFrame, lengths: list[int]) -> DataFrame:
-    """The windows of these `lengths` around each fingerprint, as ``start``, ``length`` and ``passage``."""
+def _extend(hits: DataFrame, lengths: list[int], gram_words: int) -> DataFrame:
+    """The windows of these `lengths` that can have chosen each fingerprint: ``start``, ``length`` and ``passage``."""
     sized = hits.withColumn("length", F.explode(F.lit(lengths)))
-    shifted = sized.withColumn("shift", F.explode(indices(F.size("context") - F.col("length") + 1)))
+    n_starts = F.least(F.size("context") - F.col("length"), F.lit(max(min(lengths) - gram_words, 0))) + 1
+    shifted = sized.withColumn("shift", F.explode(indices(n_starts)))
     passage = F.concat_ws(" ", F.slice("context", F.col("shift") + 1, F.col("length")))
     return shifted.withColumns({"start": F.col("start") + F.col("shift"), "passage": passage})
 
@@ -101,8 +103,8 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_
         """A window is sought by its beginning of the shortest length."""
         shortest, longest = min(lengths), max(lengths)
         beginnings = windows.where(F.size("words").isin(lengths)).select(F.slice("words", 1, shortest).alias("words"))
-        tested = lookup_table(winnow(beginnings, shortest, gram_words).select("fingerprint").distinct(), 32)
-        return _extend(winnow(texts, shortest, gram_words, longest - shortest).join(tested, "fingerprint"), lengths)
+        tested = KeyTable(winnow(beginnings, shortest, gram_words).select("fingerprint").distinct(), "fingerprint", 32)
+        return _extend(tested.join(winnow(texts, shortest, gram_words, longest - shortest)), lengths, gram_words)
 
     # Items that are shorter than a window need denser fingerprints, so they get a pass of their own.
     found = candidates([window_words])

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import indices, let, or_empty
 from shelfmark.llm.corpus import row_key, whole_text
+from shelfmark.llm.key_table import KeyTable
 from shelfmark.llm.mentions import FIXED_KINDS, mentions
-from shelfmark.operators.joins import join_on, lookup_table
+from shelfmark.operators.joins import join_on
 from shelfmark.sources.scratch import materialize
 
 LEARNED = "learned"
@@ -96,13 +97,14 @@ class PersonalData:
         filled = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("uses").alias("uses"))
         filled = filled.where(F.col("instances") >= self._bootstrap.min_support)
         filled = materialize(filled.withColumn("phrase_hash", F.xxhash64(F.split("pattern.phrase", " "))))
-        wanted = lookup_table(filled.select("phrase_hash").distinct(), 32)
+        wanted = KeyTable(filled.select("phrase_hash").distinct(), "phrase_hash", 32)
 
         texts = self._docs.select(_words(whole_text()).alias("words"))
         places = texts.select("words", F.explode(indices(F.size("words"))).alias("at"))
         word, following = F.col("words")[F.col("at")], F.get("words", F.col("at") + 1)
         phrases = F.array(F.xxhash64(word), F.when(following.isNotNull(), F.xxhash64(word, following)))
-        occurring = places.select(F.explode(phrases).alias("phrase_hash")).join(wanted, "phrase_hash")
+        # Counting comes before the exact join, so the commonest word leaves each task as one row.
+        occurring = wanted.sift(places.select(F.explode(phrases).alias("phrase_hash")))
         counted = filled.join(occurring.groupBy("phrase_hash").count(), "phrase_hash")
         rated = counted.select("pattern", F.least(F.col("uses") / F.col("count"), F.lit(1.0)).alias("specificity"))
         return materialize(rated.where(F.col("specificity") >= self._bootstrap.min_confidence))

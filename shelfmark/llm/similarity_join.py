@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_texts, valid_text
 from shelfmark.llm.corpus import row_key
+from shelfmark.llm.key_table import KeyTable
 from shelfmark.llm.lsh_forest import DIGIT, SIGNATURE, Forest
 from shelfmark.operators.graphs import connected_components
 from shelfmark.operators.joins import join_on, lookup_table
@@ -72,12 +73,11 @@ class SimilarityJoin:
         """
         linked = self._classified().where("n_links > 0").groupBy("key", F.expr("key = class_key AS leads")).count()
         contested = materialize(linked.where("NOT leads OR count > 1"))
-        keys = lookup_table(contested.select("key"), 64)
-        kept = self._docs.join(keys, row_key() == keys["key"], "left_anti")
+        kept = KeyTable(contested.select("key"), "key", 64).exclude(self._docs, row_key())
         if (repeated := contested.where("leads").select("key")).isEmpty():
             return kept
         rows = self._docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-        once = rows.join(lookup_table(repeated, 64), "key").groupBy("key")
+        once = KeyTable(repeated, "key", 64).join(rows).groupBy("key")
         return kept.union(once.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
     def _classified(self) -> DataFrame:
@@ -123,8 +123,8 @@ class SimilarityJoin:
         visits = entries.join(present, "node").select("set_id", "block", "other").distinct()
 
         wanted = self._sets.join(placed, "set_id", "left_semi")
-        keys = lookup_table(wanted.select("key", "set_id"), 96)
-        texts = self._docs.select(row_key().alias("key"), valid_text("text").alias("text")).join(keys, "key")
+        keys = KeyTable(wanted.select("key", "set_id"), "key", 96)
+        texts = keys.join(self._docs.select(row_key().alias("key"), valid_text("text").alias("text")))
         payload = texts.dropDuplicates(["set_id"]).join(wanted.select("set_id", "copies", "labels"), "set_id")
         return payload.join(visits, "set_id").selectExpr(
             "least(block, other) AS low", "greatest(block, other) AS high",

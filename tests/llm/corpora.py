@@ -17,7 +17,7 @@ SYLLABLES = {
 CLASHING_NAMES = """
     key row rest words hashes start length fingerprint context lines filled covered firsts first digest labels label
     draw signature set_id node block score predicted counts ids decoded spans mentions secrets kept n_words
-    n_tokens n_removed removed count lang_pred before
+    n_tokens n_removed removed count lang_pred before page bits word mask
 """.split()
 
 ODD_ROWS = [

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfmark.llm import queries
 from shelfmark.llm.chunks import tokenizer_file
+from shelfmark.operators import joins
 from shelfmark.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, in_order, junk, labels, prose
 from tests.llm.test_bpe import by_library
@@ -147,7 +148,9 @@ def test_token_digests(spark, sample_tables, texts, library):
     assert in_order(queries.token_digests(spark, sample_tables)) == in_order(expected)
 
 
-def test_every_decision_of_the_pipeline_reaches_the_tokens(spark, planted, library):
+@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "sorted"])
+def test_every_decision_of_the_pipeline_reaches_the_tokens(spark, planted, library, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     result = corpus_pipeline.run(spark, planted).where("doc_id BETWEEN 0 AND 8999").drop("ids")
     survivors = [(at, prose(at, 90)) for at in range(40)] + [(102, prose(102, 48))]
     assert in_order(result) == in_order([token_row(library, *row) for row in survivors])
