@@ -17,11 +17,12 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import cycle, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,10 @@ MOST_WRITE_TASKS = 100_000
 # Three numbers are broadcast per split of the input files. At Spark's default size, this many splits hold 256 TB.
 MOST_SPLITS = 2_000_000
 
+# The word that `BYTE_LEVEL_WORDS` makes of a long run of white space, which could overflow the stack of ``tiktoken``.
+LONG_GAP_CHARS = 1000
+LONG_GAP = regex.compile(rf"(?<!\s)(\s{{{LONG_GAP_CHARS},}})(?!\S)")
+
 
 class RankTokenizer(ChunkedTokenizer):
     """A byte-level vocabulary in the ``.tiktoken`` format. The first id that it leaves free ends a text."""
@@ -58,6 +63,9 @@ class RankTokenizer(ChunkedTokenizer):
 
     def encode_chunk(self, chunk: str) -> bytes:
         """The ids of a stretch of text, packed. No text turns into a special token."""
+        if len(chunk) >= LONG_GAP_CHARS:
+            parts = zip(cycle([self.encoding, self._for_single_words]), LONG_GAP.split(chunk))
+            return b"".join(pack_ids(encoding.encode_ordinary(part)) for encoding, part in parts)
         encoding = self._for_single_words if chunk.removeprefix(" ").isalpha() else self.encoding
         return pack_ids(encoding.encode_ordinary(chunk))
 
@@ -69,7 +77,7 @@ class RankTokenizer(ChunkedTokenizer):
     @cached_property
     def _for_single_words(self) -> tiktoken.Encoding:
         """The same without splitting into words, which would be a third of the cost."""
-        return tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
 
 
 @dataclass(frozen=True)

@@ -54,6 +54,21 @@ def test_the_permutation_is_a_bijection_that_can_be_undone(size):
     assert list(permutation.backward(permutation.forward(numbers))) == list(numbers)
 
 
+@pytest.mark.parametrize("gap", [" ", "\n", "\r\n", "\t\u00a0\u2003\x85 ", "\x1c"])
+def test_long_gaps_get_the_ids_of_the_undivided_text(tokenizer, gap):
+    lengths = range(training_order.LONG_GAP_CHARS - 2, training_order.LONG_GAP_CHARS + 3)
+    texts = [(gap * n).join([edge, word, edge]) for n in lengths for edge in ("", "a") for word in ("b", "'s", "?")]
+    (ids,) = tokenizer.encode(pa.array(texts))
+    assert ids.to_pylist() == [tokenizer.encoding.encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_a_gap_of_over_a_million_characters_comes_back_whole(tokenizer, gap):
+    text = f"before{gap * 1_100_000}after"
+    (ids,) = tokenizer.encode(pa.array([text]))
+    assert tokenizer.encoding.decode(ids[0].as_py()) == text
+
+
 def test_the_permutation_scatters_neighbours_and_follows_its_key():
     numbers = np.arange(10_000)
     one, other = (FeistelPermutation(10**12, key).forward(numbers) for key in ("epoch-0", "epoch-1"))
