@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrays import indices, or_empty, runs
 from shelfmark.llm.corpus import row_key, whole_text
 from shelfmark.llm.key_table import KeyTable
-from shelfmark.operators.joins import lookup_table
+from shelfmark.operators.joins import join_on, lookup_table
 from shelfmark.sources.scratch import materialize
 
 # A run of ASCII letters, digits and characters beyond ASCII.
@@ -43,7 +43,7 @@ def benchmark_overlap(
     )
     sized = docs.select(row_key().alias("key"), F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words"))
     spans = or_empty("spans")
-    return sized.join(found, "key", "left").select(
+    return join_on(sized, found, ["key"], "left").select(
         "key.doc_id",
         "n_words",
         F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_hit"),

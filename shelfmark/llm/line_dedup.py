@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import indices, let, or_empty, runs
 from shelfmark.llm.corpus import row_key
+from shelfmark.operators.joins import join_on
 
 WINDOW_LINES = 3
 
@@ -29,7 +30,7 @@ def dedup_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
     firsts = firsts.groupBy("key").agg(F.collect_list("first").alias("firsts"))
 
     # The row travels as one struct, so that none of its columns can clash with the working ones.
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(firsts, "key", "left")
+    rows = join_on(docs.select(row_key().alias("key"), F.struct("*").alias("row")), firsts, ["key"], "left")
     text = F.col("row.text")
     result = let(_lines(text), lambda lines: _without_later_windows(text, lines, or_empty("firsts"), window_lines))
     # Spark copies a projection's expressions into any later filter on them, but leaves a generator in place.

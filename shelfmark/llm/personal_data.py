@@ -66,7 +66,7 @@ class PersonalData:
         seeds = F.transform(F.filter("mentions", lambda found: found.kind != LEARNED), lambda found: _span(found))
         ordered = F.sort_array(F.concat(seeds, or_empty("learned")))
         spans = F.transform(ordered, lambda ranked: ranked.span)
-        return self._rows.join(learned, "key", "left").select("key.doc_id", spans.alias("spans"))
+        return join_on(self._rows, learned, ["key"], "left").select("key.doc_id", spans.alias("spans"))
 
     def _score_graph(self) -> DataFrame:
         """The trusted patterns. Each keeps the confidence that it won trust with, so its own finds cannot raise it."""
