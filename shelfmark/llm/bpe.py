@@ -87,15 +87,16 @@ class BytePairCodec(ChunkedTokenizer):
         """Merge neighbouring symbols, the pair of lowest rank first and of those the leftmost, in O(n log n).
 
         The symbols form a doubly linked list. A queue entry that an earlier merge has made stale is skipped when its
-        turn comes. One `NO_SYMBOL` stands both after the last symbol and, as place -1, before the first.
+        turn comes. One `NO_SYMBOL` stands both after the last symbol and, as place -1, before the first. An entry
+        holds rank and place in one integer, which is smaller and quicker to compare than a pair.
         """
-        rank_of, merges = self._ranks.get, self._merges
-        queue = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        rank_of, merges, size = self._ranks.get, self._merges, len(symbols)
+        queue = [rank * size + at for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
         heapify(queue)
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        before, after = list(range(-1, size)), list(range(1, size + 1))
         symbols = [*symbols, NO_SYMBOL]
         while queue:
-            rank, left = heappop(queue)
+            rank, left = divmod(heappop(queue), size)
             first, second, merged = merges[rank]
             if symbols[left] != first or symbols[right := after[left]] != second:
                 continue
@@ -103,9 +104,9 @@ class BytePairCodec(ChunkedTokenizer):
             preceding, following = before[left], after[right]
             after[left], before[following] = following, left
             if (rank := rank_of((symbols[preceding], merged))) is not None:
-                heappush(queue, (rank, preceding))
+                heappush(queue, rank * size + preceding)
             if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, left))
+                heappush(queue, rank * size + left)
         return [symbol for symbol in symbols if symbol != NO_SYMBOL]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
