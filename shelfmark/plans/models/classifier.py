@@ -1,5 +1,6 @@
 """A logistic regression over named columns, returned as a plain column expression."""
 
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -12,8 +13,16 @@ from shelfmark.plans.models.features import training_set, weighted_sum
 
 def fit_chance(examples: DataFrame, label: str, features: Sequence[str], **params: Any) -> Column:
     """The fitted chance of the boolean `label`, from finite `features`. Without both outcomes it is the base rate."""
+    weights, intercept = fit_log_odds(examples, label, features, **params)
+    return 1 / (1 + F.exp(-weighted_sum(features, weights.values()) - intercept))
+
+
+def fit_log_odds(
+    examples: DataFrame, label: str, features: Sequence[str], **params: Any
+) -> tuple[dict[str, float], float]:
+    """The weight of each feature and the intercept behind `fit_chance`."""
     positives, total = examples.agg(F.count_if(label), F.count(label)).first()
     if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
+        return dict.fromkeys(features, 0.0), math.log((positives + 1) / (total - positives + 1))
     model = LogisticRegression(maxIter=50, tol=1e-4, **params).fit(training_set(examples, label, features))
-    return 1 / (1 + F.exp(-weighted_sum(features, model.coefficients) - model.intercept))
+    return dict(zip(features, map(float, model.coefficients), strict=True)), model.intercept

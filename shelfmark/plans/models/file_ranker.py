@@ -1,16 +1,26 @@
-"""Which file a ticket needs, learned from past fixes."""
+"""Which file a ticket needs, learned from past fixes.
 
+The search finds the same file as scoring every candidate would. It rests on *terms*: a keyword with its place, which is
+a file's name, its text or both. A term adds the same points, never negative, to each file of a repository that has it.
+
+- A file that shares a rare term with the ticket is scored.
+- One that shares only combined terms, or none, cannot beat the leader of that group of the index, which is scored.
+- Any other shares a left-over term, and is scored unless a bound shows that it falls short of the best of those.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.formats import utc_day
 from shelfmark.functions.text import keywords
 from shelfmark.operators.columns import union_batches
 from shelfmark.operators.joins import join_on, never_broadcast
-from shelfmark.plans.models.classifier import fit_chance
+from shelfmark.plans.models.classifier import fit_log_odds
+from shelfmark.plans.models.features import weighted_sum
 from shelfmark.plans.triage import index
 from shelfmark.plans.triage.backlog import stored_tickets
 from shelfmark.plans.triage.files import candidate_files, with_hint_points
@@ -20,6 +30,7 @@ WEIGHTS = ("name_words", "name_rarity", "text_rarity", "text_surprise")
 FEATURES = (*WEIGHTS, "hint_points", "suffix_points", "fix_share")
 
 _PAIR = ["issue_id", "source_file_id"]
+_WORD = ["repo_id", "keyword"]
 
 
 def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff: date) -> DataFrame:
@@ -28,41 +39,134 @@ def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff:
     Beyond the keyword rule's points, the model weighs how rare the words are that a ticket shares with a file's name
     and with its text, and the file's share of the repository's past fixes. No weight may be negative.
     """
-    pairs = materialize(ticket_file_pairs(issues, files, hints, cutoff))
+    search = FileSearch(issues, files, hints, cutoff)
+    pairs = materialize(search.describe(search.shortlist()))
     not_negative = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
-    examples = pairs.where("NOT is_new")
-    chance = fit_chance(examples, "fixed", FEATURES, regParam=1e-4, lowerBoundsOnCoefficients=not_negative)
-    scored = pairs.where("is_new").withColumn("chance", chance)
-    best = "max_by(source_file_id, struct(chance, name_words + hint_points + suffix_points, -source_file_id))"
-    return scored.groupBy("issue_id").agg(F.expr(f"{best} AS source_file_id"), F.max("chance").alias("score"))
+    weights, intercept = fit_log_odds(
+        pairs.where("NOT is_new"), "fixed", FEATURES, regParam=1e-4, lowerBoundsOnCoefficients=not_negative
+    )
+    listed = pairs.where("is_new")
+    contenders = listed.unionByName(search.describe(search.challengers(listed, weights)))
+    scored = contenders.withColumn("points", _points(weights, *FEATURES))
+    best = "max_by(source_file_id, struct(points, name_words + hint_points + suffix_points, -source_file_id))"
+    chance = 1 / (1 + F.exp(-F.max("points") - intercept))
+    return scored.groupBy("issue_id").agg(F.expr(f"{best} AS source_file_id"), chance.alias("score"))
 
 
 def ticket_file_pairs(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff: date) -> DataFrame:
-    """Each ticket's shortlisted files with the `FEATURES`, ``is_new`` and the label ``fixed``.
-
-    The features sum over every word that the two share, however common. A past ticket's fixed file is always listed.
-    """
-    tickets = stored_tickets(issues.withColumn("is_new", utc_day("created_at") >= cutoff), "is_new", "fixed_file_id")
-    candidates = with_hint_points(candidate_files(files), hints)
-    labels = candidate_files(files).selectExpr("source_file_id AS fixed_file_id", "repo_id")
-    past = tickets.where("NOT is_new").join(labels, ["fixed_file_id", "repo_id"], "left_semi")
-    asked = materialize(past.unionByName(tickets.where("is_new").withColumn("fixed_file_id", F.lit(None))))
-    fixed = asked.selectExpr("issue_id", "fixed_file_id AS source_file_id").dropna()
-
-    fixes = fixed.groupBy("source_file_id").agg(F.count("*").alias("fixes"))
-    terms = _weighted_terms(tickets, candidate_files(files))
-    counted = candidates.select(*index.FILE_COLUMNS).join(fixes, "source_file_id", "left").fillna({"fixes": 0})
-    found = index.FileIndex(counted, terms)
-    pairs = materialize(_shortlist(asked, found).unionByName(fixed).distinct()).join(asked.drop("repo_id"), "issue_id")
-
-    words = pairs.select(*_PAIR, F.explode("keywords").alias("keyword")).join(terms, ["source_file_id", "keyword"])
-    shared = words.groupBy(*_PAIR).agg(*(F.round(F.sum(name), 9).alias(name) for name in WEIGHTS))
-    described = _with_fix_share(pairs.join(shared, _PAIR, "left").fillna(0, list(WEIGHTS)), found.files)
-    return described.withColumn("suffix_points", index.suffix_points()).select(*_PAIR, "is_new", "fixed", *FEATURES)
+    """The described shortlist: a past ticket's training examples, and the files where a new one's search starts."""
+    search = FileSearch(issues, files, hints, cutoff)
+    return search.describe(search.shortlist())
+
+
+class FileSearch:
+    """The `tickets` to learn from or to answer, and the candidate `files` indexed by their terms."""
+
+    def __init__(self, issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff: date):
+        issues = issues.withColumn("is_new", utc_day("created_at") >= cutoff)
+        tickets = stored_tickets(issues, "is_new", "fixed_file_id")
+        candidates = with_hint_points(candidate_files(files), hints)
+        labels = candidate_files(files).selectExpr("source_file_id AS fixed_file_id", "repo_id")
+        past = tickets.where("NOT is_new").join(labels, ["fixed_file_id", "repo_id"], "left_semi")
+        self.tickets = materialize(past.unionByName(tickets.where("is_new").withColumn("fixed_file_id", F.lit(None))))
+        self._fixed = self.tickets.selectExpr("issue_id", "fixed_file_id AS source_file_id").dropna()
+
+        fixes = self._fixed.groupBy("source_file_id").agg(F.count("*").alias("fixes"))
+        self._terms = _weighted_terms(tickets, candidate_files(files))
+        counted = candidates.select(*index.FILE_COLUMNS).join(fixes, "source_file_id", "left").fillna({"fixes": 0})
+        by_place = self._terms.selectExpr("source_file_id", "term AS keyword", "term_holders AS holders")
+        self._index = index.FileIndex(counted, by_place)
+        totals = self._index.files.groupBy("repo_id").agg(F.expr("sum(fixes + 1) AS all_fixes"))
+        self.files = join_on(self._index.files, totals, ["repo_id"])
+
+    def shortlist(self) -> DataFrame:
+        """The likely pairs of ticket and file under any weights. A past ticket's fixed file is always listed."""
+        return _shortlist(_by_terms(self.tickets), self._index).unionByName(self._fixed)
+
+    def describe(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once, with the `FEATURES`, ``is_new`` and the label ``fixed``.
+
+        The features sum over every word that the two share, however common. A ticket's own fix is left out of them.
+        """
+        pairs = materialize(pairs.distinct()).join(self.tickets.drop("repo_id"), "issue_id")
+        words = pairs.select(*_PAIR, F.explode("keywords").alias("keyword"))
+        words = words.join(self._terms, ["source_file_id", "keyword"])
+        shared = words.groupBy(*_PAIR).agg(*(F.round(F.sum(name), 9).alias(name) for name in WEIGHTS))
+        return (
+            pairs.join(shared, _PAIR, "left")
+            .fillna(0, list(WEIGHTS))
+            .join(self.files, "source_file_id")
+            .withColumn("fixed", F.expr("source_file_id <=> fixed_file_id"))
+            .withColumns({"fix_share": _fix_share("fixes - int(fixed)"), "suffix_points": index.suffix_points()})
+            .select(*_PAIR, "is_new", "fixed", *FEATURES)
+        )
+
+    def challengers(self, listed: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+        """The further pairs whose file may win against a ticket's best among the described pairs `listed`."""
+        # The features are rounded, so a bound gets some slack. That only lets more files be scored.
+        needed = F.max(_points(weights, *FEATURES)) - 1e-8 * (1 + sum(weights.values()))
+        tickets = self.tickets.join(listed.groupBy("issue_id").agg(needed.alias("needed")), "issue_id")
+        pairs = self._within_reach(tickets, weights)
+        if not weights["fix_share"]:
+            # Past fixes count for nothing, so a group's best file is its first and not its most often fixed.
+            firsts = self._index.meet_groups(_by_terms(self.tickets.where("is_new")), F.col("source_file_id"))
+            pairs = pairs.unionByName(firsts.select(*_PAIR))
+        return pairs.join(listed, _PAIR, "left_anti")
+
+    def _within_reach(self, tickets: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+        """The pairs in which a file with left-over terms may get the ticket's ``needed`` points from common terms.
+
+        Both sides order their words rarest first. Beyond the first word that they share, a pair can gain no more than
+        the later words of either side are worth. That bound is tried on each term's files as a group, then on each
+        member of the groups that pass.
+        """
+        wordy = self.files.where("size(left_over) > 0").withColumn("fix_share", _fix_share("fixes"))
+        common = self._terms.where(F.col("term_holders") > index.RARE_LIMIT)
+        telling = common.withColumn("points", _points(weights, *WEIGHTS)).where("points > 0 OR name_words > 0")
+        group = [*_WORD, "term", "suffix", "hint_points"]
+        sure = (F.col("points") + _points(weights, "hint_points", "fix_share")).alias("sure")
+        members = materialize(
+            telling.join(wordy.drop("repo_id"), "source_file_id").select(
+                *group, "source_file_id", "holders", "points", sure, _later_points("source_file_id").alias("file_rest")
+            )
+        )
+        groups = members.groupBy(*group).agg(*(F.max(name).alias(name) for name in ("sure", "file_rest")))
+        worth = members.groupBy(*_WORD, "holders").agg(F.max("points").alias("points"))
+
+        words = tickets.withColumn("wanted", index.wanted_suffixes())
+        words = words.select("issue_id", "repo_id", "needed", "wanted", F.explode("keywords").alias("keyword"))
+        words = never_broadcast(words).join(worth, _WORD).withColumn("ticket_rest", _later_points("issue_id"))
+        for_suffix = weights["suffix_points"] * F.expr("int(array_contains(wanted, suffix))")
+        may_win = F.col("sure") + for_suffix + F.least("file_rest", "ticket_rest") >= F.col("needed")
+        passed = join_on(never_broadcast(words), groups, _WORD).where(may_win)
+        passed = passed.select(*group, "issue_id", "needed", "wanted", "ticket_rest")
+        return never_broadcast(passed).join(members, group).where(may_win).select(*_PAIR)
+
+
+def _points(weights: Mapping[str, float], *features: str) -> Column:
+    """What the named features add to the log odds."""
+    return weighted_sum(features, (weights[name] for name in features))
+
+
+def _later_points(owner: str) -> Column:
+    """The sum of ``points`` over the words of the same `owner` that follow the row's, rarest first."""
+    commonest_first = Window.partitionBy(owner).orderBy(F.desc("holders"), F.desc("keyword"))
+    return F.zeroifnull(F.sum("points").over(commonest_first.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _fix_share(fixes: str) -> Column:
+    """The log of a file's smoothed share of its repository's past fixes."""
+    return F.expr(f"ln(({fixes} + 1) / all_fixes)")
+
+
+def _by_terms(tickets: DataFrame) -> DataFrame:
+    """The tickets with each of their ``keywords`` replaced by its three terms."""
+    terms = "transform(keywords, word -> array(word || ':name', word || ':text', word || ':both'))"
+    return tickets.withColumn("keywords", F.flatten(F.expr(terms)))
 
 
 def _shortlist(tickets: DataFrame, found: index.FileIndex) -> DataFrame:
-    """Every file with a rare word of the ticket, and the most often fixed file for each common word and combination."""
+    """Every file with a rare term of the ticket, and the most often fixed file for each common term and combination."""
     most_fixed = F.expr("struct(-fixes, source_file_id)")
     left_over = found.files.withColumn("keyword", F.explode("left_over")).groupBy("repo_id", "keyword")
     leaders = left_over.agg(F.min_by("source_file_id", most_fixed).alias("source_file_id"))
@@ -75,7 +179,7 @@ def _shortlist(tickets: DataFrame, found: index.FileIndex) -> DataFrame:
 
 
 def _weighted_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The tickets' keywords in each file's name or text, with their ``holders`` and `WEIGHTS`."""
+    """The tickets' keywords in each file's name or text, with their ``term``, the holders of both, and `WEIGHTS`."""
     vocabulary = tickets.select(F.explode("keywords").alias("keyword")).distinct()
     texts = candidates.select("source_file_id", "repo_id", F.explode(keywords("source_text")).alias("keyword"))
     places = [
@@ -94,18 +198,12 @@ def _weighted_terms(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
     sizes = candidates.groupBy("repo_id").agg(F.count("*").alias("repo_files"))
     counts = join_on(join_on(counts, everywhere, ["keyword"]), sizes, ["repo_id"])
     weighted = join_on(terms, counts, ["repo_id", "keyword"]).selectExpr(
-        "source_file_id", "keyword", "holders",
+        "source_file_id", "repo_id", "keyword", "holders",
+        "keyword || if(in_text = 0, ':name', if(in_name = 0, ':text', ':both')) AS term",
+        "if(in_text = 0, holders - texts, if(in_name = 0, holders - names, names + texts - holders)) AS term_holders",
         "in_name AS name_words",
         "in_name / greatest(names, 1) AS name_rarity",
         "in_text * rarity * rarity / greatest(texts, 1) AS text_rarity",
         "in_text * rarity * rarity * ln(repo_files / holders) AS text_surprise",
     )
     return never_broadcast(materialize(weighted))
-
-
-def _with_fix_share(pairs: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the file's kind, the label ``fixed`` and the file's share of past fixes, leaving out the ticket's own."""
-    totals = files.groupBy("repo_id").agg(F.expr("sum(fixes + 1) AS all_fixes"))
-    history = join_on(files, totals, ["repo_id"])
-    labelled = pairs.join(history, "source_file_id").withColumn("fixed", F.expr("source_file_id <=> fixed_file_id"))
-    return labelled.withColumn("fix_share", F.expr("ln((fixes - int(fixed) + 1) / all_fixes)"))
