@@ -4,6 +4,7 @@ A name, a placeholder or a value that the surrounding code spells out costs few
 code and the corpus's identifiers. A real secret is random and costs as much as its alphabet allows.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -36,6 +37,30 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{12,}=*"
 SURROUNDING_CHARS = 512
 MIN_NOVELTY = 0.85
 
+# A sensitive word with the rest of its name and any padding, none of which uses up the reach.
+SENSITIVE_NAME = re.compile(rf"""{SENSITIVE_WORD}[\w.-]*+["']?[ \t]*+""", re.ASCII)
+# A value follows an assignment, or begins at an opening quote.
+VALUE_START = re.compile(r"""(?P<assigned>:=|=>|=+|:(?!//))|(?<![\w\\])(?=["'`])""")
+QUOTED_VALUE = re.compile(
+    r"""[ \t]*+[bfru]{0,2}(?P<quote>"{3}|'{3}|["'`])(?P<value>(?:\\.|(?!(?P=quote)).)*+)(?P=quote)"""
+)
+# Without quotes it ends at white space, or at the next field of a query or connection string.
+BARE_VALUE = re.compile(r"[ \t]*+(?P<value>(?:(?![;&,][A-Za-z_]{3,}+=)\S)++)")
+# Unquoted plain words around a bracket are a call or a subscript, not a value.
+CODE_EXPRESSION = re.compile(r"""(?=.*?[()\[\]])(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?[_.,:()\[\]"'])++""")
+URL_PASSWORD = re.compile(r"://[\w.-]*+:(?P<value>[^\s/]+)@")
+# An assignment that ends its line, but for a sign of continuation, and the next line that is not blank.
+CARRIED_LINE = re.compile(
+    rf"(?:.{{0,{CONTEXT_REACH}}}[:=])[ \t]*+(?:[|>][+-]?|[\\(\[]|[\"']{{3}})?[ \t\r]*+\n\s*+(?:- +)?(.+)"
+)
+KEY_BLOCK = re.compile(
+    r"(?s)-----BEGIN (?![A-Z0-9 ]*PUBLIC)[A-Z0-9 ]*KEY(?: BLOCK)?-----\s*+(.*?)(?=(-----END)|-----|\Z)"
+)
+
+# No short value compresses, so one that is shorter than a candidate must also mix three of these classes.
+SHORT_VALUE_LENGTHS = range(6, 12)
+CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s./-]")
+
 # Names of several plain words, which a random string is not, so that a much-copied secret cannot enter the dictionary.
 IDENTIFIER = r"(?<!\w)(?:[A-Za-z][a-z]++(?:_[a-z]{2,}+|[A-Z][a-z]{2,}+)++|[A-Z]{2,}+(?:_[A-Z]{2,}+)++)(?!\w)"
 LONGEST_IDENTIFIER = 48
@@ -103,16 +128,19 @@ class SecretScanner:
         self._min_novelty = min_novelty
 
     def scan(self, text: str) -> list[Span]:
-        """All spans of a text, in order."""
+        """All spans of a text, in order. The parts of a value are measured unless it is novel as a whole."""
         spans = [
             Span(kind, *match.span())
             for kind, (pattern, group, length) in FIXED_KINDS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= length
         ]
-        for start, end in _sensitive_strings(text):
-            if (novelty := self.novelty(text, start, end)) >= self._min_novelty:
+        candidates = {*_sensitive_strings(text), *_sensitive_values(text), *_key_bodies(text)}
+        reported = 0
+        for start, end in sorted(candidates, key=lambda span: (span[0], -span[1])):
+            if end > reported and (novelty := self.novelty(text, start, end)) >= self._min_novelty:
                 spans.append(Span("novel", start, end, novelty))
+                reported = end
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -127,8 +155,15 @@ class SecretScanner:
         # The leading word list is one long match, which keeps a short frame from being stored uncompressed.
         known = f"{'_'.join(CODE_WORDS[:8])}{after}{before}".encode()
         marginal = len(self._compress(known + string.encode())) - len(self._compress(known))
-        bits_per_character = 4 if re.fullmatch(r"[0-9a-fA-F-]+", string) else 6
-        return 8 * marginal / (bits_per_character * len(string))
+        return 8 * marginal / _random_bits(string)
+
+
+def _random_bits(string: str) -> float:
+    """The bits in a random string of this length and alphabet. Line breaks and indentation do not count."""
+    string = "".join(line.strip() for line in string.split("\n"))
+    if re.fullmatch(r"[0-9a-fA-F-]+", string):
+        return 4 * len(string)
+    return (6 if re.fullmatch(r"(?:[A-Za-z0-9+/_=-]|\\[rn])++", string) else math.log2(95)) * len(string)
 
 
 def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
@@ -141,3 +176,55 @@ def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
         if re.search("[0-9]", match[0]) or lead.rstrip("\"' \t>").endswith((":", "=")):
             if re.match(SENSITIVE_PREFIX, match[0]) or re.search(SENSITIVE_CONTEXT, lead, re.ASCII):
                 yield match.span()
+
+
+def _sensitive_values(text: str) -> Iterator[tuple[int, int]]:
+    """The whole quoted or assigned values in a sensitive context, and the candidates of a line that it carries over to.
+
+    As with candidates, one that is not assigned must hold a digit.
+    """
+    yield from (match.span("value") for match in URL_PASSWORD.finditer(text) if _is_measurable(match["value"]))
+    starts: dict[int, bool] = {}
+    for name in SENSITIVE_NAME.finditer(text):
+        reach = text[name.end() : name.end() + CONTEXT_REACH].partition("\n")[0]
+        stretches = [(name.end(), name.end() + len(reach))]
+        if carried := CARRIED_LINE.match(text, name.end()):
+            stretches.append(carried.span(1))
+            starts[carried.start(1)] = True
+            yield from _candidates_with_digit(text, *carried.span(1))
+        for stretch in stretches:
+            for start in VALUE_START.finditer(text, *stretch):
+                starts[start.end()] = starts.get(start.end()) or bool(start["assigned"])
+
+    # Values of one form do not overlap, which keeps the work linear.
+    taken = {QUOTED_VALUE: 0, BARE_VALUE: 0}
+    for start, assigned in sorted(starts.items()):
+        forms = (QUOTED_VALUE, BARE_VALUE) if assigned else (QUOTED_VALUE,)
+        if match := next(filter(None, (form.match(text, start) for form in forms if start >= taken[form])), None):
+            taken[match.re], value = match.end(), match["value"]
+            if match.re is BARE_VALUE and CODE_EXPRESSION.fullmatch(value):
+                continue
+            if match.re is BARE_VALUE and (closed := re.fullmatch(rf"""({CANDIDATE})[.,;)\]}}"']+""", value)):
+                value = closed[1]
+            if _is_measurable(value) and (assigned or re.search("[0-9]", value)):
+                yield match.start("value"), match.start("value") + len(value)
+
+
+def _is_measurable(value: str) -> bool:
+    length = len(value.strip())
+    if length in SHORT_VALUE_LENGTHS:
+        return sum(bool(re.search(characters, value)) for characters in CHARACTER_CLASSES) >= 3
+    return length >= SHORT_VALUE_LENGTHS.stop
+
+
+def _key_bodies(text: str) -> Iterator[tuple[int, int]]:
+    """The body of each key block that is not public, and its candidates. A block that is cut off has only those."""
+    for block in KEY_BLOCK.finditer(text):
+        parts = list(_candidates_with_digit(text, *block.span(1)))
+        if parts and block[2]:
+            yield block.start(1), block.start(1) + len(block[1].rstrip())
+        yield from parts
+
+
+def _candidates_with_digit(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    return (match.span() for match in re.compile(CANDIDATE).finditer(text, start, end) if re.search("[0-9]", match[0]))

@@ -2,7 +2,9 @@
 
 import random
 import re
+from base64 import b64encode
 from string import ascii_letters, digits
+from textwrap import wrap
 
 import pytest
 
@@ -57,6 +59,48 @@ def test_random_strings_in_a_sensitive_context_are_reported(template):
     assert all(secret in novel(template.format(secret)) for secret in secrets)
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        'pwd = "{}"',
+        "{{'password': '{}', 'user': 'ann'}}",
+        "export DB_PASSWORD={} && run",
+        'the password is "{}", keep it',
+        "Key=main;Pwd={};Database=shop",
+        "postgres://admin:{}@db.example.com/shop",
+        "password:\n  {}\nuser: ann",
+        "secret: >-\r\n\r\n" + " " * 60 + "{}\r\n",
+        'signing_key = \\\n    "{}"',
+        "password_of_the_account_that_loads_the_prices_every_night" + " " * 60 + '= "{}"',
+    ],
+)
+def test_whole_values_with_punctuation_are_reported(template):
+    alphabet = ascii_letters + digits + "!#$%&*+,.;<>?@^~"
+    drawn = (random.Random(seed).choices(alphabet, k=12 + seed) for seed in range(30))
+    for secret in ["k9#Qz!7vL@2x$Rm4", "k9#Qz!7v", *("7" + "".join(characters) + "x" for characters in drawn)]:
+        assert novel(template.format(secret)) == [secret]
+
+
+def test_a_quoted_value_may_hold_spaces_quotes_and_any_letters():
+    secret = 'k9 Qz\\"7vä\'L€2x'
+    assert novel(f'pwd = "{secret}"') == [secret]
+
+
+def test_an_open_assignment_makes_the_next_line_sensitive_and_no_other():
+    assert novel(f"Authorization:\n  Basic {random_secret(1)}\nrequest {random_secret(2)}") == [random_secret(1)]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n" + " " * 20, "\\n"])
+def test_the_body_of_a_private_key_is_reported_to_its_last_line(spark, line_break):
+    lines = wrap(b64encode(random.Random(0).randbytes(48 * 8 + 4)).decode(), 64)
+    body = line_break.join(lines)
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----\nrequest {random_secret(1)}"
+    spans = scan_secrets(documents(spark, [(1, block)])).first().secrets
+    assert [block[span.start : span.end] for span in spans] == [body]
+    assert novel(block.replace("PRIVATE", "PUBLIC")) == []
+    assert all(line in " ".join(novel(block.partition(lines[5])[0])) for line in lines[:5])
+
+
 def test_a_service_prefix_needs_no_context():
     assert novel(f"see ghp_{random_secret(1)} here") == [f"ghp_{random_secret(1)}"]
 
@@ -71,6 +115,14 @@ def test_a_service_prefix_needs_no_context():
         "signing_key = default_application_credentials",
         "qzvBlorfWuxnip9 = load()\nsigning_key = qzvBlorfWuxnip9Old",
         "the key responsibilities are overwhelmingly administrative",
+        'pwd = "********************"',
+        'pwd = "                    "',
+        'password = "<YOUR_PASSWORD_PLACEHOLDER>"',
+        'token = os.environ["ACCESS_TOKEN"]',
+        "secret = settings.database.password",
+        "password:\n  default_application_credentials",
+        'sorted(rows, key=lambda row: row["name"])',
+        "-----BEGIN PRIVATE KEY-----\n<paste it here>\n-----END PRIVATE KEY-----",
     ],
 )
 def test_compressible_strings_and_harmless_contexts_are_left_alone(text):
