@@ -1,8 +1,9 @@
 """An audit collection with one document per ``_id``, into which new lines are merged."""
 
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.plans.audit.documents import DOCUMENT_SCHEMA, SCALAR_FIELDS, document_parts, ranked_documents
@@ -37,7 +38,8 @@ class MergedCollection:
         Adding the same lines twice would double their events, so a `label` is applied only once.
         """
         now = datetime.now(UTC)
-        self.table.upsert(self._fused(ranked_documents(typed, now), document_parts(typed), now, "precedence"), label)
+        new = ranked_documents(typed, now).withColumn("updatedTimestamp", F.lit(now))
+        self.table.merge(new, document_parts(typed), partial(_fuse, winner="precedence"), label)
 
     def merge_delivery(self, typed: DataFrame) -> datetime:
         """Merge lines that may have been sent before, and return the time of the merge.
@@ -45,22 +47,26 @@ class MergedCollection:
         Each event is kept once, and the new lines give the scalars.
         """
         now = datetime.now(UTC)
-        fused = self._fused(ranked_documents(typed, now, distinct_events=True), document_parts(typed), now, "is_new")
-        self.table.upsert(fused.withColumn("auditEvents", F.expr(_DISTINCT_EVENTS)))
+        new = ranked_documents(typed, now, distinct_events=True).withColumn("updatedTimestamp", F.lit(now))
+        self.table.merge(new, document_parts(typed), partial(_fuse, winner="is_new", events=_DISTINCT_EVENTS))
         return now
 
-    def _fused(self, new: DataFrame, ids: DataFrame, now: datetime, winner: str) -> DataFrame:
-        """The `new` documents fused with those stored for `ids`; the one greater in `winner` gives the scalars."""
-        if not self.table.exists():
-            return new.withColumn("updatedTimestamp", F.lit(now))
-        stored = self.table.lookup(ids).drop("updatedTimestamp")
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        version = F.struct(F.col(winner).alias("rank"), *SCALAR_FIELDS, "auditEvents", "createdTimestamp", "precedence")
-        versions = both.withColumn("version", version).groupBy("_id").agg(F.collect_list("version").alias("both"))
-        return versions.withColumn("top", F.array_max("both")).select(
-            "_id",
-            *(f"top.{name}" for name in [*SCALAR_FIELDS, "precedence"]),
-            F.sort_array(F.flatten("both.auditEvents")).alias("auditEvents"),
-            F.array_min("both.createdTimestamp").alias("createdTimestamp"),
-            F.lit(now).alias("updatedTimestamp"),
-        )
+
+def _fuse(documents: GroupedData, winner: str, events: str = "auditEvents") -> DataFrame:
+    """One document from the stored and the new one of each ``_id``; the one greater in `winner` gives the scalars.
+
+    Where there is a new one, the SQL expression `events` picks from the sorted events of both.
+    """
+    version = F.struct(F.col(winner).alias("rank"), *SCALAR_FIELDS, "auditEvents", "precedence")
+    versions = documents.agg(
+        F.collect_list(version).alias("both"),
+        F.bool_or("is_new").alias("touched"),
+        F.min("createdTimestamp").alias("createdTimestamp"),
+        F.max_by("updatedTimestamp", "is_new").alias("updatedTimestamp"),
+    )
+    return (
+        versions.withColumns({"top": F.array_max("both"), "auditEvents": F.sort_array(F.flatten("both.auditEvents"))})
+        .withColumns({name: F.col(f"top.{name}") for name in [*SCALAR_FIELDS, "precedence"]})
+        .withColumn("auditEvents", F.expr(f"if(touched, {events}, auditEvents)"))
+        .drop("both", "touched", "top")
+    )

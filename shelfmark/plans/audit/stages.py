@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import fingerprint
+from shelfmark.operators.joins import lookup_table
 from shelfmark.plans.audit import documents
 from shelfmark.plans.audit.lines import audit_extract, typed_history, typed_lines
 from shelfmark.plans.audit.load import staging_table
@@ -43,9 +44,10 @@ def staged_history(spark: SparkSession, source: str, target: str | None = None)
 def appended_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append the archived and the inbound deliveries to a JSON collection as two runs, and return it.
 
-    Deliveries that the collection holds already, under the same name and with the same lines, are passed over.
+    Deliveries that the collection holds already, under the same name and with the same lines, are passed over. The
+    files are gzipped, because every document repeats the field names and all events of its ``_id``.
     """
-    collection = documents.audit_collection(spark, target or scratch_folder(spark), "json")
+    collection = documents.audit_collection(spark, target or scratch_folder(spark), "json", {"compression": "gzip"})
     checksum = F.sum(fingerprint(LINE_FIELDS)["low"].cast("decimal(38, 0)")).cast("string")
     for folder in FOLDERS:
         lines = _delivered_lines(spark, source, folder)
@@ -59,4 +61,5 @@ def appended_history(spark: SparkSession, source: str, target: str | None = None
 
 def _delivered_lines(spark: SparkSession, source: str, folder: str) -> DataFrame:
     files = deliveries(read_table(spark, source, "feed_files")).where(f"folder = '{folder}'")
-    return read_table(spark, source, LINES).join(files, "file_id").select("file_name", *LINE_FIELDS)
+    names = lookup_table(files.select("file_id", "file_name"), 64 + F.length("file_name"))
+    return read_table(spark, source, LINES).join(names, "file_id").select("file_name", *LINE_FIELDS)

@@ -10,11 +10,13 @@ a file's name, its text or both. A term adds the same points, never negative, to
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cached_property
 
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.functions.arrays import or_empty
 from shelfmark.functions.formats import utc_day
 from shelfmark.functions.text import keywords
 from shelfmark.operators.columns import union_batches
@@ -29,6 +31,9 @@ from shelfmark.sources.scratch import materialize
 WEIGHTS = ("name_words", "name_rarity", "text_rarity", "text_surprise")
 FEATURES = (*WEIGHTS, "hint_points", "suffix_points", "fix_share")
 
+# Files are described in blocks of about this many terms.
+TERMS_PER_BLOCK = 4096
+
 _PAIR = ["issue_id", "source_file_id"]
 _WORD = ["repo_id", "keyword"]
 
@@ -87,20 +92,37 @@ class FileSearch:
         """Each pair once, with the `FEATURES`, ``is_new`` and the label ``fixed``.
 
         The features sum over every word that the two share, however common. A ticket's own fix is left out of them.
+        A ticket's words travel once to each block of files in which it has pairs, and not once for every pair.
         """
-        pairs = materialize(pairs.distinct()).join(self.tickets.drop("repo_id"), "issue_id")
-        words = pairs.select(*_PAIR, F.explode("keywords").alias("keyword"))
-        words = words.join(self._terms, ["source_file_id", "keyword"])
-        shared = words.groupBy(*_PAIR).agg(*(F.round(F.sum(name), 9).alias(name) for name in WEIGHTS))
+        sizes, blocks = self._blocks
+        tickets = join_on(self.tickets, sizes, ["repo_id"])
+        asked = never_broadcast(pairs).join(tickets.select("issue_id", "blocks"), "issue_id")
+        asked = asked.groupBy("issue_id", _block()).agg(F.collect_set("source_file_id").alias("listed"))
+        met = never_broadcast(asked).join(self.tickets, "issue_id").join(blocks, ["repo_id", "block"])
+        files = "inline(filter(files, file -> array_contains(listed, file.source_file_id)))"
+        shared = F.expr("transform(array_intersect(keywords, map_keys(terms)), word -> terms[word])")
+        sums = {name: F.expr(f"round(aggregate(shared.{name}, 0D, (sum, one) -> sum + one), 9)") for name in WEIGHTS}
+        suffix_points = F.expr("int(array_contains(wanted, suffix))")
         return (
-            pairs.join(shared, _PAIR, "left")
-            .fillna(0, list(WEIGHTS))
-            .join(self.files, "source_file_id")
-            .withColumn("fixed", F.expr("source_file_id <=> fixed_file_id"))
-            .withColumns({"fix_share": _fix_share("fixes - int(fixed)"), "suffix_points": index.suffix_points()})
+            met.withColumn("wanted", index.wanted_suffixes())
+            .selectExpr("issue_id", "is_new", "fixed_file_id", "keywords", "wanted", files)
+            .withColumn("shared", or_empty(shared))
+            .withColumns({**sums, "fixed": F.expr("source_file_id <=> fixed_file_id")})
+            .withColumns({"fix_share": _fix_share("fixes - int(fixed)"), "suffix_points": suffix_points})
             .select(*_PAIR, "is_new", "fixed", *FEATURES)
         )
 
+    @cached_property
+    def _blocks(self) -> tuple[DataFrame, DataFrame]:
+        """Each repository's number of ``blocks``, and each ``block`` with its ``files`` and their ``terms``."""
+        key, entry = ["source_file_id", "repo_id"], F.struct("keyword", F.struct(*WEIGHTS))
+        terms = self._terms.groupBy(*key).agg(F.map_from_entries(F.collect_list(entry)).alias("terms"))
+        held = F.expr("sum(1 + size(rare) + size(combined) + size(left_over))")
+        sizes = materialize(self.files.groupBy("repo_id").agg(F.ceil(held / TERMS_PER_BLOCK).alias("blocks")))
+        files = join_on(self.files.join(never_broadcast(terms), key, "left"), sizes, ["repo_id"])
+        file = F.struct("source_file_id", "suffix", "hint_points", "fixes", "all_fixes", "terms")
+        return sizes, never_broadcast(files.groupBy("repo_id", _block()).agg(F.collect_list(file).alias("files")))
+
     def challengers(self, listed: DataFrame, weights: Mapping[str, float]) -> DataFrame:
         """The further pairs whose file may win against a ticket's best among the described pairs `listed`."""
         # The features are rounded, so a bound gets some slack. That only lets more files be scored.
@@ -148,6 +170,11 @@ def _points(weights: Mapping[str, float], *features: str) -> Column:
     return weighted_sum(features, (weights[name] for name in features))
 
 
+def _block() -> Column:
+    """Which of its repository's ``blocks`` a file is in."""
+    return F.pmod(F.xxhash64("source_file_id"), "blocks").alias("block")
+
+
 def _later_points(owner: str) -> Column:
     """The sum of ``points`` over the words of the same `owner` that follow the row's, rarest first."""
     commonest_first = Window.partitionBy(owner).orderBy(F.desc("holders"), F.desc("keyword"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import sorted_set
-from shelfmark.operators.joins import join_on
+from shelfmark.operators.joins import join_on, lookup_table, never_broadcast
 from shelfmark.plans.price_areas.tables import STORE_ID
 from shelfmark.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def segment_stores(sections: DataFrame, segments: int) -> DataFrame:
     carried = sections.selectExpr(STORE_ID, "trim(section_cd) AS code").where(f"{STORE_ID} IS NOT NULL AND code != ''")
     stores = materialize(carried.groupBy(STORE_ID).agg(sorted_set("code").alias("codes")))
     assortments = materialize(stores.groupBy("codes").agg(F.count("*").alias("stores")))
-    clustered = _with_distances(materialize(_cluster(assortments, segments)))
+    clustered = never_broadcast(_with_distances(materialize(_cluster(assortments, segments))))
     return join_on(stores, clustered, ["codes"]).selectExpr(STORE_ID, "size(codes) AS sections", "segment", "distance")
 
 
@@ -46,6 +46,10 @@ def _with_distances(assortments: DataFrame) -> DataFrame:
         .selectExpr("segment", "code", "carriers / members AS mean")
         .withColumn("norm", F.expr("sum(mean * mean) OVER (PARTITION BY segment)"))
     )
-    return join_on(carried, means, ["segment", "code"]).groupBy("codes", "segment").agg(
+    means = lookup_table(means, 64 + F.length("code"))
+    # Stored lists of codes are so compact that Spark would leave them all to one task.
+    partitions = int(assortments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = assortments.repartition(partitions, "codes").withColumn("code", F.explode("codes"))
+    return join_on(spread, means, ["segment", "code"]).groupBy("codes", "segment").agg(
         F.expr("greatest(max(norm) + sum(1 - 2 * mean), 0) AS distance")
     )

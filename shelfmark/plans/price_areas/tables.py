@@ -5,6 +5,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators.joins import never_broadcast
 from shelfmark.operators.versions import current_rows, rows_in_force
 from shelfmark.sources.tables import read_tables
 
@@ -73,9 +74,12 @@ def join_addresses(stores: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def join_sections(assignments: DataFrame, sections: DataFrame) -> DataFrame:
-    """Each assignment once for every department of the store that carries its section."""
+    """Each assignment once for every department of the store that carries its section.
+
+    Neither side is broadcast: both have a row per store and section, and take far more memory than their files suggest.
+    """
     key = [STORE_ID, "section_cd"]
-    return assignments.select(*key, "price_area_cd").join(sections.select(*key), key)
+    return assignments.select(*key, "price_area_cd").join(never_broadcast(sections.select(*key)), key)
 
 
 def join_price_areas(stores: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -90,5 +94,5 @@ def store_profiles(tables: StoreTables) -> DataFrame:
 
 def carried_assignments(tables: StoreTables) -> DataFrame:
     """The distinct assignments whose section the store carries."""
-    carried = tables.assignments.join(tables.sections, [STORE_ID, "section_cd"], "left_semi")
+    carried = tables.assignments.join(never_broadcast(tables.sections), [STORE_ID, "section_cd"], "left_semi")
     return carried.select(STORE_ID, "section_cd", "price_area_cd").distinct()

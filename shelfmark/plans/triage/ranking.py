@@ -8,8 +8,8 @@ ticket speaks of its language. Ties go to the lowest ``source_file_id``. The fun
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.columns import union_batches
-from shelfmark.operators.joins import join_on, never_broadcast
+from shelfmark.operators.columns import union_batches, where_computed
+from shelfmark.operators.joins import join_on, lookup_table
 from shelfmark.operators.sequences import with_running_total
 from shelfmark.plans.triage import index
 from shelfmark.plans.triage.files import keyword_matches
@@ -18,26 +18,33 @@ from shelfmark.sources.scratch import materialize
 POINTS = ("keyword_points", "hint_points", "suffix_points")
 SCORE = f"int({' + '.join(POINTS)})"
 
+# One task sums and ranks about this many rows of points.
+POINTS_PER_TASK = 500_000
+
 
 def relevance_scores(tickets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every pair of ticket and file that scores above 0, with its points by origin and its rank for the ticket.
 
-    Each kind of points comes from an equi-join of its own, so a pair that scores nothing is never formed.
+    Each kind of points comes from an equi-join of its own, so a pair that scores nothing is never formed. The pairs
+    outgrow the tables that they come from, so they are counted first to choose the number of tasks.
     """
     words = tickets.select("issue_id", "repo_id", F.explode("keywords").alias("keyword"))
     named = keyword_matches(words.drop("issue_id").distinct(), candidates)
+    named = lookup_table(named.select("repo_id", "keyword", "source_file_id"), 96 + F.length("keyword"))
+    files = lookup_table(candidates.select("repo_id", "suffix", "source_file_id", "hint_points"), 96)
     suffixes = tickets.select("issue_id", "repo_id", F.explode(index.wanted_suffixes()).alias("suffix"))
     pair = ["issue_id", "source_file_id"]
     points = union_batches(
         [
-            never_broadcast(words).join(named, ["repo_id", "keyword"]).selectExpr(*pair, "1 AS keyword_points"),
-            tickets.join(candidates.where("hint_points > 0"), "repo_id").select(*pair, "hint_points"),
-            suffixes.join(candidates, ["repo_id", "suffix"]).selectExpr(*pair, "1 AS suffix_points"),
+            words.join(named, ["repo_id", "keyword"]).selectExpr(*pair, "1 AS keyword_points"),
+            tickets.join(files.where("hint_points > 0"), "repo_id").select(*pair, "hint_points"),
+            suffixes.join(files, ["repo_id", "suffix"]).selectExpr(*pair, "1 AS suffix_points"),
         ]
     )
+    tasks = max(tickets.sparkSession.sparkContext.defaultParallelism, 1 + points.count() // POINTS_PER_TASK)
     best_first = Window.partitionBy("issue_id").orderBy(F.desc("score"), "source_file_id")
     return (
-        points.repartition("issue_id")
+        points.repartition(tasks, "issue_id")
         .groupBy(*pair)
         .agg(*(F.expr(f"int(coalesce(sum({name}), 0)) AS {name}") for name in POINTS))
         .withColumn("score", F.expr(SCORE))
@@ -90,7 +97,7 @@ def fixed_file_ranks(tickets: DataFrame, candidates: DataFrame, **limits: int) -
 
     level, ahead = (_share_reaching(F.col("fixed_score") + lead) for lead in (0, 1))
     met = encounters(materialize(asked), names).withColumns({"ahead": ahead, "tied": level - ahead})
-    met = materialize(met.where("ahead != 0 OR tied != 0").drop("keywords", "combined"))
+    met = materialize(where_computed(met, "ahead != 0 OR tied != 0").drop("keywords", "combined"))
     ties = met.where("tied != 0 AND subset IS NOT NULL").select(*index.GROUP, "fixed_file_id").distinct()
     earlier = "coalesce(earlier_files, int(source_file_id < fixed_file_id))"
     return (
