@@ -12,11 +12,15 @@ from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from shelfmark.functions.arrays import or_empty
+from shelfmark.functions.arrays import indices, sorted_list
 from shelfmark.functions.formats import utc_day
 from shelfmark.functions.text import keywords
 from shelfmark.operators.columns import union_batches
@@ -26,16 +30,20 @@ from shelfmark.plans.models.features import weighted_sum
 from shelfmark.plans.triage import index
 from shelfmark.plans.triage.backlog import stored_tickets
 from shelfmark.plans.triage.files import candidate_files, with_hint_points
-from shelfmark.sources.scratch import materialize
+from shelfmark.sources.scratch import materialize, short_lived_shuffles
 
 WEIGHTS = ("name_words", "name_rarity", "text_rarity", "text_surprise")
 FEATURES = (*WEIGHTS, "hint_points", "suffix_points", "fix_share")
 
-# Files are described in blocks of about this many terms.
-TERMS_PER_BLOCK = 4096
+# Pairs are described in tiles: a block of files with about this many terms, and a batch of about this many tickets.
+TERMS_PER_BLOCK = 131_072
+TICKETS_PER_BATCH = 4096
+# Within a tile, the terms of this many tickets' pairs are in memory at once.
+TICKETS_PER_STEP = 32
 
 _PAIR = ["issue_id", "source_file_id"]
 _WORD = ["repo_id", "keyword"]
+_TILE = ["repo_id", "block", "batch"]
 
 
 def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff: date) -> DataFrame:
@@ -44,14 +52,15 @@ def predict_files(issues: DataFrame, files: DataFrame, hints: DataFrame, cutoff:
     Beyond the keyword rule's points, the model weighs how rare the words are that a ticket shares with a file's name
     and with its text, and the file's share of the repository's past fixes. No weight may be negative.
     """
-    search = FileSearch(issues, files, hints, cutoff)
-    pairs = materialize(search.describe(search.shortlist()))
     not_negative = Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES))
-    weights, intercept = fit_log_odds(
-        pairs.where("NOT is_new"), "fixed", FEATURES, regParam=1e-4, lowerBoundsOnCoefficients=not_negative
-    )
-    listed = pairs.where("is_new")
-    contenders = listed.unionByName(search.describe(search.challengers(listed, weights)))
+    with short_lived_shuffles(issues.sparkSession):
+        search = FileSearch(issues, files, hints, cutoff)
+        pairs = materialize(search.describe(search.shortlist()))
+        weights, intercept = fit_log_odds(
+            pairs.where("NOT is_new"), "fixed", FEATURES, regParam=1e-4, lowerBoundsOnCoefficients=not_negative
+        )
+        listed = pairs.where("is_new")
+        contenders = listed.unionByName(search.describe(search.challengers(listed, weights)))
     scored = contenders.withColumn("points", _points(weights, *FEATURES))
     best = "max_by(source_file_id, struct(points, name_words + hint_points + suffix_points, -source_file_id))"
     chance = 1 / (1 + F.exp(-F.max("points") - intercept))
@@ -83,10 +92,11 @@ class FileSearch:
         self._index = index.FileIndex(counted, by_place)
         totals = self._index.files.groupBy("repo_id").agg(F.expr("sum(fixes + 1) AS all_fixes"))
         self.files = join_on(self._index.files, totals, ["repo_id"])
+        self._by_terms = materialize(_by_terms(self.tickets, self._terms))
 
     def shortlist(self) -> DataFrame:
         """The likely pairs of ticket and file under any weights. A past ticket's fixed file is always listed."""
-        return _shortlist(_by_terms(self.tickets), self._index).unionByName(self._fixed)
+        return _shortlist(self._by_terms, self._index).unionByName(self._fixed)
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Each pair once, with the `FEATURES`, ``is_new`` and the label ``fixed``.
@@ -94,34 +104,33 @@ class FileSearch:
         The features sum over every word that the two share, however common. A ticket's own fix is left out of them.
         A ticket's words travel once to each block of files in which it has pairs, and not once for every pair.
         """
-        sizes, blocks = self._blocks
-        tickets = join_on(self.tickets, sizes, ["repo_id"])
+        sizes, tiles = self._tiles
+        tickets = join_on(self.tickets, sizes, ["repo_id"]).withColumn("wanted", index.wanted_suffixes())
         asked = never_broadcast(pairs).join(tickets.select("issue_id", "blocks"), "issue_id")
         asked = asked.groupBy("issue_id", _block()).agg(F.collect_set("source_file_id").alias("listed"))
-        met = never_broadcast(asked).join(self.tickets, "issue_id").join(blocks, ["repo_id", "block"])
-        files = "inline(filter(files, file -> array_contains(listed, file.source_file_id)))"
-        shared = F.expr("transform(array_intersect(keywords, map_keys(terms)), word -> terms[word])")
-        sums = {name: F.expr(f"round(aggregate(shared.{name}, 0D, (sum, one) -> sum + one), 9)") for name in WEIGHTS}
+        asked = never_broadcast(materialize(asked)).join(tickets, "issue_id")
+        asked = asked.withColumn("batch", F.pmod(F.xxhash64("issue_id"), "batches"))
+        asked = asked.select(*_TILE, "keywords", "listed", "issue_id", "is_new", "fixed_file_id", "wanted")
         suffix_points = F.expr("int(array_contains(wanted, suffix))")
         return (
-            met.withColumn("wanted", index.wanted_suffixes())
-            .selectExpr("issue_id", "is_new", "fixed_file_id", "keywords", "wanted", files)
-            .withColumn("shared", or_empty(shared))
-            .withColumns({**sums, "fixed": F.expr("source_file_id <=> fixed_file_id")})
+            _sum_shared_terms(asked, tiles)
+            .withColumn("fixed", F.expr("source_file_id <=> fixed_file_id"))
             .withColumns({"fix_share": _fix_share("fixes - int(fixed)"), "suffix_points": suffix_points})
             .select(*_PAIR, "is_new", "fixed", *FEATURES)
         )
 
     @cached_property
-    def _blocks(self) -> tuple[DataFrame, DataFrame]:
-        """Each repository's number of ``blocks``, and each ``block`` with its ``files`` and their ``terms``."""
-        key, entry = ["source_file_id", "repo_id"], F.struct("keyword", F.struct(*WEIGHTS))
-        terms = self._terms.groupBy(*key).agg(F.map_from_entries(F.collect_list(entry)).alias("terms"))
+    def _tiles(self) -> tuple[DataFrame, DataFrame]:
+        """Each repository's number of ``blocks`` and ``batches``, and each file with its ``terms`` in all its tiles."""
+        key = ["source_file_id", "repo_id"]
+        terms = self._terms.groupBy(*key).agg(sorted_list(F.struct("keyword", *WEIGHTS)).alias("terms"))
         held = F.expr("sum(1 + size(rare) + size(combined) + size(left_over))")
-        sizes = materialize(self.files.groupBy("repo_id").agg(F.ceil(held / TERMS_PER_BLOCK).alias("blocks")))
+        blocks = self.files.groupBy("repo_id").agg(F.ceil(held / TERMS_PER_BLOCK).alias("blocks"))
+        batches = self.tickets.groupBy("repo_id").agg(F.ceil(F.count("*") / TICKETS_PER_BATCH).alias("batches"))
+        sizes = materialize(blocks.join(batches, "repo_id"))
         files = join_on(self.files.join(never_broadcast(terms), key, "left"), sizes, ["repo_id"])
-        file = F.struct("source_file_id", "suffix", "hint_points", "fixes", "all_fixes", "terms")
-        return sizes, never_broadcast(files.groupBy("repo_id", _block()).agg(F.collect_list(file).alias("files")))
+        files = files.select(*key, _block(), "batches", "suffix", "hint_points", "fixes", "all_fixes", "terms")
+        return sizes, materialize(files).withColumn("batch", F.explode(indices(F.col("batches")))).drop("batches")
 
     def challengers(self, listed: DataFrame, weights: Mapping[str, float]) -> DataFrame:
         """The further pairs whose file may win against a ticket's best among the described pairs `listed`."""
@@ -131,8 +140,8 @@ class FileSearch:
         pairs = self._within_reach(tickets, weights)
         if not weights["fix_share"]:
             # Past fixes count for nothing, so a group's best file is its first and not its most often fixed.
-            firsts = self._index.meet_groups(_by_terms(self.tickets.where("is_new")), F.col("source_file_id"))
-            pairs = pairs.unionByName(firsts.select(*_PAIR))
+            firsts = self._index.meet_leaders(self._by_terms.where("is_new"), F.col("source_file_id"))
+            pairs = pairs.unionByName(firsts)
         return pairs.join(listed, _PAIR, "left_anti")
 
     def _within_reach(self, tickets: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -165,6 +174,40 @@ class FileSearch:
         return never_broadcast(passed).join(members, group).where(may_win).select(*_PAIR)
 
 
+def _sum_shared_terms(tickets: DataFrame, files: DataFrame) -> DataFrame:
+    """Pair each ticket with its ``listed`` files, and sum the `WEIGHTS` of their ``terms`` that are its ``keywords``.
+
+    Both sides come by tile and keep their other columns.
+    """
+    of_ticket, of_file = tickets.drop(*_TILE, "keywords", "listed").schema, files.drop(*_TILE, "terms").schema
+
+    def in_tile(tickets: pa.Table, files: pa.Table) -> pa.Table:
+        listed, terms = tickets["listed"].combine_chunks(), files["terms"].combine_chunks()
+        ticket = pc.list_parent_indices(listed).to_numpy()
+        file = pc.index_in(listed.flatten(), files["source_file_id"].combine_chunks()).to_numpy()
+        counts, terms = pc.list_value_length(terms).fill_null(0).to_numpy(), terms.flatten()
+        ends, words = np.cumsum(counts), terms.field("keyword").dictionary_encode()
+        word, weights = words.indices.to_numpy(), [terms.field(name).to_numpy() for name in WEIGHTS]
+        sums, unknown = np.zeros((len(WEIGHTS), len(file))), len(words.dictionary)
+        for first in range(0, len(tickets), TICKETS_PER_STEP):
+            own = tickets["keywords"].slice(first, TICKETS_PER_STEP).combine_chunks()
+            places = pc.index_in(own.flatten(), words.dictionary).fill_null(unknown)
+            has = np.zeros((len(own), unknown + 1), bool)
+            has[pc.list_parent_indices(own).to_numpy(), places.to_numpy()] = True
+            step = slice(*np.searchsorted(ticket, [first, first + TICKETS_PER_STEP]))
+            sizes = counts[file[step]]
+            pair = np.repeat(np.arange(len(sizes)), sizes)
+            term = np.arange(len(pair)) + (ends[file[step]] - np.cumsum(sizes))[pair]
+            shared = has[ticket[step][pair] - first, word[term]]
+            pair, term = pair[shared], term[shared]
+            sums[:, step] = [np.bincount(pair, weight[term], len(sizes)) for weight in weights]
+        kept = [*tickets.select(of_ticket.names).take(ticket).columns, *files.select(of_file.names).take(file).columns]
+        return pa.table([*kept, *sums.round(9)], [*of_ticket.names, *of_file.names, *WEIGHTS])
+
+    schema = StructType([*of_ticket, *of_file, *(StructField(name, DoubleType()) for name in WEIGHTS)])
+    return tickets.groupBy(*_TILE).cogroup(files.groupBy(*_TILE)).applyInArrow(in_tile, schema)
+
+
 def _points(weights: Mapping[str, float], *features: str) -> Column:
     """What the named features add to the log odds."""
     return weighted_sum(features, (weights[name] for name in features))
@@ -186,10 +229,13 @@ def _fix_share(fixes: str) -> Column:
     return F.expr(f"ln(({fixes} + 1) / all_fixes)")
 
 
-def _by_terms(tickets: DataFrame) -> DataFrame:
-    """The tickets with each of their ``keywords`` replaced by its three terms."""
-    terms = "transform(keywords, word -> array(word || ':name', word || ':text', word || ':both'))"
-    return tickets.withColumn("keywords", F.flatten(F.expr(terms)))
+def _by_terms(tickets: DataFrame, terms: DataFrame) -> DataFrame:
+    """The tickets with their ``keywords`` replaced by those of their `terms` that a file of the repository has."""
+    ticket = ["issue_id", "repo_id", "is_new"]
+    known = terms.groupBy(*_WORD).agg(F.collect_set("term").alias("terms"))
+    words = tickets.select(*ticket, F.explode("keywords").alias("keyword")).join(never_broadcast(known), _WORD)
+    everyone = union_batches([words.select(*ticket, F.explode("terms").alias("term")), tickets.select(*ticket)])
+    return everyone.groupBy(*ticket).agg(F.collect_list("term").alias("keywords"))
 
 
 def _shortlist(tickets: DataFrame, found: index.FileIndex) -> DataFrame:
@@ -199,7 +245,7 @@ def _shortlist(tickets: DataFrame, found: index.FileIndex) -> DataFrame:
     leaders = left_over.agg(F.min_by("source_file_id", most_fixed).alias("source_file_id"))
     ways = [
         found.meet_files(tickets, F.col("rare")),
-        found.meet_groups(tickets, most_fixed),
+        found.meet_leaders(tickets, most_fixed),
         tickets.withColumn("keyword", F.explode("keywords")).join(never_broadcast(leaders), ["repo_id", "keyword"]),
     ]
     return union_batches(way.select(*_PAIR) for way in ways)

@@ -11,10 +11,11 @@ Every file of a group gets at least the group's points. One that gets more is me
 or directly. So the group's *leader* can stand for it, and the limits below change the work done, never the result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import indices, labels_where, or_empty, sorted_list
+from shelfmark.operators.columns import union_batches
 from shelfmark.operators.joins import PIECES, join_on, never_broadcast
 from shelfmark.plans.triage.files import SUFFIX_KEYWORDS, keyword_matches
 from shelfmark.sources.scratch import materialize
@@ -72,44 +73,83 @@ class FileIndex:
         combined = F.sort_array(F.slice(common, 1, most_combined))
         lists = {"rare": or_empty("rare"), "combined": combined, "left_over": F.array_except(common, combined)}
         self.files = materialize(candidates.join(per_file, "source_file_id", "left").withColumns(lists).drop("common"))
+        self._most_combined = most_combined
 
     def members(self) -> DataFrame:
         """Each file once for every ``subset`` of its combined keywords, written ascending with a space before each."""
-        masks = self.files.withColumn("mask", F.explode(indices(F.expr("shiftleft(1, size(combined))"))))
-        chosen = "transform(combined, (keyword, at) -> if(bit_get(mask, at) = 1, ' ' || keyword, ''))"
-        return masks.withColumn("subset", F.expr(f"concat_ws('', {chosen})")).drop("mask")
+        return self._subsets().drop("mask")
 
     def meet_groups(self, tickets: DataFrame, precedence: Column) -> DataFrame:
         """``issue_id`` and the `GROUP` of each group that a ticket meets, with the group's ``files`` and its leader.
 
-        The leader, in ``source_file_id``, is the file that is least in `precedence`. A ticket's subsets grow one word
-        at a time, and only while some file has them too.
+        The leader, in ``source_file_id``, is the file that is least in `precedence`.
         """
         leader = F.min_by("source_file_id", precedence).alias("source_file_id")
-        groups = materialize(self.members().groupBy(*GROUP).agg(leader, F.count("*").alias("files")))
-        key, longest = ["repo_id", "subset"], self.files.agg(F.max(F.size("combined"))).first()[0] or 0
-
-        words = _words(tickets).withColumn("subset", F.concat(F.lit(" "), "keyword")).join(groups, key, "left_semi")
-        everyone = words.unionByName(tickets.select("issue_id", "repo_id"), allowMissingColumns=True)
-        grown = everyone.groupBy("issue_id", "repo_id").agg(sorted_list("subset").alias("further"))
-        grown = grown.withColumn("subset", F.lit(""))
-        for size in range(longest):
-            # All subsets of no word or one are known to exist.
-            grown = _grow(grown.join(groups, key, "left_semi") if size > 1 else grown)
-        return never_broadcast(grown.drop("further")).join(groups, key)
+        return self._meet(tickets, self.members().groupBy(*GROUP).agg(leader, F.count("*").alias("files")))
+
+    def meet_leaders(self, tickets: DataFrame, precedence: Column) -> DataFrame:
+        """The same pairs of ``issue_id`` and ``source_file_id`` as `meet_groups` gives, with far fewer repeats.
+
+        A file that leads a group also leads those that add more of its keywords, so its smallest subsets are enough.
+        """
+        leader = F.min_by(F.struct("source_file_id", "mask"), precedence).alias("leader")
+        groups = self._subsets().groupBy(*GROUP).agg(leader).select("repo_id", "subset", "leader.*")
+        led = F.collect_list("mask").over(Window.partitionBy("source_file_id"))
+        bits = (1 << at for at in range(self._most_combined))
+        one_less = F.array(*(F.expr(f"if(mask & {bit} > 0, mask - {bit}, -1)") for bit in bits))
+        smallest = groups.withColumn("led", led).where(~F.arrays_overlap("led", one_less)).drop("led", "mask")
+        return self._meet(tickets, smallest).select("issue_id", "source_file_id")
 
     def meet_files(self, tickets: DataFrame, keywords: Column) -> DataFrame:
         """``issue_id`` with the columns of `files`, once for each of a file's `keywords` that the ticket has."""
         listed = self.files.withColumn("keyword", F.explode(keywords))
         return _words(tickets).join(never_broadcast(listed), ["repo_id", "keyword"])
 
+    def _subsets(self) -> DataFrame:
+        """`members` with the ``mask`` that picks each subset from the file's combined keywords."""
+        masks = self.files.withColumn("mask", F.explode(indices(F.expr("shiftleft(1, size(combined))"))))
+        chosen = "transform(combined, (keyword, at) -> if(bit_get(mask, at) = 1, ' ' || keyword, ''))"
+        return masks.withColumn("subset", F.expr(f"concat_ws('', {chosen})"))
+
+    def _meet(self, tickets: DataFrame, groups: DataFrame) -> DataFrame:
+        """Each of the `groups` with the ``issue_id`` of every ticket that has its whole ``subset``.
+
+        A ticket's subsets grow one word at a time, and only by the words with which some group's subset goes on.
+        """
+        groups, key = materialize(groups), ["repo_id", "subset"]
+        longest = groups.selectExpr("max(regexp_count(subset, ' '))").first()[0] or 0
+        combined = self.files.select("repo_id", F.explode("combined").alias("keyword")).distinct()
+        words = _words(tickets).join(never_broadcast(combined), ["repo_id", "keyword"], "left_semi")
+        words = words.groupBy("issue_id", "repo_id").agg(sorted_list("keyword").alias("further"))
+        grown = materialize(words).selectExpr("*", "posexplode(further) AS (at, word)").selectExpr(
+            "issue_id", "repo_id", "' ' || word AS subset", "slice(further, at + 2, size(further)) AS further"
+        )
+        levels = [tickets.withColumn("subset", F.lit("")), grown]
+        if longest > 1:
+            branches = never_broadcast(materialize(_branches(groups)))
+            for _ in range(1, longest):
+                levels.append(materialize(_grow(levels[-1], branches)))
+        subsets = union_batches(level.select("issue_id", *key) for level in levels)
+        return never_broadcast(subsets).join(groups, key)
+
 
 def _words(tickets: DataFrame) -> DataFrame:
     return tickets.select("issue_id", "repo_id", F.explode("keywords").alias("keyword"))
 
 
-def _grow(subsets: DataFrame) -> DataFrame:
-    """Each subset as it is, which ends its growth, and with each one of its ``further`` words."""
-    steps = subsets.selectExpr("*", "posexplode(array_append(further, '')) AS (at, word)")
-    rest = "slice(further, at + 2, size(further)) AS further"
-    return steps.selectExpr("issue_id", "repo_id", "subset || word AS subset", rest)
+def _branches(groups: DataFrame) -> DataFrame:
+    """Each beginning of a group's ``subset``, with the ``next`` words and the ``inner`` ones, which more can follow."""
+    words = groups.selectExpr("repo_id", "split(subset, ' ') AS words")
+    steps = words.selectExpr("*", "posexplode(words) AS (at, word)").where("at > 1")
+    return steps.groupBy("repo_id", F.expr("array_join(slice(words, 1, at), ' ') AS subset")).agg(
+        F.expr("collect_set(word) AS next"), F.expr("collect_set(word) FILTER (WHERE at < size(words) - 1) AS `inner`")
+    )
+
+
+def _grow(subsets: DataFrame, branches: DataFrame) -> DataFrame:
+    """Each subset with each of its ``further`` words that can come next, and with the later words if it can go on."""
+    steps = subsets.where("size(further) > 0").join(branches, ["repo_id", "subset"])
+    steps = steps.withColumn("word", F.explode(F.array_intersect("next", "further")))
+    later = "slice(further, int(array_position(further, word)) + 1, size(further))"
+    rest = f"if(array_contains(`inner`, word), {later}, NULL) AS further"
+    return steps.selectExpr("issue_id", "repo_id", "subset || ' ' || word AS subset", rest)
