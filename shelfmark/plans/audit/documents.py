@@ -5,6 +5,7 @@ All events of one ``_id`` end up in one array, because that is what the document
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrays import sorted_list, sorted_set, varying_columns
 from shelfmark.functions.keys import lenient_key, load_timestamp, record
 from shelfmark.operators.joins import lookup_table
+from shelfmark.operators.partitions import spread
 from shelfmark.sources.stored import Options, StoredTable
 
 # The document's field names, and the typed columns that they hold.
@@ -69,29 +71,45 @@ def lines_per_id(typed: DataFrame) -> DataFrame:
     return counted.select(record(ID_FIELDS).alias("_id"), "lines")
 
 
-def audit_documents(typed: DataFrame, as_of: datetime | None = None, most_lines: int | None = None) -> DataFrame:
+class DocumentCounts(NamedTuple):
+    """How many documents and events `audit_documents` makes of some lines, and the most lines of one ``_id``."""
+
+    documents: int
+    events: int
+    most_lines: int
+
+
+def count_documents(typed: DataFrame) -> DocumentCounts:
+    """Count the documents without building them."""
+    sizes = lines_per_id(typed).selectExpr("sum(lines)", "sum(lines * lines)", "max(lines)")
+    return DocumentCounts._make(size or 0 for size in sizes.first())
+
+
+def audit_documents(typed: DataFrame, as_of: datetime | None = None, counts: DocumentCounts | None = None) -> DataFrame:
     """One document per publishable line, with that line's scalars and the sorted events of its whole ``_id``.
 
     An ``_id`` with *n* lines grows to *n* documents of *n* events, which happens after the shuffle. The lines of busy
     ids take a way of their own, on which no single task has to write them all. Those ids are found by `lines_per_id`;
-    a caller who has counted already passes the greatest count as `most_lines`.
+    a caller who has counted already passes the result of `count_documents` as `counts`.
     """
     parts = document_parts(typed).select("_id", "event", "scalars")
-    if most_lines is None:
-        most_lines = lines_per_id(typed).agg(F.max("lines")).first()[0] or 0
-    if most_lines <= DOCUMENTS_PER_CHUNK:
-        documents = _documents_by_id(parts)
+    counts = counts or count_documents(typed)
+    if counts.most_lines <= DOCUMENTS_PER_CHUNK:
+        documents = _documents_by_id(parts, counts.documents)
     else:
         busy = lines_per_id(typed).where(F.col("lines") > DOCUMENTS_PER_CHUNK)
         routed = parts.join(lookup_table(busy, 64 + F.length(F.to_json("_id"))), "_id", "left")
         ordinary, crowded = routed.where("lines IS NULL"), routed.where("lines IS NOT NULL")
-        documents = _documents_by_id(ordinary).unionByName(_documents_in_chunks(crowded))
+        documents = _documents_by_id(ordinary, counts.documents).unionByName(_documents_in_chunks(crowded))
     return documents.withColumn("createdTimestamp", load_timestamp(as_of))
 
 
-def _documents_by_id(parts: DataFrame) -> DataFrame:
-    """One list of pairs is gathered per ``_id`` and then split, which takes half as long as gathering two lists."""
-    groups = parts.groupBy("_id").agg(sorted_list(F.struct("event", "scalars")).alias("pairs"))
+def _documents_by_id(parts: DataFrame, lines: int) -> DataFrame:
+    """One list of pairs is gathered per ``_id`` and then split, which takes half as long as gathering two lists.
+
+    Gathering makes the lines no smaller, so it waits until after the shuffle, and no task sorts a whole input split.
+    """
+    groups = spread(parts, lines, "_id").groupBy("_id").agg(sorted_list(F.struct("event", "scalars")).alias("pairs"))
     split = groups.selectExpr("_id", "pairs.scalars AS scalars", "pairs.event AS auditEvents")
     return split.select("_id", F.inline("scalars"), "auditEvents")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.keys import stamp_of
-from shelfmark.plans.audit.documents import audit_collection, audit_documents, lines_per_id
+from shelfmark.plans.audit.documents import audit_collection, audit_documents, count_documents
 from shelfmark.plans.audit.lines import TYPED_FIELDS, typed_lines
 from shelfmark.plans.feeds.archive import FILES_KEPT, archive_files, expired_paths, stamped_files, trim_archive
 from shelfmark.plans.feeds.marks import AUDIT_FEED, ControlTable
@@ -163,11 +163,10 @@ class AuditLoad:
         if not run.lines:
             return 0, 0
         lines = self.staged_lines.read()
-        sizes = lines_per_id(lines).selectExpr("sum(lines)", "sum(lines * lines)", "max(lines)")
-        documents, events, most_lines = (size or 0 for size in sizes.first())
+        counts = count_documents(lines)
         label = f"{self._label(run.mark)}-{uuid4().hex}"
-        self.collection.append(audit_documents(lines, most_lines=most_lines), label, run.staged)
-        return documents, events
+        self.collection.append(audit_documents(lines, counts=counts), label, run.staged)
+        return counts.documents, counts.events
 
     def finish(self, run: StagedRun) -> list[str]:
         """Archive the consumed files and, if anything was loaded, trim the archive and advance the mark.
