@@ -141,12 +141,17 @@ def documents_per_key(typed: DataFrame, as_of: datetime | None = None) -> DataFr
     return ranked_documents(typed, as_of).drop("precedence")
 
 
-def ranked_documents(typed: DataFrame, as_of: datetime | None = None, distinct_events: bool = False) -> DataFrame:
+def ranked_documents(
+    typed: DataFrame, as_of: datetime | None = None, distinct_events: bool = False, lines: int | None = None
+) -> DataFrame:
     """`documents_per_key` with the ``precedence`` of the line that gave the scalars, for later merges.
 
-    With `distinct_events`, repeated events are dropped, and before the shuffle already.
+    With `distinct_events`, repeated events are dropped, and before the shuffle already. Given the number of `lines`,
+    they are shuffled first, to tasks of bounded size.
     """
     parts, ranked = document_parts(typed), F.expr("struct(struct(msgseqnbr, file_id, line_no) AS precedence, scalars)")
+    if lines is not None:
+        parts = spread(parts, lines, "_id")
     events = (sorted_set if distinct_events else sorted_list)("event")
     groups = parts.groupBy("_id").agg(events.alias("auditEvents"), F.max(ranked).alias("top"))
     created = load_timestamp(as_of).alias("createdTimestamp")

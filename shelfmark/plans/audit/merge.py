@@ -37,8 +37,8 @@ class MergedCollection:
 
         Adding the same lines twice would double their events, so a `label` is applied only once.
         """
-        now = datetime.now(UTC)
-        new = ranked_documents(typed, now).withColumn("updatedTimestamp", F.lit(now))
+        now, lines = datetime.now(UTC), typed.count()
+        new = ranked_documents(typed, now, lines=lines).withColumn("updatedTimestamp", F.lit(now))
         self.table.merge(new, document_parts(typed), partial(_fuse, winner="precedence"), label)
 
     def merge_delivery(self, typed: DataFrame) -> datetime:

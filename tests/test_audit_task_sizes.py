@@ -2,6 +2,7 @@
 
 from shelfmark.plans.audit.documents import audit_documents
 from shelfmark.plans.audit.lines import typed_history
+from shelfmark.plans.audit.merge import MergedCollection
 from tests.tables import audit_lines, write_source
 from tests.task_sizes import most_tasks
 
@@ -15,3 +16,10 @@ def test_documents_are_gathered_in_tasks_of_bounded_size(spark, tmp_path):
     lines, found = paired_lines(spark, tmp_path), []
     assert most_tasks(spark, lambda: found.extend(audit_documents(lines).collect()), rows_per_task=10) >= 40
     assert [len(document.auditEvents) for document in found] == [2] * 400
+
+
+def test_a_small_batch_is_merged_in_as_many_tasks_as_the_stored_documents_need(spark, tmp_path):
+    lines, collection = paired_lines(spark, tmp_path), MergedCollection(spark, f"{tmp_path}/collection")
+    collection.add_lines(lines.where("line_no > 1"), "first")
+    assert most_tasks(spark, lambda: collection.add_lines(lines.where("line_no = 1"), "late"), rows_per_task=10) >= 40
+    assert [len(document.auditEvents) for document in collection.read().collect()] == [2] * 200
