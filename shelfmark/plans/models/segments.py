@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import sorted_set
 from shelfmark.operators.joins import join_on, lookup_table, never_broadcast
+from shelfmark.operators.partitions import spread
 from shelfmark.plans.price_areas.tables import STORE_ID
 from shelfmark.sources.scratch import materialize
 
@@ -22,8 +23,11 @@ def segment_stores(sections: DataFrame, segments: int) -> DataFrame:
     carried = sections.selectExpr(STORE_ID, "trim(section_cd) AS code").where(f"{STORE_ID} IS NOT NULL AND code != ''")
     stores = materialize(carried.groupBy(STORE_ID).agg(sorted_set("code").alias("codes")))
     assortments = materialize(stores.groupBy("codes").agg(F.count("*").alias("stores")))
-    clustered = never_broadcast(_with_distances(materialize(_cluster(assortments, segments))))
-    return join_on(stores, clustered, ["codes"]).selectExpr(STORE_ID, "size(codes) AS sections", "segment", "distance")
+    # A list of codes takes as much room as its elements, so their number sizes the shuffles.
+    size = stores.agg(F.sum(F.size("codes"))).first()[0] or 0
+    clustered = never_broadcast(_with_distances(materialize(_cluster(assortments, segments)), size))
+    placed = spread(stores, size, "codes").join(clustered, "codes")
+    return placed.selectExpr(STORE_ID, "size(codes) AS sections", "segment", "distance")
 
 
 def _cluster(assortments: DataFrame, segments: int) -> DataFrame:
@@ -35,7 +39,7 @@ def _cluster(assortments: DataFrame, segments: int) -> DataFrame:
     return min(fits, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 
-def _with_distances(assortments: DataFrame) -> DataFrame:
+def _with_distances(assortments: DataFrame, size: int) -> DataFrame:
     """For a 0/1 vector x and a mean m, the squared distance is the sum of m² plus 1 - 2m for each one in x."""
     carried = assortments.withColumn("code", F.explode("codes"))
     sizes = assortments.groupBy("segment").agg(F.sum("stores").alias("members"))
@@ -48,8 +52,7 @@ def _with_distances(assortments: DataFrame) -> DataFrame:
     )
     means = lookup_table(means, 64 + F.length("code"))
     # Stored lists of codes are so compact that Spark would leave them all to one task.
-    partitions = int(assortments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = assortments.repartition(partitions, "codes").withColumn("code", F.explode("codes"))
-    return join_on(spread, means, ["segment", "code"]).groupBy("codes", "segment").agg(
+    codes = spread(assortments, size, "codes").withColumn("code", F.explode("codes"))
+    return join_on(codes, means, ["segment", "code"]).groupBy("codes", "segment").agg(
         F.expr("greatest(max(norm) + sum(1 - 2 * mean), 0) AS distance")
     )
