@@ -67,12 +67,14 @@ def encounters(tickets: DataFrame, names: index.FileIndex) -> DataFrame:
     groups = names.meet_groups(tickets, F.col("source_file_id"))
     singles = names.meet_files(tickets, F.concat("rare", "left_over"))
     singles = singles.groupBy("issue_id", "source_file_id", "suffix", "hint_points", "combined").count()
+    in_subset = F.expr("length(subset) - length(replace(subset, ' '))")
     points = {
-        "base_points": F.col("hint_points") + index.suffix_points(),
-        "combined_points": F.expr("coalesce(regexp_count(subset, ' '), size(array_intersect(keywords, combined)))"),
+        "base_points": F.expr("hint_points + int(array_contains(wanted, suffix))"),
+        "combined_points": F.coalesce(in_subset, F.size(F.array_intersect("keywords", "combined"))),
         "direct_points": F.zeroifnull("count"),
     }
-    return union_batches([groups, singles]).drop("repo_id").join(tickets, "issue_id").withColumns(points)
+    asking = tickets.withColumn("wanted", index.wanted_suffixes())
+    return union_batches([groups, singles]).drop("repo_id").join(asking, "issue_id").withColumns(points).drop("wanted")
 
 
 def best_files(tickets: DataFrame, candidates: DataFrame, **limits: int) -> DataFrame:
