@@ -5,6 +5,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators import partitions
 from shelfmark.operators.joins import never_broadcast
 from shelfmark.operators.versions import current_rows, rows_in_force
 from shelfmark.sources.tables import read_tables
@@ -77,9 +78,13 @@ def join_sections(assignments: DataFrame, sections: DataFrame) -> DataFrame:
     """Each assignment once for every department of the store that carries its section.
 
     Neither side is broadcast: both have a row per store and section, and take far more memory than their files suggest.
+    For the same reason the rows are counted to choose the number of tasks.
     """
     key = [STORE_ID, "section_cd"]
-    return assignments.select(*key, "price_area_cd").join(never_broadcast(sections.select(*key)), key)
+    assigned, carried = assignments.select(*key, "price_area_cd"), sections.select(*key)
+    if (count := assigned.count() + carried.count()) > partitions.ROWS_PER_TASK:
+        assigned, carried = (partitions.spread(side, count, *key) for side in (assigned, carried))
+    return assigned.join(never_broadcast(carried), key)
 
 
 def join_price_areas(stores: DataFrame, assignments: DataFrame) -> DataFrame:
