@@ -5,12 +5,18 @@ from unittest.mock import patch
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.status import SparkStageInfo
 
 from shelfmark.operators import partitions
 
 
 def most_tasks(spark: SparkSession, job: Callable[[], object], rows_per_task: int) -> int:
     """Run `job` as if a task could hold only so many rows, and return the number of tasks of its widest stage."""
+    return max(stage.numTasks for stage in stages_of(spark, job, rows_per_task))
+
+
+def stages_of(spark: SparkSession, job: Callable[[], object], rows_per_task: int) -> list[SparkStageInfo]:
+    """Run `job` as if a task could hold only so many rows, and return its stages, skipped ones included."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,4 +26,4 @@ def most_tasks(spark: SparkSession, job: Callable[[], object], rows_per_task: in
         context.setLocalProperty("spark.jobGroup.id", None)
     tracker = context.statusTracker()
     stages = (stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds)
-    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+    return [info for info in map(tracker.getStageInfo, stages) if info]
