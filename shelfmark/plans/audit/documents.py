@@ -108,8 +108,10 @@ def _documents_by_id(parts: DataFrame, lines: int) -> DataFrame:
     """One list of pairs is gathered per ``_id`` and then split, which takes half as long as gathering two lists.
 
     Gathering makes the lines no smaller, so it waits until after the shuffle, and no task sorts a whole input split.
+    The hash changes no group. It stands first because Spark sorts by a number much faster than by a struct.
     """
-    groups = spread(parts, lines, "_id").groupBy("_id").agg(sorted_list(F.struct("event", "scalars")).alias("pairs"))
+    by_id = spread(parts, lines, "_id").groupBy(F.xxhash64("_id"), "_id")
+    groups = by_id.agg(sorted_list(F.struct("event", "scalars")).alias("pairs"))
     split = groups.selectExpr("_id", "pairs.scalars AS scalars", "pairs.event AS auditEvents")
     return split.select("_id", F.inline("scalars"), "auditEvents")
 

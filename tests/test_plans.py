@@ -113,3 +113,12 @@ def test_without_a_busy_id_there_is_one_aggregate(spark, odd_tables):
 def test_hints_meet_file_names_in_an_equi_join(spark, odd_tables):
     plan = executed_plan(triage.hinted_files(spark, odd_tables))
     assert re.search(r"Join \[repo_id#\d+L, lower_name#", plan) and "Contains" not in plan
+
+
+def test_lines_are_sorted_by_the_hash_of_their_id_and_ids_of_equal_hash_stay_apart(spark, tmp_path, monkeypatch):
+    lines = audit_lines(*({"price_group_id": group} for group in "ABBCCC"))
+    source = write_source(tmp_path, price_change_lines=lines)
+    assert re.search(r"ObjectHashAggregate\(keys=\[\w+#\d+L, _id#", executed_plan(document_per_line(spark, source)))
+    monkeypatch.setattr(F, "xxhash64", lambda _: F.length("_id.priceGroupId"))
+    found = document_per_line(spark, source).selectExpr("_id.priceGroupId", "size(auditEvents)").collect()
+    assert sorted(found) == [("A", 1)] + [("B", 2)] * 2 + [("C", 3)] * 3
