@@ -18,3 +18,8 @@ def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     ten times that room once they are sorted, so its tasks would grow with the table until they spill.
     """
     return rows.repartition(tasks_for(rows.sparkSession, count), *keys)
+
+
+def spread_if_large(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """`spread`, unless one task could hold all the rows. Spark is then left to use as few tasks as it likes."""
+    return spread(rows, count, *keys) if count > ROWS_PER_TASK else rows

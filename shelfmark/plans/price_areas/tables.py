@@ -5,8 +5,8 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators import partitions
 from shelfmark.operators.joins import never_broadcast
+from shelfmark.operators.partitions import spread_if_large
 from shelfmark.operators.versions import current_rows, rows_in_force
 from shelfmark.sources.tables import read_tables
 
@@ -74,17 +74,27 @@ def join_addresses(stores: DataFrame, addresses: DataFrame) -> DataFrame:
     return stores.join(addresses.select(STORE_ID, *lines, "latitude_dgr", "longitude_dgr"), STORE_ID)
 
 
-def join_sections(assignments: DataFrame, sections: DataFrame) -> DataFrame:
+def count_sections(assignments: DataFrame, sections: DataFrame) -> int:
+    """The rows of the two largest store tables together, by which the shuffles of a snapshot are sized."""
+    return assignments.count() + sections.count()
+
+
+def join_sections(assignments: DataFrame, sections: DataFrame, count: int | None = None) -> DataFrame:
     """Each assignment once for every department of the store that carries its section.
 
     Neither side is broadcast: both have a row per store and section, and take far more memory than their files suggest.
-    For the same reason the rows are counted to choose the number of tasks.
+    For the same reason the rows are counted to choose the number of tasks; a caller who has counted already passes the
+    result of `count_sections` as `count`.
     """
+    return _match_sections(assignments, sections, "inner", count)
+
+
+def _match_sections(assignments: DataFrame, sections: DataFrame, how: str, count: int | None = None) -> DataFrame:
     key = [STORE_ID, "section_cd"]
-    assigned, carried = assignments.select(*key, "price_area_cd"), sections.select(*key)
-    if (count := assigned.count() + carried.count()) > partitions.ROWS_PER_TASK:
-        assigned, carried = (partitions.spread(side, count, *key) for side in (assigned, carried))
-    return assigned.join(never_broadcast(carried), key)
+    count = count_sections(assignments, sections) if count is None else count
+    sides = assignments.select(*key, "price_area_cd"), sections.select(*key)
+    assigned, carried = (spread_if_large(side, count, *key) for side in sides)
+    return assigned.join(never_broadcast(carried), key, how)
 
 
 def join_price_areas(stores: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -99,5 +109,4 @@ def store_profiles(tables: StoreTables) -> DataFrame:
 
 def carried_assignments(tables: StoreTables) -> DataFrame:
     """The distinct assignments whose section the store carries."""
-    carried = tables.assignments.join(never_broadcast(tables.sections), [STORE_ID, "section_cd"], "left_semi")
-    return carried.select(STORE_ID, "section_cd", "price_area_cd").distinct()
+    return _match_sections(tables.assignments, tables.sections, "left_semi").distinct()
