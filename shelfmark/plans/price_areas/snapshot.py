@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrays import sorted_list, sorted_set
 from shelfmark.functions.keys import default_if_null, load_timestamp, record, strict_key
 from shelfmark.operators.joins import join_on
-from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, join_price_areas, join_sections, store_profiles
+from shelfmark.operators.partitions import spread_if_large
+from shelfmark.plans.price_areas.tables import (
+    STORE_ID,
+    StoreTables,
+    count_sections,
+    join_price_areas,
+    join_sections,
+    store_profiles,
+)
 from shelfmark.sources.scratch import materialize
 from shelfmark.sources.stored import KeyedTable, Options, hash_slices
 
@@ -52,8 +60,8 @@ def price_area_collection(
 
 def extract_rows(tables: StoreTables, as_of: datetime | None = None) -> DataFrame:
     """One flat row per store, address, assignment and department that carries the assigned section."""
-    assignments = join_sections(tables.assignments, tables.sections)
-    rows = join_price_areas(store_profiles(tables), assignments)
+    count = count_sections(tables.assignments, tables.sections)
+    rows = join_price_areas(store_profiles(tables), _sections_by_store(tables.assignments, tables.sections, count))
     return rows.select(*(value.alias(name) for name, value in _extract_columns(as_of).items()))
 
 
@@ -127,6 +135,11 @@ def synchronize(collection: KeyedTable, documents: DataFrame) -> DataFrame:
     return changes
 
 
+def _sections_by_store(assignments: DataFrame, sections: DataFrame, count: int) -> DataFrame:
+    """`join_sections` with the rows of a store together, in tasks of bounded size that the next steps reuse."""
+    return spread_if_large(join_sections(assignments, sections, count), count, STORE_ID)
+
+
 def _extract_columns(as_of: datetime | None = None) -> dict[str, Column]:
     """The published columns of the flat extract, in order. Unknown text is '' and an unknown coordinate 0."""
     return {

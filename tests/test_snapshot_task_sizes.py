@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shelfmark.plans.price_areas import queries
 from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, carried_assignments
 from tests.tables import LIVE, write_source
 from tests.task_sizes import stages_of
@@ -34,3 +35,9 @@ def test_carried_assignments_are_found_in_tasks_of_bounded_size(spark, chain):
     steps, found = split_steps(spark, lambda: carried_assignments(StoreTables.read(spark, chain).live()))
     assert steps == 1
     assert sorted(found) == [(store, code, "01") for store in range(STORES) for code in CODES]
+
+
+def test_the_extract_joins_sections_and_then_stores_in_tasks_of_bounded_size(spark, chain):
+    steps, found = split_steps(spark, lambda: queries.price_area_extract(spark, chain))
+    assert steps == 2
+    assert sorted(row.SECTION_CD for row in found) == sorted(CODES * STORES)
