@@ -77,9 +77,10 @@ def assignment_documents(
     assignments: DataFrame, profiles: DataFrame, sections: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
     """`price_area_documents` for stores whose `store_profiles` are at hand."""
-    areas = section_lists(join_sections(assignments, sections))
+    count = count_sections(assignments, sections)
+    areas = section_lists(_sections_by_store(assignments, sections, count))
     heads = document_heads(join_price_areas(profiles, areas), "retailSection")
-    return _combine(heads, load_timestamp(as_of), load_timestamp(as_of))
+    return _combine(spread_if_large(heads, count, "_id"), load_timestamp(as_of), load_timestamp(as_of))
 
 
 def section_lists(assignments: DataFrame) -> DataFrame:

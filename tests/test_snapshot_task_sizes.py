@@ -41,3 +41,9 @@ def test_the_extract_joins_sections_and_then_stores_in_tasks_of_bounded_size(spa
     steps, found = split_steps(spark, lambda: queries.price_area_extract(spark, chain))
     assert steps == 2
     assert sorted(row.SECTION_CD for row in found) == sorted(CODES * STORES)
+
+
+def test_documents_are_joined_listed_and_combined_in_tasks_of_bounded_size(spark, chain):
+    steps, found = split_steps(spark, lambda: queries.price_area_documents(spark, chain))
+    assert steps == 3
+    assert [document.retailSection for document in found] == [CODES] * STORES
