@@ -23,6 +23,9 @@ from shelfmark.sources.stored import KeyedTable, Options, hash_slices
 # The name that every document gives as its creator and updater.
 AUTHOR = "Pricing System"
 
+# With its names, address and sections, a document takes the memory of several ordinary rows.
+ROWS_PER_DOCUMENT = 4
+
 DOCUMENT_SCHEMA = (
     "_id STRUCT<rog: STRING, aciFacilityId: STRING, priceAreaId: STRING>, aciBannerName STRING, priceAreaName STRING, "
     "facilityName STRING, priceArea STRING, division STRING, addressLine1 STRING, addressLine2 STRING, city STRING, "
@@ -102,8 +105,13 @@ def merge_documents(documents: DataFrame) -> DataFrame:
 
 
 def compare_collections(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``_id`` values whose sets of documents differ, times aside, with the action and sections that they need."""
+    """The ``_id`` values whose sets of documents differ, times aside, with the action and sections that they need.
+
+    Grouping within an input split would hold all its documents in memory and make them no fewer. So they are first
+    shuffled by ``_id``, to tasks of bounded size that serve both groupings.
+    """
     sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = spread_if_large(sides, ROWS_PER_DOCUMENT * sides.count(), "_id")
     contents = sides.groupBy("_id", *ATTRIBUTES, "createdBy", "updatedBy", "retailSection").agg(
         F.expr("count_if(NOT is_new) AS in_old"), F.expr("count_if(is_new) AS in_new")
     )

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from shelfmark.plans.price_areas import queries
+from shelfmark.plans.price_areas import queries, snapshot
 from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, carried_assignments
 from tests.tables import LIVE, write_source
 from tests.task_sizes import stages_of
@@ -47,3 +47,10 @@ def test_documents_are_joined_listed_and_combined_in_tasks_of_bounded_size(spark
     steps, found = split_steps(spark, lambda: queries.price_area_documents(spark, chain))
     assert steps == 3
     assert [document.retailSection for document in found] == [CODES] * STORES
+
+
+def test_collections_are_compared_in_tasks_of_bounded_size(spark, chain, tmp_path):
+    old = queries.price_area_snapshot_load(spark, chain, str(tmp_path))
+    steps, found = split_steps(spark, lambda: snapshot.compare_collections(old, old.where("_id.aciFacilityId >= 20")))
+    assert steps == 1
+    assert sorted((int(row._id.aciFacilityId), row.action) for row in found) == [(n, "delete") for n in range(20)]
