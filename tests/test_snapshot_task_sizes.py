@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shelfmark.plans import exports
 from shelfmark.plans.price_areas import queries, snapshot
 from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, carried_assignments
 from tests.tables import LIVE, write_source
@@ -54,3 +55,9 @@ def test_collections_are_compared_in_tasks_of_bounded_size(spark, chain, tmp_pat
     steps, found = split_steps(spark, lambda: snapshot.compare_collections(old, old.where("_id.aciFacilityId >= 20")))
     assert steps == 1
     assert sorted((int(row._id.aciFacilityId), row.action) for row in found) == [(n, "delete") for n in range(20)]
+
+
+def test_the_export_builds_both_snapshots_in_tasks_of_bounded_size(spark, chain):
+    steps, found = split_steps(spark, lambda: exports.collections_consumer_export(spark, chain))
+    assert steps == 6
+    assert [(row.documents, row.elements) for row in found] == [(STORES, STORES * len(CODES))]
