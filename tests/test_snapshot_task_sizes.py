@@ -61,3 +61,9 @@ def test_the_export_builds_both_snapshots_in_tasks_of_bounded_size(spark, chain)
     steps, found = split_steps(spark, lambda: exports.collections_consumer_export(spark, chain))
     assert steps == 6
     assert [(row.documents, row.elements) for row in found] == [(STORES, STORES * len(CODES))]
+
+
+def test_json_documents_are_built_in_tasks_of_bounded_size(spark, chain):
+    steps, found = split_steps(spark, lambda: queries.price_area_json_export(spark, chain))
+    assert steps == 3
+    assert [document.retailSection for document in found] == [CODES] * STORES
