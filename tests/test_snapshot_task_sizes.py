@@ -67,3 +67,9 @@ def test_json_documents_are_built_in_tasks_of_bounded_size(spark, chain):
     steps, found = split_steps(spark, lambda: queries.price_area_json_export(spark, chain))
     assert steps == 3
     assert [document.retailSection for document in found] == [CODES] * STORES
+
+
+def test_the_published_snapshot_is_built_in_tasks_of_bounded_size(spark, chain):
+    steps, found = split_steps(spark, lambda: queries.price_area_snapshot_load(spark, chain))
+    assert steps == 3
+    assert [document.retailSection for document in found] == [CODES] * STORES
