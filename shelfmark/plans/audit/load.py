@@ -18,7 +18,7 @@ from shelfmark.plans.audit.lines import TYPED_FIELDS, typed_lines
 from shelfmark.plans.feeds.archive import FILES_KEPT, archive_files, expired_paths, stamped_files, trim_archive
 from shelfmark.plans.feeds.marks import AUDIT_FEED, ControlTable
 from shelfmark.sources.catalog import CatalogTable, open_table
-from shelfmark.sources.deliveries import identify, read_gzip_delimited
+from shelfmark.sources.deliveries import even_scans, identify, read_gzip_delimited
 from shelfmark.sources.schemas import LINE_FIELDS
 from shelfmark.sources.scratch import materialize, scratch_folder, scratch_scope
 from shelfmark.sources.stored import Input, Options, StoredTable
@@ -48,7 +48,8 @@ def publish_unseen(collection: StoredTable, paths: Sequence[str], label: str) ->
     files = {file: path for path, file in identify(collection.spark, paths).items()}
     unseen = sorted(files.keys() - collection.inputs(named=_names(files)))
     if unseen:
-        lines = materialize(read_deliveries(collection.spark, [files[file] for file in unseen]))
+        with even_scans(collection.spark):
+            lines = materialize(read_deliveries(collection.spark, [files[file] for file in unseen]))
         collection.append(audit_documents(lines), f"{label}-{uuid4().hex}", unseen)
     return _names(unseen)
 
@@ -153,7 +154,8 @@ class AuditLoad:
         published = {file for label in stopped for file in self.collection.inputs(label)}
         published |= self.collection.inputs("recovery-*", inbox.new).intersection(new.values())
         staged = {path: file for path, file in new.items() if file not in published}
-        self.staged_lines.replace(read_deliveries(self.spark, list(staged)))
+        with even_scans(self.spark):
+            self.staged_lines.replace(read_deliveries(self.spark, list(staged)))
         lines = self.staged_lines.read().count() if staged else 0
         return StagedRun(mark, inbox.new, list(staged.values()), published, inbox.late, lines)
 

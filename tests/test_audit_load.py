@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -138,3 +139,14 @@ def test_sql_users_see_and_steer_a_load_on_catalog_tables(spark, namespace, tmp_
     assert run() == ([], [("pchg_audit", MARK)])
     assert (spark.read.json(load.target).count(), names(load.archive)) == (3, [late])
     assert {path.suffix for path in Path(load.target).glob("part=*/part-*")} == {".gz"}
+
+
+def test_the_largest_deliveries_are_not_staged_by_one_task(spark, load):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.files.openCostInBytes")
+    groups = [sha256(bytes(number)).hexdigest() for number in range(8000)]
+    for number in range(4 * cores):
+        deliver(load.inbox, MARK + 1 + number, *(groups if number < cores else groups[:1]))
+    assert load.stage().lines == cores * (len(groups) + 3)
+    per_task = load.staged_lines.read().groupBy("_metadata.file_path").count().collect()
+    assert max(lines for _, lines in per_task) < 2 * len(groups)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
