@@ -1,7 +1,10 @@
 """More deliveries do not make more tasks to look them up."""
 
+from py4j.protocol import CALL_COMMAND_NAME
+
 from shelfmark.operators.partitions import ROWS_PER_TASK
 from shelfmark.sources.deliveries import read_gzip_delimited
+from shelfmark.sources.files import Folder
 from tests.compare import rows
 from tests.tables import write_gzip
 from tests.task_sizes import most_tasks
@@ -16,3 +19,16 @@ def test_many_files_are_looked_up_by_one_task_per_core(spark, tmp_path):
     assert most_tasks(spark, lambda: read.append(read_gzip_delimited(spark, paths, ["a"])), ROWS_PER_TASK) <= cores
     assert rows(read[0]) == expected
     assert spark.conf.get(SETTING) == before
+
+
+def test_a_listing_takes_no_call_to_the_jvm_per_file(spark, tmp_path, monkeypatch):
+    names = sorted(f"{number}, [é]\n%20.gz" for number in range(200))
+    for name in names:
+        write_gzip(tmp_path / "inbox" / name)
+    folder, client, calls = Folder(spark, str(tmp_path)), spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **more: calls.append(text) or send(text, **more))
+    assert folder.names("inbox/*") == names
+    assert folder.paths("inbox/*") == [f"inbox/{name}" for name in names]
+    assert folder.paths("missing/*") == folder.names("missing") == []
+    assert 0 < sum(text.startswith(CALL_COMMAND_NAME) for text in calls) < 20
