@@ -1,10 +1,13 @@
 """Shuffles that are sized by their number of rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # One task sorts about this many rows of a few hundred bytes each.
 ROWS_PER_TASK = 500_000
 
+TASK = "_task"
+
 
 def tasks_for(spark: SparkSession, count: int) -> int:
     """Enough tasks to use every core and to give none more than `ROWS_PER_TASK` of `count` rows."""
@@ -23,3 +26,14 @@ def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
 def spread_if_large(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """`spread`, unless one task could hold all the rows. Spark is then left to use as few tasks as it likes."""
     return spread(rows, count, *keys) if count > ROWS_PER_TASK else rows
+
+
+def spread_by_slice(rows: DataFrame, count: int, number: Column, slices: int, *keys: str) -> DataFrame:
+    """`spread` for rows that are then written in about equal `slices`, with a row's slice `number` counted from 0.
+
+    Each task gets an equal stretch of the slices laid end to end, so it writes few files, and a large slice is shared
+    by many tasks. A grouping keeps this partitioning if it includes the added column `TASK`.
+    """
+    tasks = tasks_for(rows.sparkSession, count)
+    place = number * tasks + F.pmod(F.hash(*keys), F.lit(tasks))
+    return rows.withColumn(TASK, F.floor(place / slices).cast("int")).repartitionById(tasks, TASK)

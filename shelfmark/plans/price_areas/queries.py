@@ -32,7 +32,7 @@ def price_area_snapshot_load(
     """Replace the priceArea collection in full and return it. A failed run is logged and leaves the old one."""
     collection = snapshot.price_area_collection(spark, target or scratch_folder(spark), format, options)
     try:
-        collection.replace(price_area_documents(spark, source))
+        collection.replace(price_area_documents(spark, source), by_slice=True)
     except Exception:
         log.exception("publishing the priceArea collection from %s to %s failed", source, collection.path)
         raise
@@ -55,7 +55,7 @@ def price_area_collection_upsert(
     """Bring the collection up to date by ``_id`` and report the changes. A new one starts as of the day `since`."""
     collection = snapshot.price_area_collection(spark, target or scratch_folder(spark))
     if not collection.exists():
-        collection.replace(price_area_snapshot_as_of(spark, source, since))
+        collection.replace(price_area_snapshot_as_of(spark, source, since), by_slice=True)
     return snapshot.synchronize(collection, price_area_documents(spark, source))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.arrays import sorted_list, sorted_set
 from shelfmark.functions.keys import default_if_null, load_timestamp, record, strict_key
 from shelfmark.operators.joins import join_on
-from shelfmark.operators.partitions import spread_if_large
+from shelfmark.operators.partitions import TASK, spread_by_slice, spread_if_large
 from shelfmark.plans.price_areas.tables import (
     STORE_ID,
     StoreTables,
@@ -26,6 +26,9 @@ AUTHOR = "Pricing System"
 # With its names, address and sections, a document takes the memory of several ordinary rows.
 ROWS_PER_DOCUMENT = 4
 
+SLICES = 16
+STORE_SLICE = hash_slices("_id.rog", "_id.aciFacilityId", slices=SLICES)
+
 DOCUMENT_SCHEMA = (
     "_id STRUCT<rog: STRING, aciFacilityId: STRING, priceAreaId: STRING>, aciBannerName STRING, priceAreaName STRING, "
     "facilityName STRING, priceArea STRING, division STRING, addressLine1 STRING, addressLine2 STRING, city STRING, "
@@ -57,8 +60,7 @@ def price_area_collection(
     spark: SparkSession, path: str, format: str = "parquet", options: Options = None
 ) -> KeyedTable:
     """The stored collection, sliced by store. Documents that share an ``_id`` are replaced together."""
-    by_store = hash_slices("_id.rog", "_id.aciFacilityId")
-    return KeyedTable(spark, path, DOCUMENT_SCHEMA, format, options, key=["_id"], slice_by=by_store)
+    return KeyedTable(spark, path, DOCUMENT_SCHEMA, format, options, key=["_id"], slice_by=STORE_SLICE)
 
 
 def extract_rows(tables: StoreTables, as_of: datetime | None = None) -> DataFrame:
@@ -72,6 +74,7 @@ def price_area_documents(tables: StoreTables, as_of: datetime | None = None) ->
     """The rows of `extract_rows` as documents that list their section codes, ascending and with repeats.
 
     The codes are gathered before the join, so names and addresses are shuffled once per area, not once per section.
+    The documents come partitioned by the collection's slices, so the tasks that build them can also write them.
     """
     return assignment_documents(tables.assignments, store_profiles(tables), tables.sections, as_of)
 
@@ -83,7 +86,8 @@ def assignment_documents(
     count = count_sections(assignments, sections)
     areas = section_lists(_sections_by_store(assignments, sections, count))
     heads = document_heads(join_price_areas(profiles, areas), "retailSection")
-    return _combine(spread_if_large(heads, count, "_id"), load_timestamp(as_of), load_timestamp(as_of))
+    placed = spread_by_slice(heads, count, F.expr(STORE_SLICE), SLICES, "_id")
+    return _combine(placed, load_timestamp(as_of), load_timestamp(as_of), TASK).drop(TASK)
 
 
 def section_lists(assignments: DataFrame) -> DataFrame:
@@ -176,8 +180,8 @@ def _extract_columns(as_of: datetime | None = None) -> dict[str, Column]:
     }
 
 
-def _combine(parts: DataFrame, created: Column, updated: Column) -> DataFrame:
-    return parts.groupBy("_id", *ATTRIBUTES).agg(
+def _combine(parts: DataFrame, created: Column, updated: Column, *kept: str) -> DataFrame:
+    return parts.groupBy(*kept, "_id", *ATTRIBUTES).agg(
         created.alias("createdTimestamp"),
         F.lit(AUTHOR).alias("createdBy"),
         updated.alias("updatedTimestamp"),

@@ -200,6 +200,11 @@ class KeyedTable(StoredTable):
         """The current rows whose key occurs in `keys`."""
         return join_on(self._rows_in(self._slices_of(keys)), keys.select(*self.key).distinct(), self.key, "left_semi")
 
+    def replace(self, rows: DataFrame, by_slice: bool = False) -> None:
+        """Make `rows` the whole content. If they are partitioned `by_slice` already, each task writes those it has."""
+        writer = self._sliced(rows).write.partitionBy("slice") if by_slice else self._writer(rows)
+        self._commit(self._write_hidden(writer), "replace", "all")
+
     def append(self, rows: DataFrame, label: str | None = None, inputs: Sequence[Input] = ()) -> None:
         """Refused, because the new rows would hide the others of their slices."""
         raise TypeError("a keyed table is changed by upsert")
@@ -263,8 +268,11 @@ class KeyedTable(StoredTable):
     def _dead_folders(self) -> list[str]:
         return [*super()._dead_folders(), *sorted(set(self._slice_folders()) - set(self._live_folders()))]
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slice", F.expr(self._slice))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumn("slice", F.expr(self._slice)).hint("rebalance", "slice").write.partitionBy("slice")
+        return self._sliced(rows).hint("rebalance", "slice").write.partitionBy("slice")
 
 
 def hash_slices(*columns: str, slices: int = 16) -> str:

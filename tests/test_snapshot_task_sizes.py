@@ -1,6 +1,8 @@
 """More stores make more tasks in each step of the price-area snapshot, not larger ones. The stores are made up."""
 
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -73,3 +75,17 @@ def test_the_published_snapshot_is_built_in_tasks_of_bounded_size(spark, chain):
     steps, found = split_steps(spark, lambda: queries.price_area_snapshot_load(spark, chain))
     assert steps == 3
     assert [document.retailSection for document in found] == [CODES] * STORES
+
+
+def slices_per_task(folder: Path) -> Counter:
+    """How many slices each task wrote of the parts that lie directly in a folder."""
+    return Counter(file.name.split("-")[1] for file in folder.glob("part*/slice=*/part-*"))
+
+
+def test_the_snapshot_is_written_by_the_bounded_tasks_that_build_it(spark, chain, tmp_path):
+    _, found = split_steps(spark, lambda: queries.price_area_snapshot_load(spark, chain, str(tmp_path)))
+    written = slices_per_task(tmp_path)
+    assert len(written) > 16 and max(written.values()) <= 2
+    collection = snapshot.price_area_collection(spark, str(tmp_path))
+    assert len(found) == STORES
+    assert collection.lookup(collection.read().where("_id.aciFacilityId = '7'")).count() == 1
