@@ -1,5 +1,7 @@
 """Shuffles that are sized by their number of rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,16 @@ ROWS_PER_TASK = 500_000
 TASK = "_task"
 
 
+def count_rows(*tables: DataFrame) -> int:
+    """The rows of all tables together, counted in one job."""
+    return reduce(DataFrame.union, (table.select(F.lit(1)) for table in tables)).count()
+
+
+def is_large(count: int) -> bool:
+    """Whether `count` rows are too many for one task."""
+    return count > ROWS_PER_TASK
+
+
 def tasks_for(spark: SparkSession, count: int) -> int:
     """Enough tasks to use every core and to give none more than `ROWS_PER_TASK` of `count` rows."""
     return max(spark.sparkContext.defaultParallelism, 1 + count // ROWS_PER_TASK)
@@ -25,7 +37,7 @@ def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
 
 def spread_if_large(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """`spread`, unless one task could hold all the rows. Spark is then left to use as few tasks as it likes."""
-    return spread(rows, count, *keys) if count > ROWS_PER_TASK else rows
+    return spread(rows, count, *keys) if is_large(count) else rows
 
 
 def spread_by_slice(rows: DataFrame, count: int, number: Column, slices: int, *keys: str) -> DataFrame:

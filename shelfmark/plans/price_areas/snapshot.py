@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.arrays import sorted_list, sorted_set
 from shelfmark.functions.keys import default_if_null, load_timestamp, record, strict_key
-from shelfmark.operators.joins import join_on
-from shelfmark.operators.partitions import TASK, spread_by_slice, spread_if_large
+from shelfmark.operators.joins import join_on, never_broadcast
+from shelfmark.operators.partitions import TASK, is_large, spread, spread_by_slice, spread_if_large
 from shelfmark.plans.price_areas.tables import (
     STORE_ID,
     StoreTables,
@@ -66,7 +66,11 @@ def price_area_collection(
 def extract_rows(tables: StoreTables, as_of: datetime | None = None) -> DataFrame:
     """One flat row per store, address, assignment and department that carries the assigned section."""
     count = count_sections(tables.assignments, tables.sections)
-    rows = join_price_areas(store_profiles(tables), _sections_by_store(tables.assignments, tables.sections, count))
+    profiles = store_profiles(tables)
+    if is_large(count):
+        # Spark would otherwise broadcast the stores, or fit the sections into their fewer tasks.
+        profiles = never_broadcast(spread(profiles, count, STORE_ID))
+    rows = join_price_areas(profiles, _sections_by_store(tables.assignments, tables.sections, count))
     return rows.select(*(value.alias(name) for name, value in _extract_columns(as_of).items()))
 
 

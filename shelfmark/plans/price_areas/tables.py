@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.joins import never_broadcast
-from shelfmark.operators.partitions import spread_if_large
+from shelfmark.operators.partitions import count_rows, is_large, spread, spread_if_large
 from shelfmark.operators.versions import current_rows, rows_in_force
 from shelfmark.sources.tables import read_tables
 
@@ -76,7 +76,7 @@ def join_addresses(stores: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def count_sections(assignments: DataFrame, sections: DataFrame) -> int:
     """The rows of the two largest store tables together, by which the shuffles of a snapshot are sized."""
-    return assignments.count() + sections.count()
+    return count_rows(assignments, sections)
 
 
 def join_sections(assignments: DataFrame, sections: DataFrame, count: int | None = None) -> DataFrame:
@@ -103,8 +103,17 @@ def join_price_areas(stores: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def store_profiles(tables: StoreTables) -> DataFrame:
-    """The stores that can be published, with facility name and address."""
-    return join_addresses(join_facilities(stores_with_rog(tables.stores), tables.facilities), tables.addresses)
+    """The stores that can be published, with facility name and address.
+
+    Many stores are joined by sorting, in tasks of bounded size. Spark would go by their far smaller packed size.
+    """
+    count, key = count_rows(tables.stores, tables.facilities, tables.addresses), [STORE_ID, "division_id"]
+
+    def sized(rows: DataFrame, *keys: str) -> DataFrame:
+        return never_broadcast(spread(rows, count, *keys)) if is_large(count) else rows
+
+    named = join_facilities(sized(stores_with_rog(tables.stores), *key), sized(tables.facilities, *key))
+    return join_addresses(sized(named, STORE_ID), sized(tables.addresses, STORE_ID))
 
 
 def carried_assignments(tables: StoreTables) -> DataFrame:

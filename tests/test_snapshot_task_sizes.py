@@ -8,7 +8,7 @@ import pytest
 
 from shelfmark.plans import exports
 from shelfmark.plans.price_areas import queries, snapshot
-from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, carried_assignments
+from shelfmark.plans.price_areas.tables import STORE_ID, StoreTables, carried_assignments, store_profiles
 from tests.tables import LIVE, write_source
 from tests.task_sizes import stages_of
 
@@ -89,3 +89,10 @@ def test_the_snapshot_is_written_by_the_bounded_tasks_that_build_it(spark, chain
     collection = snapshot.price_area_collection(spark, str(tmp_path))
     assert len(found) == STORES
     assert collection.lookup(collection.read().where("_id.aciFacilityId = '7'")).count() == 1
+
+
+def test_many_stores_meet_their_facilities_and_addresses_in_tasks_of_bounded_size(spark, chain):
+    profiles, tables = [], StoreTables.read(spark, chain).live()
+    stages = stages_of(spark, lambda: profiles.extend(store_profiles(tables).collect()), rows_per_task=5)
+    assert sum(stage.numTasks == 25 and stage.numCompletedTasks > 0 for stage in stages) == 2
+    assert sorted(profile[STORE_ID] for profile in profiles) == list(range(STORES))
