@@ -96,3 +96,9 @@ def test_many_stores_meet_their_facilities_and_addresses_in_tasks_of_bounded_siz
     stages = stages_of(spark, lambda: profiles.extend(store_profiles(tables).collect()), rows_per_task=5)
     assert sum(stage.numTasks == 25 and stage.numCompletedTasks > 0 for stage in stages) == 2
     assert sorted(profile[STORE_ID] for profile in profiles) == list(range(STORES))
+
+
+def test_the_export_writes_both_snapshots_in_the_bounded_tasks_that_build_them(spark, chain, tmp_path):
+    split_steps(spark, lambda: exports.collections_consumer_export(spark, chain, str(tmp_path)))
+    for written in map(slices_per_task, (tmp_path / "_superseded", tmp_path)):
+        assert len(written) > 16 and max(written.values()) <= 2
